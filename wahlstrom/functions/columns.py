@@ -60,7 +60,7 @@ def parse_decimal_percent(c: Column | str, tokens: Sequence[str] = NO_VALUE_TOKE
 def parse_iso_date(c: Column | str) -> Column:
     """``YYYY-MM-DD`` text to a date; any other form gives NULL."""
     text = _col(c)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_instant(c: Column | str) -> Column:
