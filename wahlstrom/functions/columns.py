@@ -30,9 +30,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around cell values: ASCII blanks plus the Unicode spaces
+# that spreadsheets export (no-break, figure, narrow and ideographic spaces).
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def strip_blank(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def sentinel_to_null(c: Column | str, dtype: str = "bigint", tokens: Sequence[str] = NO_VALUE_TOKENS) -> Column:

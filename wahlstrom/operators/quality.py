@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from wahlstrom.functions import sqltext
 from wahlstrom.functions.columns import row_fingerprint
 from wahlstrom.operators.relational import rcol
 
@@ -26,21 +27,20 @@ from wahlstrom.operators.relational import rcol
 def null_profile(df: DataFrame, dataset: str | None = None) -> DataFrame:
     """NULL count of every column, one row per column, with the table's row count.
 
-    An empty array is a value, not NULL.
+    One aggregation pass; an empty array is a value, not NULL.
     """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(rcol(c).isNull()).alias(f"__n{i}") for i, c in enumerate(df.columns)],
+    counts = sqltext.project(
+        df,
+        ["count(1) AS __rows", *[f"count_if({sqltext.ident(c)} IS NULL) AS __n{i}" for i, c in enumerate(df.columns)]],
+    )
+    entries = ", ".join(
+        f"named_struct('column_name', {sqltext.lit(c)}, 'null_count', __n{i})" for i, c in enumerate(df.columns)
+    )
+    head = [f"{sqltext.lit(dataset)} AS dataset"] if dataset is not None else []
+    out = sqltext.project(counts, ["__rows", f"inline(array({entries}))"])
+    return sqltext.project(
+        out, [*head, "column_name", "CAST(null_count AS BIGINT) AS null_count", "CAST(__rows AS BIGINT) AS row_count"]
     )
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_count"))
-        for i, c in enumerate(df.columns)
-    ]
-    out = counts.select(F.col("__rows").alias("row_count"), F.inline(F.array(*entries)))
-    cols = [F.col("column_name"), F.col("null_count").cast("bigint"), F.col("row_count").cast("bigint")]
-    if dataset is not None:
-        cols.insert(0, F.lit(dataset).alias("dataset"))
-    return out.select(*cols)
 
 
 def duplicate_row_stats(df: DataFrame, dataset: str | None = None) -> DataFrame:

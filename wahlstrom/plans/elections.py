@@ -17,16 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wahlstrom import session
-from wahlstrom.functions.columns import (
-    classify_change,
-    round_half_away,
-    sentinel_to_null,
-    strip_blank,
-)
+from wahlstrom.functions import sqltext as sql
+from wahlstrom.functions.columns import classify_change, round_half_away
 from wahlstrom.operators.relational import broadcast_if_small, dedup_by_key
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
-from wahlstrom.sources.text import field, numbered_lines
+from wahlstrom.sources.text import numbered_lines
 
 # Column prefixes of a wide sheet and the vote type each one holds.
 VOTE_FAMILIES = {"D": "Erststimme", "F": "Zweitstimme"}
@@ -57,37 +53,33 @@ def constituency_votes_long(sheets: DataFrame, party_codes: DataFrame) -> DataFr
     keep = ["state", "election_year", "election_type"]
     header_line = SHEET_TITLE_LINES + 1
     lines = numbered_lines(sheets, "body", keep, header_line=header_line, sep=";")
-    data = lines.where((F.col("line_no") > header_line) & (strip_blank("line") != ""))
-    values = F.split(F.col("line"), ";", -1)
-    header = F.col("header")
-    entries = [
-        F.struct(
-            F.lit(label).alias("stimmenart"),
-            F.lit(code).alias("code"),
-            field(values, header, f"{prefix}{code}").alias("raw"),
-        )
+    data = sql.project(
+        lines, [*keep, "header", "split(line, ';', -1) AS v"], where=f"line_no > {header_line} AND {sql.strip('line')} <> ''"
+    )
+    entries = ", ".join(
+        f"named_struct('stimmenart', {sql.lit(label)}, 'code', {code}, 'raw', {sql.field('v', 'header', prefix + str(code))})"
         for prefix, label in VOTE_FAMILIES.items()
         for code in PARTY_CODE_RANGE
-    ]
-    long = data.select(
-        *keep,
-        field(values, header, "Wahl").alias("Wahl"),
-        strip_blank(field(values, header, "Wahlkreisnr.")).try_cast("int").alias("wahlkreisnr"),
-        field(values, header, "Wahlkreisname").alias("Wahlkreisname"),
-        F.inline(F.array(*entries)),
-    )
-    parties = broadcast_if_small(party_codes.select(F.col("code").cast("int").alias("code"), "party"))
-    return long.join(parties, "code", "inner").select(
-        F.col("Wahl").cast("string"),
-        F.col("wahlkreisnr").cast("int"),
-        F.col("Wahlkreisname").cast("string"),
-        F.col("party").cast("string").alias("wahlvorschlag"),
-        sentinel_to_null("raw", "bigint").alias("stimmen"),
-        F.col("stimmenart").cast("string"),
-        F.col("election_year").cast("int").alias("wahljahr"),
-        F.col("election_type").cast("string").alias("wahltyp"),
-        F.col("state").cast("string").alias("bundesland"),
     )
+    long = sql.project(data, [
+        *keep,
+        f"{sql.field('v', 'header', 'Wahl')} AS Wahl",
+        f"try_cast({sql.strip(sql.field('v', 'header', 'Wahlkreisnr.'))} AS INT) AS wahlkreisnr",
+        f"{sql.field('v', 'header', 'Wahlkreisname')} AS Wahlkreisname",
+        f"inline(array({entries}))",
+    ])
+    parties = broadcast_if_small(party_codes.selectExpr("CAST(code AS INT) AS code", "party"))
+    return sql.project(long.join(parties, "code", "inner"), [
+        "CAST(Wahl AS STRING) AS Wahl",
+        "wahlkreisnr",
+        "CAST(Wahlkreisname AS STRING) AS Wahlkreisname",
+        "CAST(party AS STRING) AS wahlvorschlag",
+        f"{sql.no_value_to_bigint('raw')} AS stimmen",
+        "stimmenart",
+        "CAST(election_year AS INT) AS wahljahr",
+        "CAST(election_type AS STRING) AS wahltyp",
+        "CAST(state AS STRING) AS bundesland",
+    ])
 
 
 def vote_share_table(long: DataFrame) -> DataFrame:

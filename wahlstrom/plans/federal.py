@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wahlstrom import session
+from wahlstrom.functions import sqltext as sql
 from wahlstrom.operators.quality import duplicate_keys
 from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
@@ -46,10 +47,10 @@ VOTE_TYPES = (1, 2)
 def federal_results(returns: DataFrame) -> DataFrame:
     """Rename to gold names; area ids become decimal strings. One row per input row."""
     by_gold = {gold: src for src, gold in GOLD_NAMES.items()}
-    cols = []
-    for f in schemas.FEDERAL_RESULTS.fields:
-        cols.append(F.col(by_gold[f.name]).cast(f.dataType).alias(f.name))
-    return returns.select(*cols)
+    return sql.project(
+        returns,
+        [f"CAST({sql.ident(by_gold[f.name])} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.FEDERAL_RESULTS.fields],
+    )
 
 
 def federal_summary(results: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wahlstrom import session
-from wahlstrom.functions.columns import parse_instant, parse_iso_date
+from wahlstrom.functions import sqltext as sql
 from wahlstrom.operators.quality import duplicate_keys, orphan_count, version_conflicts
 from wahlstrom.operators.relational import dedup_by_key, exclude_rows, inherit_parent_columns, union_by_name
 from wahlstrom.plans import schemas
@@ -33,54 +33,43 @@ LOAD_PARTITIONS = ["year", "month"]
 
 def _documents(files: DataFrame) -> DataFrame:
     """One row per document element with its file's load year and month."""
-    return files.select(
-        F.col("load_year").cast("int").alias("year"),
-        F.col("load_month").cast("int").alias("month"),
-        F.explode("documents").alias("d"),
+    return sql.project(
+        files, ["CAST(load_year AS INT) AS year", "CAST(load_month AS INT) AS month", "explode(documents) AS d"]
     )
 
 
 def activities_silver(files: DataFrame) -> DataFrame:
     """Flattened activities, dates parsed; NULL or empty document arrays give no rows."""
-    d = F.col("d")
-    fs = d.getField("fundstelle")
-    return _documents(files).select(
-        d.getField("id").alias("id"),
-        d.getField("person_id").alias("person_id"),
-        d.getField("wahlperiode").cast("bigint").alias("wahlperiode"),
-        parse_iso_date(d.getField("datum")).alias("datum"),
-        parse_instant(d.getField("aktualisiert")).alias("aktualisiert"),
-        d.getField("aktivitaetsart").alias("aktivitaetsart"),
-        d.getField("dokumentart").alias("dokumentart"),
-        d.getField("titel").alias("titel"),
-        fs.getField("id").alias("fundstelle_id"),
-        fs.getField("dokumentnummer").alias("dokumentnummer"),
-        fs.getField("drucksachetyp").alias("drucksachetyp"),
-        fs.getField("herausgeber").alias("herausgeber"),
-        parse_iso_date(fs.getField("datum")).alias("fundstelle_datum"),
-        parse_iso_date(fs.getField("verteildatum")).alias("verteildatum"),
-        fs.getField("pdf_url").alias("pdf_url"),
-        fs.getField("frage_nummer").alias("frage_nummer"),
-        fs.getField("urheber").alias("urheber"),
-        "year",
-        "month",
+    iso_date = "CASE WHEN {0} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({0}, 'yyyy-MM-dd') END"
+    return sql.project(
+        _documents(files),
+        [
+            "d.id AS id",
+            "d.person_id AS person_id",
+            "CAST(d.wahlperiode AS BIGINT) AS wahlperiode",
+            iso_date.format("d.datum") + " AS datum",
+            "try_to_timestamp(d.aktualisiert) AS aktualisiert",
+            "d.aktivitaetsart AS aktivitaetsart",
+            "d.dokumentart AS dokumentart",
+            "d.titel AS titel",
+            "d.fundstelle.id AS fundstelle_id",
+            "d.fundstelle.dokumentnummer AS dokumentnummer",
+            "d.fundstelle.drucksachetyp AS drucksachetyp",
+            "d.fundstelle.herausgeber AS herausgeber",
+            iso_date.format("d.fundstelle.datum") + " AS fundstelle_datum",
+            iso_date.format("d.fundstelle.verteildatum") + " AS verteildatum",
+            "d.fundstelle.pdf_url AS pdf_url",
+            "d.fundstelle.frage_nummer AS frage_nummer",
+            "d.fundstelle.urheber AS urheber",
+            "year",
+            "month",
+        ],
     )
 
 
 def _children(files: DataFrame, array_field: str, fields: dict[str, str]) -> DataFrame:
-    docs = files.select(
-        F.col("load_year").cast("int").alias("year"),
-        F.col("load_month").cast("int").alias("month"),
-        F.explode("documents").alias("d"),
-    ).select(
-        F.col("d").getField("id").alias("activity_id"),
-        F.explode(F.col("d").getField(array_field)).alias("c"),
-        "year",
-        "month",
-    )
-    return docs.select(
-        "activity_id", *[F.col("c").getField(src).alias(dst) for dst, src in fields.items()], "year", "month"
-    )
+    docs = sql.project(_documents(files), ["d.id AS activity_id", f"explode(d.{array_field}) AS c", "year", "month"])
+    return sql.project(docs, ["activity_id", *[f"c.{src} AS {dst}" for dst, src in fields.items()], "year", "month"])
 
 
 def activity_descriptors(files: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wahlstrom import session
-from wahlstrom.functions.columns import guarded_ratio, parse_instant, parse_long
+from wahlstrom.functions import sqltext as sql
+from wahlstrom.functions.columns import guarded_ratio
 from wahlstrom.operators.relational import dedup_by_key
 from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
@@ -87,28 +88,25 @@ def videos_silver(polls: DataFrame, with_lineage: bool = False) -> DataFrame:
     With ``with_lineage`` the rows also carry ``landed_at`` and the item's
     0-based ``item_pos``, which order arrivals and break ties.
     """
-    exploded = polls.select(
-        "file_path", "poll_id", "polled_at", "landed_at", F.posexplode("items").alias("item_pos", "it")
+    exploded = sql.project(
+        polls, ["file_path", "poll_id", "polled_at", "landed_at", "posexplode(items) AS (item_pos, it)"]
     )
-    it = F.col("it")
-    sn = it.getField("snippet")
-    st = it.getField("statistics")
     cols = [
-        it.getField("id").alias("video_id"),
-        sn.getField("title").alias("title"),
-        sn.getField("channelId").alias("channel_id"),
-        sn.getField("channelTitle").alias("channel_title"),
-        parse_instant(sn.getField("publishedAt")).alias("published_at"),
-        parse_long(st.getField("viewCount")).alias("view_count"),
-        parse_long(st.getField("likeCount")).alias("like_count"),
-        parse_long(st.getField("commentCount")).alias("comment_count"),
-        F.col("file_path"),
-        F.col("poll_id").cast("bigint").alias("poll_id"),
-        F.col("polled_at"),
+        "it.id AS video_id",
+        "it.snippet.title AS title",
+        "it.snippet.channelId AS channel_id",
+        "it.snippet.channelTitle AS channel_title",
+        "try_to_timestamp(it.snippet.publishedAt) AS published_at",
+        "try_cast(it.statistics.viewCount AS BIGINT) AS view_count",
+        "try_cast(it.statistics.likeCount AS BIGINT) AS like_count",
+        "try_cast(it.statistics.commentCount AS BIGINT) AS comment_count",
+        "file_path",
+        "CAST(poll_id AS BIGINT) AS poll_id",
+        "polled_at",
     ]
     if with_lineage:
-        cols += [F.col("landed_at"), F.col("item_pos").cast("int").alias("item_pos")]
-    return exploded.select(*cols)
+        cols += ["landed_at", "CAST(item_pos AS INT) AS item_pos"]
+    return sql.project(exploded, cols)
 
 
 def ingested_silver(polls: DataFrame, with_lineage: bool = True) -> DataFrame:

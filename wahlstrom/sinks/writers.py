@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wahlstrom.functions import sqltext
 from wahlstrom.operators.relational import rcol
 
 FILES_PER_PARTITION_OPTION = "wahlstrom.write.filesPerPartition"
@@ -127,7 +128,7 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     ``0001`` stay strings instead of being inferred as numbers.
     """
     df = spark.read.format(fmt).schema(schema).load(path)
-    return df.select(*[rcol(f.name) for f in schema.fields])
+    return sqltext.project(df, sqltext.columns_of(schema))
 
 
 def write_and_read(df: DataFrame, path: str, by: Sequence[str] = (), replace_partitions: bool = False) -> DataFrame:

@@ -69,12 +69,17 @@ def zip_extract_lines(
     encoding: str = "utf-8",
     content: str = "content",
     keep: Sequence[str] = ("file_path",),
+    with_header: bool = False,
 ) -> DataFrame:
     """Lines of the named members of every archive: ``member, line_no`` (from 1) ``, value``.
 
     Lines end at LF or CRLF; the terminator is not part of the value, and a
     final empty line after the last terminator gives no row. Other members
     give no rows.
+
+    With ``with_header`` every line also carries ``header``, its member's
+    first line, so later steps can read fields by column name in a narrow
+    projection, without joining lines back to their header.
     """
     schema = StructType(
         _keep_fields(df, keep)
@@ -83,10 +88,12 @@ def zip_extract_lines(
             StructField("line_no", IntegerType()),
             StructField("value", StringType()),
         ]
+        + ([StructField("header", StringType())] if with_header else [])
     )
     keep_cols = list(keep)
     wanted = list(members)
-    names = keep_cols + ["member", "line_no", "value"]
+    names = keep_cols + ["member", "line_no", "value"] + (["header"] if with_header else [])
+    add_header = with_header
     batch_rows = _BATCH_ROWS
 
     def extract(batches):
@@ -112,12 +119,15 @@ def zip_extract_lines(
                         lines = breaker.split(text)
                         if lines and lines[-1] == "":
                             lines.pop()
+                        head = lines[0] if lines else None
                         for no, line in enumerate(lines, start=1):
                             for k in keep_cols:
                                 out[k].append(getattr(row, k))
                             out["member"].append(member)
                             out["line_no"].append(no)
                             out["value"].append(line)
+                            if add_header:
+                                out["header"].append(head)
                             if len(out["value"]) >= batch_rows:
                                 yield pd.DataFrame(out, columns=names)
                                 out = {n: [] for n in names}

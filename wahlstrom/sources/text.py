@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wahlstrom.functions import sqltext
+
 # CRLF and LF line ends are equivalent.
 LINE_BREAK = r"\r?\n"
 
@@ -31,15 +33,25 @@ def numbered_lines(df: DataFrame, body: str, keep: Sequence[str], header_line: i
     """One row per line: ``line_no`` from 1, ``line`` text; optionally the file's header fields.
 
     With ``header_line`` (1-based), each row carries ``header`` = that line
-    split at ``sep``, so data lines can be read by column name.
+    split at ``sep``, so data lines can be read by column name. A final empty
+    line after the last terminator gives no row.
     """
-    with_lines = df.select(*keep, split_lines(F.col(body)).alias("__lines"))
-    extra = []
-    if header_line is not None:
-        extra.append(F.split(F.try_element_at(F.col("__lines"), F.lit(header_line)), sep, -1).alias("header"))
-    return with_lines.select(
-        *keep, *extra, F.posexplode(F.col("__lines")).alias("__pos", "line")
-    ).select(*keep, *[F.col("header")] if header_line is not None else [], (F.col("__pos") + 1).alias("line_no"), "line")
+    kept = [sqltext.ident(k) for k in keep]
+    split = f"split({sqltext.ident(body)}, {sqltext.lit(LINE_BREAK)}, -1)"
+    trimmed = (
+        f"CASE WHEN size(__all) > 0 AND element_at(__all, -1) = '' "
+        f"THEN slice(__all, 1, greatest(size(__all) - 1, 0)) ELSE __all END"
+    )
+    with_lines = sqltext.project(sqltext.project(df, [*kept, f"{split} AS __all"]), [*kept, f"{trimmed} AS __lines"])
+    header = (
+        [f"split(try_element_at(__lines, {header_line}), {sqltext.lit(sep)}, -1) AS header"]
+        if header_line is not None
+        else []
+    )
+    exploded = sqltext.project(with_lines, [*kept, *header, "posexplode(__lines) AS (__pos, line)"])
+    return sqltext.project(
+        exploded, [*kept, *(["header"] if header_line is not None else []), "CAST(__pos + 1 AS INT) AS line_no", "line"]
+    )
 
 
 def field(values: Column, header: Column, name: str) -> Column:
