@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import classify_change, round_half_away
-from wahlstrom.operators.relational import broadcast_if_small, dedup_by_key
+from wahlstrom.operators.relational import dedup_by_key
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
-from wahlstrom.sources.text import numbered_lines
+from wahlstrom.sources.text import at_position, numbered_lines
 
 # Column prefixes of a wide sheet and the vote type each one holds.
 VOTE_FAMILIES = {"D": "Erststimme", "F": "Zweitstimme"}
@@ -48,38 +48,55 @@ def constituency_votes_long(sheets: DataFrame, party_codes: DataFrame) -> DataFr
 
     Every data line, the state total (number 0) included, gives 58 rows.
     ``stimmen`` is the trimmed cell as an integer; no-value tokens and any
-    other non-integer text give NULL, and such rows are kept.
+    other non-integer text give NULL, and such rows are kept. Header
+    positions are resolved once per sheet; the 58 cells are then read by
+    position in one generator. The party lookup is an equi-join on a
+    29-row table, which the planner broadcasts by its size statistics.
     """
     keep = ["state", "election_year", "election_type"]
     header_line = SHEET_TITLE_LINES + 1
-    lines = numbered_lines(sheets, "body", keep, header_line=header_line, sep=";")
+    cells = [(prefix, label, code) for prefix, label in VOTE_FAMILIES.items() for code in PARTY_CODE_RANGE]
+    names = ["Wahl", "Wahlkreisnr.", "Wahlkreisname", *[f"{prefix}{code}" for prefix, _, code in cells]]
+    lines = numbered_lines(sheets, "body", keep, header_line=header_line, sep=";", positions_of=names)
     data = sql.project(
-        lines, [*keep, "header", "split(line, ';', -1) AS v"], where=f"line_no > {header_line} AND {sql.strip('line')} <> ''"
+        lines,
+        [*keep, "positions AS p", "split(line, ';', -1) AS v"],
+        where=f"line_no > {header_line} AND {sql.strip('line')} <> ''",
     )
+    # Lines are spread by constituency before the 58-fold unpivot, so a very
+    # large sheet is parsed by one task but unpivoted and ranked by many; the
+    # vote-share window on (state, year, constituency) reuses this partitioning.
+    wide = sql.project(
+        data,
+        [
+            *keep,
+            f"{at_position('v', 'p', 0)} AS Wahl",
+            f"try_cast({sql.strip(at_position('v', 'p', 1))} AS INT) AS wahlkreisnr",
+            f"{at_position('v', 'p', 2)} AS Wahlkreisname",
+            "v",
+            "p",
+        ],
+    ).repartition("state", "election_year", "wahlkreisnr")
     entries = ", ".join(
-        f"named_struct('stimmenart', {sql.lit(label)}, 'code', {code}, 'raw', {sql.field('v', 'header', prefix + str(code))})"
-        for prefix, label in VOTE_FAMILIES.items()
-        for code in PARTY_CODE_RANGE
+        f"named_struct('stimmenart', {sql.lit(label)}, 'code', {code}, 'raw', {at_position('v', 'p', 3 + i)})"
+        for i, (_, label, code) in enumerate(cells)
+    )
+    long = sql.project(wide, [*keep, "Wahl", "wahlkreisnr", "Wahlkreisname", f"inline(array({entries}))"])
+    parties = party_codes.selectExpr("CAST(code AS INT) AS code", "party")
+    return sql.project(
+        long.join(parties, "code", "inner"),
+        [
+            "CAST(Wahl AS STRING) AS Wahl",
+            "wahlkreisnr",
+            "CAST(Wahlkreisname AS STRING) AS Wahlkreisname",
+            "CAST(party AS STRING) AS wahlvorschlag",
+            f"{sql.no_value_to_bigint('raw')} AS stimmen",
+            "stimmenart",
+            "CAST(election_year AS INT) AS wahljahr",
+            "CAST(election_type AS STRING) AS wahltyp",
+            "CAST(state AS STRING) AS bundesland",
+        ],
     )
-    long = sql.project(data, [
-        *keep,
-        f"{sql.field('v', 'header', 'Wahl')} AS Wahl",
-        f"try_cast({sql.strip(sql.field('v', 'header', 'Wahlkreisnr.'))} AS INT) AS wahlkreisnr",
-        f"{sql.field('v', 'header', 'Wahlkreisname')} AS Wahlkreisname",
-        f"inline(array({entries}))",
-    ])
-    parties = broadcast_if_small(party_codes.selectExpr("CAST(code AS INT) AS code", "party"))
-    return sql.project(long.join(parties, "code", "inner"), [
-        "CAST(Wahl AS STRING) AS Wahl",
-        "wahlkreisnr",
-        "CAST(Wahlkreisname AS STRING) AS Wahlkreisname",
-        "CAST(party AS STRING) AS wahlvorschlag",
-        f"{sql.no_value_to_bigint('raw')} AS stimmen",
-        "stimmenart",
-        "CAST(election_year AS INT) AS wahljahr",
-        "CAST(election_type AS STRING) AS wahltyp",
-        "CAST(state AS STRING) AS bundesland",
-    ])
 
 
 def vote_share_table(long: DataFrame) -> DataFrame:

@@ -29,12 +29,22 @@ def split_lines(body: Column) -> Column:
     ).otherwise(lines)
 
 
-def numbered_lines(df: DataFrame, body: str, keep: Sequence[str], header_line: int | None = None, sep: str = ";") -> DataFrame:
-    """One row per line: ``line_no`` from 1, ``line`` text; optionally the file's header fields.
+def numbered_lines(
+    df: DataFrame,
+    body: str,
+    keep: Sequence[str],
+    header_line: int | None = None,
+    sep: str = ";",
+    positions_of: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per line: ``line_no`` from 1, ``line`` text; optionally header information.
 
     With ``header_line`` (1-based), each row carries ``header`` = that line
-    split at ``sep``, so data lines can be read by column name. A final empty
-    line after the last terminator gives no row.
+    split at ``sep``. With ``positions_of`` it also carries ``positions``:
+    the 1-based header position of each listed name (0 when absent),
+    resolved once per file before the lines are exploded, so data lines are
+    read by position instead of searching the header on every line. A final
+    empty line after the last terminator gives no row.
     """
     kept = [sqltext.ident(k) for k in keep]
     split = f"split({sqltext.ident(body)}, {sqltext.lit(LINE_BREAK)}, -1)"
@@ -42,16 +52,28 @@ def numbered_lines(df: DataFrame, body: str, keep: Sequence[str], header_line: i
         f"CASE WHEN size(__all) > 0 AND element_at(__all, -1) = '' "
         f"THEN slice(__all, 1, greatest(size(__all) - 1, 0)) ELSE __all END"
     )
-    with_lines = sqltext.project(sqltext.project(df, [*kept, f"{split} AS __all"]), [*kept, f"{trimmed} AS __lines"])
-    header = (
-        [f"split(try_element_at(__lines, {header_line}), {sqltext.lit(sep)}, -1) AS header"]
-        if header_line is not None
-        else []
-    )
-    exploded = sqltext.project(with_lines, [*kept, *header, "posexplode(__lines) AS (__pos, line)"])
-    return sqltext.project(
-        exploded, [*kept, *(["header"] if header_line is not None else []), "CAST(__pos + 1 AS INT) AS line_no", "line"]
-    )
+    lines = sqltext.project(sqltext.project(df, [*kept, f"{split} AS __all"]), [*kept, f"{trimmed} AS __lines"])
+    extra = []
+    if header_line is not None:
+        lines = sqltext.project(
+            lines, [*kept, "__lines", f"split(try_element_at(__lines, {header_line}), {sqltext.lit(sep)}, -1) AS header"]
+        )
+        extra.append("header")
+        if positions_of is not None:
+            names = ", ".join(sqltext.lit(n) for n in positions_of)
+            lines = sqltext.project(
+                lines,
+                [*kept, "__lines", "header", f"transform(array({names}), n -> coalesce(CAST(array_position(header, n) AS INT), 0)) AS positions"],
+            )
+            extra.append("positions")
+    exploded = sqltext.project(lines, [*kept, *extra, "posexplode(__lines) AS (__pos, line)"])
+    return sqltext.project(exploded, [*kept, *extra, "CAST(__pos + 1 AS INT) AS line_no", "line"])
+
+
+def at_position(values: str, positions: str, index: int, offset: int = 0) -> str:
+    """SQL: the value at the ``index``-th resolved header position (NULL when the column is absent)."""
+    pos = f"{positions}[{index}]"
+    return f"CASE WHEN {pos} > 0 THEN try_element_at({values}, {pos} + {offset}) END"
 
 
 def field(values: Column, header: Column, name: str) -> Column:
