@@ -341,3 +341,115 @@ def run_election_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     sheets, codes = _inputs(spark, tables_root)
     lake = ElectionLake(session.run_lake(spark, tables_root))
     return refresh_elections(spark, sheets, codes, lake)
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+# Latest sheet per state and year, its lines, and every data line's cells by header name.
+SHEET_CELLS_SQL = r"""
+latest AS (
+    SELECT * FROM constituency_sheets
+    QUALIFY row_number() OVER (PARTITION BY state, election_year ORDER BY landed_at DESC, file_path DESC) = 1
+),
+sheet_lines AS (
+    SELECT state, election_year, election_type, regexp_split_to_array(body, '\r?\n') AS ls FROM latest
+),
+numbered AS (
+    SELECT state, election_year, election_type, string_split(ls[5], ';') AS h, ls,
+           unnest(generate_series(6, len(ls))) AS i
+    FROM sheet_lines
+),
+data_lines AS (
+    SELECT state, election_year, election_type, h, string_split(ls[i], ';') AS v
+    FROM numbered WHERE regexp_replace(ls[i], '^\s+|\s+$', '', 'g') <> ''
+),
+cells AS (
+    SELECT d.state, d.election_year, d.election_type,
+           v[list_position(h, 'Wahl')] AS wahl,
+           v[list_position(h, 'Wahlkreisnr.')] AS nr_raw,
+           v[list_position(h, 'Wahlkreisname')] AS wk_name,
+           t.stimmenart, c.code,
+           v[list_position(h, t.prefix || CAST(c.code AS VARCHAR))] AS raw
+    FROM data_lines d,
+         (VALUES ('D', 'Erststimme'), ('F', 'Zweitstimme')) t(prefix, stimmenart),
+         range(1, 30) c(code)
+),
+votes_long AS (
+    SELECT CAST(wahl AS VARCHAR) AS "Wahl",
+           TRY_CAST(trim(nr_raw) AS INTEGER) AS wahlkreisnr,
+           CAST(wk_name AS VARCHAR) AS "Wahlkreisname",
+           p.party AS wahlvorschlag,
+           CASE WHEN regexp_full_match(trim(raw), '[+-]?[0-9]+') THEN TRY_CAST(trim(raw) AS BIGINT) END AS stimmen,
+           stimmenart,
+           CAST(election_year AS INTEGER) AS wahljahr,
+           election_type AS wahltyp,
+           state AS bundesland
+    FROM cells JOIN party_codes p ON p.code = cells.code
+),
+shares AS (
+    SELECT bundesland, wahljahr, wahlvorschlag AS partei, wahlkreisnr AS wahlkreis_id, "Wahlkreisname" AS wahlkreis_name,
+           CASE WHEN sum(stimmen) OVER w <> 0 THEN stimmen * CAST(100.0 AS DOUBLE) / sum(stimmen) OVER w END AS vote_share
+    FROM votes_long
+    WHERE stimmenart = 'Zweitstimme' AND wahlkreisnr <> 0 AND stimmen IS NOT NULL
+    WINDOW w AS (PARTITION BY bundesland, wahljahr, wahlkreisnr)
+),
+means AS (
+    SELECT bundesland, wahljahr, partei, avg(vote_share) AS avg_vote_share FROM shares GROUP BY ALL
+)
+"""
+
+CONSTITUENCY_VOTES_LONG_SQL = "WITH " + SHEET_CELLS_SQL + "SELECT * FROM votes_long"
+
+VOTE_SHARE_TABLE_SQL = "WITH " + SHEET_CELLS_SQL + "SELECT * FROM shares"
+
+AVG_VOTE_SHARE_SQL = (
+    "WITH " + SHEET_CELLS_SQL + "SELECT bundesland, wahljahr, partei, round(avg_vote_share, 2) AS avg_vote_share FROM means"
+)
+
+PARTY_SHARE_CHANGE_SQL = "WITH " + SHEET_CELLS_SQL + """,
+with_prev AS (
+    SELECT *, lag(avg_vote_share) OVER (PARTITION BY bundesland, partei ORDER BY wahljahr) AS prev FROM means
+)
+SELECT bundesland, partei, wahljahr, round(avg_vote_share, 2) AS avg_vote_share, round(prev, 2) AS previous_vote_share,
+       round(avg_vote_share - prev, 2) AS change_pp
+FROM with_prev WHERE wahljahr = 2022
+"""
+
+PARTY_RANK_CHANGE_SQL = "WITH " + SHEET_CELLS_SQL + """,
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY bundesland, wahljahr ORDER BY avg_vote_share DESC NULLS LAST) AS rnk
+    FROM means WHERE wahljahr IN (2017, 2022)
+)
+SELECT c.bundesland, c.partei, round(b.avg_vote_share, 2) AS vote_share_2017, round(c.avg_vote_share, 2) AS vote_share_2022,
+       CAST(b.rnk AS INTEGER) AS rank_2017, CAST(c.rnk AS INTEGER) AS rank_2022, CAST(b.rnk - c.rnk AS BIGINT) AS rank_change
+FROM ranked c LEFT JOIN ranked b ON b.bundesland = c.bundesland AND b.partei = c.partei AND b.wahljahr = 2017
+WHERE c.wahljahr = 2022
+"""
+
+TOP_CONSTITUENCIES_SQL = "WITH " + SHEET_CELLS_SQL + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY bundesland, wahljahr, partei ORDER BY vote_share DESC, wahlkreis_id ASC) AS rang
+    FROM shares WHERE vote_share IS NOT NULL
+)
+SELECT bundesland, wahljahr, partei, wahlkreis_id, wahlkreis_name, round(vote_share, 2) AS vote_share, CAST(rang AS INTEGER) AS rang
+FROM ranked WHERE rang <= 3
+"""
+
+CONSTITUENCY_SWING_SQL = "WITH " + SHEET_CELLS_SQL + """,
+pairs AS (
+    SELECT c.bundesland, c.partei, c.wahlkreis_id, c.wahlkreis_name, b.vote_share AS s17, c.vote_share AS s22,
+           c.vote_share - b.vote_share AS d
+    FROM shares c JOIN shares b
+      ON b.bundesland = c.bundesland AND b.partei = c.partei AND b.wahlkreis_id = c.wahlkreis_id
+     AND b.wahljahr = 2017 AND c.wahljahr = 2022
+)
+SELECT bundesland, partei, wahlkreis_id, wahlkreis_name, round(s17, 2) AS vote_share_2017, round(s22, 2) AS vote_share_2022,
+       round(d, 2) AS change_pp,
+       CASE WHEN d >= 5 THEN 'Starker Gewinn' WHEN d > 0 THEN 'Leichter Gewinn' WHEN d <= -5 THEN 'Starker Verlust'
+            WHEN d < 0 THEN 'Leichter Verlust' ELSE 'Unverändert' END AS change_category
+FROM pairs
+"""
+
+PARTY_SHARE_VIEW_SQL = (
+    "WITH " + SHEET_CELLS_SQL + "SELECT bundesland, partei, wahlkreis_id, vote_share FROM shares WHERE wahljahr = 2022"
+)

@@ -114,3 +114,37 @@ def run_federal_duplicate_keys(spark: SparkSession, tables_root: str) -> DataFra
 
 def run_federal_row_counts(spark: SparkSession, tables_root: str) -> DataFrame:
     return federal_row_counts(_results(spark, tables_root))
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+FEDERAL_RESULTS_SQL = """
+SELECT CAST(election_year AS INTEGER) AS wahljahr, wahlart AS wahltyp, wahltag, gebietsart AS gebietstyp,
+       CAST(gebietsnummer AS VARCHAR) AS gebiet_id, gebietsname AS gebiet_name,
+       ueg_gebietsart AS uebergeordnetes_gebietstyp, CAST(ueg_gebietsnummer AS VARCHAR) AS uebergeordnetes_gebiet_id,
+       gruppenart, gruppenname AS wahlvorschlag, gewaehlt, CAST(stimme AS INTEGER) AS stimmenart,
+       CAST(anzahl AS BIGINT) AS stimmen, CAST(vorp_anzahl AS BIGINT) AS vorperiode_stimmen,
+       prozent AS stimmen_pct, vorp_prozent AS vorperiode_pct, diff_prozent AS veraenderung_pct,
+       diff_prozent_pkt AS veraenderung_prozentpunkte
+FROM federal_returns
+"""
+
+FEDERAL_SUMMARY_SQL = """
+SELECT CAST(election_year AS INTEGER) AS wahljahr, CAST(stimme AS INTEGER) AS stimmenart, gruppenname AS wahlvorschlag,
+       CAST(anzahl AS BIGINT) AS stimmen, prozent AS stimmen_pct, CAST(vorp_anzahl AS BIGINT) AS vorperiode_stimmen,
+       vorp_prozent AS vorperiode_pct, diff_prozent_pkt AS veraenderung_prozentpunkte
+FROM federal_returns WHERE gebietsart = 'Bund' AND stimme IN (1, 2)
+"""
+
+FEDERAL_DUPLICATE_KEYS_SQL = """
+SELECT CAST(election_year AS INTEGER) AS wahljahr, CAST(stimme AS INTEGER) AS stimmenart, gruppenname AS wahlvorschlag,
+       CAST(count(*) AS BIGINT) AS n
+FROM federal_returns WHERE gebietsart = 'Bund'
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+FEDERAL_ROW_COUNTS_SQL = """
+SELECT CAST(election_year AS INTEGER) AS wahljahr, gebietsart AS gebietstyp, CAST(stimme AS INTEGER) AS stimmenart,
+       CAST(count(*) AS BIGINT) AS n
+FROM federal_returns GROUP BY ALL
+"""

@@ -306,3 +306,83 @@ def run_activity_versions(spark: SparkSession, tables_root: str) -> DataFrame:
 def run_parliament_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     lake = ParliamentLake(session.run_lake(spark, tables_root))
     return refresh_parliament(spark, _files(spark, tables_root), lake)
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+_ISO_DATE = "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({0} AS DATE) END"
+
+ACTIVITY_DOCS_SQL = r"""
+docs AS (
+    SELECT CAST(load_year AS INTEGER) AS year, CAST(load_month AS INTEGER) AS month, unnest(documents) AS d FROM activity_files
+),
+silver AS (
+    SELECT d.id AS id, d.person_id AS person_id, CAST(d.wahlperiode AS BIGINT) AS wahlperiode,
+           """ + _ISO_DATE.format("d.datum") + r""" AS datum,
+           TRY_CAST(d.aktualisiert AS TIMESTAMPTZ) AS aktualisiert,
+           d.aktivitaetsart AS aktivitaetsart, d.dokumentart AS dokumentart, d.titel AS titel,
+           d.fundstelle.id AS fundstelle_id, d.fundstelle.dokumentnummer AS dokumentnummer,
+           d.fundstelle.drucksachetyp AS drucksachetyp, d.fundstelle.herausgeber AS herausgeber,
+           """ + _ISO_DATE.format("d.fundstelle.datum") + r""" AS fundstelle_datum,
+           """ + _ISO_DATE.format("d.fundstelle.verteildatum") + r""" AS verteildatum,
+           d.fundstelle.pdf_url AS pdf_url, d.fundstelle.frage_nummer AS frage_nummer, d.fundstelle.urheber AS urheber,
+           year, month
+    FROM docs
+),
+descriptors AS (
+    SELECT d.id AS activity_id, c.name AS descriptor_name, c.typ AS descriptor_type, year, month
+    FROM (SELECT d, year, month, unnest(d.deskriptor) AS c FROM docs)
+),
+procedures AS (
+    SELECT d.id AS activity_id, c.id AS procedure_id, c.titel AS procedure_title, c.vorgangsposition AS procedure_position,
+           c.vorgangstyp AS procedure_type, year, month
+    FROM (SELECT d, year, month, unnest(d.vorgangsbezug) AS c FROM docs)
+),
+gold AS (
+    SELECT id AS activity_id, person_id, wahlperiode, datum, aktualisiert, aktivitaetsart, dokumentart, titel, fundstelle_id,
+           dokumentnummer, drucksachetyp, herausgeber, fundstelle_datum, verteildatum, pdf_url, frage_nummer, urheber,
+           CAST(year(datum) AS INTEGER) AS year, CAST(month(datum) AS INTEGER) AS month
+    FROM silver WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY aktualisiert DESC NULLS LAST, year DESC, month DESC) = 1
+)
+"""
+
+ACTIVITIES_SILVER_SQL = "WITH " + ACTIVITY_DOCS_SQL + "SELECT * FROM silver"
+ACTIVITY_DESCRIPTORS_SQL = "WITH " + ACTIVITY_DOCS_SQL + "SELECT * FROM descriptors"
+ACTIVITY_PROCEDURES_SQL = "WITH " + ACTIVITY_DOCS_SQL + "SELECT * FROM procedures"
+ACTIVITIES_GOLD_SQL = "WITH " + ACTIVITY_DOCS_SQL + "SELECT * FROM gold"
+
+_CHILD_GOLD = """
+SELECT DISTINCT c.* EXCLUDE (year, month), g.year, g.month
+FROM {0} c LEFT JOIN gold g ON g.activity_id = c.activity_id
+WHERE NOT (c.year = 2019 AND c.month = 5)
+"""
+
+ACTIVITY_DESCRIPTORS_GOLD_SQL = "WITH " + ACTIVITY_DOCS_SQL + _CHILD_GOLD.format("descriptors")
+ACTIVITY_PROCEDURES_GOLD_SQL = "WITH " + ACTIVITY_DOCS_SQL + _CHILD_GOLD.format("procedures")
+
+ACTIVITY_SUMMARY_SQL = "WITH " + ACTIVITY_DOCS_SQL + """
+SELECT year, month, aktivitaetsart, dokumentart, count(DISTINCT activity_id) AS anzahl_aktivitaeten
+FROM gold GROUP BY year, month, aktivitaetsart, dokumentart
+"""
+
+ACTIVITY_VERSION_CONFLICTS_SQL = "WITH " + ACTIVITY_DOCS_SQL + """
+SELECT id, count(*) AS rows,
+       count(DISTINCT struct_pack(id, person_id, wahlperiode, datum, aktualisiert, aktivitaetsart, dokumentart, titel,
+             fundstelle_id, dokumentnummer, drucksachetyp, herausgeber, fundstelle_datum, verteildatum, pdf_url,
+             frage_nummer, urheber, year)) AS different_versions,
+       list_sort(list_distinct(list(month))) AS months
+FROM silver WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+PROCEDURE_DUPLICATE_KEYS_SQL = "WITH " + ACTIVITY_DOCS_SQL + """
+SELECT activity_id, procedure_id, count(*) AS n FROM procedures GROUP BY activity_id, procedure_id HAVING count(*) > 1
+"""
+
+ACTIVITY_ORPHAN_CHILDREN_SQL = "WITH " + ACTIVITY_DOCS_SQL + """,
+dg AS (""" + _CHILD_GOLD.format("descriptors") + """),
+pg AS (""" + _CHILD_GOLD.format("procedures") + """)
+SELECT 'descriptors' AS child, count(*) AS n_rows, count(*) FILTER (WHERE year IS NULL OR month IS NULL) AS n_orphans FROM dg
+UNION ALL
+SELECT 'procedures' AS child, count(*) AS n_rows, count(*) FILTER (WHERE year IS NULL OR month IS NULL) AS n_orphans FROM pg
+"""

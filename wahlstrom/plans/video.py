@@ -348,3 +348,90 @@ def serving_database(lake_root: str) -> str:
     import hashlib
 
     return "serving_" + hashlib.sha1(lake_root.encode("utf-8")).hexdigest()[:10]
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+# Integer text as DuckDB would read it, restricted to what Spark's cast accepts.
+_INT = "CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') THEN TRY_CAST(trim({0}) AS BIGINT) END"
+
+POLL_ITEMS_SQL = r"""
+gated AS (
+    SELECT *,
+           coalesce(len(items), 0) AS n_rows,
+           coalesce(len(list_filter(items, lambda x: x.id IS NULL)), 0) AS null_ids,
+           coalesce(len(list_filter(items, lambda x: coalesce(""" + _INT.format("x.statistics.viewCount") + r""" < 0, false))), 0) AS negative_views
+    FROM video_polls
+),
+items AS (
+    SELECT file_path, poll_id, polled_at, landed_at, n_rows, null_ids, negative_views,
+           unnest(items) AS it, unnest(generate_series(0, len(items) - 1)) AS item_pos
+    FROM gated
+),
+silver_all AS (
+    SELECT it.id AS video_id, it.snippet.title AS title, it.snippet.channelId AS channel_id,
+           it.snippet.channelTitle AS channel_title,
+           TRY_CAST(it.snippet.publishedAt AS TIMESTAMPTZ) AS published_at,
+           """ + _INT.format("it.statistics.viewCount") + r""" AS view_count,
+           """ + _INT.format("it.statistics.likeCount") + r""" AS like_count,
+           """ + _INT.format("it.statistics.commentCount") + r""" AS comment_count,
+           file_path, poll_id, polled_at, landed_at, item_pos,
+           n_rows > 0 AND null_ids = 0 AND negative_views = 0 AS passed
+    FROM items
+),
+current AS (
+    SELECT * FROM silver_all WHERE passed AND video_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY polled_at DESC, file_path ASC, item_pos ASC) = 1
+),
+metrics AS (
+    SELECT *, CASE WHEN view_count > 0 THEN (coalesce(like_count, 0) + coalesce(comment_count, 0)) / CAST(view_count AS DOUBLE) END AS engagement_rate,
+           CAST(timezone('UTC', published_at) AS DATE) AS published_date
+    FROM current
+)
+"""
+
+_SILVER_COLS = (
+    "video_id, title, channel_id, channel_title, published_at, view_count, like_count, comment_count, file_path, poll_id, polled_at"
+)
+
+VIDEOS_SILVER_SQL = "WITH " + POLL_ITEMS_SQL + f"SELECT {_SILVER_COLS} FROM silver_all"
+
+VIDEO_QUALITY_GATE_SQL = (
+    "WITH " + POLL_ITEMS_SQL
+    + "SELECT file_path, n_rows, null_ids, negative_views, n_rows > 0 AND null_ids = 0 AND negative_views = 0 AS passed FROM gated"
+)
+
+CURRENT_VIDEOS_SQL = "WITH " + POLL_ITEMS_SQL + f"SELECT {_SILVER_COLS} FROM current"
+
+VIDEO_METRICS_SQL = "WITH " + POLL_ITEMS_SQL + f"SELECT {_SILVER_COLS}, engagement_rate, published_date FROM metrics"
+
+CHANNEL_METRICS_SQL = "WITH " + POLL_ITEMS_SQL + """
+SELECT channel_id, channel_title, count(DISTINCT video_id) AS video_count, sum(view_count) AS total_views,
+       sum(like_count) AS total_likes, sum(comment_count) AS total_comments, avg(view_count) AS avg_views,
+       avg(engagement_rate) AS avg_engagement_rate
+FROM metrics GROUP BY channel_id, channel_title
+"""
+
+DAILY_METRICS_SQL = "WITH " + POLL_ITEMS_SQL + """
+SELECT published_date, count(DISTINCT video_id) AS video_count, sum(view_count) AS total_views,
+       sum(like_count) AS total_likes, sum(comment_count) AS total_comments, avg(engagement_rate) AS avg_engagement_rate
+FROM metrics GROUP BY published_date
+"""
+
+CHANNEL_SUMMARY_SQL = "WITH " + POLL_ITEMS_SQL + """
+SELECT channel_id, channel_title, count(DISTINCT video_id) AS video_count, coalesce(sum(coalesce(view_count, 0)), 0) AS total_views,
+       coalesce(sum(coalesce(like_count, 0)), 0) AS total_likes, coalesce(sum(coalesce(comment_count, 0)), 0) AS total_comments
+FROM current GROUP BY channel_id, channel_title
+"""
+
+SEARCH_RESULT_IDS_SQL = """
+SELECT DISTINCT CAST(poll_id AS BIGINT) AS poll_id, it.id.videoId AS video_id
+FROM (SELECT poll_id, unnest(items) AS it FROM search_pages)
+WHERE it.id.videoId IS NOT NULL AND it.id.videoId <> ''
+"""
+
+DETAILS_FOR_IDS_SQL = "WITH " + POLL_ITEMS_SQL + f""",
+found AS ({SEARCH_RESULT_IDS_SQL})
+SELECT {_SILVER_COLS} FROM silver_all s
+WHERE EXISTS (SELECT 1 FROM found f WHERE f.poll_id = s.poll_id AND f.video_id = s.video_id)
+"""

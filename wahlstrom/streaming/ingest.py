@@ -328,3 +328,19 @@ def run_activity_ingest(spark: SparkSession, tables_root: str) -> DataFrame:
     target = ActivityIngest.under(session.run_lake(spark, tables_root))
     run_activity_ingest_stream(spark, session.table_path(tables_root, "activity_files"), target)
     return read_activity_silver(spark, target)[0]
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+# Final silver of the video ingest: the silver rows of every file that passes the gate.
+VIDEO_INGEST_SQL = (
+    "WITH " + video.POLL_ITEMS_SQL
+    + "SELECT video_id, title, channel_id, channel_title, published_at, view_count, like_count, comment_count,"
+    " file_path, poll_id, polled_at FROM silver_all WHERE passed"
+)
+
+# Final activity silver of the parliamentary ingest: every landed file flattened once.
+ACTIVITY_INGEST_SQL = parliament.ACTIVITIES_SILVER_SQL
+
+# Published gold after the last batch: the channel summary over all ingested silver.
+GOLD_REFRESH_SQL = video.CHANNEL_SUMMARY_SQL
