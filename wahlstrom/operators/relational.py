@@ -157,14 +157,16 @@ def inherit_parent_columns(child: DataFrame, parent: DataFrame, key: str, cols:
     """Replace a child's columns by its parent's; orphans get NULL.
 
     ``parent`` must be unique on its key. The join is a shuffle join on the
-    key; Spark's adaptive execution switches it to a broadcast when the
-    parent turns out small at run time.
+    key (adaptive execution turns it into a broadcast when the parent is
+    small at run time). Children with a NULL key cannot match and are routed
+    around the join, so they never pile up in the one partition NULL hashes to.
     """
     pk = parent_key or key
     p = parent.select(F.col(pk).alias("__parent_key"), *[F.col(c) for c in cols])
-    kept = [c for c in child.columns if c not in cols]
-    joined = child.drop(*cols).join(p, F.col(key) == F.col("__parent_key"), "left")
-    return joined.select(*[F.col(c) for c in kept], *[F.col(c) for c in cols]).select(*child.columns)
+    types = dict(child.dtypes)
+    keyed = child.where(F.col(key).isNotNull()).drop(*cols).join(p, F.col(key) == F.col("__parent_key"), "left")
+    unkeyed = child.where(F.col(key).isNull()).withColumns({c: F.lit(None).cast(types[c]) for c in cols})
+    return keyed.select(*child.columns).unionByName(unkeyed.select(*child.columns))
 
 
 def period_left_join(df: DataFrame, keys: Sequence[str], period: str, base, current, measures: Sequence[str]) -> DataFrame:
@@ -241,6 +243,19 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return (df.select(*cols) if cols else df).distinct()
 
 
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], id_col: str) -> DataFrame:
+    """Rows whose ``id_col`` is the latest per key under ``order`` (descending), payload not shuffled.
+
+    Only the key, order and id columns are aggregated (``max_by``); the rows
+    are then picked with a semi join on the id. Large payload columns, such
+    as whole landed files, stay in place unless the list of ids is too large
+    to broadcast.
+    """
+    ranking = F.struct(*[F.col(c) for c in order])
+    latest = df.groupBy(*keys).agg(F.max_by(F.col(id_col), ranking).alias(id_col))
+    return df.join(latest.select(id_col), id_col, "left_semi")
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One row per key: the first row under ``order_by``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import classify_change, round_half_away
-from wahlstrom.operators.relational import dedup_by_key
+from wahlstrom.operators.relational import dedup_by_key, latest_by_key
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
 from wahlstrom.sources.text import at_position, numbered_lines
@@ -37,10 +37,11 @@ LONG_PARTITIONS = ["bundesland", "wahljahr"]
 
 
 def latest_sheets(sheets: DataFrame) -> DataFrame:
-    """The sheet with the latest ``landed_at`` per state and year (path breaks ties)."""
-    return dedup_by_key(
-        sheets, ["state", "election_year"], [F.col("landed_at").desc(), F.col("file_path").desc()]
-    )
+    """The sheet with the latest ``landed_at`` per state and year (path breaks ties).
+
+    Chosen from the metadata columns; sheet bodies are not shuffled.
+    """
+    return latest_by_key(sheets, ["state", "election_year"], ["landed_at", "file_path"], "file_path")
 
 
 def constituency_votes_long(sheets: DataFrame, party_codes: DataFrame) -> DataFrame:

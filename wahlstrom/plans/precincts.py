@@ -21,7 +21,7 @@ from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import percentage
 from wahlstrom.operators.quality import duplicate_keys
-from wahlstrom.operators.relational import dedup_by_key
+from wahlstrom.operators.relational import latest_by_key
 from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
 from wahlstrom.sources.archives import RESULT_MEMBERS, zip_extract_lines, zip_list_members
@@ -62,10 +62,8 @@ ARCHIVE_META = ["file_path", "city", "city_key", "state", "election_year", "elec
 
 
 def latest_archives(archives: DataFrame) -> DataFrame:
-    """The latest landed archive per city and election year."""
-    return dedup_by_key(
-        archives, ["state", "city", "election_year"], [F.col("landed_at").desc(), F.col("file_path").desc()]
-    )
+    """The latest landed archive per city and election year (chosen from metadata; contents stay put)."""
+    return latest_by_key(archives, ["state", "city", "election_year"], ["landed_at", "file_path"], "file_path")
 
 
 def archive_members(archives: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from wahlstrom.operators.relational import broadcast_if_small, union_by_name
 from wahlstrom.plans import precincts, schemas
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
-from wahlstrom.sources.text import numbered_lines
+from wahlstrom.sources.text import at_position, numbered_lines
 
 CANONICAL = schemas.names(schemas.HARMONIZED_TURNOUT)
 ID_COLUMNS = CANONICAL[3:10]
@@ -113,46 +113,66 @@ STATE_TOTAL_ID = "0"
 
 
 def _layout_maps_sql() -> tuple[str, str]:
-    """SQL map literals: layout -> source column per canonical column, and layout -> constants."""
+    """SQL map literals: layout -> source names, and layout -> constants, per canonical column.
+
+    The source names have three more entries at the end: the vote type,
+    valid and invalid columns of the per-party layout (NULL elsewhere).
+    """
     targets = CANONICAL[3:]
     names, consts = [], []
     for lay, cols in LAYOUT_COLUMNS.items():
-        names.append(f"{sql.lit(lay)}, array({', '.join('CAST(' + sql.lit(cols.get(c)) + ' AS STRING)' for c in targets)})")
+        extra = [LONG_VOTE_TYPE, LONG_VALID, LONG_INVALID] if lay in PER_PARTY_LAYOUTS else [None, None, None]
+        listed = [cols.get(c) for c in targets] + extra
+        names.append(f"{sql.lit(lay)}, array({', '.join('CAST(' + sql.lit(n) + ' AS STRING)' for n in listed)})")
         fixed = LAYOUT_CONSTANTS.get(lay, {})
         consts.append(f"{sql.lit(lay)}, array({', '.join('CAST(' + sql.lit(fixed.get(c)) + ' AS STRING)' for c in targets)})")
     return f"map({', '.join(names)})", f"map({', '.join(consts)})"
 
 
 def feed_lines(files: DataFrame) -> DataFrame:
-    """Data lines of every turnout file with their header and split values."""
-    lines = numbered_lines(files, "body", ["file_path", "layout"], header_line=1, sep=";")
-    return sql.project(
+    """Data lines of every turnout file: split values plus the file's resolved column positions.
+
+    Positions are resolved once per file from its header and layout. Lines
+    are then spread over tasks by (file, line), so the per-line mapping of a
+    very large file is not left to the single task that split it.
+    """
+    names_map, consts_map = _layout_maps_sql()
+    lines = numbered_lines(
+        files, "body", ["file_path", "layout"], header_line=1, sep=";", positions_of=f"element_at({names_map}, layout)"
+    )
+    data = sql.project(
         lines,
-        ["file_path", "layout", "header", "line_no", "split(line, ';', -1) AS `values`"],
+        [
+            "file_path",
+            "layout",
+            "line_no",
+            "split(line, ';', -1) AS `values`",
+            "positions",
+            f"element_at({consts_map}, layout) AS constants",
+        ],
         where=f"line_no > 1 AND {sql.strip('line')} <> ''",
     )
+    return data.repartition("file_path", "line_no")
+
+
+def _count_or_text(c: str, i: int, offset: int) -> str:
+    raw = at_position("`values`", "positions", i, offset)
+    if c in COUNT_COLUMNS:
+        return f"coalesce(try_cast(constants[{i}] AS BIGINT), try_cast({sql.strip(sql.blank_to_null(raw))} AS BIGINT))"
+    return f"coalesce(constants[{i}], {sql.blank_to_null(raw)})"
 
 
-def map_feed_lines(lines: DataFrame, shift_after_voters: bool = False, extras: tuple[str, ...] = ()) -> DataFrame:
+def map_feed_lines(
+    lines: DataFrame, shift_after_voters: bool = False, extras: tuple[str, ...] = (), with_shifted: bool = False
+) -> DataFrame:
     """Canonical columns of every line, plus ``extras`` carried through.
 
-    Source positions are looked up once per line from the layout's header
-    (a literal map from layout to source names); each column is then read by
-    position. Blank cells become NULL, counts are integers, ids stay strings.
-    With ``shift_after_voters`` the four vote counts are read one column to
-    the right (see ``column_shift_repair``).
+    Each column is read at its resolved position. Blank cells become NULL,
+    counts are integers, ids stay strings. With ``shift_after_voters`` the
+    four vote counts are read one column to the right; ``with_shifted`` adds
+    that reading as ``shifted_<column>`` next to the regular one (see
+    ``column_shift_repair``).
     """
-    names_map, consts_map = _layout_maps_sql()
-    shifts = ", ".join("1" if (shift_after_voters and c in VOTE_COLUMNS) else "0" for c in CANONICAL[3:])
-    positions = (
-        f"zip_with(transform(element_at({names_map}, layout), n -> coalesce(CAST(array_position(header, n) AS INT), 0)),"
-        f" array({shifts}), (p, s) -> CASE WHEN p > 0 THEN p + s ELSE 0 END)"
-    )
-    extra = [sql.ident(e) for e in extras]
-    located = sql.project(
-        lines,
-        ["file_path", "layout", "line_no", "`values`", f"{positions} AS __pos", f"element_at({consts_map}, layout) AS __const", *extra],
-    )
     leading = [
         f"try_cast({sql.strip(sql.blank_to_null('try_element_at(`values`, 1)'))} AS INT) AS wahljahr",
         f"{sql.blank_to_null('try_element_at(`values`, 2)')} AS wahltyp",
@@ -160,23 +180,26 @@ def map_feed_lines(lines: DataFrame, shift_after_voters: bool = False, extras: t
     ]
     mapped = []
     for i, c in enumerate(CANONICAL[3:]):
-        raw = f"CASE WHEN __pos[{i}] > 0 THEN try_element_at(`values`, __pos[{i}]) END"
-        if c in COUNT_COLUMNS:
-            value = f"coalesce(try_cast(__const[{i}] AS BIGINT), try_cast({sql.strip(sql.blank_to_null(raw))} AS BIGINT))"
-        else:
-            value = f"coalesce(__const[{i}], {sql.blank_to_null(raw)})"
-        mapped.append(f"{value} AS {c}")
-    return sql.project(located, ["file_path", "layout", "line_no", *leading, *mapped, *extra])
+        offset = 1 if (shift_after_voters and c in VOTE_COLUMNS) else 0
+        mapped.append(f"{_count_or_text(c, i, offset)} AS {c}")
+    if with_shifted:
+        mapped += [f"{_count_or_text(c, CANONICAL[3:].index(c), 1)} AS shifted_{c}" for c in VOTE_COLUMNS]
+    extra = [sql.ident(e) for e in extras]
+    return sql.project(lines, ["file_path", "layout", "line_no", *leading, *mapped, *extra])
 
 
 def _per_party_precincts(lines: DataFrame) -> DataFrame:
     """One row per precinct of a per-party layout; vote counts are maxima over its party lines."""
-    typed = sql.project(lines, [
-        "*",
-        f"{sql.strip(sql.field('`values`', 'header', LONG_VOTE_TYPE))} AS __type",
-        f"try_cast({sql.strip(sql.blank_to_null(sql.field('`values`', 'header', LONG_VALID)))} AS BIGINT) AS __valid",
-        f"try_cast({sql.strip(sql.blank_to_null(sql.field('`values`', 'header', LONG_INVALID)))} AS BIGINT) AS __invalid",
-    ])
+    n = len(CANONICAL[3:])
+    typed = sql.project(
+        lines,
+        [
+            "*",
+            f"{sql.strip(at_position('`values`', 'positions', n))} AS __type",
+            f"try_cast({sql.strip(sql.blank_to_null(at_position('`values`', 'positions', n + 1)))} AS BIGINT) AS __valid",
+            f"try_cast({sql.strip(sql.blank_to_null(at_position('`values`', 'positions', n + 2)))} AS BIGINT) AS __invalid",
+        ],
+    )
     keys = ["wahljahr", "wahltyp", "bundesland", *ID_COLUMNS, "wahlberechtigte", "waehler"]
     mapped = map_feed_lines(typed, extras=("__type", "__valid", "__invalid"))
     by_type = mapped.groupBy(*keys).agg(
@@ -305,21 +328,16 @@ def column_shift_repair(files: DataFrame) -> DataFrame:
     count as read, but do balance when each vote count is read one column to
     the right. Repaired lines take the shifted reading and ``shift_repaired``
     is true; every other line is returned as read. One row per feed line,
-    with its ``file_path`` and ``line_no``.
+    with its ``file_path`` and ``line_no``; both readings come from one pass.
     """
-    lines = feed_lines(files)
-    naive = map_feed_lines(lines)
-    shifted = map_feed_lines(lines, shift_after_voters=True).select(
-        "file_path", "line_no", *[F.col(c).alias(f"__s_{c}") for c in VOTE_COLUMNS]
-    )
-    both = naive.join(shifted, ["file_path", "line_no"])
+    both = map_feed_lines(feed_lines(files), with_shifted=True)
     ok_as_read = _balanced({c: F.col(c) for c in ("waehler", *VOTE_COLUMNS)})
-    ok_shifted = _balanced({"waehler": F.col("waehler"), **{c: F.col(f"__s_{c}") for c in VOTE_COLUMNS}})
+    ok_shifted = _balanced({"waehler": F.col("waehler"), **{c: F.col(f"shifted_{c}") for c in VOTE_COLUMNS}})
     repair = (~ok_as_read) & ok_shifted
     return both.select(
         "file_path",
         "line_no",
-        *[F.when(repair, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) if c in VOTE_COLUMNS else F.col(c) for c in CANONICAL],
+        *[F.when(repair, F.col(f"shifted_{c}")).otherwise(F.col(c)).alias(c) if c in VOTE_COLUMNS else F.col(c) for c in CANONICAL],
         repair.alias("shift_repaired"),
     )
 

@@ -1,10 +1,11 @@
 """Table writers and read-back.
 
-Partitioned writes shuffle rows by the partition columns plus a bounded,
-deterministic salt: each partition folder gets at most ``files_per_partition``
-files, and a partition holding a third of all rows is still written by that
-many tasks instead of one. The salt is a hash of the row, so a retried task
-after an executor loss writes exactly the same rows.
+Partitioned writes use Spark's ``REBALANCE`` on the partition columns: rows
+are hash-distributed by those columns, and adaptive execution coalesces small
+output partitions and splits skewed ones. A partition value holding a third
+of all rows is therefore written by several tasks, while small tables end up
+with few files. The distribution is a hash of the columns (no random salt),
+so a task retried after an executor loss writes the same rows.
 """
 
 from __future__ import annotations
@@ -16,23 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wahlstrom.functions import sqltext
-from wahlstrom.operators.relational import rcol
 
-FILES_PER_PARTITION_OPTION = "wahlstrom.write.filesPerPartition"
-DEFAULT_FILES_PER_PARTITION = 4
-
-
-def _files_per_partition(df: DataFrame, files_per_partition: int | None) -> int:
-    if files_per_partition:
-        return files_per_partition
-    configured = df.sparkSession.conf.get(FILES_PER_PARTITION_OPTION, None)
-    return int(configured) if configured else DEFAULT_FILES_PER_PARTITION
-
-
-def _salted(df: DataFrame, by: Sequence[str], files_per_partition: int | None) -> DataFrame:
-    n = _files_per_partition(df, files_per_partition)
-    salt = F.pmod(F.xxhash64(*[rcol(c) for c in df.columns]), F.lit(n))
-    return df.repartition(*[rcol(c) for c in by], salt)
+def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.hint("rebalance", *by)
 
 
 def parquet_overwrite(df: DataFrame, path: str) -> None:
@@ -40,10 +27,10 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def parquet_partitioned_write(df: DataFrame, path: str, by: Sequence[str], files_per_partition: int | None = None) -> None:
+def parquet_partitioned_write(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace a whole table, partitioned by ``by``."""
     (
-        _salted(df, by, files_per_partition)
+        _rebalanced(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)
@@ -51,13 +38,13 @@ def parquet_partitioned_write(df: DataFrame, path: str, by: Sequence[str], files
     )
 
 
-def partition_replace(df: DataFrame, root: str, by: Sequence[str], files_per_partition: int | None = None) -> None:
+def partition_replace(df: DataFrame, root: str, by: Sequence[str]) -> None:
     """Rewrite only the partitions present in ``df``; other partitions stay as they are.
 
     Rewriting the same rows again gives the same partition contents.
     """
     (
-        _salted(df, by, files_per_partition)
+        _rebalanced(df, by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

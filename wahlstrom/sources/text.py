@@ -35,7 +35,7 @@ def numbered_lines(
     keep: Sequence[str],
     header_line: int | None = None,
     sep: str = ";",
-    positions_of: Sequence[str] | None = None,
+    positions_of: Sequence[str] | str | None = None,
 ) -> DataFrame:
     """One row per line: ``line_no`` from 1, ``line`` text; optionally header information.
 
@@ -43,8 +43,10 @@ def numbered_lines(
     split at ``sep``. With ``positions_of`` it also carries ``positions``:
     the 1-based header position of each listed name (0 when absent),
     resolved once per file before the lines are exploded, so data lines are
-    read by position instead of searching the header on every line. A final
-    empty line after the last terminator gives no row.
+    read by position instead of searching the header on every line. The
+    names are a fixed list, or SQL text giving an array of names per file
+    (for files whose layout decides the names). A final empty line after the
+    last terminator gives no row.
     """
     kept = [sqltext.ident(k) for k in keep]
     split = f"split({sqltext.ident(body)}, {sqltext.lit(LINE_BREAK)}, -1)"
@@ -60,10 +62,10 @@ def numbered_lines(
         )
         extra.append("header")
         if positions_of is not None:
-            names = ", ".join(sqltext.lit(n) for n in positions_of)
+            names = positions_of if isinstance(positions_of, str) else "array(" + ", ".join(sqltext.lit(n) for n in positions_of) + ")"
             lines = sqltext.project(
                 lines,
-                [*kept, "__lines", "header", f"transform(array({names}), n -> coalesce(CAST(array_position(header, n) AS INT), 0)) AS positions"],
+                [*kept, "__lines", "header", f"transform({names}, n -> coalesce(CAST(array_position(header, n) AS INT), 0)) AS positions"],
             )
             extra.append("positions")
     exploded = sqltext.project(lines, [*kept, *extra, "posexplode(__lines) AS (__pos, line)"])
