@@ -195,3 +195,77 @@ def run_publish_serving_tables(spark: SparkSession, tables_root: str) -> DataFra
     target = ServingTarget.from_session(spark, f"{lake}/serving", database=video.serving_database(lake))
     served, _ = publish_serving_tables(spark, series, shares, f"{lake}/exports", target)
     return served
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+SERIES_CTE_SQL = (
+    parliament.ACTIVITY_DOCS_SQL
+    + ","
+    + video.POLL_ITEMS_SQL
+    + """,
+act AS (
+    SELECT CAST(date_trunc('month', datum) AS DATE) AS month_start, count(DISTINCT activity_id) AS activity_count,
+           count(DISTINCT person_id) AS active_person_count, count(DISTINCT aktivitaetsart) AS activity_type_count
+    FROM gold WHERE datum IS NOT NULL GROUP BY 1
+),
+vid AS (
+    SELECT CAST(date_trunc('month', published_date) AS DATE) AS month_start, count(DISTINCT video_id) AS video_count,
+           sum(coalesce(view_count, 0)) AS total_views, sum(coalesce(like_count, 0)) AS total_likes,
+           sum(coalesce(comment_count, 0)) AS total_comments, avg(engagement_rate) AS avg_engagement_rate
+    FROM metrics WHERE published_date IS NOT NULL GROUP BY 1
+),
+joined AS (
+    SELECT coalesce(a.month_start, v.month_start) AS month_start,
+           CAST(coalesce(activity_count, 0) AS BIGINT) AS activity_count,
+           CAST(coalesce(active_person_count, 0) AS BIGINT) AS active_person_count,
+           CAST(coalesce(activity_type_count, 0) AS BIGINT) AS activity_type_count,
+           CAST(coalesce(video_count, 0) AS BIGINT) AS video_count,
+           CAST(coalesce(total_views, 0) AS BIGINT) AS total_views,
+           CAST(coalesce(total_likes, 0) AS BIGINT) AS total_likes,
+           CAST(coalesce(total_comments, 0) AS BIGINT) AS total_comments,
+           avg_engagement_rate
+    FROM act a FULL OUTER JOIN vid v ON a.month_start = v.month_start
+),
+series AS (
+    SELECT *,
+           CASE WHEN max(activity_count) OVER () > 0 THEN activity_count * CAST(100.0 AS DOUBLE) / max(activity_count) OVER () ELSE 0.0 END AS bundestag_activity_index,
+           CASE WHEN max(video_count) OVER () > 0 THEN video_count * CAST(100.0 AS DOUBLE) / max(video_count) OVER () ELSE 0.0 END AS youtube_activity_index,
+           ln(1 + CAST(video_count AS DOUBLE)) AS log_video_count
+    FROM joined
+)
+"""
+)
+
+ACTIVITY_TIMESERIES_SQL = "WITH " + SERIES_CTE_SQL + "SELECT * FROM series"
+
+ACTIVITY_MONTH_OVER_MONTH_SQL = "WITH " + SERIES_CTE_SQL + """
+SELECT month_start,
+       round(bundestag_activity_index, 2) AS bundestag_index,
+       round(bundestag_activity_index - lag(bundestag_activity_index) OVER (ORDER BY month_start), 2) AS bundestag_change,
+       round(youtube_activity_index, 2) AS youtube_index,
+       round(youtube_activity_index - lag(youtube_activity_index) OVER (ORDER BY month_start), 2) AS youtube_change
+FROM series
+"""
+
+ACTIVITY_MOVING_AVERAGE_SQL = "WITH " + SERIES_CTE_SQL + """
+SELECT month_start,
+       round(bundestag_activity_index, 2) AS bundestag_index,
+       round(avg(bundestag_activity_index) OVER (ORDER BY month_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS bundestag_3m_avg,
+       round(youtube_activity_index, 2) AS youtube_index,
+       round(avg(youtube_activity_index) OVER (ORDER BY month_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS youtube_3m_avg
+FROM series
+"""
+
+TOP_PARLIAMENT_MONTHS_SQL = "WITH " + SERIES_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY round(bundestag_activity_index, 2) DESC, month_start) AS INTEGER) AS pos,
+       month_start, round(bundestag_activity_index, 2) AS bundestag_activity_index, activity_count, active_person_count
+FROM series ORDER BY pos LIMIT 5
+"""
+
+TOP_VIDEO_MONTHS_SQL = "WITH " + SERIES_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY round(youtube_activity_index, 2) DESC, month_start) AS INTEGER) AS pos,
+       month_start, round(youtube_activity_index, 2) AS youtube_activity_index, video_count, total_views, total_likes,
+       total_comments
+FROM series ORDER BY pos LIMIT 5
+"""
