@@ -90,7 +90,7 @@ def preamble_csv_scan(spark: SparkSession, path: str, skip_rows: int, sep: str =
     Each file is read whole (one file per task), lines are numbered, and the
     header is the line after the ``skip_rows`` title lines.
     """
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), F.col("value"))
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     lines = numbered_lines(files, "value", ["path"], header_line=skip_rows + 1, sep=sep)
     return lines.where(F.col("line_no") > skip_rows + 1)
 
