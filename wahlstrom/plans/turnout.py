@@ -454,3 +454,20 @@ def run_state_turnout_summary(spark: SparkSession, tables_root: str) -> DataFram
 def run_turnout_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     files, archives = _inputs(spark, tables_root)
     return refresh_turnout(spark, files, archives, TurnoutLake(session.run_lake(spark, tables_root)))
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) ------------------------
+
+FEED_SCHEMA_AGREEMENT_SQL = (
+    r"""
+WITH canon AS (SELECT ["""
+    + ", ".join(f"'{c}'" for c in CANONICAL)
+    + r"""] AS c),
+headers AS (SELECT file_path, layout, string_split(regexp_split_to_array(body, '\r?\n')[1], ';') AS h FROM turnout_files)
+SELECT file_path, layout, CAST(len(h) AS INTEGER) AS n_columns,
+       list_sort(list_filter(c, lambda x: NOT list_contains(h, x))) AS missing_columns,
+       list_sort(list_filter(h, lambda x: NOT list_contains(c, x))) AS extra_columns,
+       h = c AS same_order
+FROM headers, canon
+"""
+)
