@@ -136,7 +136,7 @@ def filter_invalid(df: DataFrame, not_null: Sequence[str] = (), minimums: Mappin
     conds = [rcol(c).isNull() for c in not_null]
     conds += [rcol(c) < F.lit(v) for c, v in (minimums or {}).items()]
     if not conds:
-        return df.limit(0)
+        return df.where(F.lit(False))
     return df.where(reduce(lambda a, b: a | b, conds))
 
 

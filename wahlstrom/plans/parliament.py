@@ -164,7 +164,7 @@ def activity_versions(silver: DataFrame, activity_id: str | Column) -> DataFrame
 def most_loaded_activity(silver: DataFrame) -> DataFrame:
     """The id with the most silver rows (smallest id on ties), as a one-row DataFrame."""
     counts = silver.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col("id").asc()).limit(1).select(F.col("id").alias("pick"))
+    return counts.agg(F.min_by("id", F.struct(-F.col("n"), F.col("id"))).alias("pick"))
 
 
 # --- job --------------------------------------------------------------------

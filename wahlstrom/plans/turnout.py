@@ -441,10 +441,13 @@ def run_column_shift_repair(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_state_turnout_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    """State summary; archives are decoded once into precinct silver, which both branches read."""
     files, archives = _inputs(spark, tables_root)
     lake = TurnoutLake(session.run_lake(spark, tables_root))
-    rows = precincts.precinct_rows(precincts.latest_archives(archives))
-    long = rows.select(*schemas.names(schemas.PRECINCT_VOTES_LONG))
+    rows = writers.write_and_read(
+        precincts.precinct_rows(precincts.latest_archives(archives)), lake.precinct_silver + "_rows", by=["bundesland", "wahljahr"]
+    )
+    long = sql.project(rows, sql.columns_of(schemas.PRECINCT_VOTES_LONG))
     summary = state_turnout_summary(
         harmonized_turnout(files, long), precincts.city_turnout_summary(rows), archives.select("state")
     )

@@ -86,13 +86,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 def unseen_files(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files of a micro-batch not yet in the ledger; a file twice in one batch counts once.
 
-    The ledger is first narrowed to the batch's own paths (a semi join whose
-    small side is bounded by the files per trigger), then anti-joined.
+    An anti join on the file path; the planner broadcasts the ledger's paths
+    while they are small and shuffles both sides by path beyond that.
     """
     first = dedup_by_key(batch, ["file_path"], [F.col("landed_at").asc()])
-    paths = batch.select("file_path").distinct()
-    known = ledger.select("file_path").join(F.broadcast(paths), "file_path", "left_semi")
-    return first.join(known, "file_path", "left_anti")
+    return first.join(ledger.select("file_path").distinct(), "file_path", "left_anti")
 
 
 def _write_batch(df: DataFrame, path: str, by: Sequence[str]) -> None:
