@@ -117,25 +117,25 @@ def orphan_count(df: DataFrame, cols: Sequence[str], label: str, label_name: str
     ).select(F.lit(label).alias(label_name), "n_rows", "n_orphans")
 
 
-def quality_gate(df: DataFrame, group: Sequence[str], id_col: Column, views_col: Column) -> DataFrame:
-    """Per group: item count, NULL ids, negative view counts, and whether it passes.
+def quality_gate(df: DataFrame, items: str, id_field: str, count_field: str) -> DataFrame:
+    """Per-row gate over an array of items (one row per landed file), without a shuffle.
 
-    A group passes when it has items, no NULL id and no negative views; a
-    NULL view count passes. Empty input groups must be supplied as rows with
-    a NULL item (``id_col`` NULL and ``__has_item`` false) by the caller.
+    Adds ``n_rows`` (items; 0 for a NULL or empty array), ``null_ids``
+    (items whose ``id_field`` is NULL), ``negative_views`` (items whose
+    ``count_field`` holds an integer below 0; NULL or non-integer counts
+    pass) and ``passed``. Field names may be dotted paths inside an item.
     """
-    return (
-        df.groupBy(*group)
-        .agg(
-            F.count_if(F.col("__has_item")).cast("bigint").alias("n_rows"),
-            F.count_if(F.col("__has_item") & id_col.isNull()).cast("bigint").alias("null_ids"),
-            F.count_if(F.col("__has_item") & (views_col < 0)).cast("bigint").alias("negative_views"),
-        )
-        .withColumn(
-            "passed",
-            (F.col("n_rows") > 0) & (F.col("null_ids") == 0) & (F.col("negative_views") == 0),
-        )
-    )
+    arr = sqltext.ident(items)
+    count = f"try_cast(x.{count_field} AS BIGINT)"
+    return sqltext.project(
+        df,
+        [
+            "*",
+            f"CAST(coalesce(size({arr}), 0) AS BIGINT) AS n_rows",
+            f"CAST(coalesce(size(filter({arr}, x -> x.{id_field} IS NULL)), 0) AS BIGINT) AS null_ids",
+            f"CAST(coalesce(size(filter({arr}, x -> coalesce({count} < 0, false))), 0) AS BIGINT) AS negative_views",
+        ],
+    ).withColumn("passed", (F.col("n_rows") > 0) & (F.col("null_ids") == 0) & (F.col("negative_views") == 0))
 
 
 SCHEMA_AGREEMENT_SCHEMA = StructType(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import guarded_ratio
+from wahlstrom.operators.quality import quality_gate
 from wahlstrom.operators.relational import dedup_by_key
 from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
@@ -39,44 +40,20 @@ ENVELOPE_SCHEMA_DDL = (
 # --- gate ---------------------------------------------------------------------
 
 
-def gate_columns(items: Column) -> dict[str, Column]:
-    """Per-file gate counts from the ``items`` array, computed on the file's own row."""
-    n_rows = F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
-    null_ids = F.when(items.isNull(), F.lit(0)).otherwise(F.size(F.filter(items, lambda x: x.getField("id").isNull())))
-    negative = F.when(items.isNull(), F.lit(0)).otherwise(
-        F.size(
-            F.filter(
-                items,
-                lambda x: F.coalesce(x.getField("statistics").getField("viewCount").try_cast("bigint") < 0, F.lit(False)),
-            )
-        )
-    )
-    return {
-        "n_rows": n_rows.cast("bigint"),
-        "null_ids": null_ids.cast("bigint"),
-        "negative_views": negative.cast("bigint"),
-    }
-
-
-def passes_gate(n_rows: Column, null_ids: Column, negative_views: Column) -> Column:
-    return (n_rows > 0) & (null_ids == 0) & (negative_views == 0)
-
-
 def video_quality_gate(polls: DataFrame) -> DataFrame:
     """One row per landed file: item count, NULL ids, negative view counts and the verdict."""
-    g = gate_columns(F.col("items"))
-    return polls.select(
-        "file_path",
-        g["n_rows"].alias("n_rows"),
-        g["null_ids"].alias("null_ids"),
-        g["negative_views"].alias("negative_views"),
-    ).withColumn("passed", passes_gate(F.col("n_rows"), F.col("null_ids"), F.col("negative_views")))
+    gated = quality_gate(polls, "items", "id", "statistics.viewCount")
+    return gated.select("file_path", "n_rows", "null_ids", "negative_views", "passed")
+
+
+def gate_files(polls: DataFrame) -> DataFrame:
+    """Landed files with their gate counts and verdict (computed on each file's own row)."""
+    return quality_gate(polls, "items", "id", "statistics.viewCount")
 
 
 def passing_files(polls: DataFrame) -> DataFrame:
     """Landed files that pass the gate (a per-row filter)."""
-    g = gate_columns(F.col("items"))
-    return polls.where(passes_gate(g["n_rows"], g["null_ids"], g["negative_views"]))
+    return gate_files(polls).where("passed").drop("n_rows", "null_ids", "negative_views", "passed")
 
 
 # --- silver -------------------------------------------------------------------

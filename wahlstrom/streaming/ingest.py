@@ -128,16 +128,12 @@ def process_video_batch(batch: DataFrame, batch_key: str, target: VideoIngest) -
     """
     spark = batch.sparkSession
     fresh = unseen_files(batch, read_ledger(spark, target.ledger))
-    g = video.gate_columns(F.col("items"))
-    gated = fresh.withColumns({"n_rows": g["n_rows"], "null_ids": g["null_ids"], "negative_views": g["negative_views"]})
-    gated = gated.withColumn(
+    gated = video.gate_files(fresh).withColumn(
         "status",
-        F.when(F.col("n_rows") == 0, F.lit("empty"))
-        .when(video.passes_gate(F.col("n_rows"), F.col("null_ids"), F.col("negative_views")), F.lit("passed"))
-        .otherwise(F.lit("rejected")),
+        F.when(F.col("n_rows") == 0, F.lit("empty")).when(F.col("passed"), F.lit("passed")).otherwise(F.lit("rejected")),
     ).persist()
     try:
-        passing = gated.where(F.col("status") == "passed").drop("n_rows", "null_ids", "negative_views", "status")
+        passing = gated.where(F.col("status") == "passed").drop("n_rows", "null_ids", "negative_views", "passed", "status")
         any_passed = not passing.select("file_path").isEmpty()
         if any_passed:
             rows = video.videos_silver(passing, with_lineage=True).withColumn(BATCH_COLUMN, F.lit(batch_key))
