@@ -86,3 +86,13 @@ def test_activity_ingest_matches_batch_and_ignores_replays(spark, scratch):
     assert rows_of(silver) == rows_of(parliament.activities_silver(f))
     assert rows_of(descriptors) == rows_of(parliament.activity_descriptors(f))
     assert rows_of(procedures) == rows_of(parliament.activity_procedures(f))
+
+
+def test_file_landed_twice_in_one_batch_counts_once(spark, scratch):
+    p = polls(spark).where("poll_id <= 2")
+    landing = scratch + "/landing"
+    land(p, landing)
+    land(p.where("poll_id = 2"), landing)
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    ingest.run_video_ingest_stream(spark, landing, target)
+    assert rows_of(ingest.read_video_silver(spark, target)) == rows_of(video.ingested_silver(p, with_lineage=False))

@@ -29,12 +29,14 @@ from pyspark.sql.types import StructType
 
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
-from wahlstrom.operators.relational import dedup_by_key
+from wahlstrom.operators.relational import broadcast_if_small, dedup_by_key
 from wahlstrom.plans import parliament, schemas, video
 from wahlstrom.sinks import writers
 
 BATCH_COLUMN = "ingest_batch"
 DEFAULT_FILES_PER_TRIGGER = 1000
+# Largest list of new file paths broadcast to filter a batch.
+NEW_PATHS_BROADCAST_LIMIT = 1_000_000
 
 
 # --- file system helpers --------------------------------------------------------
@@ -86,11 +88,18 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 def unseen_files(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files of a micro-batch not yet in the ledger; a file twice in one batch counts once.
 
-    An anti join on the file path; the planner broadcasts the ledger's paths
-    while they are small and shuffles both sides by path beyond that.
+    Only file paths are shuffled: the new paths are found with a key-only
+    anti join against the ledger, then the batch is filtered by a semi join
+    on them (broadcast after a bounded size check, a shuffle join beyond it).
+    The full-row deduplication runs only when a path really repeats within
+    the batch, which happens only for files landed twice.
     """
-    first = dedup_by_key(batch, ["file_path"], [F.col("landed_at").asc()])
-    return first.join(ledger.select("file_path").distinct(), "file_path", "left_anti")
+    paths = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("copies"))
+    new = paths.join(ledger.select("file_path").distinct(), "file_path", "left_anti")
+    fresh = batch.join(broadcast_if_small(new.select("file_path"), NEW_PATHS_BROADCAST_LIMIT), "file_path", "left_semi")
+    if new.where(F.col("copies") > 1).isEmpty():
+        return fresh
+    return dedup_by_key(fresh, ["file_path"], [F.col("landed_at").asc()])
 
 
 def _write_batch(df: DataFrame, path: str, by: Sequence[str]) -> None:
