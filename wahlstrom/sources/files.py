@@ -103,3 +103,18 @@ def jdbc_scan(
             .option("numPartitions", num_partitions or 8)
         )
     return reader.load()
+
+
+def csv_positional_scan(
+    spark: SparkSession, path: str, schema: StructType, key_column: str, key_pattern: str, sep: str = ";"
+) -> DataFrame:
+    """Large delimited files with title lines, read splittably.
+
+    Every line is read under a positional all-string schema (no header
+    handling), and only lines whose ``key_column`` matches ``key_pattern``
+    are kept, so title and header lines drop out without numbering lines
+    per file. Unlike a whole-file read this splits one large file over many
+    tasks; it needs data lines to be recognisable by a key pattern.
+    """
+    lines = spark.read.options(header=False, sep=sep, mode="PERMISSIVE").schema(schema).csv(path)
+    return lines.where(F.col(key_column).rlike(key_pattern))
