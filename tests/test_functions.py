@@ -65,7 +65,7 @@ def test_iso_date_and_instant(spark):
         [("2021-03-04", "2021-03-04T10:00:00+01:00"), ("04.03.2021", "2021-03-04T09:00:00Z"), (None, "nonsense")],
         "d string, t string",
     )
-    rows = df.select(C.parse_iso_date("d").cast("string"), F.date_format(C.parse_instant("t"), "yyyy-MM-dd HH:mm")).collect()
+    rows = df.select(C.parse_date("d").cast("string"), F.date_format(C.parse_timestamp("t"), "yyyy-MM-dd HH:mm")).collect()
     assert [tuple(r) for r in rows] == [("2021-03-04", "2021-03-04 09:00"), (None, "2021-03-04 09:00"), (None, None)]
 
 

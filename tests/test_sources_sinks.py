@@ -22,7 +22,7 @@ def write(path, content, mode="w"):
 def test_preamble_scan_skips_titles_in_every_file(spark, scratch):
     for name in ("a", "b"):
         write(f"{scratch}/in/{name}.csv", f"Titel {name};;\nZeile 2\nZeile 3\n\nk;v\r\n{name}1;1\r\n{name}2;2\r\n")
-    rows = text.preamble_csv_scan(spark, f"{scratch}/in", skip_rows=4).where("line <> ''").collect()
+    rows = text.csv_preamble_scan(spark, f"{scratch}/in", skip_rows=4).where("line <> ''").collect()
     assert sorted(r["line"] for r in rows) == ["a1;1", "a2;2", "b1;1", "b2;2"]
     assert all(r["header"] == ["k", "v"] for r in rows)
 

@@ -5,11 +5,11 @@ from wahlstrom.functions.columns import (
     NO_VALUE_TOKENS,
     classify_change,
     guarded_ratio,
+    parse_date,
     parse_decimal_percent,
     parse_grouped_integer,
-    parse_instant,
-    parse_iso_date,
     parse_long,
+    parse_timestamp,
     percentage,
     round_half_away,
     row_fingerprint,
@@ -24,11 +24,11 @@ __all__ = [
     "NO_VALUE_TOKENS",
     "classify_change",
     "guarded_ratio",
+    "parse_date",
     "parse_decimal_percent",
     "parse_grouped_integer",
-    "parse_instant",
-    "parse_iso_date",
     "parse_long",
+    "parse_timestamp",
     "percentage",
     "round_half_away",
     "row_fingerprint",

@@ -62,13 +62,13 @@ def parse_decimal_percent(c: Column | str, tokens: Sequence[str] = NO_VALUE_TOKE
     return F.when(~trimmed.isin(*tokens), strip_blank(cleaned).try_cast("double"))
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_date(c: Column | str) -> Column:
     """``YYYY-MM-DD`` text to a date; any other form gives NULL."""
     text = _col(c)
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def parse_instant(c: Column | str) -> Column:
+def parse_timestamp(c: Column | str) -> Column:
     """ISO-8601 text ending in ``Z`` or an offset such as ``+01:00`` to an instant."""
     return F.try_to_timestamp(_col(c))
 

@@ -1,5 +1,5 @@
 """Generic DataFrame operators: relational, reshaping, windows and quality checks."""
 
-from wahlstrom.operators import quality, relational, reshape, windows
+from wahlstrom.operators import incremental, quality, relational, reshape, windows
 
-__all__ = ["quality", "relational", "reshape", "windows"]
+__all__ = ["incremental", "quality", "relational", "reshape", "windows"]

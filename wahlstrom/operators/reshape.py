@@ -99,3 +99,18 @@ def pivot_conditional(df: DataFrame, keys: Sequence[str], on: str, measures: Map
     return df.groupBy(*keys).agg(
         *[F.max(F.when(F.col(on) == F.lit(v), F.col(src))).alias(name) for name, (v, src) in measures.items()]
     )
+
+
+def repair_column_shift(df: DataFrame, shifted: Mapping[str, str], when: Column, flag: str = "shift_repaired") -> DataFrame:
+    """Take the shifted reading of some columns in rows where ``when`` holds, and flag those rows.
+
+    ``shifted`` maps each column to the column holding its value read one
+    position over. Other rows keep their own values; the shifted-reading
+    columns are dropped.
+    """
+    cols = []
+    for c in df.columns:
+        if c in shifted.values():
+            continue
+        cols.append(F.when(when, F.col(shifted[c])).otherwise(F.col(c)).alias(c) if c in shifted else F.col(c))
+    return df.select(*cols, F.coalesce(when, F.lit(False)).alias(flag))

@@ -215,9 +215,9 @@ def constituency_swing(shares: DataFrame, base: int = 2017, current: int = 2022)
 
 def party_share_view(shares: DataFrame, year: int = 2022, view_name: str = PARTY_SHARE_VIEW) -> DataFrame:
     """Register the ``year`` shares as a temporary view and return the view's rows."""
-    rows = shares.where(F.col("wahljahr") == year).select("bundesland", "partei", "wahlkreis_id", "vote_share")
-    rows.createOrReplaceTempView(view_name)
-    return rows.sparkSession.table(view_name)
+    from wahlstrom.sinks.serving import filtered_view
+
+    return filtered_view(shares, view_name, ["bundesland", "partei", "wahlkreis_id", "vote_share"], F.col("wahljahr") == year)
 
 
 # --- incremental refresh ------------------------------------------------------

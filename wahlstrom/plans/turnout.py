@@ -24,6 +24,7 @@ from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import percentage
 from wahlstrom.operators.quality import balance_check
 from wahlstrom.operators.relational import broadcast_if_small, union_by_name
+from wahlstrom.operators.reshape import repair_column_shift
 from wahlstrom.plans import precincts, schemas
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
@@ -330,16 +331,10 @@ def column_shift_repair(files: DataFrame) -> DataFrame:
     is true; every other line is returned as read. One row per feed line,
     with its ``file_path`` and ``line_no``; both readings come from one pass.
     """
-    both = map_feed_lines(feed_lines(files), with_shifted=True)
+    both = map_feed_lines(feed_lines(files), with_shifted=True).drop("layout")
     ok_as_read = _balanced({c: F.col(c) for c in ("waehler", *VOTE_COLUMNS)})
     ok_shifted = _balanced({"waehler": F.col("waehler"), **{c: F.col(f"shifted_{c}") for c in VOTE_COLUMNS}})
-    repair = (~ok_as_read) & ok_shifted
-    return both.select(
-        "file_path",
-        "line_no",
-        *[F.when(repair, F.col(f"shifted_{c}")).otherwise(F.col(c)).alias(c) if c in VOTE_COLUMNS else F.col(c) for c in CANONICAL],
-        repair.alias("shift_repaired"),
-    )
+    return repair_column_shift(both, {c: f"shifted_{c}" for c in VOTE_COLUMNS}, (~ok_as_read) & ok_shifted)
 
 
 def state_turnout_summary(turnout: DataFrame, city_summary: DataFrame, archive_states: DataFrame) -> DataFrame:

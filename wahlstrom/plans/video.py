@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import guarded_ratio
+from wahlstrom.operators.incremental import bootstrap_or_increment
 from wahlstrom.operators.quality import quality_gate
 from wahlstrom.operators.relational import dedup_by_key
 from wahlstrom.plans import schemas
@@ -123,8 +124,7 @@ def lookback_videos(
     Candidates are videos with a publication time at or before ``as_of``,
     each with the publication time of its latest snapshot. When any file has
     landed before ``as_of`` the look-back window applies; otherwise (the first
-    poll) the ``n`` newest candidates are returned. The branch is chosen by
-    one small existence check.
+    poll) the ``n`` newest candidates are returned.
     """
     as_of_lit = F.lit(as_of).cast("timestamp")
     rows = silver.where(
@@ -135,11 +135,7 @@ def lookback_videos(
         ["video_id"],
         [F.col("polled_at").desc(), F.col("file_path").asc(), F.col("item_pos").asc()],
     ).select("video_id", "published_at")
-    landed_before = not polls.where(F.col("landed_at") < as_of_lit).select("file_path").isEmpty()
-    if landed_before:
-        since = as_of_lit - F.make_dt_interval(mins=F.lit(minutes))
-        return latest.where(F.col("published_at") >= since)
-    return latest.orderBy(F.col("published_at").desc(), F.col("video_id").asc()).limit(n)
+    return bootstrap_or_increment(latest, polls, "landed_at", "published_at", as_of, n=n, minutes=minutes, tie_break=["video_id"])
 
 
 # --- landing ------------------------------------------------------------------
@@ -148,18 +144,12 @@ def lookback_videos(
 def snapshot_envelopes(polls: DataFrame) -> DataFrame:
     """One envelope per poll id (re-landed copies land once), stamped with its UTC poll time."""
     first = dedup_by_key(polls, ["poll_id"], [F.col("landed_at").asc(), F.col("file_path").asc()])
-    return first.select(
-        "search_query",
-        "polled_at",
-        "items",
-        F.date_format(F.col("polled_at"), SNAPSHOT_FORMAT).alias("snapshot"),
-        F.col("poll_id").cast("bigint").alias("poll_id"),
-    )
+    return first.select("search_query", "polled_at", "items", F.col("poll_id").cast("bigint").alias("poll_id"))
 
 
 def land_snapshots(envelopes: DataFrame, root: str) -> None:
-    """Write each envelope as JSON under ``snapshot=<stamp>/poll_id=<id>``; landing again replaces it."""
-    writers.json_write(envelopes, root, by=["snapshot", "poll_id"])
+    """Write each envelope as JSON under ``snapshot=<UTC stamp>/poll_id=<id>``; landing again replaces it."""
+    writers.json_snapshot_write(envelopes, root, "polled_at", ["poll_id"], SNAPSHOT_FORMAT)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:

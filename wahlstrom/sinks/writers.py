@@ -99,6 +99,18 @@ def json_write(df: DataFrame, path: str, by: Sequence[str] = (), mode: str = "ov
     writer.json(path)
 
 
+def json_snapshot_write(
+    df: DataFrame, root: str, ts: str, keys: Sequence[str] = (), stamp_format: str = "yyyyMMdd_HHmmss", stamp: str = "snapshot"
+) -> None:
+    """Land rows as JSON under ``<stamp>=<UTC time of ts>/<key>=<value>`` folders.
+
+    Landing the same keys again replaces exactly their folders. The stamp is
+    formatted in the session time zone, which jobs set to UTC.
+    """
+    stamped = df.withColumn(stamp, F.date_format(F.col(ts), stamp_format))
+    json_write(stamped, root, by=[stamp, *keys])
+
+
 def jdbc_overwrite(df: DataFrame, url: str, table: str, props: Mapping[str, str] | None = None, num_partitions: int | None = None) -> None:
     """Replace a serving table over JDBC; ``num_partitions`` bounds concurrent connections."""
     out = df.coalesce(num_partitions) if num_partitions else df

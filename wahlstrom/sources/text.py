@@ -84,7 +84,7 @@ def field(values: Column, header: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(values, idx.cast("int")))
 
 
-def preamble_csv_scan(spark: SparkSession, path: str, skip_rows: int, sep: str = ";") -> DataFrame:
+def csv_preamble_scan(spark: SparkSession, path: str, skip_rows: int, sep: str = ";") -> DataFrame:
     """Files with title lines above the header, as ``path, header, line_no, line`` rows.
 
     Each file is read whole (one file per task), lines are numbered, and the

@@ -106,6 +106,45 @@ def _write_batch(df: DataFrame, path: str, by: Sequence[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
+# --- the incremental ingest ------------------------------------------------------
+
+
+def incremental_ingest(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    process_batch: Callable[[DataFrame, str], None],
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    available_now: bool = True,
+):
+    """Run ``process_batch`` once for every micro-batch of newly landed files.
+
+    The stream watches ``landing`` (a folder of landed Parquet tables, or one
+    such file) with the landing table's own schema and hands each batch with
+    a key unique to this stream and batch (``<token>-<batch id>``), which
+    batch writes use as their partition so a replayed batch rewrites the same
+    partition. With ``available_now`` the stream processes what has landed
+    and stops; otherwise the running query is returned.
+    """
+    session.prepare(spark)
+    schema = spark.read.parquet(landing).schema
+    token = stream_token(spark, checkpoint)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, f"{token}-{batch_id:012d}")
+
+    stream = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(stream_source_path(spark, landing))
+    )
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 # --- video ingest -----------------------------------------------------------------
 
 
@@ -171,31 +210,16 @@ def run_video_ingest_stream(
     on_commit: Callable[[SparkSession], None] | None = None,
     available_now: bool = True,
 ):
-    """Start (or resume) the ingest stream over the landing area.
+    """Start (or resume) the video ingest over the landing area.
 
-    With ``available_now`` the stream processes what has landed and stops;
-    otherwise the caller gets the running query. ``on_commit`` runs after
-    every batch in which at least one file passed.
+    ``on_commit`` runs after every batch in which at least one file passed.
     """
-    session.prepare(spark)
-    schema = spark.read.parquet(landing).schema
-    token = stream_token(spark, target.checkpoint)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = process_video_batch(batch, f"{token}-{batch_id:012d}", target)
-        if changed and on_commit is not None:
+    def process(batch: DataFrame, key: str) -> None:
+        if process_video_batch(batch, key, target) and on_commit is not None:
             on_commit(batch.sparkSession)
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", target.files_per_trigger)
-        .parquet(stream_source_path(spark, landing))
-    )
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", target.checkpoint)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return incremental_ingest(spark, landing, target.checkpoint, process, target.files_per_trigger, available_now)
 
 
 # --- gold refresh -------------------------------------------------------------------
@@ -280,24 +304,12 @@ def read_activity_silver(spark: SparkSession, target: ActivityIngest) -> tuple[D
 
 
 def run_activity_ingest_stream(spark: SparkSession, landing: str, target: ActivityIngest, available_now: bool = True):
-    """Start (or resume) the parliamentary ingest stream over the landing area."""
-    session.prepare(spark)
-    schema = spark.read.parquet(landing).schema
-    token = stream_token(spark, target.checkpoint)
+    """Start (or resume) the parliamentary ingest over the landing area."""
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_activity_batch(batch, f"{token}-{batch_id:012d}", target)
+    def process(batch: DataFrame, key: str) -> None:
+        process_activity_batch(batch, key, target)
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", target.files_per_trigger)
-        .parquet(stream_source_path(spark, landing))
-    )
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", target.checkpoint)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return incremental_ingest(spark, landing, target.checkpoint, process, target.files_per_trigger, available_now)
 
 
 # --- runs over a folder of landed tables -------------------------------------------------
