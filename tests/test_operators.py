@@ -128,3 +128,36 @@ def test_inherit_parent_columns_orphans_get_null(spark):
     parent = spark.createDataFrame([("p1", 2021, 3)], "pid string, year int, month int")
     out = {r["v"]: (r["year"], r["month"]) for r in relational.inherit_parent_columns(child, parent, "pid", ["year", "month"]).collect()}
     assert out == {"x": (2021, 3), "y": (None, None), "z": (None, None)}
+
+
+def test_lookback_and_bootstrap(spark):
+    import datetime as dt
+
+    from wahlstrom.operators.incremental import bootstrap_or_increment, lookback_filter
+
+    t0 = dt.datetime(2024, 1, 1, 12, 0)
+    df = spark.createDataFrame([(f"v{i}", t0 - dt.timedelta(minutes=10 * i)) for i in range(6)], "id string, ts timestamp")
+    window = lookback_filter(df, "ts", t0, minutes=35)
+    assert sorted(r["id"] for r in window.collect()) == ["v0", "v1", "v2", "v3"]
+    landed = spark.createDataFrame([(t0 + dt.timedelta(hours=1),)], "landed_at timestamp")
+    first = bootstrap_or_increment(df, landed, "landed_at", "ts", t0, n=2, tie_break=["id"])
+    assert [r["id"] for r in first.collect()] == ["v0", "v1"]
+    landed_before = spark.createDataFrame([(t0 - dt.timedelta(hours=1),)], "landed_at timestamp")
+    later = bootstrap_or_increment(df, landed_before, "landed_at", "ts", t0, n=2, minutes=15)
+    assert sorted(r["id"] for r in later.collect()) == ["v0", "v1"]
+
+
+def test_filtered_view_registers_name(spark):
+    from wahlstrom.sinks.serving import filtered_view
+
+    df = spark.createDataFrame([(2017, "a", 1.0), (2022, "b", 2.0)], "wahljahr int, partei string, s double")
+    out = filtered_view(df, "test_view_2022", ["partei", "s"], F.col("wahljahr") == 2022)
+    assert [tuple(r) for r in out.collect()] == [("b", 2.0)]
+    assert [tuple(r) for r in spark.sql("SELECT * FROM test_view_2022").collect()] == [("b", 2.0)]
+
+
+def test_repair_column_shift(spark):
+    df = spark.createDataFrame([(10, 9, 1, 5, 5), (10, 3, 3, 9, 1)], "w long, a long, b long, sa long, sb long")
+    bad = (F.col("w") != F.col("a") + F.col("b")) & (F.col("w") == F.col("sa") + F.col("sb"))
+    out = reshape.repair_column_shift(df, {"a": "sa", "b": "sb"}, bad).collect()
+    assert [tuple(r) for r in out] == [(10, 9, 1, False), (10, 9, 1, True)]

@@ -32,8 +32,6 @@ _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Partitioned rewrites replace only the partitions present in the data.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

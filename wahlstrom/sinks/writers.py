@@ -62,7 +62,7 @@ def parquet_append(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
 
 def compact_write(df: DataFrame, path: str, n_files: int, by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
     """Replace a table with a controlled number of output files."""
-    writer = df.repartition(n_files).write.mode("overwrite")
+    writer = df.repartition(n_files).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if by:
@@ -81,6 +81,7 @@ def text_lines_write(lines: DataFrame, path: str, folder_col: str, order_cols: S
         .sortWithinPartitions(*order_cols)
         .select(folder_col, value_col)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(folder_col)
         .text(path)
     )
