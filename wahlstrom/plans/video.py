@@ -402,3 +402,27 @@ found AS ({SEARCH_RESULT_IDS_SQL})
 SELECT {_SILVER_COLS} FROM silver_all s
 WHERE EXISTS (SELECT 1 FROM found f WHERE f.poll_id = s.poll_id AND f.video_id = s.video_id)
 """
+
+SNAPSHOT_LANDING_SQL = """
+SELECT strftime(timezone('UTC', polled_at), '%Y%m%d_%H%M%S') AS snapshot, search_query, CAST(poll_id AS BIGINT) AS poll_id,
+       CAST(coalesce(len(items), 0) AS BIGINT) AS n_items
+FROM video_polls
+QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY landed_at, file_path) = 1
+"""
+
+# Look-back as of the latest poll time: some file always landed before it unless all landed later.
+LOOKBACK_VIDEOS_SQL = "WITH " + POLL_ITEMS_SQL + """,
+poll_time AS (SELECT max(polled_at) AS t FROM video_polls),
+latest AS (
+    SELECT video_id, published_at FROM silver_all, poll_time
+    WHERE video_id IS NOT NULL AND published_at IS NOT NULL AND published_at <= poll_time.t
+    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY polled_at DESC, file_path ASC, item_pos ASC) = 1
+),
+mode AS (SELECT EXISTS (SELECT 1 FROM video_polls, poll_time WHERE landed_at < poll_time.t) AS lookback)
+SELECT video_id, published_at FROM latest, poll_time, mode
+WHERE mode.lookback AND published_at >= poll_time.t - INTERVAL 35 MINUTE
+UNION ALL
+SELECT video_id, published_at FROM (
+    SELECT video_id, published_at FROM latest ORDER BY published_at DESC, video_id ASC LIMIT 50
+), mode WHERE NOT mode.lookback
+"""
