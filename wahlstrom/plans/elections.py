@@ -234,10 +234,7 @@ class ElectionLake:
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if session.path_exists(spark, path) else None
 
 
 def refresh_silver(spark: SparkSession, sheets: DataFrame, party_codes: DataFrame, lake: ElectionLake) -> DataFrame:
@@ -266,10 +263,10 @@ def refresh_silver(spark: SparkSession, sheets: DataFrame, party_codes: DataFram
             ["state", "election_year"],
             [F.col("landed_at").desc(), F.col("file_path").desc()],
         )
-        # The ledger is rewritten from a fresh copy so it never overwrites the path it reads.
-        staged = f"{lake.ledger}__next"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(lake.ledger)
+        # A reliable checkpoint cuts the lineage to the old ledger, so replacing it never
+        # overwrites the path the new rows are read from.
+        session.checkpoint_dir(spark)
+        merged.checkpoint(eager=True).write.mode("overwrite").parquet(lake.ledger)
     applied.unpersist()
     return read_long_silver(spark, lake)
 

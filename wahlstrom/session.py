@@ -83,3 +83,10 @@ def run_lake(spark: SparkSession, tables_root: str) -> str:
 def table_path(tables_root: str, name: str) -> str:
     """Path of a landed input table (one Parquet dataset per name)."""
     return f"{tables_root.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))

@@ -48,9 +48,7 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
+path_exists = session.path_exists
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
