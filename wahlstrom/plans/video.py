@@ -42,13 +42,13 @@ ENVELOPE_SCHEMA_DDL = (
 
 
 def video_quality_gate(polls: DataFrame) -> DataFrame:
-    """One row per landed file: item count, NULL ids, negative view counts and the verdict."""
+    """One row per landed file: item count, NULL ids, negative view counts and whether it passes."""
     gated = quality_gate(polls, "items", "id", "statistics.viewCount")
     return gated.select("file_path", "n_rows", "null_ids", "negative_views", "passed")
 
 
 def gate_files(polls: DataFrame) -> DataFrame:
-    """Landed files with their gate counts and verdict (computed on each file's own row)."""
+    """Landed files with their gate counts and pass flag (computed on each file's own row)."""
     return quality_gate(polls, "items", "id", "statistics.viewCount")
 
 

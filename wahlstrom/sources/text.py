@@ -1,7 +1,7 @@
 """Delimited text held in a column: numbered lines, header lookup, fields.
 
 Landed files arrive as a ``body`` string per file. Lines are split and
-numbered inside Spark (``posexplode``), so no file passes through the driver.
+numbered inside Spark (``posexplode``), so no file passes through Spark's driver.
 After the explode, one file's lines are ordinary rows and later operators can
 spread them over many tasks.
 """
