@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import classify_change, round_half_away
-from wahlstrom.operators.relational import dedup_by_key, latest_by_key
+from wahlstrom.operators import windows
+from wahlstrom.operators.relational import dedup_by_key, latest_by_key, top_n_per_group
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
 from wahlstrom.sources.text import at_position, numbered_lines
@@ -141,8 +142,7 @@ def party_share_change(shares: DataFrame, year: int = 2022) -> DataFrame:
     and state; the year filter is applied after the window.
     """
     means = mean_shares(shares)
-    w = Window.partitionBy("bundesland", "partei").orderBy("wahljahr")
-    with_prev = means.withColumn("previous_vote_share", F.lag("avg_vote_share").over(w))
+    with_prev = windows.lag_by_group(means, ["bundesland", "partei"], [F.col("wahljahr")], "avg_vote_share", "previous_vote_share")
     return with_prev.where(F.col("wahljahr") == year).select(
         "bundesland",
         "partei",
@@ -156,8 +156,7 @@ def party_share_change(shares: DataFrame, year: int = 2022) -> DataFrame:
 def party_rank_change(shares: DataFrame, base: int = 2017, current: int = 2022) -> DataFrame:
     """Rank of each party's mean share in two elections and the places it climbed."""
     means = mean_shares(shares).where(F.col("wahljahr").isin(base, current))
-    w = Window.partitionBy("bundesland", "wahljahr").orderBy(F.col("avg_vote_share").desc())
-    ranked = means.withColumn("rank", F.rank().over(w))
+    ranked = windows.rank_by_group(means, ["bundesland", "wahljahr"], [F.col("avg_vote_share").desc()], "rank")
     cur = ranked.where(F.col("wahljahr") == current).select(
         "bundesland", "partei", F.col("avg_vote_share").alias("share_cur"), F.col("rank").alias("rank_cur")
     )
@@ -177,11 +176,14 @@ def party_rank_change(shares: DataFrame, base: int = 2017, current: int = 2022)
 
 def top_constituencies(shares: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` constituencies with the highest share per state, year and party."""
-    w = Window.partitionBy("bundesland", "wahljahr", "partei").orderBy(
-        F.col("vote_share").desc(), F.col("wahlkreis_id").asc()
+    ranked = top_n_per_group(
+        shares.where(F.col("vote_share").isNotNull()),
+        ["bundesland", "wahljahr", "partei"],
+        [F.col("vote_share").desc(), F.col("wahlkreis_id").asc()],
+        n,
+        pos="rang",
     )
-    ranked = shares.where(F.col("vote_share").isNotNull()).withColumn("rang", F.row_number().over(w))
-    return ranked.where(F.col("rang") <= n).select(
+    return ranked.select(
         "bundesland",
         "wahljahr",
         "partei",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import round_half_away
+from wahlstrom.operators import windows
 from wahlstrom.operators.quality import describe_table
 from wahlstrom.plans import elections, parliament, schemas, video
 from wahlstrom.sinks import writers
@@ -79,25 +80,27 @@ def activity_timeseries(gold: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def activity_month_over_month(series: DataFrame) -> DataFrame:
     """Index and its change against the previous month present in the series."""
-    w = Window.orderBy("month_start")
-    return series.select(
+    indices = ["bundestag_activity_index", "youtube_activity_index"]
+    lagged = windows.lag_series(series, [F.col("month_start")], indices, suffix="_prev")
+    return lagged.select(
         "month_start",
         round_half_away("bundestag_activity_index").alias("bundestag_index"),
-        round_half_away(F.col("bundestag_activity_index") - F.lag("bundestag_activity_index").over(w)).alias("bundestag_change"),
+        round_half_away(F.col("bundestag_activity_index") - F.col("bundestag_activity_index_prev")).alias("bundestag_change"),
         round_half_away("youtube_activity_index").alias("youtube_index"),
-        round_half_away(F.col("youtube_activity_index") - F.lag("youtube_activity_index").over(w)).alias("youtube_change"),
+        round_half_away(F.col("youtube_activity_index") - F.col("youtube_activity_index_prev")).alias("youtube_change"),
     )
 
 
 def activity_moving_average(series: DataFrame, n: int = 3) -> DataFrame:
     """Trailing mean of both indices over this month and the ``n - 1`` months before it in the series."""
-    w = Window.orderBy("month_start").rowsBetween(1 - n, 0)
-    return series.select(
+    indices = ["bundestag_activity_index", "youtube_activity_index"]
+    averaged = windows.moving_average(series, [F.col("month_start")], indices, n=n, suffix="_avg")
+    return averaged.select(
         "month_start",
         round_half_away("bundestag_activity_index").alias("bundestag_index"),
-        round_half_away(F.avg("bundestag_activity_index").over(w)).alias(f"bundestag_{n}m_avg"),
+        round_half_away("bundestag_activity_index_avg").alias(f"bundestag_{n}m_avg"),
         round_half_away("youtube_activity_index").alias("youtube_index"),
-        round_half_away(F.avg("youtube_activity_index").over(w)).alias(f"youtube_{n}m_avg"),
+        round_half_away("youtube_activity_index_avg").alias(f"youtube_{n}m_avg"),
     )
 
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import percentage
-from wahlstrom.operators.quality import balance_check
+from wahlstrom.operators.quality import balance_check, multi_valued_keys
 from wahlstrom.operators.relational import broadcast_if_small, union_by_name
-from wahlstrom.operators.reshape import repair_column_shift
+from wahlstrom.operators.reshape import pivot_conditional, repair_column_shift
 from wahlstrom.plans import precincts, schemas
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
@@ -203,11 +203,16 @@ def _per_party_precincts(lines: DataFrame) -> DataFrame:
     )
     keys = ["wahljahr", "wahltyp", "bundesland", *ID_COLUMNS, "wahlberechtigte", "waehler"]
     mapped = map_feed_lines(typed, extras=("__type", "__valid", "__invalid"))
-    by_type = mapped.groupBy(*keys).agg(
-        F.expr("max(CASE WHEN __type = '1' THEN __valid END)").alias("gueltige_erststimmen"),
-        F.expr("max(CASE WHEN __type = '1' THEN __invalid END)").alias("ungueltige_erststimmen"),
-        F.expr("max(CASE WHEN __type = '2' THEN __valid END)").alias("gueltige_zweitstimmen"),
-        F.expr("max(CASE WHEN __type = '2' THEN __invalid END)").alias("ungueltige_zweitstimmen"),
+    by_type = pivot_conditional(
+        mapped,
+        keys,
+        "__type",
+        {
+            "gueltige_erststimmen": ("1", "__valid"),
+            "ungueltige_erststimmen": ("1", "__invalid"),
+            "gueltige_zweitstimmen": ("2", "__valid"),
+            "ungueltige_zweitstimmen": ("2", "__invalid"),
+        },
     )
     return by_type.select(*CANONICAL)
 
@@ -279,14 +284,7 @@ def largest_precincts(turnout: DataFrame, k: int = 30) -> DataFrame:
 
 def precinct_type_conflicts(turnout: DataFrame) -> DataFrame:
     """Precinct ids with more than one area type within a state and election."""
-    return (
-        turnout.groupBy("bundesland", "wahljahr", "wahlbezirk_id")
-        .agg(
-            F.count_distinct("gebietstyp").cast("bigint").alias("anzahl_typen"),
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-        )
-        .where(F.col("anzahl_typen") > 1)
-    )
+    return multi_valued_keys(turnout, ["bundesland", "wahljahr", "wahlbezirk_id"], "gebietstyp", "anzahl_typen", rows="rows")
 
 
 def ballot_balance_check(turnout: DataFrame) -> DataFrame:
