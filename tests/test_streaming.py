@@ -96,3 +96,31 @@ def test_file_landed_twice_in_one_batch_counts_once(spark, scratch):
     target = ingest.VideoIngest.under(scratch + "/lake")
     ingest.run_video_ingest_stream(spark, landing, target)
     assert rows_of(ingest.read_video_silver(spark, target)) == rows_of(video.ingested_silver(p, with_lineage=False))
+
+
+def test_dedup_within_delay_forgets_old_keys(spark, scratch):
+    import datetime as dt
+
+    from wahlstrom.streaming.ingest import SILVER_WITH_LINEAGE
+
+    t0 = dt.datetime(2024, 8, 18, 6, 0)
+    silver = scratch + "/silver"
+    names = [f.name for f in SILVER_WITH_LINEAGE.fields]
+
+    def row(vid, polled, batch):
+        values = {n: None for n in names}
+        values.update(video_id=vid, file_path=f"f{batch}", poll_id=batch, polled_at=polled, landed_at=polled, item_pos=0, ingest_batch=f"b{batch}")
+        return tuple(values[n] for n in names)
+
+    waves = [
+        [row("v1", t0, 1), row("v2", t0, 1)],
+        [row("v1", t0 + dt.timedelta(minutes=30), 2)],  # a repeat within the delay: dropped
+        [row("v3", t0 + dt.timedelta(hours=5), 3)],  # moves the watermark far ahead
+        [row("v1", t0 + dt.timedelta(hours=6), 4)],  # v1's state has expired: kept again
+    ]
+    target = dedup.DedupTarget(scratch + "/log", scratch + "/cp")
+    for wave in waves:
+        spark.createDataFrame(wave, SILVER_WITH_LINEAGE).write.mode("append").partitionBy("ingest_batch").parquet(silver)
+        dedup.run_dedup_stream(spark, silver, target, within_delay="1 hour")
+    got = sorted((r["video_id"], r["poll_id"]) for r in dedup.read_log(spark, target.log).collect())
+    assert got == [("v1", 1), ("v1", 4), ("v2", 1), ("v3", 3)]
