@@ -89,11 +89,20 @@ def precinct_rows(archives: DataFrame) -> DataFrame:
         [*ARCHIVE_META, "member", "split(value, ';', -1) AS v", "split(header, ';', -1) AS h"],
         where=f"line_no > 1 AND {sql.strip('value')} <> ''",
     )
-    counts = [f"size(filter(h, x -> x RLIKE {sql.lit('^' + p + '[0-9]+$')}))" for p in GROUP_PREFIXES]
-    groups = (
-        f"CASE WHEN {counts[0]} = {counts[1]} AND {counts[0]} = {counts[2]} THEN {counts[0]} "
-        f"ELSE raise_error('precinct archive header has uneven party column groups') END"
+    # Numbered columns of each family, e.g. "Partei1".."Partei18"; equal counts are required.
+    counts = [
+        f"size(filter(h, x -> startswith(x, {sql.lit(p)}) AND try_cast(substr(x, {len(p) + 1}) AS INT) IS NOT NULL))"
+        for p in GROUP_PREFIXES
+    ]
+    data = sql.project(
+        data,
+        [
+            "*",
+            f"CASE WHEN {counts[0]} = {counts[1]} AND {counts[0]} = {counts[2]} THEN {counts[0]} "
+            f"ELSE raise_error('precinct archive header has uneven party column groups') END AS n_groups",
+        ],
     )
+    groups = "n_groups"
 
     def group_value(prefix: str) -> str:
         pos = f"array_position(h, concat({sql.lit(prefix)}, CAST(i AS STRING)))"
