@@ -136,3 +136,10 @@ def test_refresh_replaces_only_processed_partitions(spark, codes, scratch):
     elections.refresh_silver(spark, update.where("file_path = 'a0'"), codes, lake)
     late = {r["wahlvorschlag"]: r["stimmen"] for r in elections.read_long_silver(spark, lake).collect() if r["bundesland"] == "A" and r["stimmenart"] == "Zweitstimme"}
     assert late["Partei 1"] == 51
+
+
+def test_refresh_with_no_sheets_is_empty(spark, codes, scratch):
+    lake = elections.ElectionLake(scratch)
+    empty = sheets_df(spark, [])
+    assert elections.refresh_silver(spark, empty, codes, lake).count() == 0
+    assert elections.refresh_elections(spark, empty, codes, lake).count() == 0

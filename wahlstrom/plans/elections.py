@@ -277,6 +277,8 @@ def read_long_silver(spark: SparkSession, lake: ElectionLake) -> DataFrame:
     """The long silver table with its declared column types and order."""
     from wahlstrom.plans.schemas import CONSTITUENCY_VOTES_LONG
 
+    if not session.path_exists(spark, lake.silver):
+        return spark.createDataFrame([], CONSTITUENCY_VOTES_LONG)
     return writers.read_back(spark, lake.silver, CONSTITUENCY_VOTES_LONG)
 
 
