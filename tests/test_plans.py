@@ -68,3 +68,20 @@ def test_positional_scan_drops_title_lines(spark, scratch):
 
     rows = files.csv_positional_scan(spark, scratch + "/big", columns("wahl string, nr string, name string"), "nr", r"^[0-9]+$")
     assert [tuple(r) for r in rows.collect()] == [("LTW", "1", "Nord"), ("LTW", "2", "Süd")]
+
+
+def test_key_dedup_limits_each_partition_before_the_shuffle(spark, sf001):
+    current = video.current_videos(video.ingested_silver(read_table(spark, sf001, "video_polls")))
+    lines = plan_of(current).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(video_id" in line)
+    assert any("WindowGroupLimit" in line for line in lines[exchange + 1:])
+
+
+def test_latest_file_choice_does_not_shuffle_contents(spark, sf001):
+    from wahlstrom.plans import precincts
+
+    latest = precincts.latest_archives(read_table(spark, sf001, "precinct_archives"))
+    for line in plan_of(latest).splitlines():
+        if "Exchange" in line:
+            assert "content" not in line
+    assert "LeftSemi" in plan_of(latest)
