@@ -81,7 +81,7 @@ def test_latest_file_choice_does_not_shuffle_contents(spark, sf001):
     from wahlstrom.plans import precincts
 
     latest = precincts.latest_archives(read_table(spark, sf001, "precinct_archives"))
-    for line in plan_of(latest).splitlines():
-        if "Exchange" in line:
-            assert "content" not in line
+    schemas = [line for line in formatted(latest).splitlines() if line.startswith("ReadSchema:")]
+    assert len(schemas) == 2
+    assert sum("content" in line for line in schemas) == 1  # only the semi join's row side reads contents
     assert "LeftSemi" in plan_of(latest)
