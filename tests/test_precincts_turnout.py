@@ -180,3 +180,16 @@ def test_state_summary_drops_totals_and_archive_states(spark):
     assert out["Nordland"]["wahlberechtigte"] == 200  # the state total line (id 0) is excluded
     assert out["Südland"]["waehler"] == 700 and out["Südland"]["gueltige_erststimmen"] is None
     assert out["Nordland"]["wahlbeteiligung_pct"] == 80.0
+
+
+def test_uneven_party_families_fail(spark):
+    import pytest
+
+    bad_header = HEADER.replace(";Prozentzahl3", "")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for member in precincts.RESULT_MEMBERS:
+            z.writestr(member, bad_header + "\n" + CITY_LINES[0] + "\n")
+    arch = archives_df(spark, [("k/x", "Teststadt", "100", "Südland", 2023, "LTW", dt.datetime(2023, 1, 1), bytearray(buf.getvalue()))])
+    with pytest.raises(Exception, match="uneven"):
+        precincts.precinct_votes_long(arch).collect()

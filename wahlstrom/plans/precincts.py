@@ -26,6 +26,7 @@ from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
 from wahlstrom.sources.archives import RESULT_MEMBERS, zip_extract_lines, zip_list_members
 from wahlstrom.sources.files import read_table
+from wahlstrom.sources.text import at_position
 
 # Vote type written for each result member.
 MEMBER_VOTE_TYPES = {
@@ -81,48 +82,51 @@ def precinct_rows(archives: DataFrame) -> DataFrame:
 
     One row per area line, party group and vote-type member; groups whose
     party label is NULL or blank are dropped. Families of unequal length fail
-    the job instead of being paired wrongly.
+    the job instead of being paired wrongly. Header positions come with each
+    line from the decoder; the groups are unpivoted with ``posexplode`` over
+    the party positions and read with plain lookups, so the parse stays in
+    generated code.
     """
-    lines = zip_extract_lines(archives, RESULT_MEMBERS, keep=ARCHIVE_META, with_header=True)
+    fixed = [*ID_COLUMNS, *COUNT_COLUMNS]
+    # Decoding is one archive per task; the decoded lines are spread over tasks before the
+    # per-line parse, so a very large archive is parsed by many tasks.
+    lines = zip_extract_lines(
+        archives, RESULT_MEMBERS, keep=ARCHIVE_META, positions_of=fixed, families=GROUP_PREFIXES, sep=";"
+    ).repartition("file_path", "member", "line_no")
     data = sql.project(
         lines,
-        [*ARCHIVE_META, "member", "split(value, ';', -1) AS v", "split(header, ';', -1) AS h"],
+        [
+            *ARCHIVE_META,
+            "member",
+            "split(value, ';', -1) AS v",
+            "positions AS p",
+            "CASE WHEN families_uneven THEN raise_error('precinct archive header has uneven party column groups')"
+            " ELSE family_positions END AS f",
+        ],
         where=f"line_no > 1 AND {sql.strip('value')} <> ''",
     )
-    # Numbered columns of each family, e.g. "Partei1".."Partei18"; equal counts are required.
-    counts = [
-        f"size(filter(h, x -> startswith(x, {sql.lit(p)}) AND try_cast(substr(x, {len(p) + 1}) AS INT) IS NOT NULL))"
-        for p in GROUP_PREFIXES
-    ]
-    data = sql.project(
+    vote_type = "element_at(map(" + ", ".join(f"{sql.lit(k)}, {sql.lit(v)}" for k, v in MEMBER_VOTE_TYPES.items()) + "), member)"
+    names = [*ID_COLUMNS.values(), *COUNT_COLUMNS.values()]
+    per_group = sql.project(
         data,
         [
-            "*",
-            f"CASE WHEN {counts[0]} = {counts[1]} AND {counts[0]} = {counts[2]} THEN {counts[0]} "
-            f"ELSE raise_error('precinct archive header has uneven party column groups') END AS n_groups",
+            *ARCHIVE_META,
+            *[f"{at_position('v', 'p', i)} AS {name}" for i, name in enumerate(names)],
+            f"{vote_type} AS stimmenart",
+            "v",
+            "f",
+            "posexplode(f[0]) AS (g, party_pos)",
         ],
     )
-    groups = "n_groups"
-
-    def group_value(prefix: str) -> str:
-        pos = f"array_position(h, concat({sql.lit(prefix)}, CAST(i AS STRING)))"
-        return f"CASE WHEN {pos} > 0 THEN try_element_at(v, CAST({pos} AS INT)) END"
-
-    # A header without groups still yields one all-NULL entry, dropped below with the blank labels.
-    entries = (
-        f"transform(sequence(1, greatest({groups}, 1)), i -> named_struct("
-        f"'partei_raw', {group_value('Partei')}, 'stimmen_raw', {group_value('Anzahl Stimmen')}, "
-        f"'prozent_raw', {group_value('Prozentzahl')}))"
-    )
-    vote_type = "element_at(map(" + ", ".join(f"{sql.lit(k)}, {sql.lit(v)}" for k, v in MEMBER_VOTE_TYPES.items()) + "), member)"
     exploded = sql.project(
-        data,
+        per_group,
         [
             *ARCHIVE_META,
-            *[f"{sql.field('v', 'h', raw)} AS {name}" for raw, name in ID_COLUMNS.items()],
-            *[f"{sql.field('v', 'h', raw)} AS {name}" for raw, name in COUNT_COLUMNS.items()],
-            f"{vote_type} AS stimmenart",
-            f"inline({entries})",
+            *names,
+            "stimmenart",
+            "CASE WHEN party_pos > 0 THEN try_element_at(v, party_pos) END AS partei_raw",
+            "CASE WHEN f[1][g] > 0 THEN try_element_at(v, f[1][g]) END AS stimmen_raw",
+            "CASE WHEN f[2][g] > 0 THEN try_element_at(v, f[2][g]) END AS prozent_raw",
         ],
     )
     return sql.project(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 # Archive members that hold precinct results, one per vote type.
 RESULT_MEMBERS = (
@@ -70,6 +70,9 @@ def zip_extract_lines(
     content: str = "content",
     keep: Sequence[str] = ("file_path",),
     with_header: bool = False,
+    positions_of: Sequence[str] = (),
+    families: Sequence[str] = (),
+    sep: str = ";",
 ) -> DataFrame:
     """Lines of the named members of every archive: ``member, line_no`` (from 1) ``, value``.
 
@@ -78,8 +81,15 @@ def zip_extract_lines(
     give no rows.
 
     With ``with_header`` every line also carries ``header``, its member's
-    first line, so later steps can read fields by column name in a narrow
-    projection, without joining lines back to their header.
+    first line. With ``positions_of`` every line carries ``positions``: the
+    1-based position of each named column in its member's header (0 when
+    absent), found once per member. With ``families`` (column-name prefixes
+    of numbered families such as ``Partei1, Partei2, ...``) every line
+    carries ``family_positions``: per family, the positions of its numbered
+    columns in number order, aligned to the first family's numbers, and
+    ``families_uneven`` when the families do not have the same numbers.
+    Later steps then read fields by position with plain, code-generated
+    expressions instead of searching the header on every line.
     """
     schema = StructType(
         _keep_fields(df, keep)
@@ -89,11 +99,47 @@ def zip_extract_lines(
             StructField("value", StringType()),
         ]
         + ([StructField("header", StringType())] if with_header else [])
+        + ([StructField("positions", ArrayType(IntegerType()))] if positions_of else [])
+        + (
+            [
+                StructField("family_positions", ArrayType(ArrayType(IntegerType()))),
+                StructField("families_uneven", BooleanType()),
+            ]
+            if families
+            else []
+        )
     )
     keep_cols = list(keep)
     wanted = list(members)
-    names = keep_cols + ["member", "line_no", "value"] + (["header"] if with_header else [])
+    names = (
+        keep_cols
+        + ["member", "line_no", "value"]
+        + (["header"] if with_header else [])
+        + (["positions"] if positions_of else [])
+        + (["family_positions", "families_uneven"] if families else [])
+    )
     add_header = with_header
+    wanted_names = list(positions_of)
+    prefixes = list(families)
+
+    def header_positions(header):
+        columns = header.split(sep)
+        first = {}
+        for i, name in enumerate(columns, start=1):
+            first.setdefault(name, i)
+        fixed = [first.get(n, 0) for n in wanted_names]
+        numbered = []
+        for prefix in prefixes:
+            found = {}
+            for i, name in enumerate(columns, start=1):
+                rest = name[len(prefix):]
+                if name.startswith(prefix) and rest.isdigit():
+                    found.setdefault(int(rest), i)
+            numbered.append(found)
+        order = sorted(numbered[0]) if numbered else []
+        aligned = [[f.get(k, 0) for k in order] for f in numbered]
+        uneven = any(set(f) != set(numbered[0]) for f in numbered)
+        return fixed, aligned, uneven
     batch_rows = _BATCH_ROWS
 
     def extract(batches):
@@ -120,6 +166,7 @@ def zip_extract_lines(
                         if lines and lines[-1] == "":
                             lines.pop()
                         head = lines[0] if lines else None
+                        fixed, aligned, uneven = header_positions(head) if head is not None else ([], [], False)
                         for no, line in enumerate(lines, start=1):
                             for k in keep_cols:
                                 out[k].append(getattr(row, k))
@@ -128,6 +175,11 @@ def zip_extract_lines(
                             out["value"].append(line)
                             if add_header:
                                 out["header"].append(head)
+                            if wanted_names:
+                                out["positions"].append(fixed)
+                            if prefixes:
+                                out["family_positions"].append(aligned)
+                                out["families_uneven"].append(uneven)
                             if len(out["value"]) >= batch_rows:
                                 yield pd.DataFrame(out, columns=names)
                                 out = {n: [] for n in names}
