@@ -386,3 +386,9 @@ SELECT 'descriptors' AS child, count(*) AS n_rows, count(*) FILTER (WHERE year I
 UNION ALL
 SELECT 'procedures' AS child, count(*) AS n_rows, count(*) FILTER (WHERE year IS NULL OR month IS NULL) AS n_orphans FROM pg
 """
+
+# Spot check of the id with the most silver rows (smallest id on ties).
+ACTIVITY_VERSIONS_SQL = "WITH " + ACTIVITY_DOCS_SQL + """,
+pick AS (SELECT id FROM silver WHERE id IS NOT NULL GROUP BY id ORDER BY count(*) DESC, id ASC LIMIT 1)
+SELECT * FROM silver WHERE id = (SELECT id FROM pick)
+"""

@@ -272,3 +272,8 @@ SELECT CAST(row_number() OVER (ORDER BY round(youtube_activity_index, 2) DESC, m
        total_comments
 FROM series ORDER BY pos LIMIT 5
 """
+
+DESCRIBE_SERIES_SQL = (
+    "SELECT CAST(row_number() OVER () AS INTEGER) AS pos, column_name AS col_name, lower(column_type) AS data_type"
+    " FROM (DESCRIBE (WITH " + SERIES_CTE_SQL + " SELECT * FROM series))"
+)
