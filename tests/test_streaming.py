@@ -124,3 +124,24 @@ def test_dedup_within_delay_forgets_old_keys(spark, scratch):
         dedup.run_dedup_stream(spark, silver, target, within_delay="1 hour")
     got = sorted((r["video_id"], r["poll_id"]) for r in dedup.read_log(spark, target.log).collect())
     assert got == [("v1", 1), ("v1", 4), ("v2", 1), ("v3", 3)]
+
+
+def test_incremental_channel_gold_equals_full_recompute(spark, scratch):
+    p = polls(spark)
+    landing = scratch + "/landing"
+    land(p, landing)
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    target.files_per_trigger = 1
+    state = ingest.IncrementalChannelGold(scratch + "/current", scratch + "/gold_inc", buckets=4)
+    keys = []
+
+    def process(batch, key):
+        if ingest.process_video_batch(batch, key, target):
+            keys.append(key)
+            ingest.refresh_channel_gold_incremental(batch.sparkSession, target, state, key)
+
+    ingest.incremental_ingest(spark, landing, target.checkpoint, process, 1)
+    assert keys
+    full = video.channel_summary(video.current_videos(ingest.read_video_silver(spark, target, with_lineage=True)))
+    inc = spark.read.parquet(state.gold).select(*full.columns)
+    assert rows_of(inc) == rows_of(full)

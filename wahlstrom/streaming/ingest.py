@@ -357,3 +357,71 @@ ACTIVITY_INGEST_SQL = parliament.ACTIVITIES_SILVER_SQL
 
 # Published gold after the last batch: the channel summary over all ingested silver.
 GOLD_REFRESH_SQL = video.CHANNEL_SUMMARY_SQL
+
+
+# --- incremental gold refresh -------------------------------------------------------
+
+CURRENT_BUCKETS = 256
+
+
+def _newest_first():
+    return [F.col("polled_at").desc(), F.col("file_path").asc(), F.col("item_pos").asc()]
+
+
+@dataclass
+class IncrementalChannelGold:
+    """State of the incremental channel summary: current videos by bucket, and the summary."""
+
+    current: str
+    gold: str
+    buckets: int = CURRENT_BUCKETS
+
+
+def _summary_columns(df: DataFrame, sign: int) -> DataFrame:
+    zero = F.lit(0)
+    return df.select(
+        "channel_id",
+        "channel_title",
+        F.lit(sign).cast("bigint").alias("video_count"),
+        (F.coalesce("view_count", zero) * sign).cast("bigint").alias("total_views"),
+        (F.coalesce("like_count", zero) * sign).cast("bigint").alias("total_likes"),
+        (F.coalesce("comment_count", zero) * sign).cast("bigint").alias("total_comments"),
+    )
+
+
+def refresh_channel_gold_incremental(spark: SparkSession, ingest: VideoIngest, state: IncrementalChannelGold, batch_key: str) -> None:
+    """Bring the channel summary up to date with one ingested batch, touching only what it changes.
+
+    The batch's newest snapshot per video is merged into the current-video
+    table, rewriting only the hash buckets of the batch's videos. The summary
+    then changes by the difference between the merged rows and the rows they
+    replace, per channel; the result equals the channel summary recomputed
+    over all silver.
+    """
+    silver = read_video_silver(spark, ingest, with_lineage=True).where(F.col(BATCH_COLUMN) == batch_key)
+    batch = dedup_by_key(silver.where(F.col("video_id").isNotNull()), ["video_id"], _newest_first()).drop(BATCH_COLUMN)
+    bucket = F.pmod(F.xxhash64("video_id"), F.lit(state.buckets)).cast("int")
+    batch = batch.withColumn("bucket", bucket)
+    touched = broadcast_if_small(batch.select("bucket").distinct(), state.buckets)
+    if path_exists(spark, state.current):
+        schema = StructType(list(SILVER_WITH_LINEAGE.fields[:-1]) + list(schemas.columns("bucket int").fields))
+        current = writers.read_back(spark, state.current, schema)
+        old = current.join(touched, "bucket", "left_semi")
+    else:
+        old = spark.createDataFrame([], batch.schema)
+    merged = dedup_by_key(old.unionByName(batch), ["video_id"], _newest_first())
+    replaced = old.join(merged.select("video_id", "file_path", "item_pos", "polled_at"), ["video_id", "file_path", "item_pos", "polled_at"], "left_anti")
+    added = merged.join(old.select("video_id", "file_path", "item_pos", "polled_at"), ["video_id", "file_path", "item_pos", "polled_at"], "left_anti")
+    delta = _summary_columns(added, 1).unionByName(_summary_columns(replaced, -1))
+    session.checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    delta = delta.checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state.current)
+    previous = (
+        writers.read_back(spark, state.gold, schemas.CHANNEL_SUMMARY)
+        if path_exists(spark, state.gold)
+        else spark.createDataFrame([], schemas.CHANNEL_SUMMARY)
+    )
+    totals = ["video_count", "total_views", "total_likes", "total_comments"]
+    summed = previous.unionByName(delta).groupBy("channel_id", "channel_title").agg(*[F.sum(c).cast("bigint").alias(c) for c in totals])
+    summed.where(F.col("video_count") > 0).checkpoint(eager=True).write.mode("overwrite").parquet(state.gold)
