@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.llm.components import connected_components
 from wahlstrom.llm.lookup import with_ids, without_ids
+from wahlstrom.llm.packed import PACKED, bucket_bits, gather_marks, in_buckets, is_marked, pack_marks, short, sorted_distinct
 from wahlstrom.llm.shingles import shingle_sets
 from wahlstrom.sources.files import read_table
 
@@ -38,7 +39,6 @@ PERCENT = 75
 FREQUENT = 8  # a shingle in more documents moves to the end of the order
 PAIRED = 16  # documents that share a shingle are paired up to this number
 REGION = 4096  # members of a region that one task finishes
-FILTER_BITS = 27  # marks of frequent shingles: 16 MB at any corpus size
 _POSTING = np.dtype([("shingle", "<u4"), ("set", "<i8")])
 
 
@@ -50,12 +50,6 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _bucket_bits(spark: SparkSession) -> int:
-    """Buckets of shingles: a few for each shuffle partition, so they grow as the session is sized."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return int(np.clip(np.ceil(np.log2(4 * partitions)), 6, 16))
-
-
 def shingle_classes(docs: DataFrame) -> DataFrame:
     """``id``, ``n_shingles`` and ``set_id`` of every document; equal ids mean equal sets."""
 
@@ -68,42 +62,25 @@ def shingle_classes(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(classes, "id long, n_shingles long, set_id long")
 
 
-def _in_buckets(bits: int, buckets: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with its values packed together."""
-    order = np.argsort(buckets, kind="stable")
-    found, starts = np.unique(buckets[order], return_index=True)
-    parts = [part.tobytes() for part in np.split(values[order], starts[1:])] if len(found) else []
-    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(parts, pa.binary())], names=["bucket", "packed"])
-
-
 def frequent_shingles(docs: DataFrame, bits: int) -> np.ndarray:
     """Bit marks of shingles that more than ``FREQUENT`` documents hold.
 
     Of long documents only shingles in the lower part of the hash range are counted, which is where
     their first quarter lies. The marks only set an order; a shingle marked by chance does no harm.
     """
-    own_bits = FILTER_BITS - bits
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             low = [x[: np.searchsorted(x, np.uint64(min(1, max(0.34, 150 / max(1, len(x)))) * (2**64 - 2048)))] for x in shingle_sets(batch.column(0))]
             hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *low]))
             # Copies beyond the threshold add nothing.
             hashes = hashes[np.append(np.ones(min(len(hashes), FREQUENT + 1), bool), hashes[FREQUENT + 1 :] != hashes[: -FREQUENT - 1])]
-            yield _in_buckets(bits, (hashes >> np.uint64(64 - bits)).astype(np.int32), (hashes >> np.uint64(32 - bits)).astype(np.uint32))
+            yield in_buckets(bits, hashes, short(bits, hashes))
 
     def mark(group: pd.DataFrame) -> pd.DataFrame:
         values, counts = np.unique(np.frombuffer(b"".join(group["packed"]), np.uint32), return_counts=True)
-        marks = np.zeros(1 << own_bits, bool)
-        marks[values[counts > FREQUENT] >> np.uint32(32 - own_bits)] = True
-        return pd.DataFrame({"bucket": [group["bucket"].iloc[0]], "packed": [np.packbits(marks).tobytes()]})
+        return pd.DataFrame({"bucket": [group["bucket"].iloc[0]], "packed": [pack_marks(bits, values[counts > FREQUENT])]})
 
-    schema = "bucket int, packed binary"
-    found = docs.select("text").mapInArrow(count, schema).groupBy("bucket").applyInPandas(mark, schema)
-    marks = np.zeros((1 << bits, (1 << own_bits) // 8), np.uint8)
-    for row in found.toLocalIterator():
-        marks[row["bucket"]] = np.frombuffer(row["packed"], np.uint8)
-    return marks.ravel()
+    return gather_marks(bits, docs.select("text").mapInArrow(count, PACKED).groupBy("bucket").applyInPandas(mark, PACKED))
 
 
 def _meetings(docs: DataFrame, marks: np.ndarray, bits: int) -> DataFrame:
@@ -119,17 +96,16 @@ def _meetings(docs: DataFrame, marks: np.ndarray, bits: int) -> DataFrame:
             known: dict[int, np.ndarray] = {}
             for shingles in shingle_sets(batch.column(0)):
                 if len(shingles) and (own := _set_id(shingles)) not in known:
-                    slots = shingles >> np.uint64(64 - FILTER_BITS)
-                    frequent = (sent.value[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                    frequent = is_marked(sent.value, shingles)
                     known[own] = np.concatenate([shingles[~frequent], shingles[frequent]])[: _first(len(shingles))]
             hashes = np.concatenate([np.empty(0, np.uint64), *known.values()])
             postings = np.empty(len(hashes), _POSTING)
-            postings["shingle"] = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
+            postings["shingle"] = short(bits, hashes)
             postings["set"] = np.repeat(np.array(list(known), np.int64), [len(x) for x in known.values()])
-            yield _in_buckets(bits, (hashes >> np.uint64(64 - bits)).astype(np.int32), postings)
+            yield in_buckets(bits, hashes, postings)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        postings = np.unique(np.frombuffer(b"".join(group["packed"]), _POSTING))
+        postings = sorted_distinct(np.frombuffer(b"".join(group["packed"]), _POSTING))
         shingle, sets = postings["shingle"], postings["set"]
         starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
         sizes = np.diff(np.append(starts, len(postings)))
@@ -142,7 +118,7 @@ def _meetings(docs: DataFrame, marks: np.ndarray, bits: int) -> DataFrame:
         found.append(pd.DataFrame({"kind": "region", "a": np.repeat(sets[starts], sizes)[crowded], "b": sets[crowded]}))
         return pd.concat(found).groupby(["kind", "a", "b"], as_index=False).size().rename(columns={"size": "shared"})
 
-    posted = docs.select("text").mapInArrow(post, "bucket int, packed binary")
+    posted = docs.select("text").mapInArrow(post, PACKED)
     met = posted.groupBy("bucket").applyInPandas(meet, "kind string, a long, b long, shared long")
     return met.groupBy("kind", "a", "b").agg(F.sum("shared").alias("shared"))
 
@@ -311,7 +287,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     session.checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    bits = _bucket_bits(spark)
+    bits = bucket_bits(spark)
     classes = shingle_classes(docs).checkpoint()
     first = classes.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles")).checkpoint()
     meetings = _meetings(docs, frequent_shingles(docs, bits), bits).checkpoint()
