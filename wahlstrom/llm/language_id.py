@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wahlstrom.sources.files import read_table
 
@@ -197,21 +198,26 @@ def fit_language_tagger(
     return tagger.fit(texts, labels) if len(words) else tagger
 
 
-def identify_languages(docs: DataFrame, tagger: LanguageTagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``lang_pred``, ``score`` and ``spans`` of every row, from its whole text alone.
+def identify_languages(docs: DataFrame, tagger: LanguageTagger, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` and ``spans`` of every row, from its whole text alone.
 
     ``score`` is the mean probability of the language over the words. ``spans`` lists the stretches
     of words by their likeliest language (language, first word, number of words) where a text
     switches between languages, and is empty where it does not. Texts that are NULL, empty or
-    without a letter are ``und`` with score 0. Repeated rows have equal results.
+    without a letter are ``und`` with score 0. Repeated rows have equal results. Columns already
+    called like the results are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tagger)
     languages = np.array([*tagger.languages, UNKNOWN], dtype=object)
-    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kept = docs.drop("lang_pred", "score", "spans")
+    at_text = kept.columns.index(text_col)
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])
+    span_type = T.ArrayType(T.StructType().add("lang", "string").add("first_word", "long").add("n_words", "long"))
+    results = T.StructType().add("lang_pred", "string").add("score", "double").add("spans", span_type)
+    schema = T.StructType([*kept.schema.fields, *results.fields])
 
     def one_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = batch.column(1)
+        texts = batch.column(at_text)
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if not sent.value.languages:
             lettered[:] = False
@@ -233,8 +239,8 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger, id_col: str = "d
             for at, own, size in zip(first[several[owner]], owner[several[owner]], sizes[several[owner]], strict=True):
                 spans[rows[own]].append({"lang": languages[likeliest[at]], "first_word": at - starts[own], "n_words": size})
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(languages[found], pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span))],
-            names=["id", "lang_pred", "score", "spans"],
+            [*batch.columns, pa.array(languages[found], pa.string()), pa.array(score, pa.float64()), pa.array(spans, pa.list_(span))],
+            names=schema.names,
         )
 
     def all_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,9 +248,17 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger, id_col: str = "d
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 yield one_batch(batch.slice(start, ROWS_AT_ONCE))
 
-    kind = columns.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, lang_pred string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
-    return columns.mapInArrow(all_batches, schema).withColumnRenamed("id", id_col)
+    return kept.mapInArrow(all_batches, schema)
+
+
+def keep_identified(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
+    """``docs`` whose text is clearly of one of the languages it is labelled with.
+
+    Texts without a letter go, and those whose words no language explains (see ``LEAST_SCORE``).
+    """
+    tagger = fit_language_tagger(docs, text_col=text_col, **columns)
+    found = identify_languages(docs, tagger, text_col)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -256,4 +270,4 @@ def run_language_prediction(spark: SparkSession, tables_root: str) -> DataFrame:
     """Predicted language of every document, by a model that has not seen the held-out fifth."""
     docs = read_table(spark, tables_root, "documents").select("doc_id", "text", "lang")
     tagger = fit_language_tagger(docs.where(~held_out()))
-    return identify_languages(docs, tagger).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return identify_languages(docs.select("doc_id", "text"), tagger).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
