@@ -189,18 +189,23 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
     part without settled members gets a pivot, and those linked with it are settled. The rest of the
     part can only be linked with them up to twice the link distance from the pivot, so it is divided
     there, and members near the border take part on both sides. In a part with settled members,
-    loose ones are compared until they are linked with the settled ones or have met everyone.
+    loose ones are compared until they are linked with the settled ones or have met everyone. Links
+    between members that others connect already are left out, so there are fewer links than members.
     """
     sizes = np.array([len(x) for x in sets])
     reach = 1 - PERCENT / 100 + 1e-9
     found: list[tuple[int, int]] = []
+    group = np.arange(len(sets))
+    group[~loose] = np.argmin(loose)
 
     def compare(pivot: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         every, owner = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes[others])
         at = np.minimum(np.searchsorted(sets[pivot], every), sizes[pivot] - 1)
         common = np.bincount(owner[sets[pivot][at] == every], minlength=len(others))
         linked = _linked(common, sizes[others], sizes[pivot])
-        found.extend((int(ids[pivot]), int(ids[i])) for i in others[linked])
+        met, first = np.unique(group[others[linked]], return_index=True)
+        found.extend((int(ids[pivot]), int(ids[i])) for i in others[linked][first[met != group[pivot]]])
+        group[np.isin(group, met)] = group[pivot]
         return linked, 1 - common / (sizes[others] + sizes[pivot] - common)
 
     everyone = np.arange(len(sets))
@@ -223,10 +228,9 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
         others = np.concatenate([settled, open_])
         others = others[np.abs(distance[others] - distance[pivot]) <= reach]
         if len(others):
-            linked = others[compare(pivot, others)[0]]
-            if np.isin(linked, settled).any():
-                joined = np.isin(open_, linked)
-                settled, open_ = np.concatenate([settled, open_[joined]]), open_[~joined]
+            compare(pivot, others)
+            joined = group[open_] == group[settled[0]]
+            settled, open_ = np.concatenate([settled, open_[joined]]), open_[~joined]
         parts.append((settled, open_, distance))
     return found
 
