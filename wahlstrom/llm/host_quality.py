@@ -112,16 +112,16 @@ def judge_hosts(docs: DataFrame, host_col: str = "source", text_col: str = "text
 
     A document is kept if it passes the base rules and its host's rate is not too high. One without
     a host is judged by the base rules alone. Texts are read once; the measures are checkpointed.
+    Columns already called like the results are replaced.
     """
     session.checkpoint_dir(docs.sparkSession)
-    measured = measure_texts(docs, text_col).drop(text_col).checkpoint()
-    rates = host_rates(measured, host_col).select("host", "failing")
-    host_fails = F.coalesce(F.col("failing") > MOST_FAILING, F.lit(False))
+    measured = measure_texts(docs.drop("failing", "base_failed", "kept"), text_col).drop(text_col).checkpoint()
+    rates = host_rates(measured, host_col).select(F.col("host").alias("__host"), "failing")
     return (
-        measured.join(rates, F.col(host_col) == F.col("host"), "left")
-        .drop("host")
+        measured.join(rates, F.col(host_col) == F.col("__host"), "left")
+        .drop("__host")
         .withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed") & ~host_fails)
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("failing") <= MOST_FAILING, F.lit(True)))
     )
 
 

@@ -257,8 +257,10 @@ def keep_identified(docs: DataFrame, text_col: str = "text", **columns: str) ->
     Texts without a letter go, and those whose words no language explains (see ``LEAST_SCORE``).
     """
     tagger = fit_language_tagger(docs, text_col=text_col, **columns)
-    found = identify_languages(docs, tagger, text_col)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    # The other columns travel as one, so that none is taken for a result.
+    packed = docs.select(F.col(text_col).alias("text"), F.struct(F.lit(0).alias("__"), *[c for c in docs.columns if c != text_col]).alias("row"))
+    found = identify_languages(packed, tagger).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return found.select(*[F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -150,7 +150,8 @@ def mix_sources(
 
     A document without words takes no part in the targets and has one copy. Documents of one source
     and size share their copies evenly, in an order drawn from the id, so reruns agree. NULL is a
-    source of its own, after all others. Repeated rows count as documents of their own.
+    source of its own, after all others. Repeated rows count as documents of their own. A column
+    already called ``mix`` is replaced.
     """
     session.checkpoint_dir(docs.sparkSession)
     order = F.xxhash64(id_col)
@@ -169,17 +170,23 @@ def mix_sources(
         parts.withColumn("before", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)))
         .join(copies, ["source_key", "size"])
         .join(targets, "source_key")
+        .select(
+            F.col("source_key").alias("__own_key"),
+            F.col("size").alias("__own_size"),
+            F.col("part").alias("__own_part"),
+            F.struct("size", "source_size", "target", "n", "copies", "before").alias("__share"),
+        )
     )
     ranked = keyed.withColumn("__rank", F.row_number().over(Window.partitionBy("__key", "__size", "__part").orderBy(order)))
-    rank = F.col("before") + F.col("__rank")
-    own = F.floor(rank * F.col("copies") / F.col("n")) - F.floor((rank - 1) * F.col("copies") / F.col("n"))
-    mix = F.struct("size", "source_size", "target", own.alias("copies")).alias("mix")
-    same = (F.col("__key") == F.col("source_key")) & (F.col("__size") == F.col("size")) & (F.col("__part") == F.col("part"))
-    return ranked.join(shares.select([F.col(c) for c in shares.columns]), same).select(*[docs[c] for c in docs.columns if c != "mix"], mix)
+    same = [F.col(f"__{name}") == F.col(f"__own_{name}") for name in ("key", "size", "part")]
+    rank = F.col("__share.before") + F.col("__rank")
+    due = [F.floor(at * F.col("__share.copies") / F.col("__share.n")) for at in (rank, rank - 1)]
+    mix = F.struct("__share.size", "__share.source_size", "__share.target", (due[0] - due[1]).alias("copies"))
+    return ranked.join(shares, same).select(*[c for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
 def repeat_by_mix(docs: DataFrame, **options: object) -> DataFrame:
-    """``docs`` with each row as many times as the mix takes it."""
+    """``docs`` with each row as many times as the mix takes it, without a column called ``mix``."""
     mixed = mix_sources(docs, **options)
     times = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
     return mixed.where("mix.copies > 0").select(*[c for c in docs.columns if c != "mix"], times.alias("__copy")).drop("__copy")
