@@ -34,6 +34,7 @@ GRAM = 32
 LEFT = LENGTH - GRAM  # bytes before an anchor that a string may take in
 AROUND = LEFT + LENGTH
 BYTES_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 1000
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 12, dtype=np.uint64) | np.uint64(1)
 _PLACE = np.dtype([("gram", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("at", "<u4")])
@@ -100,6 +101,12 @@ def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.nd
         begin = end
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _extents(values: list[bytes]) -> list[int]:
     """Common prefix length of each string with the one before it (the first: 0)."""
     found = [0]
@@ -173,7 +180,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             yield ids[i], *rest
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             hashes, parts = [np.empty(0, np.uint64)], [np.empty(0, _PLACE)]
             for doc, _, at, grams, around in read(batch):
                 part = np.empty(len(at), _PLACE)
@@ -200,10 +207,15 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     marks = spark.sparkContext.broadcast(gather_marks(bits, met.where("bucket IS NOT NULL").select("bucket", "packed")))
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, parts = [np.empty(0, np.uint64)], [np.empty(0, _CONTEXT)]
-            for doc, text, at, grams, _ in read(batch):
+        for batch in _slices(batches):
+            hashes, parts, known = [np.empty(0, np.uint64)], [np.empty(0, _CONTEXT)], set()
+            for doc, text, at, grams, around in sorted(read(batch), key=lambda found: found[0]):
                 wanted = is_marked(marks.value, grams)
+                # The first occurrence of the same surroundings stands for all.
+                for i in np.flatnonzero(wanted).tolist():
+                    if (seen := (int(grams[i]), int(around[i]))) in known:
+                        wanted[i] = False
+                    known.add(seen)
                 at, grams = at[wanted], grams[wanted]
                 part = np.empty(len(at), _CONTEXT)
                 part["gram"], part["doc"], part["at"] = grams, doc, at
@@ -254,7 +266,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, removed, kept = [], [], []
             for text, stretches in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 data = (text or "").encode()
