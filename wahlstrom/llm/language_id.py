@@ -12,6 +12,7 @@ ones and all runs of a batch step through the chain together.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -133,7 +134,7 @@ class LanguageTagger:
                 order = (dealt[:, None] * (RUN // 2) + np.arange(RUN // 2)).ravel()
             runs = order[: len(order) // RUN * RUN].reshape(-1, RUN) if len(order) >= RUN else order[None, :]
             runs = random.permutation(runs)
-            for batch in np.array_split(runs, max(1, len(runs) // 300)):
+            for batch in np.array_split(runs, max(1, len(runs) // 150)):
                 at = batch.ravel()
                 seen = Words.of(pa.array(words[at], pa.string()))
                 scores = self.word_scores(seen).reshape(*batch.shape, -1)
@@ -175,7 +176,7 @@ class LanguageTagger:
 
 
 def fit_language_tagger(
-    docs: DataFrame, docs_per_language: int = 400, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, docs_per_language: int = 250, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageTagger:
     """Fit on at most ``docs_per_language`` labelled documents of each language, drawn by a hash of the id.
 
@@ -186,16 +187,13 @@ def fit_language_tagger(
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = labelled.select("id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= docs_per_language)
-    sample = sorted(map(tuple, labelled.join(chosen.select("id", "lang").distinct(), ["id", "lang"], "left_semi").select("lang", "text").collect()))
+    sample = sorted(map(tuple, labelled.join(F.broadcast(chosen.select("id", "lang").distinct()), ["id", "lang"], "left_semi").select("lang", "text").collect()))
     texts, labels = [text for _, text in sample], [lang for lang, _ in sample]
-    words = pa.array([w for text in texts for w in text.split()], pa.string())
-    lexicon = np.empty(0, np.uint64)
-    if len(words):
-        hashes, counts = np.unique(Words.of(words).hashes, return_counts=True)
-        frequent = np.flatnonzero(counts >= LEXICON_COUNT)
-        lexicon = np.sort(hashes[frequent[np.argsort(-counts[frequent], kind="stable")][:LEXICON_WORDS]])
+    counts = Counter(word for text in texts for word in text.split())
+    frequent = [word for word, n in counts.most_common(LEXICON_WORDS) if n >= LEXICON_COUNT]
+    lexicon = np.unique(Words.of(pa.array(frequent, pa.string())).hashes) if frequent else np.empty(0, np.uint64)
     tagger = LanguageTagger(sorted(set(labels)), lexicon)
-    return tagger.fit(texts, labels) if len(words) else tagger
+    return tagger.fit(texts, labels) if counts else tagger
 
 
 def identify_languages(docs: DataFrame, tagger: LanguageTagger, text_col: str = "text") -> DataFrame:
