@@ -113,15 +113,6 @@ def test_conform_schema_fills_typed_nulls(spark):
     assert (out["a"], out["b"], out["c"]) == ("007", 12, "k")
 
 
-def test_broadcast_if_small_keeps_large_tables_unmarked(spark):
-    small = spark.range(10)
-    plan_small = spark.range(5).join(relational.broadcast_if_small(small, 100), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan_small.lower()
-    big = spark.range(1000)
-    plan = spark.range(5).join(relational.broadcast_if_small(big, 100), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
-
-
 def test_inherit_parent_columns_orphans_get_null(spark):
     child = spark.createDataFrame([("p1", "x", 2019, 5), ("p9", "y", 2019, 5), (None, "z", 2020, 1)], "pid string, v string, year int, month int")
     parent = spark.createDataFrame([("p1", 2021, 3)], "pid string, year int, month int")

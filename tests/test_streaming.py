@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from wahlstrom.plans import parliament, video
@@ -126,22 +127,55 @@ def test_dedup_within_delay_forgets_old_keys(spark, scratch):
     assert got == [("v1", 1), ("v1", 4), ("v2", 1), ("v3", 3)]
 
 
-def test_incremental_channel_gold_equals_full_recompute(spark, scratch):
+def test_dedup_within_delay_keeps_new_videos_of_late_polls(spark, scratch):
+    import datetime as dt
+
+    from wahlstrom.streaming.ingest import SILVER_WITH_LINEAGE
+
+    start = dt.datetime(2024, 8, 18, 6, 0)
+    names = [f.name for f in SILVER_WITH_LINEAGE.fields]
+
+    def row(vid, polled, landed, batch):
+        values = dict.fromkeys(names) | dict(video_id=vid, file_path=f"f{batch}", polled_at=polled, landed_at=landed, item_pos=0, ingest_batch=f"b{batch}")
+        return tuple(values[n] for n in names)
+
+    day = dt.timedelta(days=1)
+    waves = [[row("a", start, start, 1)], [row("b", start + day, start + day, 2)], [row("late", start, start + day, 3)], [row("late", start, start + day, 4)]]
+    target = dedup.DedupTarget(scratch + "/log", scratch + "/cp")
+    for wave in waves:
+        spark.createDataFrame(wave, SILVER_WITH_LINEAGE).write.mode("append").partitionBy("ingest_batch").parquet(scratch + "/silver")
+        dedup.run_dedup_stream(spark, scratch + "/silver", target, within_delay="1 hour")
+    assert sorted(r["video_id"] for r in dedup.read_log(spark, target.log).collect()) == ["a", "b", "late"]
+
+
+def test_gold_refresh_recovers_from_a_failed_publish(spark, scratch):
+    from wahlstrom.sinks.serving import ServingTarget
+
+    class FailsOnce:
+        def __init__(self, target, at):
+            self.target, self.calls, self.at = target, 0, at
+
+        def replace(self, df, table):
+            self.calls += 1
+            if self.calls == self.at:
+                raise RuntimeError("serving is down")
+            self.target.replace(df, table)
+
     p = polls(spark)
     landing = scratch + "/landing"
     land(p, landing)
     target = ingest.VideoIngest.under(scratch + "/lake")
     target.files_per_trigger = 1
-    state = ingest.IncrementalChannelGold(scratch + "/current", scratch + "/gold_inc", buckets=4)
-    keys = []
-
-    def process(batch, key):
-        if ingest.process_video_batch(batch, key, target):
-            keys.append(key)
-            ingest.refresh_channel_gold_incremental(batch.sparkSession, target, state, key)
-
-    ingest.incremental_ingest(spark, landing, target.checkpoint, process, 1)
-    assert keys
-    full = video.channel_summary(video.current_videos(ingest.read_video_silver(spark, target, with_lineage=True)))
-    inc = spark.read.parquet(state.gold).select(*full.columns)
-    assert rows_of(inc) == rows_of(full)
+    serving = ServingTarget(database="serving_recovery_test", location=scratch + "/serving")
+    gold = ingest.ChannelGold(scratch + "/gold", FailsOnce(serving, 2))
+
+    def run():
+        ingest.run_video_ingest_stream(spark, landing, target, on_commit=lambda s: ingest.refresh_channel_gold(s, target, gold))
+
+    with pytest.raises(Exception, match="serving is down"):
+        run()
+    assert rows_of(spark.read.parquet(gold.gold)) == rows_of(serving.read(spark, "channel_summary"))
+    run()
+    expect = rows_of(video.channel_summary(video.current_videos(video.ingested_silver(p))))
+    assert rows_of(spark.read.parquet(gold.gold)) == expect
+    assert rows_of(serving.read(spark, "channel_summary")) == expect

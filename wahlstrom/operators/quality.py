@@ -124,6 +124,7 @@ def quality_gate(df: DataFrame, items: str, id_field: str, count_field: str) ->
     (items whose ``id_field`` is NULL), ``negative_views`` (items whose
     ``count_field`` holds an integer below 0; NULL or non-integer counts
     pass) and ``passed``. Field names may be dotted paths inside an item.
+    Outside ANSI mode the size of a NULL array is -1, which counts as 0.
     """
     arr = sqltext.ident(items)
     count = f"try_cast(x.{count_field} AS BIGINT)"
@@ -131,9 +132,9 @@ def quality_gate(df: DataFrame, items: str, id_field: str, count_field: str) ->
         df,
         [
             "*",
-            f"CAST(coalesce(size({arr}), 0) AS BIGINT) AS n_rows",
-            f"CAST(coalesce(size(filter({arr}, x -> x.{id_field} IS NULL)), 0) AS BIGINT) AS null_ids",
-            f"CAST(coalesce(size(filter({arr}, x -> coalesce({count} < 0, false))), 0) AS BIGINT) AS negative_views",
+            f"CAST(greatest(coalesce(size({arr}), 0), 0) AS BIGINT) AS n_rows",
+            f"CAST(greatest(coalesce(size(filter({arr}, x -> x.{id_field} IS NULL)), 0), 0) AS BIGINT) AS null_ids",
+            f"CAST(greatest(coalesce(size(filter({arr}, x -> coalesce({count} < 0, false))), 0), 0) AS BIGINT) AS negative_views",
         ],
     ).withColumn("passed", (F.col("n_rows") > 0) & (F.col("null_ids") == 0) & (F.col("negative_views") == 0))
 

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Largest dimension table broadcast without asking; anything bigger is shuffled.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def quote(name: str) -> str:
@@ -143,16 +141,6 @@ def filter_invalid(df: DataFrame, not_null: Sequence[str] = (), minimums: Mappin
 # --- joins -----------------------------------------------------------------
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking its size.
-
-    The check reads at most ``max_rows + 1`` rows. Larger tables are returned
-    unmarked, so Spark plans a shuffle join for them.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def inherit_parent_columns(child: DataFrame, parent: DataFrame, key: str, cols: Sequence[str], parent_key: str | None = None) -> DataFrame:
     """Replace a child's columns by its parent's; orphans get NULL.
 

@@ -91,12 +91,16 @@ def unpivot_groups(df: DataFrame, ids: Sequence[str], prefixes: Mapping[str, str
     return df.select(*[rcol(i) for i in ids], F.inline(F.array(*entries)))
 
 
-def pivot_conditional(df: DataFrame, keys: Sequence[str], on: str, measures: Mapping[str, tuple[object, str]]) -> DataFrame:
+def pivot_conditional(
+    df: DataFrame, keys: Sequence[str], on: str, measures: Mapping[str, tuple[object, str]], repeated: Sequence[str] = ()
+) -> DataFrame:
     """Rows to columns: ``measures`` maps output name to (value of ``on``, source column).
 
-    Uses ``max``, because the source repeats each total on every row.
+    Uses ``max``, because the source repeats each total on every row. ``repeated`` columns stand on
+    every row of a key too, but may be blank on some; they keep a value that is not NULL.
     """
     return df.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in repeated],
         *[F.max(F.when(F.col(on) == F.lit(v), F.col(src))).alias(name) for name, (v, src) in measures.items()]
     )
 

@@ -306,7 +306,7 @@ def _shares(spark: SparkSession, tables_root: str) -> DataFrame:
 def run_constituency_votes_long(spark: SparkSession, tables_root: str) -> DataFrame:
     """Latest sheets to long silver, written partitioned by state and year, read back."""
     sheets, codes = _inputs(spark, tables_root)
-    lake = ElectionLake(session.run_lake(spark, tables_root))
+    lake = ElectionLake(session.run_lake(spark, tables_root, "constituency_votes_long"))
     return refresh_silver(spark, sheets, codes, lake)
 
 
@@ -341,7 +341,7 @@ def run_party_share_view(spark: SparkSession, tables_root: str) -> DataFrame:
 def run_election_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     """Full refresh into a new lake: every landed sheet, applied as one run."""
     sheets, codes = _inputs(spark, tables_root)
-    lake = ElectionLake(session.run_lake(spark, tables_root))
+    lake = ElectionLake(session.run_lake(spark, tables_root, "election_refresh"))
     return refresh_elections(spark, sheets, codes, lake)
 
 

@@ -9,7 +9,7 @@ reported by ``federal_duplicate_keys``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wahlstrom import session
@@ -97,13 +97,13 @@ def _results(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def run_federal_results(spark: SparkSession, tables_root: str) -> DataFrame:
     session.prepare(spark)
-    lake = FederalLake(session.run_lake(spark, tables_root))
+    lake = FederalLake(session.run_lake(spark, tables_root, "federal_results"))
     results = federal_results(read_table(spark, tables_root, "federal_returns"))
     return writers.write_and_read(results, lake.results, by=["wahljahr"])
 
 
 def run_federal_summary(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = FederalLake(session.run_lake(spark, tables_root))
+    lake = FederalLake(session.run_lake(spark, tables_root, "federal_summary"))
     _, summary = publish_federal(spark, read_table(spark, tables_root, "federal_returns"), lake)
     return summary
 
@@ -116,6 +116,44 @@ def run_federal_row_counts(spark: SparkSession, tables_root: str) -> DataFrame:
     return federal_row_counts(_results(spark, tables_root))
 
 
+def federal_state_shares(results: DataFrame) -> DataFrame:
+    """List-vote shares per state and election, and their change against the election before.
+
+    A state's first election is compared with the previous share as delivered.
+    """
+    lists = results.distinct().where(
+        (F.col("gebietstyp") == "Land") & (F.col("stimmenart") == 2) & (F.col("gruppenart") != "System-Gruppe") & F.col("stimmen").isNotNull()
+    )
+    votes = lists.groupBy("wahljahr", "gebiet_id", F.col("wahlvorschlag").alias("partei")).agg(
+        F.sum("stimmen").alias("stimmen"), F.max("vorperiode_pct").alias("delivered")
+    )
+    states = (
+        lists.groupBy("wahljahr", "gebiet_id")
+        .agg(F.sum("stimmen").alias("total"), F.min("gebiet_name").alias("bundesland"))
+        .withColumn("previous_year", F.lag("wahljahr").over(Window.partitionBy("gebiet_id").orderBy("wahljahr")))
+    )
+    names = lists.groupBy("gebiet_id").agg(F.min("gebiet_name").alias("bundesland"))
+    share = (100 * F.col("stimmen") / F.nullif("total", F.lit(0))).alias("vote_share")
+    shares = votes.join(states.drop("bundesland"), ["wahljahr", "gebiet_id"]).select("wahljahr", "gebiet_id", "partei", "delivered", "previous_year", share)
+    before = shares.select(F.col("wahljahr").alias("previous_year"), "gebiet_id", "partei", F.col("vote_share").alias("earlier"))
+    previous = F.when(F.col("previous_year").isNull(), F.col("delivered")).otherwise(F.col("earlier"))
+    joined = shares.join(before, ["previous_year", "gebiet_id", "partei"], "left").join(names, "gebiet_id")
+    return joined.select(
+        "wahljahr",
+        "gebiet_id",
+        "bundesland",
+        "partei",
+        F.round("vote_share", 2).alias("vote_share"),
+        F.round(previous, 2).alias("previous_vote_share"),
+        F.round(F.col("vote_share") - previous, 2).alias("change_pp"),
+    )
+
+
+def run_federal_state_shares(spark: SparkSession, tables_root: str) -> DataFrame:
+    session.prepare(spark)
+    return federal_state_shares(federal_results(read_table(spark, tables_root, "federal_returns")))
+
+
 # --- reference SQL (DuckDB, over the landed tables as views) ------------------------
 
 FEDERAL_RESULTS_SQL = """

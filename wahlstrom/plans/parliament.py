@@ -15,7 +15,7 @@ here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wahlstrom import session
@@ -23,6 +23,7 @@ from wahlstrom.functions import sqltext as sql
 from wahlstrom.operators.quality import duplicate_keys, orphan_count, version_conflicts
 from wahlstrom.operators.relational import dedup_by_key, exclude_rows, inherit_parent_columns, union_by_name
 from wahlstrom.plans import schemas
+from wahlstrom.plans.federal import federal_results
 from wahlstrom.sinks import writers
 from wahlstrom.sources.files import read_table
 
@@ -167,6 +168,88 @@ def most_loaded_activity(silver: DataFrame) -> DataFrame:
     return counts.agg(F.min_by("id", F.struct(-F.col("n"), F.col("id"))).alias("pick"))
 
 
+def activity_edits(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Activities whose content differs between loads: which fields changed, and a fingerprint of the current content.
+
+    Repeated ids are found first, so only their rows are grouped by content.
+    """
+    compared = [c for c in silver.columns if c not in ("id", "year", "month")]
+    repeated = silver.where(F.col("id").isNotNull()).groupBy("id").count().where("count > 1").select("id")
+    versions = silver.join(repeated, "id", "left_semi").select("id", *compared).distinct()
+    differs = [F.when(F.count_distinct(F.struct(c)) > 1, F.lit(c)) for c in sorted(compared)]
+    edits = versions.groupBy("id").agg(
+        F.count("*").alias("n_versions"),
+        F.array_compact(F.array(*differs)).alias("changed_columns"),
+        F.min("aktualisiert").alias("first_updated"),
+        F.max("aktualisiert").alias("last_updated"),
+    )
+    content = F.to_json(F.struct(*sorted(compared)), {"ignoreNullFields": "false"})
+    current = gold.select(F.col("activity_id"), F.sha2(content, 256).alias("fingerprint"))
+    return edits.where("n_versions > 1").join(current, F.col("id") == F.col("activity_id")).select(
+        "activity_id", "n_versions", "changed_columns", "first_updated", "last_updated", "fingerprint"
+    )
+
+
+def descriptor_trends(descriptors: DataFrame, gold: DataFrame) -> DataFrame:
+    """Share of each year's activities that deal with a subject, and its change against the year before."""
+    named = descriptors.where(F.col("year").isNotNull() & F.col("descriptor_name").isNotNull())
+    counts = named.groupBy("year", "descriptor_name").agg(F.count_distinct("activity_id").alias("n_activities"))
+    totals = gold.where(F.col("year").isNotNull()).groupBy("year").agg(F.count("*").alias("total"))
+    shares = counts.join(totals, "year").withColumn("share", 100 * F.col("n_activities") / F.col("total"))
+    before = shares.select((F.col("year") + 1).alias("year"), "descriptor_name", F.col("share").alias("earlier"))
+    active = totals.select((F.col("year") + 1).alias("year"), F.lit(True).alias("active"))
+    previous = F.when(F.col("active"), F.coalesce("earlier", F.lit(0.0)))
+    return shares.join(before, ["year", "descriptor_name"], "left").join(active, "year", "left").select(
+        "year",
+        "descriptor_name",
+        "n_activities",
+        F.round("share", 2).alias("share_pct"),
+        F.round(previous, 2).alias("previous_share_pct"),
+        F.round(F.col("share") - previous, 2).alias("change_pp"),
+    )
+
+
+def procedure_timeline(procedures: DataFrame, gold: DataFrame) -> DataFrame:
+    """Duration, stages, activities and people of each parliamentary procedure."""
+    named = procedures.where(F.col("procedure_id").isNotNull() & F.col("activity_id").isNotNull())
+    stages = named.groupBy("procedure_id").agg(F.sort_array(F.collect_set("procedure_position")).alias("stages"))
+    linked = named.select("procedure_id", "activity_id").distinct().join(gold.select("activity_id", "person_id", "datum"), "activity_id")
+    spans = linked.groupBy("procedure_id").agg(
+        F.count("*").alias("n_activities"),
+        F.count_distinct("person_id").alias("n_persons"),
+        F.min("datum").alias("first_date"),
+        F.max("datum").alias("last_date"),
+    )
+    return spans.join(stages, "procedure_id").select(
+        "procedure_id", "n_activities", "n_persons", "first_date", "last_date", F.datediff("last_date", "first_date").alias("duration_days"), "stages"
+    )
+
+
+def party_activity_vs_votes(gold: DataFrame, results: DataFrame) -> DataFrame:
+    """Each party's national vote share beside its share of parliamentary activity in the term that followed.
+
+    Activities name parties by their parliamentary group. Elections and parties are few, so they are
+    the side that Spark sends to the activities.
+    """
+    lists = results.where((F.col("gebietstyp") == "Bund") & (F.col("stimmenart") == 2) & (F.col("gruppenart") == "Partei"))
+    parties = lists.groupBy("wahljahr", F.col("wahlvorschlag").alias("partei")).agg(F.max("stimmen_pct").alias("vote_share"))
+    elections = results.groupBy("wahljahr").agg(F.min("wahltag").alias("begins"))
+    terms = elections.withColumn("ends", F.lead("begins").over(Window.orderBy("wahljahr")))
+    groups = parties.join(terms, "wahljahr").withColumn("group_name", F.concat(F.lit("Fraktion "), "partei"))
+    named = gold.where(F.col("datum").isNotNull()).select("activity_id", "datum", F.explode(F.array_distinct("urheber")).alias("group_name"))
+    in_term = (F.col("datum") >= F.col("begins")) & (F.col("ends").isNull() | (F.col("datum") < F.col("ends")))
+    active = named.join(groups, "group_name").where(in_term).select("wahljahr", "partei", "activity_id")
+    totals = active.groupBy("wahljahr").agg(F.count_distinct("activity_id").alias("total"))
+    counts = active.groupBy("wahljahr", "partei").agg(F.count("*").alias("n"))
+    return parties.join(counts, ["wahljahr", "partei"], "left").join(totals, "wahljahr", "left").select(
+        "wahljahr",
+        "partei",
+        "vote_share",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("activity_count"),
+        (100 * F.coalesce("n", F.lit(0)) / F.col("total")).alias("activity_share"),
+    )
+
+
 # --- job --------------------------------------------------------------------
 
 
@@ -184,25 +267,8 @@ class ParliamentLake:
         self.orphans = f"{self.root}/reports/activity_orphan_children"
 
 
-def write_silver(spark: SparkSession, files: DataFrame, lake: ParliamentLake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write the three silver tables; only the load months present in ``files`` are replaced."""
-    writers.partition_replace(activities_silver(files), lake.silver, LOAD_PARTITIONS)
-    writers.partition_replace(activity_descriptors(files), lake.descriptors, LOAD_PARTITIONS)
-    writers.partition_replace(activity_procedures(files), lake.procedures, LOAD_PARTITIONS)
-    return read_silver(spark, lake)
-
-
-def read_silver(spark: SparkSession, lake: ParliamentLake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        writers.read_back(spark, lake.silver, schemas.ACTIVITIES_SILVER),
-        writers.read_back(spark, lake.descriptors, schemas.ACTIVITY_DESCRIPTORS),
-        writers.read_back(spark, lake.procedures, schemas.ACTIVITY_PROCEDURES),
-    )
-
-
-def refresh_gold(spark: SparkSession, lake: ParliamentLake) -> DataFrame:
+def refresh_gold(silver: DataFrame, descriptors: DataFrame, procedures: DataFrame, lake: ParliamentLake) -> DataFrame:
     """Rebuild gold, cleaned children, summary and reports from silver; return the summary."""
-    silver, descriptors, procedures = read_silver(spark, lake)
     gold = writers.write_and_read(activities_gold(silver), lake.gold, by=["year", "month"])
     d_gold = writers.write_and_read(activity_children_gold(descriptors, gold), lake.descriptors_gold, by=["year", "month"])
     p_gold = writers.write_and_read(activity_children_gold(procedures, gold), lake.procedures_gold, by=["year", "month"])
@@ -211,13 +277,6 @@ def refresh_gold(spark: SparkSession, lake: ParliamentLake) -> DataFrame:
     return writers.write_and_read(activity_summary(gold), lake.summary, by=["year", "month"])
 
 
-def refresh_parliament(spark: SparkSession, files: DataFrame, lake: ParliamentLake) -> DataFrame:
-    """End-to-end job over landed files: silver, gold, cleaned children, summary and reports."""
-    session.prepare(spark)
-    write_silver(spark, files, lake)
-    return refresh_gold(spark, lake)
-
-
 # --- runs over a folder of landed tables -------------------------------------
 
 
@@ -236,46 +295,46 @@ def _gold(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def run_activities_silver(spark: SparkSession, tables_root: str) -> DataFrame:
     files = _files(spark, tables_root)
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activities_silver"))
     writers.partition_replace(activities_silver(files), lake.silver, LOAD_PARTITIONS)
     return writers.read_back(spark, lake.silver, schemas.ACTIVITIES_SILVER)
 
 
 def run_activity_descriptors(spark: SparkSession, tables_root: str) -> DataFrame:
     files = _files(spark, tables_root)
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activity_descriptors"))
     writers.partition_replace(activity_descriptors(files), lake.descriptors, LOAD_PARTITIONS)
     return writers.read_back(spark, lake.descriptors, schemas.ACTIVITY_DESCRIPTORS)
 
 
 def run_activity_procedures(spark: SparkSession, tables_root: str) -> DataFrame:
     files = _files(spark, tables_root)
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activity_procedures"))
     writers.partition_replace(activity_procedures(files), lake.procedures, LOAD_PARTITIONS)
     return writers.read_back(spark, lake.procedures, schemas.ACTIVITY_PROCEDURES)
 
 
 def run_activities_gold(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activities_gold"))
     return writers.write_and_read(_gold(spark, tables_root), lake.gold, by=["year", "month"])
 
 
 def run_activity_descriptors_gold(spark: SparkSession, tables_root: str) -> DataFrame:
     files = _files(spark, tables_root)
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activity_descriptors_gold"))
     out = activity_children_gold(activity_descriptors(files), activities_gold(activities_silver(files)))
     return writers.write_and_read(out, lake.descriptors_gold, by=["year", "month"])
 
 
 def run_activity_procedures_gold(spark: SparkSession, tables_root: str) -> DataFrame:
     files = _files(spark, tables_root)
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activity_procedures_gold"))
     out = activity_children_gold(activity_procedures(files), activities_gold(activities_silver(files)))
     return writers.write_and_read(out, lake.procedures_gold, by=["year", "month"])
 
 
 def run_activity_summary(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
+    lake = ParliamentLake(session.run_lake(spark, tables_root, "activity_summary"))
     return writers.write_and_read(activity_summary(_gold(spark, tables_root)), lake.summary, by=["year", "month"])
 
 
@@ -303,9 +362,26 @@ def run_activity_versions(spark: SparkSession, tables_root: str) -> DataFrame:
     return silver.join(F.broadcast(pick), F.col("id") == F.col("pick"), "left_semi").orderBy("year", "month")
 
 
-def run_parliament_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = ParliamentLake(session.run_lake(spark, tables_root))
-    return refresh_parliament(spark, _files(spark, tables_root), lake)
+def run_activity_edits(spark: SparkSession, tables_root: str) -> DataFrame:
+    silver = _silver(spark, tables_root)
+    return activity_edits(silver, activities_gold(silver))
+
+
+def run_descriptor_trends(spark: SparkSession, tables_root: str) -> DataFrame:
+    files = _files(spark, tables_root)
+    gold = activities_gold(activities_silver(files))
+    return descriptor_trends(activity_children_gold(activity_descriptors(files), gold), gold)
+
+
+def run_procedure_timeline(spark: SparkSession, tables_root: str) -> DataFrame:
+    files = _files(spark, tables_root)
+    gold = activities_gold(activities_silver(files))
+    return procedure_timeline(activity_children_gold(activity_procedures(files), gold), gold)
+
+
+def run_party_activity_vs_votes(spark: SparkSession, tables_root: str) -> DataFrame:
+    results = federal_results(read_table(session.prepare(spark), tables_root, "federal_returns"))
+    return party_activity_vs_votes(_gold(spark, tables_root), results)
 
 
 # --- reference SQL (DuckDB, over the landed tables as views) ------------------------

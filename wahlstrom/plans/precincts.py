@@ -88,11 +88,10 @@ def precinct_rows(archives: DataFrame) -> DataFrame:
     generated code.
     """
     fixed = [*ID_COLUMNS, *COUNT_COLUMNS]
-    # Decoding is one archive per task; the decoded lines are spread over tasks before the
-    # per-line parse, so a very large archive is parsed by many tasks.
+    # An archive is one value of at most 2 GB, so the task that decodes it parses its lines as well.
     lines = zip_extract_lines(
         archives, RESULT_MEMBERS, keep=ARCHIVE_META, positions_of=fixed, families=GROUP_PREFIXES, sep=";"
-    ).repartition("file_path", "member", "line_no")
+    )
     data = sql.project(
         lines,
         [
@@ -222,23 +221,23 @@ def run_archive_members(spark: SparkSession, tables_root: str) -> DataFrame:
 def run_archive_lines(spark: SparkSession, tables_root: str) -> DataFrame:
     """Land the result lines as text (one folder per member, one file per archive) and return them."""
     lines = archive_lines(_archives(spark, tables_root))
-    lake = PrecinctLake(session.run_lake(spark, tables_root))
+    lake = PrecinctLake(session.run_lake(spark, tables_root, "archive_lines"))
     writers.parquet_overwrite(lines, lake.lines + "_table")
     landed = writers.read_back(spark, lake.lines + "_table", lines.schema)
     (
         landed.repartition("file_path", "member")
         .sortWithinPartitions("file_path", "member", "line_no")
-        .select("member", F.col("file_path").alias("archive"), "value")
+        .select("member", "value")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("member", "archive")
+        .partitionBy("member")
         .text(lake.lines)
     )
     return landed
 
 
 def run_precinct_votes_long(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = PrecinctLake(session.run_lake(spark, tables_root))
+    lake = PrecinctLake(session.run_lake(spark, tables_root, "precinct_votes_long"))
     long = precinct_votes_long(_archives(spark, tables_root))
     return writers.write_and_read(long, lake.silver, by=["bundesland", "wahljahr"])
 
@@ -252,6 +251,6 @@ def run_precinct_area_profile(spark: SparkSession, tables_root: str) -> DataFram
 
 
 def run_city_turnout_summary(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = PrecinctLake(session.run_lake(spark, tables_root))
+    lake = PrecinctLake(session.run_lake(spark, tables_root, "city_turnout_summary"))
     summary = city_turnout_summary(precinct_rows(latest_archives(_archives(spark, tables_root))))
     return writers.write_and_read(summary, lake.city_summary)

@@ -165,7 +165,7 @@ def series_from_tables(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_activity_timeseries(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = session.run_lake(spark, tables_root)
+    lake = session.run_lake(spark, tables_root, "activity_timeseries")
     return writers.write_and_read(series_from_tables(spark, tables_root), f"{lake}/gold/activity_timeseries")
 
 
@@ -190,7 +190,7 @@ def run_describe_series(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_publish_serving_tables(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = session.run_lake(spark, tables_root)
+    lake = session.run_lake(spark, tables_root, "publish_serving_tables")
     series = writers.write_and_read(series_from_tables(spark, tables_root), f"{lake}/gold/activity_timeseries")
     sheets = read_table(spark, tables_root, "constituency_sheets")
     codes = read_table(spark, tables_root, "party_codes")

@@ -23,7 +23,7 @@ from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import percentage
 from wahlstrom.operators.quality import balance_check, multi_valued_keys
-from wahlstrom.operators.relational import broadcast_if_small, union_by_name
+from wahlstrom.operators.relational import union_by_name
 from wahlstrom.operators.reshape import pivot_conditional, repair_column_shift
 from wahlstrom.plans import precincts, schemas
 from wahlstrom.sinks import writers
@@ -133,9 +133,8 @@ def _layout_maps_sql() -> tuple[str, str]:
 def feed_lines(files: DataFrame) -> DataFrame:
     """Data lines of every turnout file: split values plus the file's resolved column positions.
 
-    Positions are resolved once per file from its header and layout. Lines
-    are then spread over tasks by (file, line), so the per-line mapping of a
-    very large file is not left to the single task that split it.
+    Positions are resolved once per file from its header and layout. A file is
+    one value of at most 2 GB, so the task that splits it maps its lines too.
     """
     names_map, consts_map = _layout_maps_sql()
     lines = numbered_lines(
@@ -153,7 +152,7 @@ def feed_lines(files: DataFrame) -> DataFrame:
         ],
         where=f"line_no > 1 AND {sql.strip('line')} <> ''",
     )
-    return data.repartition("file_path", "line_no")
+    return data
 
 
 def _count_or_text(c: str, i: int, offset: int) -> str:
@@ -190,7 +189,11 @@ def map_feed_lines(
 
 
 def _per_party_precincts(lines: DataFrame) -> DataFrame:
-    """One row per precinct of a per-party layout; vote counts are maxima over its party lines."""
+    """One row per precinct of a per-party layout; counts are maxima over its party lines.
+
+    A precinct is known by its file and ids. Names and voter counts repeat on every party line and may
+    be blank on some, so they are no part of the key.
+    """
     n = len(CANONICAL[3:])
     typed = sql.project(
         lines,
@@ -201,7 +204,7 @@ def _per_party_precincts(lines: DataFrame) -> DataFrame:
             f"try_cast({sql.strip(sql.blank_to_null(at_position('`values`', 'positions', n + 2)))} AS BIGINT) AS __invalid",
         ],
     )
-    keys = ["wahljahr", "wahltyp", "bundesland", *ID_COLUMNS, "wahlberechtigte", "waehler"]
+    keys = ["file_path", "wahljahr", "wahltyp", "bundesland", "wahlkreis_id", "gemeinde_id", "wahlbezirk_id", "gebietstyp"]
     mapped = map_feed_lines(typed, extras=("__type", "__valid", "__invalid"))
     by_type = pivot_conditional(
         mapped,
@@ -213,6 +216,7 @@ def _per_party_precincts(lines: DataFrame) -> DataFrame:
             "gueltige_zweitstimmen": ("2", "__valid"),
             "ungueltige_zweitstimmen": ("2", "__invalid"),
         },
+        repeated=["wahlkreis_name", "gemeinde_name", "wahlbezirk_name", "wahlberechtigte", "waehler"],
     )
     return by_type.select(*CANONICAL)
 
@@ -341,7 +345,7 @@ def state_turnout_summary(turnout: DataFrame, city_summary: DataFrame, archive_s
     State total lines (constituency id ``0``) are dropped; lines with a NULL
     constituency id stay.
     """
-    states = broadcast_if_small(archive_states.select(F.col("state").alias("bundesland")).distinct())
+    states = archive_states.select(F.col("state").alias("bundesland")).distinct()
     kept = turnout.join(states, "bundesland", "left_anti").where(
         F.coalesce(F.col("wahlkreis_id") != F.lit(STATE_TOTAL_ID), F.lit(True))
     )
@@ -360,6 +364,23 @@ def state_turnout_summary(turnout: DataFrame, city_summary: DataFrame, archive_s
     return union_by_name([per_state.select(*schemas.names(schemas.STATE_TURNOUT)), cities.select(*schemas.names(schemas.STATE_TURNOUT))])
 
 
+def municipality_turnout(turnout: DataFrame, archives: DataFrame) -> DataFrame:
+    """Turnout per municipality and election, without state totals and the archives' city totals.
+
+    A municipality is known by its id, or by its name where it has none.
+    """
+    city_totals = archives.select(F.col("state").alias("bundesland"), F.col("city").alias("gemeinde_name"), F.col("city_key").alias("wahlbezirk_id")).distinct()
+    precincts_only = turnout.where(F.coalesce(F.col("wahlkreis_id") != STATE_TOTAL_ID, F.lit(True))).join(
+        city_totals, ["bundesland", "gemeinde_name", "wahlbezirk_id"], "left_anti"
+    )
+    name_key = F.when(F.col("gemeinde_id").isNull(), F.col("gemeinde_name")).alias("name_key")
+    sums = precincts_only.groupBy("bundesland", "wahljahr", "gemeinde_id", name_key).agg(
+        F.min("gemeinde_name").alias("gemeinde_name"), *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
+    )
+    turnout_pct = percentage("waehler", "wahlberechtigte").alias("wahlbeteiligung_pct")
+    return sums.select("bundesland", "wahljahr", "gemeinde_id", "gemeinde_name", *COUNT_COLUMNS, turnout_pct)
+
+
 # --- job --------------------------------------------------------------------
 
 
@@ -403,7 +424,7 @@ def _turnout(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_harmonized_turnout(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = TurnoutLake(session.run_lake(spark, tables_root))
+    lake = TurnoutLake(session.run_lake(spark, tables_root, "harmonized_turnout"))
     return writers.write_and_read(_turnout(spark, tables_root), lake.harmonized, by=["bundesland", "wahljahr"])
 
 
@@ -411,6 +432,10 @@ def run_turnout_coverage(spark: SparkSession, tables_root: str) -> DataFrame:
     return turnout_coverage(_turnout(spark, tables_root))
 
 
+def run_municipality_turnout(spark: SparkSession, tables_root: str) -> DataFrame:
+    return municipality_turnout(_turnout(spark, tables_root), _inputs(spark, tables_root)[1])
+
+
 def run_largest_precincts(spark: SparkSession, tables_root: str) -> DataFrame:
     return largest_precincts(_turnout(spark, tables_root))
 
@@ -436,7 +461,7 @@ def run_column_shift_repair(spark: SparkSession, tables_root: str) -> DataFrame:
 def run_state_turnout_summary(spark: SparkSession, tables_root: str) -> DataFrame:
     """State summary; archives are decoded once into precinct silver, which both branches read."""
     files, archives = _inputs(spark, tables_root)
-    lake = TurnoutLake(session.run_lake(spark, tables_root))
+    lake = TurnoutLake(session.run_lake(spark, tables_root, "state_turnout_summary"))
     rows = writers.write_and_read(
         precincts.precinct_rows(precincts.latest_archives(archives)), lake.precinct_silver + "_rows", by=["bundesland", "wahljahr"]
     )
@@ -449,7 +474,7 @@ def run_state_turnout_summary(spark: SparkSession, tables_root: str) -> DataFram
 
 def run_turnout_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     files, archives = _inputs(spark, tables_root)
-    return refresh_turnout(spark, files, archives, TurnoutLake(session.run_lake(spark, tables_root)))
+    return refresh_turnout(spark, files, archives, TurnoutLake(session.run_lake(spark, tables_root, "turnout_refresh")))
 
 
 # --- reference SQL (DuckDB, over the landed tables as views) ------------------------

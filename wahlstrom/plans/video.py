@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
 from wahlstrom.functions.columns import guarded_ratio
-from wahlstrom.operators.incremental import bootstrap_or_increment
+from wahlstrom.operators.incremental import bootstrap_or_increment, lookback_filter
 from wahlstrom.operators.quality import quality_gate
 from wahlstrom.operators.relational import dedup_by_key
 from wahlstrom.plans import schemas
@@ -64,10 +64,11 @@ def videos_silver(polls: DataFrame, with_lineage: bool = False) -> DataFrame:
     """One typed row per returned item per landed file; repeats and re-landed files stay.
 
     With ``with_lineage`` the rows also carry ``landed_at`` and the item's
-    0-based ``item_pos``, which order arrivals and break ties.
+    0-based ``item_pos``, which order arrivals and break ties, and the poll's
+    ``search_query``.
     """
     exploded = sql.project(
-        polls, ["file_path", "poll_id", "polled_at", "landed_at", "posexplode(items) AS (item_pos, it)"]
+        polls, ["file_path", "poll_id", "search_query", "polled_at", "landed_at", "posexplode(items) AS (item_pos, it)"]
     )
     cols = [
         "it.id AS video_id",
@@ -83,7 +84,7 @@ def videos_silver(polls: DataFrame, with_lineage: bool = False) -> DataFrame:
         "polled_at",
     ]
     if with_lineage:
-        cols += ["landed_at", "CAST(item_pos AS INT) AS item_pos"]
+        cols += ["landed_at", "CAST(item_pos AS INT) AS item_pos", "search_query"]
     return sql.project(exploded, cols)
 
 
@@ -130,6 +131,10 @@ def lookback_videos(
     rows = silver.where(
         F.col("video_id").isNotNull() & F.col("published_at").isNotNull() & (F.col("published_at") <= as_of_lit)
     )
+    # A video outside the window in every snapshot is outside it in its latest one. Only the first poll needs all.
+    if not polls.where(F.col("landed_at") < as_of_lit).isEmpty():
+        recent = lookback_filter(rows, "published_at", as_of, minutes).select("video_id").distinct()
+        rows = rows.join(recent, "video_id", "left_semi")
     latest = dedup_by_key(
         rows,
         ["video_id"],
@@ -142,8 +147,12 @@ def lookback_videos(
 
 
 def snapshot_envelopes(polls: DataFrame) -> DataFrame:
-    """One envelope per poll id (re-landed copies land once), stamped with its UTC poll time."""
-    first = dedup_by_key(polls, ["poll_id"], [F.col("landed_at").asc(), F.col("file_path").asc()])
+    """One envelope per poll id (re-landed copies land once), stamped with its UTC poll time.
+
+    The file of each poll is chosen by its landing time and path alone; items are not shuffled for it.
+    """
+    chosen = polls.groupBy("poll_id").agg(F.min(F.struct("landed_at", "file_path")).alias("first"))
+    first = polls.join(chosen.select(F.col("first.file_path").alias("file_path")), "file_path", "left_semi")
     return first.select("search_query", "polled_at", "items", F.col("poll_id").cast("bigint").alias("poll_id"))
 
 
@@ -221,6 +230,48 @@ def channel_summary(current: DataFrame) -> DataFrame:
     )
 
 
+def rejected_video_items(polls: DataFrame) -> DataFrame:
+    """Items of every file that fails the gate, each with its own fault, if it has one.
+
+    ``in_silver`` tells whether a file that passed holds the same video.
+    """
+    gated = gate_files(polls)
+    held_back = videos_silver(gated.where(~F.col("passed")), with_lineage=True)
+    known = videos_silver(gated.where("passed")).select("video_id", F.lit(True).alias("known")).where("video_id IS NOT NULL").distinct()
+    reason = F.when(F.col("video_id").isNull(), "missing id").when(F.col("view_count") < 0, "negative views")
+    return held_back.join(known, "video_id", "left").select(
+        "file_path",
+        (F.col("item_pos") + 1).alias("item_no"),
+        "poll_id",
+        "video_id",
+        "title",
+        "view_count",
+        reason.alias("reason"),
+        F.coalesce("known", F.lit(False)).alias("in_silver"),
+    )
+
+
+def video_view_growth(silver: DataFrame) -> DataFrame:
+    """Views each video gained between the first and the last poll that saw it."""
+    seen = silver.where(F.col("video_id").isNotNull() & F.col("view_count").isNotNull())
+    snapshots = seen.groupBy("video_id", "polled_at").agg(F.max("view_count").alias("views"))
+    spans = snapshots.groupBy("video_id").agg(
+        F.count("*").alias("n_snapshots"), F.min(F.struct("polled_at", "views")).alias("first"), F.max(F.struct("polled_at", "views")).alias("last")
+    )
+    gained = F.col("last.views") - F.col("first.views")
+    hours = (F.unix_micros("last.polled_at") - F.unix_micros("first.polled_at")) / 3.6e9
+    return spans.select(
+        "video_id",
+        "n_snapshots",
+        F.col("first.polled_at").alias("first_polled_at"),
+        F.col("last.polled_at").alias("last_polled_at"),
+        F.col("first.views").alias("first_views"),
+        F.col("last.views").alias("last_views"),
+        gained.alias("views_gained"),
+        F.when(F.col("n_snapshots") > 1, gained / hours).alias("views_per_hour"),
+    )
+
+
 # --- runs over a folder of landed tables -------------------------------------
 
 
@@ -229,6 +280,7 @@ class VideoLake:
         self.root = root.rstrip("/")
         self.landing = f"{self.root}/bronze/video_snapshots"
         self.silver = f"{self.root}/silver/videos"
+        self.quarantine = f"{self.root}/quarantine/video_items"
         self.ledger = f"{self.root}/silver/video_file_ledger"
         self.checkpoint = f"{self.root}/_checkpoints/video_ingest"
         self.current = f"{self.root}/gold/current_videos"
@@ -274,34 +326,44 @@ def run_lookback_videos(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_snapshot_landing(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = VideoLake(session.run_lake(spark, tables_root))
+    lake = VideoLake(session.run_lake(spark, tables_root, "snapshot_landing"))
     land_snapshots(snapshot_envelopes(_polls(spark, tables_root)), lake.landing)
     return read_snapshots(spark, lake.landing)
 
 
+def run_rejected_video_items(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Write the items held back to a quarantine table of their own and return them."""
+    lake = VideoLake(session.run_lake(spark, tables_root, "rejected_video_items"))
+    return writers.write_and_read(rejected_video_items(_polls(spark, tables_root)), lake.quarantine)
+
+
+def run_video_view_growth(spark: SparkSession, tables_root: str) -> DataFrame:
+    return video_view_growth(ingested_silver(_polls(spark, tables_root)))
+
+
 def run_current_videos(spark: SparkSession, tables_root: str) -> DataFrame:
     return current_videos(ingested_silver(_polls(spark, tables_root)))
 
 
 def run_video_metrics(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = VideoLake(session.run_lake(spark, tables_root))
+    lake = VideoLake(session.run_lake(spark, tables_root, "video_metrics"))
     return writers.write_and_read(_metrics(spark, tables_root), lake.metrics)
 
 
 def run_channel_metrics(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = VideoLake(session.run_lake(spark, tables_root))
+    lake = VideoLake(session.run_lake(spark, tables_root, "channel_metrics"))
     return writers.write_and_read(channel_metrics(_metrics(spark, tables_root)), lake.channels)
 
 
 def run_daily_metrics(spark: SparkSession, tables_root: str) -> DataFrame:
-    lake = VideoLake(session.run_lake(spark, tables_root))
+    lake = VideoLake(session.run_lake(spark, tables_root, "daily_metrics"))
     return writers.write_and_read(daily_metrics(_metrics(spark, tables_root)), lake.daily)
 
 
 def run_channel_summary(spark: SparkSession, tables_root: str) -> DataFrame:
     from wahlstrom.sinks.serving import ServingTarget
 
-    lake = VideoLake(session.run_lake(spark, tables_root))
+    lake = VideoLake(session.run_lake(spark, tables_root, "channel_summary"))
     summary = writers.write_and_read(
         channel_summary(current_videos(ingested_silver(_polls(spark, tables_root)))), lake.summary
     )

@@ -69,15 +69,17 @@ def lake_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/wahlstrom-lake"
 
 
-def run_lake(spark: SparkSession, tables_root: str) -> str:
-    """A new lake folder for one run over ``tables_root``.
+def run_lake(spark: SparkSession, tables_root: str, job: str) -> str:
+    """The lake folder of one job over ``tables_root``.
 
-    Each call gets its own folder, named after the input folder, so runs over
-    different inputs never see each other's partitions.
+    With ``wahlstrom.lake`` set it is always the same, so a later run replaces the tables of an
+    earlier one and an ingest goes on where it stopped. Otherwise every run gets a new folder. Jobs and
+    inputs never share one, so they never see each other's partitions.
     """
     stem = os.path.basename(tables_root.rstrip("/")) or "tables"
     digest = hashlib.sha1(tables_root.encode("utf-8")).hexdigest()[:8]
-    return f"{lake_root(spark)}/{stem}-{digest}/{uuid.uuid4().hex[:12]}"
+    folder = f"{lake_root(spark)}/{stem}-{digest}/{job}"
+    return folder if spark.conf.get(LAKE_OPTION, None) else f"{folder}/{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_root: str, name: str) -> str:

@@ -29,14 +29,13 @@ from pyspark.sql.types import StructType
 
 from wahlstrom import session
 from wahlstrom.functions import sqltext as sql
-from wahlstrom.operators.relational import broadcast_if_small, dedup_by_key
+from wahlstrom.operators.relational import dedup_by_key
 from wahlstrom.plans import parliament, schemas, video
 from wahlstrom.sinks import writers
+from wahlstrom.sources.files import read_table
 
 BATCH_COLUMN = "ingest_batch"
 DEFAULT_FILES_PER_TRIGGER = 1000
-# Largest list of new file paths broadcast to filter a batch.
-NEW_PATHS_BROADCAST_LIMIT = 1_000_000
 
 
 # --- file system helpers --------------------------------------------------------
@@ -88,13 +87,13 @@ def unseen_files(batch: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Only file paths are shuffled: the new paths are found with a key-only
     anti join against the ledger, then the batch is filtered by a semi join
-    on them (broadcast after a bounded size check, a shuffle join beyond it).
+    on them, which Spark broadcasts or shuffles by their size in bytes.
     The full-row deduplication runs only when a path really repeats within
     the batch, which happens only for files landed twice.
     """
     paths = batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("copies"))
     new = paths.join(ledger.select("file_path").distinct(), "file_path", "left_anti")
-    fresh = batch.join(broadcast_if_small(new.select("file_path"), NEW_PATHS_BROADCAST_LIMIT), "file_path", "left_semi")
+    fresh = batch.join(new.select("file_path"), "file_path", "left_semi")
     if new.where(F.col("copies") > 1).isEmpty():
         return fresh
     return dedup_by_key(fresh, ["file_path"], [F.col("landed_at").asc()])
@@ -114,6 +113,7 @@ def incremental_ingest(
     process_batch: Callable[[DataFrame, str], None],
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
+    stream: DataFrame | None = None,
 ):
     """Run ``process_batch`` once for every micro-batch of newly landed files.
 
@@ -122,20 +122,18 @@ def incremental_ingest(
     a key unique to this stream and batch (``<token>-<batch id>``), which
     batch writes use as their partition so a replayed batch rewrites the same
     partition. With ``available_now`` the stream processes what has landed
-    and stops; otherwise the running query is returned.
+    and stops; otherwise the running query is returned. ``stream`` replaces
+    the reader for files that are not Parquet.
     """
     session.prepare(spark)
-    schema = spark.read.parquet(landing).schema
     token = stream_token(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, f"{token}-{batch_id:012d}")
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source_path(spark, landing))
-    )
+    if stream is None:
+        reader = spark.readStream.schema(spark.read.parquet(landing).schema).option("maxFilesPerTrigger", files_per_trigger)
+        stream = reader.parquet(stream_source_path(spark, landing))
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -163,14 +161,15 @@ class VideoIngest:
 
 SILVER_WITH_LINEAGE = StructType(
     list(schemas.VIDEOS_SILVER.fields)
-    + list(schemas.columns(f"landed_at timestamp, item_pos int, {BATCH_COLUMN} string").fields)
+    + list(schemas.columns(f"landed_at timestamp, item_pos int, search_query string, {BATCH_COLUMN} string").fields)
 )
 
 
 def process_video_batch(batch: DataFrame, batch_key: str, target: VideoIngest) -> bool:
     """Gate, append and record one micro-batch of landed poll files.
 
-    Returns whether any file passed (and so whether silver changed).
+    Returns whether the batch has passing files, and so whether silver changed. The ledger answers
+    that, so a batch replayed after a failure says the same although its files are known already.
     """
     spark = batch.sparkSession
     fresh = unseen_files(batch, read_ledger(spark, target.ledger))
@@ -180,15 +179,15 @@ def process_video_batch(batch: DataFrame, batch_key: str, target: VideoIngest) -
     ).persist()
     try:
         passing = gated.where(F.col("status") == "passed").drop("n_rows", "null_ids", "negative_views", "passed", "status")
-        any_passed = not passing.select("file_path").isEmpty()
-        if any_passed:
+        if not passing.select("file_path").isEmpty():
             rows = video.videos_silver(passing, with_lineage=True).withColumn(BATCH_COLUMN, F.lit(batch_key))
             _write_batch(rows, target.silver, [BATCH_COLUMN])
         records = gated.select(
             "file_path", "status", "n_rows", "null_ids", "negative_views", F.lit(batch_key).alias(BATCH_COLUMN)
         )
         _write_batch(records, target.ledger, [BATCH_COLUMN])
-        return any_passed
+        own = read_ledger(spark, target.ledger).where((F.col(BATCH_COLUMN) == batch_key) & (F.col("status") == "passed"))
+        return not own.isEmpty()
     finally:
         gated.unpersist()
 
@@ -220,6 +219,26 @@ def run_video_ingest_stream(
     return incremental_ingest(spark, landing, target.checkpoint, process, target.files_per_trigger, available_now)
 
 
+def ingest_video_documents(spark: SparkSession, landing: str, target: VideoIngest) -> None:
+    """Ingest poll responses that landed as JSON documents (see ``video.land_snapshots``).
+
+    A document is known by its folder, which names its snapshot and poll, so one that lands again is
+    not ingested twice. Fields that a document lacks are NULL.
+    """
+    documents = (
+        spark.readStream.schema(video.ENVELOPE_SCHEMA_DDL)
+        .option("maxFilesPerTrigger", target.files_per_trigger)
+        .json(landing)
+        .withColumn("file_path", F.regexp_extract("_metadata.file_path", r"([^/]*/[^/]*)/[^/]*$", 1))
+        .withColumn("landed_at", F.col("_metadata.file_modification_time"))
+    )
+
+    def process(batch: DataFrame, key: str) -> None:
+        process_video_batch(batch, key, target)
+
+    incremental_ingest(spark, landing, target.checkpoint, process, target.files_per_trigger, stream=documents)
+
+
 # --- gold refresh -------------------------------------------------------------------
 
 
@@ -233,11 +252,21 @@ class ChannelGold:
 
 
 def refresh_channel_gold(spark: SparkSession, ingest: VideoIngest, gold: ChannelGold) -> None:
-    """Recompute the channel summary over all silver, write gold, then replace the serving table."""
-    silver = read_video_silver(spark, ingest, with_lineage=True)
-    summary = video.channel_summary(video.current_videos(silver))
+    """Recompute the channel summary over all silver, write gold, then replace the serving table.
+
+    If the serving table can't be replaced, gold gets its previous rows back and the failure goes
+    on, so the batch runs again and publishes both.
+    """
+    summary = video.channel_summary(video.current_videos(read_video_silver(spark, ingest, with_lineage=True)))
+    before = None
+    if path_exists(spark, gold.gold):
+        before = writers.write_and_read(writers.read_back(spark, gold.gold, schemas.CHANNEL_SUMMARY), gold.gold + "_before")
     writers.parquet_overwrite(summary, gold.gold)
-    gold.target.replace(writers.read_back(spark, gold.gold, schemas.CHANNEL_SUMMARY), gold.table)
+    try:
+        gold.target.replace(writers.read_back(spark, gold.gold, schemas.CHANNEL_SUMMARY), gold.table)
+    except Exception:
+        writers.parquet_overwrite(before if before is not None else summary.limit(0), gold.gold)
+        raise
 
 
 # --- parliamentary ingest -------------------------------------------------------------
@@ -245,12 +274,17 @@ def refresh_channel_gold(spark: SparkSession, ingest: VideoIngest, gold: Channel
 
 @dataclass
 class ActivityIngest:
-    """Locations of the parliamentary ingest: three silver tables, ledger, checkpoint."""
+    """Locations of the parliamentary ingest: three silver tables, ledger, compactions, checkpoint.
+
+    Silver is written in batches. A batch counts once the ledger (or, for a compaction, its list)
+    has it, so readers see a file's rows in all three tables or in none.
+    """
 
     silver: str
     descriptors: str
     procedures: str
     ledger: str
+    compactions: str
     checkpoint: str
     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
 
@@ -262,20 +296,32 @@ class ActivityIngest:
             f"{lake}/silver/activity_descriptors",
             f"{lake}/silver/activity_procedures",
             f"{lake}/silver/activity_file_ledger",
+            f"{lake}/silver/activity_compactions",
             f"{lake}/_checkpoints/activity_ingest",
         )
 
+    @property
+    def tables(self) -> dict[str, tuple[str, StructType]]:
+        return {
+            "activities": (self.silver, schemas.ACTIVITIES_SILVER),
+            "activity_descriptors": (self.descriptors, schemas.ACTIVITY_DESCRIPTORS),
+            "activity_procedures": (self.procedures, schemas.ACTIVITY_PROCEDURES),
+        }
+
+
+COMPACTION_SCHEMA = schemas.columns("year int, month int, replaced string, ingest_batch string")
+MONTH_BATCH = ["year", "month", BATCH_COLUMN]
+
 
 def process_activity_batch(batch: DataFrame, batch_key: str, target: ActivityIngest) -> None:
-    """Flatten one micro-batch of new document files into the three silver tables."""
+    """Flatten one batch of new document files into the three silver tables."""
     spark = batch.sparkSession
     fresh = unseen_files(batch, read_ledger(spark, target.ledger)).persist()
     try:
         key = F.lit(batch_key).alias(BATCH_COLUMN)
-        by = ["year", "month", BATCH_COLUMN]
-        _write_batch(parliament.activities_silver(fresh).select("*", key), target.silver, by)
-        _write_batch(parliament.activity_descriptors(fresh).select("*", key), target.descriptors, by)
-        _write_batch(parliament.activity_procedures(fresh).select("*", key), target.procedures, by)
+        flattened = (parliament.activities_silver, parliament.activity_descriptors, parliament.activity_procedures)
+        for flatten, (path, _) in zip(flattened, target.tables.values(), strict=True):
+            _write_batch(flatten(fresh).select("*", key).hint("rebalance", "year", "month"), path, MONTH_BATCH)
         n_docs = F.when(F.col("documents").isNull(), F.lit(0)).otherwise(F.size("documents")).cast("bigint")
         records = fresh.select(
             "file_path",
@@ -290,15 +336,72 @@ def process_activity_batch(batch: DataFrame, batch_key: str, target: ActivityIng
         fresh.unpersist()
 
 
+def _live_rows(spark: SparkSession, target: ActivityIngest, name: str) -> DataFrame:
+    """Rows of one silver table in finished batches that no compaction has replaced.
+
+    They keep their batch and have ``data_file``, the file that holds them. Only partition columns are
+    compared with the lists of batches, which are short.
+    """
+    path, schema = target.tables[name]
+    with_batch = StructType([*schema.fields, *schemas.columns(f"{BATCH_COLUMN} string").fields])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], with_batch).withColumn("data_file", F.lit(""))
+    rows = spark.read.schema(with_batch).parquet(path).select(*with_batch.names, F.col("_metadata.file_path").alias("data_file"))
+    finished = read_ledger(spark, target.ledger).select(BATCH_COLUMN)
+    if not path_exists(spark, target.compactions):
+        return rows.join(finished.distinct(), BATCH_COLUMN, "left_semi")
+    compactions = writers.read_back(spark, target.compactions, COMPACTION_SCHEMA)
+    replaced = compactions.select("year", "month", F.col("replaced").alias(BATCH_COLUMN)).distinct()
+    finished = finished.union(compactions.select(BATCH_COLUMN)).distinct()
+    return rows.join(finished, BATCH_COLUMN, "left_semi").join(replaced, MONTH_BATCH, "left_anti")
+
+
 def read_activity_silver(spark: SparkSession, target: ActivityIngest) -> tuple[DataFrame, DataFrame, DataFrame]:
-    out = []
-    for path, schema in (
-        (target.silver, schemas.ACTIVITIES_SILVER),
-        (target.descriptors, schemas.ACTIVITY_DESCRIPTORS),
-        (target.procedures, schemas.ACTIVITY_PROCEDURES),
-    ):
-        out.append(writers.read_back(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema))
-    return out[0], out[1], out[2]
+    activities, descriptors, procedures = (
+        _live_rows(spark, target, name).select(*schema.names) for name, (_, schema) in target.tables.items()
+    )
+    return activities, descriptors, procedures
+
+
+def compact_activity_silver(spark: SparkSession, target: ActivityIngest) -> DataFrame:
+    """Write every load month of the three silver tables anew as one file each, and report them.
+
+    The new files form a batch of their own. One last write lists it with the batches it replaces,
+    so a stop before leaves the old files in force and one after leaves the new ones. Replaced files
+    stay until the lake's retention removes them.
+    """
+    key = f"compact-{uuid.uuid4().hex[:12]}"
+    replaced = []
+    for name, (path, schema) in target.tables.items():
+        rows = _live_rows(spark, target, name)
+        replaced.append(rows.select(*MONTH_BATCH))
+        whole_months = rows.select(*schema.names, F.lit(key).alias(BATCH_COLUMN)).repartition("year", "month")
+        _write_batch(whole_months, path, MONTH_BATCH)
+    old = replaced[0].union(replaced[1]).union(replaced[2]).distinct().withColumnRenamed(BATCH_COLUMN, "replaced")
+    _write_batch(old.select("*", F.lit(key).alias(BATCH_COLUMN)).coalesce(1), target.compactions, [BATCH_COLUMN])
+    return activity_files_report(spark, target)
+
+
+def activity_files_report(spark: SparkSession, target: ActivityIngest) -> DataFrame:
+    """Rows and data files of every load month in the three silver tables."""
+    reports = [
+        _live_rows(spark, target, name)
+        .groupBy(F.lit(name).alias("table_name"), "year", "month")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("data_file").alias("n_files"))
+        for name in target.tables
+    ]
+    return reports[0].union(reports[1]).union(reports[2])
+
+
+def refresh_parliament(spark: SparkSession, files: DataFrame, lake: str) -> DataFrame:
+    """End-to-end job over landed files: silver, gold, cleaned children, summary and reports.
+
+    Silver takes in the files that neither an earlier refresh nor the ingest stream has recorded.
+    """
+    session.prepare(spark)
+    target = ActivityIngest.under(lake)
+    process_activity_batch(files, f"refresh-{uuid.uuid4().hex[:12]}", target)
+    return parliament.refresh_gold(*read_activity_silver(spark, target), parliament.ParliamentLake(lake))
 
 
 def run_activity_ingest_stream(spark: SparkSession, landing: str, target: ActivityIngest, available_now: bool = True):
@@ -315,7 +418,7 @@ def run_activity_ingest_stream(spark: SparkSession, landing: str, target: Activi
 
 def run_video_ingest(spark: SparkSession, tables_root: str) -> DataFrame:
     """Ingest the landed poll files of ``tables_root`` into a new lake and return silver."""
-    target = VideoIngest.under(session.run_lake(spark, tables_root))
+    target = VideoIngest.under(session.run_lake(spark, tables_root, "video_ingest"))
     run_video_ingest_stream(spark, session.table_path(tables_root, "video_polls"), target)
     return read_video_silver(spark, target)
 
@@ -324,7 +427,7 @@ def run_gold_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     """Ingest with a channel-summary refresh after every batch; return the published gold."""
     from wahlstrom.sinks.serving import ServingTarget
 
-    lake = session.run_lake(spark, tables_root)
+    lake = session.run_lake(spark, tables_root, "gold_refresh")
     ingest = VideoIngest.under(lake)
     serving = ServingTarget.from_session(spark, f"{lake}/serving", database=video.serving_database(lake))
     gold = ChannelGold(f"{lake}/gold/channel_summary", serving)
@@ -338,11 +441,42 @@ def run_gold_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
 
 def run_activity_ingest(spark: SparkSession, tables_root: str) -> DataFrame:
     """Ingest the landed document files of ``tables_root`` into a new lake and return activity silver."""
-    target = ActivityIngest.under(session.run_lake(spark, tables_root))
+    target = ActivityIngest.under(session.run_lake(spark, tables_root, "activity_ingest"))
     run_activity_ingest_stream(spark, session.table_path(tables_root, "activity_files"), target)
     return read_activity_silver(spark, target)[0]
 
 
+def run_parliament_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Bring the parliamentary tables up to date with all landed files; return the monthly summary."""
+    files = read_table(session.prepare(spark), tables_root, "activity_files")
+    return refresh_parliament(spark, files, session.run_lake(spark, tables_root, "parliament_refresh"))
+
+
+def run_activity_compaction(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ingest the landed document files, then merge each load month into one file per table."""
+    target = ActivityIngest.under(session.run_lake(spark, tables_root, "activity_compaction"))
+    run_activity_ingest_stream(spark, session.table_path(tables_root, "activity_files"), target)
+    return compact_activity_silver(spark, target)
+
+
+def run_video_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Land every poll as a JSON document, ingest the documents and publish the channel summary."""
+    from wahlstrom.sinks.serving import ServingTarget
+
+    polls = read_table(session.prepare(spark), tables_root, "video_polls")
+    lake = session.run_lake(spark, tables_root, "video_refresh")
+    landing = video.VideoLake(lake).landing
+    video.land_snapshots(video.snapshot_envelopes(polls), landing)
+    target = VideoIngest.under(lake)
+    if path_exists(spark, landing):
+        ingest_video_documents(spark, landing, target)
+    serving = ServingTarget.from_session(spark, f"{lake}/serving", database=video.serving_database(lake))
+    refresh_channel_gold(spark, target, ChannelGold(f"{lake}/gold/channel_summary", serving))
+    silver = read_video_silver(spark, target, with_lineage=True)
+    names = [c for c in schemas.VIDEOS_SILVER.names if c not in ("file_path", "poll_id", "polled_at")]
+    return silver.select(*names, "poll_id", "search_query", F.date_format("polled_at", video.SNAPSHOT_FORMAT).alias("snapshot"))
+
+
 # --- reference SQL (DuckDB, over the landed tables as views) ------------------------
 
 # Final silver of the video ingest: the silver rows of every file that passes the gate.
@@ -358,70 +492,3 @@ ACTIVITY_INGEST_SQL = parliament.ACTIVITIES_SILVER_SQL
 # Published gold after the last batch: the channel summary over all ingested silver.
 GOLD_REFRESH_SQL = video.CHANNEL_SUMMARY_SQL
 
-
-# --- incremental gold refresh -------------------------------------------------------
-
-CURRENT_BUCKETS = 256
-
-
-def _newest_first():
-    return [F.col("polled_at").desc(), F.col("file_path").asc(), F.col("item_pos").asc()]
-
-
-@dataclass
-class IncrementalChannelGold:
-    """State of the incremental channel summary: current videos by bucket, and the summary."""
-
-    current: str
-    gold: str
-    buckets: int = CURRENT_BUCKETS
-
-
-def _summary_columns(df: DataFrame, sign: int) -> DataFrame:
-    zero = F.lit(0)
-    return df.select(
-        "channel_id",
-        "channel_title",
-        F.lit(sign).cast("bigint").alias("video_count"),
-        (F.coalesce("view_count", zero) * sign).cast("bigint").alias("total_views"),
-        (F.coalesce("like_count", zero) * sign).cast("bigint").alias("total_likes"),
-        (F.coalesce("comment_count", zero) * sign).cast("bigint").alias("total_comments"),
-    )
-
-
-def refresh_channel_gold_incremental(spark: SparkSession, ingest: VideoIngest, state: IncrementalChannelGold, batch_key: str) -> None:
-    """Bring the channel summary up to date with one ingested batch, touching only what it changes.
-
-    The batch's newest snapshot per video is merged into the current-video
-    table, rewriting only the hash buckets of the batch's videos. The summary
-    then changes by the difference between the merged rows and the rows they
-    replace, per channel; the result equals the channel summary recomputed
-    over all silver.
-    """
-    silver = read_video_silver(spark, ingest, with_lineage=True).where(F.col(BATCH_COLUMN) == batch_key)
-    batch = dedup_by_key(silver.where(F.col("video_id").isNotNull()), ["video_id"], _newest_first()).drop(BATCH_COLUMN)
-    bucket = F.pmod(F.xxhash64("video_id"), F.lit(state.buckets)).cast("int")
-    batch = batch.withColumn("bucket", bucket)
-    touched = broadcast_if_small(batch.select("bucket").distinct(), state.buckets)
-    if path_exists(spark, state.current):
-        schema = StructType(list(SILVER_WITH_LINEAGE.fields[:-1]) + list(schemas.columns("bucket int").fields))
-        current = writers.read_back(spark, state.current, schema)
-        old = current.join(touched, "bucket", "left_semi")
-    else:
-        old = spark.createDataFrame([], batch.schema)
-    merged = dedup_by_key(old.unionByName(batch), ["video_id"], _newest_first())
-    replaced = old.join(merged.select("video_id", "file_path", "item_pos", "polled_at"), ["video_id", "file_path", "item_pos", "polled_at"], "left_anti")
-    added = merged.join(old.select("video_id", "file_path", "item_pos", "polled_at"), ["video_id", "file_path", "item_pos", "polled_at"], "left_anti")
-    delta = _summary_columns(added, 1).unionByName(_summary_columns(replaced, -1))
-    session.checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    delta = delta.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state.current)
-    previous = (
-        writers.read_back(spark, state.gold, schemas.CHANNEL_SUMMARY)
-        if path_exists(spark, state.gold)
-        else spark.createDataFrame([], schemas.CHANNEL_SUMMARY)
-    )
-    totals = ["video_count", "total_views", "total_likes", "total_comments"]
-    summed = previous.unionByName(delta).groupBy("channel_id", "channel_title").agg(*[F.sum(c).cast("bigint").alias(c) for c in totals])
-    summed.where(F.col("video_count") > 0).checkpoint(eager=True).write.mode("overwrite").parquet(state.gold)
