@@ -55,10 +55,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir`` and return the last one's table."""
-    folder = session.run_lake(spark, sf_dir)
+    folder = session.run_lake(spark, sf_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/corpus/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path = f"{folder}/stage-{number}"
+        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
