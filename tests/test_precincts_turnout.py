@@ -153,6 +153,23 @@ def test_harmonize_layouts(spark):
     assert (ost["gueltige_erststimmen"], ost["ungueltige_erststimmen"]) == (39, 1)
 
 
+def test_blank_cells_on_party_lines_do_not_divide_a_precinct(spark):
+    # Made-up lines of one precinct with a name, both voter counts or a vote count missing here and there.
+    lines = [
+        LONG,
+        "2021;LTW;Oberland;1;WK 1;0303;;0001;B1;90;;1;48;2;A;30",
+        "2021;LTW;Oberland;1;WK 1;0303;Stadt;0001;;;50;1;;2;B;18",
+        "2021;LTW;Oberland;1;;0303;Stadt;0001;B1;90;50;2;47;3;A;25",
+        "2021;LTW;Oberland;1;WK 1;0303;Stadt;0002;B2;70;40;1;39;1;A;39",
+    ]
+    rows = turnout.harmonize_feeds(feeds_df(spark, [("g.csv", "long", "Oberland", 2021, "LTW", dt.datetime(2024, 1, 1), "\n".join(lines))]))
+    expected = [
+        (2021, "LTW", "Oberland", "1", "WK 1", "0303", "Stadt", "0001", "B1", "Wahlbezirk", 90, 50, 48, 2, 47, 3),
+        (2021, "LTW", "Oberland", "1", "WK 1", "0303", "Stadt", "0002", "B2", "Wahlbezirk", 70, 40, 39, 1, None, None),
+    ]
+    assert sorted(tuple(r) for r in rows.collect()) == expected
+
+
 def test_column_shift_repair_flags_only_shifted_lines(spark):
     rows = {(r["file_path"], r["wahlbezirk_id"]): r for r in turnout.column_shift_repair(make_feeds(spark)).collect()}
     shifted = rows[("l.csv", "0008")]

@@ -179,3 +179,58 @@ def test_gold_refresh_recovers_from_a_failed_publish(spark, scratch):
     expect = rows_of(video.channel_summary(video.current_videos(video.ingested_silver(p))))
     assert rows_of(spark.read.parquet(gold.gold)) == expect
     assert rows_of(serving.read(spark, "channel_summary")) == expect
+
+
+def test_ingest_and_refresh_share_one_lake(spark, scratch):
+    f = doc_files(spark)
+    landing, lake = scratch + "/landing", scratch + "/lake"
+    land(f.where("file_path in ('f1', 'f2')"), landing)
+    target = ingest.ActivityIngest.under(lake)
+    ingest.run_activity_ingest_stream(spark, landing, target)
+    summary = rows_of(ingest.refresh_parliament(spark, f.where("file_path <> 'f3'"), lake))
+    assert summary == rows_of(ingest.refresh_parliament(spark, f.where("file_path <> 'f3'"), lake))
+    land(f.where("file_path not in ('f1', 'f2')"), landing)
+    ingest.run_activity_ingest_stream(spark, landing, target)
+    expected = [parliament.activities_silver(f), parliament.activity_descriptors(f), parliament.activity_procedures(f)]
+    assert list(map(rows_of, ingest.read_activity_silver(spark, target))) == list(map(rows_of, expected))
+
+
+def test_compaction_between_ingests_keeps_every_row(spark, scratch, monkeypatch):
+    f = doc_files(spark).withColumn("load_month", F.lit(4))
+    landing = scratch + "/landing"
+    target = ingest.ActivityIngest.under(scratch + "/lake")
+    target.files_per_trigger = 1
+    land(f.where("file_path in ('f1', 'f2')"), landing)
+    ingest.run_activity_ingest_stream(spark, landing, target)
+    before = list(map(rows_of, ingest.read_activity_silver(spark, target)))
+    assert {r["n_files"] for r in ingest.activity_files_report(spark, target).where("table_name = 'activities'").collect()} == {2}
+
+    def stops(df, path, by):
+        if path == target.compactions:
+            raise RuntimeError("stopped")
+        write(df, path, by)
+
+    write = ingest._write_batch
+    monkeypatch.setattr(ingest, "_write_batch", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.compact_activity_silver(spark, target)
+    monkeypatch.undo()
+    assert list(map(rows_of, ingest.read_activity_silver(spark, target))) == before
+    first = rows_of(ingest.compact_activity_silver(spark, target))
+    assert {r[-1] for r in first} == {1}
+    assert rows_of(ingest.compact_activity_silver(spark, target)) == first
+    assert list(map(rows_of, ingest.read_activity_silver(spark, target))) == before
+    land(f.where("file_path not in ('f1', 'f2')"), landing)
+    ingest.run_activity_ingest_stream(spark, landing, target)
+    assert rows_of(ingest.read_activity_silver(spark, target)[0]) == rows_of(parliament.activities_silver(f))
+
+
+def test_json_documents_give_the_same_videos(spark, scratch):
+    p = polls(spark)
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    for wave in ("poll_id <= 3", "poll_id >= 1"):  # the second wave lands the first polls again
+        video.land_snapshots(video.snapshot_envelopes(p.where(wave)), scratch + "/documents")
+        ingest.ingest_video_documents(spark, scratch + "/documents", target)
+    names = ["video_id", "title", "published_at", "view_count", "like_count", "poll_id", "polled_at", "item_pos"]
+    expected = video.ingested_silver(p.join(video.snapshot_envelopes(p).select("poll_id"), "poll_id", "left_semi"))
+    assert rows_of(ingest.read_video_silver(spark, target, with_lineage=True).select(names)) == rows_of(expected.select(names).distinct())

@@ -186,3 +186,29 @@ SELECT CAST(election_year AS INTEGER) AS wahljahr, gebietsart AS gebietstyp, CAS
        CAST(count(*) AS BIGINT) AS n
 FROM federal_returns GROUP BY ALL
 """
+
+FEDERAL_STATE_SHARES_SQL = (
+    "WITH results AS (" + FEDERAL_RESULTS_SQL + r"""),
+lists AS (
+    SELECT DISTINCT * FROM results
+    WHERE gebietstyp = 'Land' AND stimmenart = 2 AND gruppenart <> 'System-Gruppe' AND stimmen IS NOT NULL
+),
+shares AS (
+    SELECT wahljahr, gebiet_id, wahlvorschlag AS partei, max(vorperiode_pct) AS delivered,
+           100.0 * sum(stimmen) / nullif(any_value(total), 0) AS share
+    FROM lists JOIN (SELECT wahljahr, gebiet_id, sum(stimmen) AS total FROM lists GROUP BY ALL) USING (wahljahr, gebiet_id)
+    GROUP BY wahljahr, gebiet_id, wahlvorschlag
+),
+paired AS (
+    SELECT s.*, (SELECT min(gebiet_name) FROM lists l WHERE l.gebiet_id = s.gebiet_id) AS bundesland,
+           (SELECT max(wahljahr) FROM shares e WHERE e.gebiet_id = s.gebiet_id AND e.wahljahr < s.wahljahr) AS before
+    FROM shares s
+),
+compared AS (
+    SELECT p.*, CASE WHEN p.before IS NULL THEN p.delivered ELSE e.share END AS previous
+    FROM paired p LEFT JOIN shares e ON e.gebiet_id = p.gebiet_id AND e.partei = p.partei AND e.wahljahr = p.before
+)
+SELECT wahljahr, gebiet_id, bundesland, partei, round(share, 2) AS vote_share,
+       round(previous, 2) AS previous_vote_share, round(share - previous, 2) AS change_pp
+FROM compared"""
+)

@@ -468,3 +468,28 @@ ACTIVITY_VERSIONS_SQL = "WITH " + ACTIVITY_DOCS_SQL + """,
 pick AS (SELECT id FROM silver WHERE id IS NOT NULL GROUP BY id ORDER BY count(*) DESC, id ASC LIMIT 1)
 SELECT * FROM silver WHERE id = (SELECT id FROM pick)
 """
+
+DESCRIPTOR_TRENDS_SQL = (
+    "WITH gold AS (" + ACTIVITIES_GOLD_SQL + "), descriptors AS (" + ACTIVITY_DESCRIPTORS_GOLD_SQL + r"""),
+totals AS (SELECT year, count(*) AS total FROM gold GROUP BY year),
+shares AS (
+    SELECT year, descriptor_name, count(DISTINCT activity_id) AS n, 100.0 * count(DISTINCT activity_id) / any_value(total) AS share
+    FROM descriptors JOIN totals USING (year) WHERE descriptor_name IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT s.*, CASE WHEN t.total IS NOT NULL THEN coalesce(e.share, 0) END AS previous
+    FROM shares s LEFT JOIN totals t ON t.year = s.year - 1
+    LEFT JOIN shares e ON e.year = s.year - 1 AND e.descriptor_name = s.descriptor_name
+)
+SELECT year, descriptor_name, n AS n_activities, round(share, 2) AS share_pct, round(previous, 2) AS previous_share_pct,
+       round(share - previous, 2) AS change_pp
+FROM compared"""
+)
+
+PROCEDURE_TIMELINE_SQL = (
+    "WITH gold AS (" + ACTIVITIES_GOLD_SQL + "), procedures AS (" + ACTIVITY_PROCEDURES_GOLD_SQL + r""")
+SELECT procedure_id, count(DISTINCT activity_id) AS n_activities, count(DISTINCT person_id) AS n_persons,
+       min(datum) AS first_date, max(datum) AS last_date, CAST(max(datum) - min(datum) AS INTEGER) AS duration_days,
+       coalesce(list_sort(list(DISTINCT procedure_position) FILTER (procedure_position IS NOT NULL)), []) AS stages
+FROM procedures JOIN gold USING (activity_id) WHERE procedure_id IS NOT NULL GROUP BY procedure_id"""
+)

@@ -488,3 +488,27 @@ SELECT video_id, published_at FROM (
     SELECT video_id, published_at FROM latest ORDER BY published_at DESC, video_id ASC LIMIT 50
 ), mode WHERE NOT mode.lookback
 """
+
+REJECTED_VIDEO_ITEMS_SQL = (
+    "WITH " + POLL_ITEMS_SQL + r"""
+SELECT file_path, item_pos + 1 AS item_no, poll_id, video_id, title, view_count,
+       CASE WHEN video_id IS NULL THEN 'missing id' WHEN view_count < 0 THEN 'negative views' END AS reason,
+       coalesce(video_id IN (SELECT video_id FROM silver_all WHERE passed AND video_id IS NOT NULL), false) AS in_silver
+FROM silver_all WHERE NOT passed"""
+)
+
+VIDEO_VIEW_GROWTH_SQL = (
+    "WITH " + POLL_ITEMS_SQL + r""",
+snapshots AS (
+    SELECT video_id, polled_at, max(view_count) AS views FROM silver_all
+    WHERE passed AND video_id IS NOT NULL AND view_count IS NOT NULL GROUP BY ALL
+),
+spans AS (
+    SELECT video_id, count(*) AS n_snapshots, min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at,
+           arg_min(views, polled_at) AS first_views, arg_max(views, polled_at) AS last_views
+    FROM snapshots GROUP BY video_id
+)
+SELECT *, last_views - first_views AS views_gained,
+       CASE WHEN n_snapshots > 1 THEN (last_views - first_views) / ((epoch_us(last_polled_at) - epoch_us(first_polled_at)) / 3.6e9) END AS views_per_hour
+FROM spans"""
+)
