@@ -6,33 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from wahlstrom.functions import columns as C
+from wahlstrom.functions import sqltext
 
 
 def one_column(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
-def test_sentinel_to_null(spark):
+def test_no_value_tokens(spark):
     df = one_column(spark, ["", " - ", "x", "7", " 12 ", "k.A.", None, "1.5"])
-    got = [r[0] for r in df.select(C.sentinel_to_null("v")).collect()]
+    got = [r[0] for r in df.select(F.expr(sqltext.no_value_to_bigint("v"))).collect()]
     assert got == [None, None, None, 7, 12, None, None, None]
 
 
-def test_parse_grouped_integer(spark):
+def test_grouped_integer(spark):
     df = one_column(spark, ["1.234", "1 234", "abc", "-", "12.345.678", None])
-    got = [r[0] for r in df.select(C.parse_grouped_integer("v")).collect()]
+    got = [r[0] for r in df.select(F.expr(sqltext.grouped_integer("v", r"[.\s]"))).collect()]
     assert got == [1234, 1234, None, None, 12345678, None]
 
 
 def test_vote_separators_drop_commas(spark):
     df = one_column(spark, ["1,5", "2.000"])
-    got = [r[0] for r in df.select(C.parse_grouped_integer("v", r"[.,\s]")).collect()]
+    got = [r[0] for r in df.select(F.expr(sqltext.grouped_integer("v", r"[.,\s]"))).collect()]
     assert got == [15, 2000]
 
 
-def test_parse_decimal_percent(spark):
+def test_decimal_percent(spark):
     df = one_column(spark, ["12,5%", "-", "0,0%", " 7% ", "x"])
-    got = [r[0] for r in df.select(C.parse_decimal_percent("v")).collect()]
+    got = [r[0] for r in df.select(F.expr(sqltext.decimal_percent("v"))).collect()]
     assert got == [12.5, None, 0.0, 7.0, None]
 
 
@@ -60,15 +61,6 @@ def test_round_half_away_from_zero(spark):
     assert got == [0.13, -0.13, 2.68, 1.01]
 
 
-def test_iso_date_and_instant(spark):
-    df = spark.createDataFrame(
-        [("2021-03-04", "2021-03-04T10:00:00+01:00"), ("04.03.2021", "2021-03-04T09:00:00Z"), (None, "nonsense")],
-        "d string, t string",
-    )
-    rows = df.select(C.parse_date("d").cast("string"), F.date_format(C.parse_timestamp("t"), "yyyy-MM-dd HH:mm")).collect()
-    assert [tuple(r) for r in rows] == [("2021-03-04", "2021-03-04 09:00"), (None, "2021-03-04 09:00"), (None, None)]
-
-
 @pytest.mark.parametrize("text", ["  a  ", " a\t", "a"])
-def test_strip_blank_handles_unicode_spaces(spark, text):
-    assert one_column(spark, [text]).select(C.strip_blank("v")).first()[0] == "a"
+def test_strip_handles_unicode_spaces(spark, text):
+    assert one_column(spark, [text]).select(F.expr(sqltext.strip("v"))).first()[0] == "a"

@@ -6,8 +6,10 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wahlstrom.functions import columns as C
+from wahlstrom.functions import sqltext
 
 PIECES = st.sampled_from(["1", "23", "456", "7.890", "1.234.567", "-", "x", "", " ", ".", ",", "%", "k.A.", "+", "12,5", "0", " "])
 CELLS = st.lists(PIECES, min_size=0, max_size=4).map("".join)
@@ -41,8 +43,8 @@ def py_percent(cell):
 @given(st.lists(CELLS, min_size=1, max_size=30))
 def test_grouped_integer_matches_python(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "v string")
-    counts = [r[0] for r in df.select(C.parse_grouped_integer("v", r"[.\s]")).collect()]
-    votes = [r[0] for r in df.select(C.parse_grouped_integer("v", r"[.,\s]")).collect()]
+    counts = [r[0] for r in df.select(F.expr(sqltext.grouped_integer("v", r"[.\s]"))).collect()]
+    votes = [r[0] for r in df.select(F.expr(sqltext.grouped_integer("v", r"[.,\s]"))).collect()]
     assert counts == [py_grouped(c, r"[.\s]") for c in cells]
     assert votes == [py_grouped(c, r"[.,\s]") for c in cells]
 
@@ -51,7 +53,7 @@ def test_grouped_integer_matches_python(spark, cells):
 @given(st.lists(CELLS, min_size=1, max_size=30))
 def test_decimal_percent_matches_python(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "v string")
-    got = [r[0] for r in df.select(C.parse_decimal_percent("v")).collect()]
+    got = [r[0] for r in df.select(F.expr(sqltext.decimal_percent("v"))).collect()]
     assert got == [py_percent(c) for c in cells]
 
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import io
-import json
 import os
 import zipfile
 
-from pyspark.sql import functions as F
 
 from wahlstrom.sinks import writers
 from wahlstrom.sources import archives, files, text
@@ -37,16 +35,6 @@ def test_csv_scans(spark, scratch):
     assert headerless[0]["_c0"] == "id"
 
 
-def test_json_multiline_with_declared_schema(spark, scratch):
-    # Made-up API envelope: one item lacks likeCount, another file has no items.
-    write(f"{scratch}/j/a.json", json.dumps({"items": [{"id": "v1", "statistics": {"viewCount": "5"}}]}, indent=2))
-    write(f"{scratch}/j/b.json", json.dumps({"items": []}, indent=2))
-    schema = "items ARRAY<STRUCT<id: STRING, statistics: STRUCT<viewCount: STRING, likeCount: STRING>>>"
-    df = spark.read.schema(schema).option("multiLine", True).json(f"{scratch}/j")
-    exploded = df.select(F.explode("items").alias("it")).select("it.id", "it.statistics.likeCount").collect()
-    assert [tuple(r) for r in exploded] == [("v1", None)]
-
-
 def test_binary_scan_and_zip_members(spark, scratch):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:

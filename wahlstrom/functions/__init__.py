@@ -1,39 +1 @@
-"""Scalar column functions (``Column -> Column``)."""
-
-from wahlstrom.functions.columns import (
-    CHANGE_LABELS,
-    NO_VALUE_TOKENS,
-    classify_change,
-    guarded_ratio,
-    parse_date,
-    parse_decimal_percent,
-    parse_grouped_integer,
-    parse_long,
-    parse_timestamp,
-    percentage,
-    round_half_away,
-    row_fingerprint,
-    sentinel_to_null,
-    signed_difference,
-    strip_blank,
-    year_month,
-)
-
-__all__ = [
-    "CHANGE_LABELS",
-    "NO_VALUE_TOKENS",
-    "classify_change",
-    "guarded_ratio",
-    "parse_date",
-    "parse_decimal_percent",
-    "parse_grouped_integer",
-    "parse_long",
-    "parse_timestamp",
-    "percentage",
-    "round_half_away",
-    "row_fingerprint",
-    "sentinel_to_null",
-    "signed_difference",
-    "strip_blank",
-    "year_month",
-]
+"""Scalar column functions and SQL expression text."""

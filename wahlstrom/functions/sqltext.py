@@ -44,11 +44,6 @@ def field(values: str, header: str, name: str, offset: int = 0) -> str:
     return f"CASE WHEN {pos} > 0 THEN try_element_at({values}, CAST({pos} AS INT) + {offset}) END"
 
 
-def try_bigint(expr: str) -> str:
-    """Trimmed text as bigint; NULL when it is not an integer."""
-    return f"try_cast({strip(expr)} AS BIGINT)"
-
-
 def no_value_to_bigint(expr: str, tokens=("", "-", "x")) -> str:
     """Trimmed no-value tokens give NULL; other text is cast to bigint, NULL when it does not parse."""
     toks = ", ".join(lit(t) for t in tokens)

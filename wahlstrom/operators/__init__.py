@@ -1,5 +1,4 @@
 """Generic DataFrame operators: relational, reshaping, windows and quality checks."""
 
-from wahlstrom.operators import incremental, quality, relational, reshape, windows
 
 __all__ = ["incremental", "quality", "relational", "reshape", "windows"]

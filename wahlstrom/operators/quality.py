@@ -10,17 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wahlstrom.functions import sqltext
-from wahlstrom.functions.columns import row_fingerprint
 from wahlstrom.operators.relational import rcol
 
 
@@ -82,11 +74,6 @@ def version_conflicts(df: DataFrame, key: str, ignore: Sequence[str], month_col:
     )
 
 
-def version_fingerprints(df: DataFrame, exclude: Sequence[str]) -> DataFrame:
-    """Attach a text fingerprint of the content columns, for reports only."""
-    return df.withColumn("fingerprint", row_fingerprint([c for c in df.columns if c not in exclude]))
-
-
 def multi_valued_keys(df: DataFrame, keys: Sequence[str], attribute: str, name: str = "n_values", rows: str | None = None) -> DataFrame:
     """Keys with more than one distinct non-NULL value of an attribute."""
     aggs = [F.count_distinct(F.col(attribute)).cast("bigint").alias(name)]
@@ -139,32 +126,6 @@ def quality_gate(df: DataFrame, items: str, id_field: str, count_field: str) ->
     ).withColumn("passed", (F.col("n_rows") > 0) & (F.col("null_ids") == 0) & (F.col("negative_views") == 0))
 
 
-SCHEMA_AGREEMENT_SCHEMA = StructType(
-    [
-        StructField("feed", StringType()),
-        StructField("missing_columns", StringType()),
-        StructField("extra_columns", StringType()),
-        StructField("same_order", BooleanType()),
-    ]
-)
-
-
-def schema_agreement(spark: SparkSession, dfs: Mapping[str, DataFrame], reference: Sequence[str]) -> DataFrame:
-    """Whether each DataFrame has the reference's ordered columns (schema metadata only)."""
-    rows = []
-    for name, df in dfs.items():
-        cols = list(df.columns)
-        rows.append(
-            (
-                name,
-                ",".join(sorted(set(reference) - set(cols))),
-                ",".join(sorted(set(cols) - set(reference))),
-                cols == list(reference),
-            )
-        )
-    return spark.createDataFrame(rows, SCHEMA_AGREEMENT_SCHEMA)
-
-
 DESCRIBE_SCHEMA = StructType(
     [
         StructField("pos", IntegerType()),
@@ -178,8 +139,3 @@ def describe_table(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Column names and SQL type names as rows, in column order (metadata only)."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """Row count as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).cast(LongType()).alias("n"))

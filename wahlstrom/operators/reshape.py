@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 from wahlstrom.operators.relational import rcol
 
 
-def explode_envelope(df: DataFrame, array_col: str, keep: Sequence[str] = (), pos: str | None = None) -> DataFrame:
-    """One row per element of an array column; NULL or empty arrays give no rows.
-
-    With ``pos`` the element's 0-based position is kept under that name.
-    """
-    if pos:
-        return df.select(*keep, F.posexplode(F.col(array_col)).alias(pos, "__element"))
-    return df.select(*keep, F.explode(F.col(array_col)).alias("__element"))
-
-
 def explode_child_table(df: DataFrame, key: Column, array_col: str, fields: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Child table of an array of structs, carrying the parent key.
 

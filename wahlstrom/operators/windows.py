@@ -33,11 +33,6 @@ def rank_by_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], nam
     return df.withColumn(name, F.rank().over(_window(by, order)))
 
 
-def row_number_by_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """Unique position within a group."""
-    return df.withColumn(name, F.row_number().over(_window(by, order)))
-
-
 def moving_average(df: DataFrame, order: Sequence[Column], cols: Sequence[str], n: int = 3, by: Sequence[str] = (), suffix: str = "_avg") -> DataFrame:
     """Trailing mean over this row and the ``n - 1`` rows before it; the first frames are shorter."""
     w = _window(by, order).rowsBetween(1 - n, 0)

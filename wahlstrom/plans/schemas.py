@@ -47,10 +47,6 @@ CONSTITUENCY_VOTES_LONG = columns(
     " stimmenart string, wahljahr int, wahltyp string, bundesland string"
 )
 
-VOTE_SHARE = columns(
-    "bundesland string, wahljahr int, partei string, wahlkreis_id int, wahlkreis_name string, vote_share double"
-)
-
 PRECINCT_VOTES_LONG = columns(
     "gebietsart_schluessel string, gebietsnummer string, gebietsname string, stimmbezirksart string,"
     " wahlberechtigte bigint, wahlberechtigte_ohne_wahlschein bigint, wahlberechtigte_mit_wahlschein bigint,"
@@ -66,11 +62,6 @@ HARMONIZED_TURNOUT = columns(
     " ungueltige_erststimmen bigint, gueltige_zweitstimmen bigint, ungueltige_zweitstimmen bigint"
 )
 
-CITY_TURNOUT = columns(
-    "bundesland string, stadt string, wahljahr int, wahlberechtigte bigint, waehler bigint,"
-    " wahlbeteiligung_pct double"
-)
-
 STATE_TURNOUT = columns(
     "bundesland string, wahljahr int, wahlberechtigte bigint, waehler bigint, gueltige_erststimmen bigint,"
     " ungueltige_erststimmen bigint, gueltige_zweitstimmen bigint, ungueltige_zweitstimmen bigint,"
@@ -97,8 +88,6 @@ _ACTIVITY_BODY = (
 )
 
 ACTIVITIES_SILVER = columns("id string," + _ACTIVITY_BODY)
-ACTIVITIES_GOLD = columns("activity_id string," + _ACTIVITY_BODY)
-
 ACTIVITY_DESCRIPTORS = columns(
     "activity_id string, descriptor_name string, descriptor_type string, year int, month int"
 )
@@ -108,32 +97,12 @@ ACTIVITY_PROCEDURES = columns(
     " procedure_type string, year int, month int"
 )
 
-ACTIVITY_SUMMARY = columns(
-    "year int, month int, aktivitaetsart string, dokumentart string, anzahl_aktivitaeten bigint"
-)
-
 VIDEOS_SILVER = columns(
     "video_id string, title string, channel_id string, channel_title string, published_at timestamp,"
     " view_count bigint, like_count bigint, comment_count bigint, file_path string, poll_id bigint,"
     " polled_at timestamp"
 )
 
-VIDEO_METRICS = columns(
-    "video_id string, title string, channel_id string, channel_title string, published_at timestamp,"
-    " view_count bigint, like_count bigint, comment_count bigint, file_path string, poll_id bigint,"
-    " polled_at timestamp, engagement_rate double, published_date date"
-)
-
-CHANNEL_METRICS = columns(
-    "channel_id string, channel_title string, video_count bigint, total_views bigint, total_likes bigint,"
-    " total_comments bigint, avg_views double, avg_engagement_rate double"
-)
-
-DAILY_METRICS = columns(
-    "published_date date, video_count bigint, total_views bigint, total_likes bigint, total_comments bigint,"
-    " avg_engagement_rate double"
-)
-
 CHANNEL_SUMMARY = columns(
     "channel_id string, channel_title string, video_count bigint, total_views bigint, total_likes bigint,"
     " total_comments bigint"

@@ -23,7 +23,7 @@ from wahlstrom.sinks.serving import ServingTarget
 from wahlstrom.sources.files import read_table
 
 SERIES_TABLE = "political_activity_timeseries"
-VOTE_SHARE_TABLE = "nrw_scatter"
+VOTE_SHARE_TABLE = "constituency_vote_shares"
 VOTE_SHARE_EXPORT = schemas.columns(
     "bundesland string, wahljahr int, partei string, wahlkreis_id int, wahlkreis_name string, vote_share double"
 )

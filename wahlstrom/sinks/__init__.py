@@ -1,5 +1,4 @@
 """Writers for silver, gold and serving tables."""
 
-from wahlstrom.sinks import serving, writers
 
 __all__ = ["serving", "writers"]

@@ -52,14 +52,6 @@ def partition_replace(df: DataFrame, root: str, by: Sequence[str]) -> None:
     )
 
 
-def parquet_append(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Add rows to a table (not idempotent on retry; see the streaming ingest for that)."""
-    writer = df.write.mode("append")
-    if by:
-        writer = writer.partitionBy(*by)
-    writer.parquet(path)
-
-
 def compact_write(df: DataFrame, path: str, n_files: int, by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
     """Replace a table with a controlled number of output files."""
     writer = df.repartition(n_files).write.mode("overwrite").option("partitionOverwriteMode", "static")

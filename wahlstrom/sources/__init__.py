@@ -1,5 +1,4 @@
 """Readers for landed files and tables: delimited text, JSON, Parquet, ZIP archives, JDBC."""
 
-from wahlstrom.sources import archives, files, text
 
 __all__ = ["archives", "files", "text"]

@@ -30,11 +30,6 @@ def csv_inferred_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return spark.read.options(header=True, sep=sep, inferSchema=True).csv(path)
 
 
-def csv_typed_scan(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Header CSV read with a declared schema; values that do not parse become NULL."""
-    return spark.read.options(header=True, sep=sep, mode="PERMISSIVE").schema(schema).csv(path)
-
-
 def csv_headerless_scan(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
     """CSV without a header: positional ``_c0, _c1, ...`` or a declared schema."""
     reader = spark.read.options(header=False, sep=sep)
@@ -43,16 +38,6 @@ def csv_headerless_scan(spark: SparkSession, path: str, schema: StructType | Non
     return reader.csv(path)
 
 
-def json_multiline_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One pretty-printed JSON document per file, read with a declared schema."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
-def json_lines_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON Lines files (one record per line), as Spark writes them."""
-    return spark.read.schema(schema).json(path)
-
-
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A silver or gold table."""
     reader = spark.read

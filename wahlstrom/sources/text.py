@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wahlstrom.functions import sqltext
 
@@ -20,15 +19,6 @@ from wahlstrom.functions import sqltext
 LINE_BREAK = r"\r?\n"
 
 
-def split_lines(body: Column) -> Column:
-    """Array of lines without terminators; a final empty line after the last terminator is dropped."""
-    lines = F.split(body, LINE_BREAK, -1)
-    n = F.size(lines)
-    return F.when(
-        (n > 0) & (F.element_at(lines, -1) == F.lit("")), F.slice(lines, 1, F.greatest(n - 1, F.lit(0)))
-    ).otherwise(lines)
-
-
 def numbered_lines(
     df: DataFrame,
     body: str,
@@ -93,8 +83,3 @@ def csv_preamble_scan(spark: SparkSession, path: str, skip_rows: int, sep: str =
     files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     lines = numbered_lines(files, "value", ["path"], header_line=skip_rows + 1, sep=sep)
     return lines.where(F.col("line_no") > skip_rows + 1)
-
-
-def parse_fields(lines: DataFrame, schema: StructType, sep: str = ";") -> DataFrame:
-    """Positional fields of each line under a declared string schema (``from_csv``)."""
-    return lines.withColumn("fields", F.from_csv(F.col("line"), schema.simpleString(), {"sep": sep}))
