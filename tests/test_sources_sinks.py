@@ -82,3 +82,26 @@ def test_text_lines_and_csv_export(spark, scratch):
 def test_compact_write_controls_file_count(spark, scratch):
     writers.compact_write(spark.range(100), f"{scratch}/one", 1)
     assert len([f for f in os.listdir(f"{scratch}/one") if f.endswith(".parquet")]) == 1
+
+
+def test_unreadable_archives_are_listed_and_left_out(spark):
+    import io
+    import zipfile
+
+    from wahlstrom.sources.archives import zip_extract_lines, zip_faults, zip_list_members
+
+    def packed(text):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as archive:
+            archive.writestr("a.csv", text)
+        return bytearray(data.getvalue())
+
+    # Made-up faults: no archive at all, text in another encoding, a changed byte.
+    changed = packed(b"one\ntwo")
+    changed[changed.index(b"one")] = ord("x")
+    rows = [("good", packed(b"one\ntwo")), ("none", bytearray(b"text")), ("latin", packed("Größe".encode("latin-1"))), ("changed", changed), ("null", None)]
+    df = spark.createDataFrame(rows, "file_path string, content binary")
+    assert [r["value"] for r in zip_extract_lines(df, ["a.csv"]).collect()] == ["one", "two"]
+    faults = {r["file_path"]: (r["member"], bool(r["reason"])) for r in zip_faults(df, ["a.csv"]).collect()}
+    assert faults == {"none": (None, True), "latin": ("a.csv", True), "changed": ("a.csv", True)}
+    assert zip_list_members(df).count() == 3

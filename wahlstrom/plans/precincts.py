@@ -24,7 +24,7 @@ from wahlstrom.operators.quality import duplicate_keys
 from wahlstrom.operators.relational import latest_by_key
 from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
-from wahlstrom.sources.archives import RESULT_MEMBERS, zip_extract_lines, zip_list_members
+from wahlstrom.sources.archives import RESULT_MEMBERS, zip_extract_lines, zip_faults, zip_list_members
 from wahlstrom.sources.files import read_table
 from wahlstrom.sources.text import at_position
 
@@ -218,6 +218,11 @@ def run_archive_members(spark: SparkSession, tables_root: str) -> DataFrame:
     return archive_members(_archives(spark, tables_root))
 
 
+def run_unreadable_archives(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Landed archives and result members that the precinct jobs have to leave out, with the reason."""
+    return zip_faults(_archives(spark, tables_root))
+
+
 def run_archive_lines(spark: SparkSession, tables_root: str) -> DataFrame:
     """Land the result lines as text (one folder per member, one file per archive) and return them."""
     lines = archive_lines(_archives(spark, tables_root))

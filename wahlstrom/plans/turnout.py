@@ -399,9 +399,8 @@ def refresh_turnout(spark: SparkSession, files: DataFrame, archives: DataFrame,
     """End-to-end job: precinct silver, harmonized table, city and state summaries, checks."""
     session.prepare(spark)
     rows = precincts.precinct_rows(precincts.latest_archives(archives))
-    silver_rows = writers.write_and_read(rows, lake.precinct_silver + "_rows", by=["bundesland", "wahljahr"])
+    silver_rows = writers.write_and_read(rows, lake.precinct_silver, by=["bundesland", "wahljahr"])
     long = silver_rows.select(*schemas.names(schemas.PRECINCT_VOTES_LONG))
-    writers.parquet_partitioned_write(long, lake.precinct_silver, ["bundesland", "wahljahr"])
     turnout = writers.write_and_read(harmonized_turnout(files, long), lake.harmonized, by=["bundesland", "wahljahr"])
     city = writers.write_and_read(precincts.city_turnout_summary(silver_rows), lake.city_summary)
     writers.parquet_overwrite(ballot_balance_check(turnout), lake.balance_report)

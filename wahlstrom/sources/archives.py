@@ -30,8 +30,66 @@ def _keep_fields(df: DataFrame, keep: Sequence[str]) -> list[StructField]:
     return [StructField(k, by_name[k].dataType, True) for k in keep]
 
 
+def _member_reader():
+    """A self-contained function that reads members: name, text and, instead of a text, the fault.
+
+    An archive that cannot be opened is one fault without a name.
+    """
+
+    def read_members(blob, wanted, encoding):
+        import io
+        import zipfile
+        import zlib
+
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(blob))
+        except zipfile.BadZipFile as error:
+            yield None, None, str(error)
+            return
+        stored = {i.filename for i in archive.infolist()}
+        for member in wanted:
+            if member in stored:
+                try:
+                    yield member, archive.read(member).decode(encoding), None
+                except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, NotImplementedError, RuntimeError) as error:
+                    yield member, None, f"{type(error).__name__}: {error}"
+
+    return read_members
+
+
+def zip_faults(
+    df: DataFrame, members: Sequence[str] = RESULT_MEMBERS, encoding: str = "utf-8", content: str = "content", keep: Sequence[str] = ("file_path",)
+) -> DataFrame:
+    """Archives and named members that cannot be opened, unpacked or decoded: ``member`` and ``reason``.
+
+    ``member`` is NULL where the whole archive is at fault.
+    """
+    keep_cols, wanted = list(keep), list(members)
+    schema = StructType(_keep_fields(df, keep) + [StructField("member", StringType()), StructField("reason", StringType())])
+    read_members = _member_reader()
+
+    def check(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = [
+                [*(getattr(row, k) for k in keep_cols), member, fault]
+                for row in pdf.itertuples(index=False)
+                if getattr(row, content) is not None
+                for member, _, fault in read_members(bytes(getattr(row, content)), wanted, encoding)
+                if fault is not None
+            ]
+            if rows:
+                yield pd.DataFrame(rows, columns=[*keep_cols, "member", "reason"], dtype=object)
+
+    return df.select(*keep_cols, content).mapInPandas(check, schema)
+
+
 def zip_list_members(df: DataFrame, content: str = "content", keep: Sequence[str] = ("file_path",)) -> DataFrame:
-    """One row per archive member: ``member`` name as stored and its uncompressed ``size``."""
+    """One row per archive member: ``member`` name as stored and its uncompressed ``size``.
+
+    Archives that cannot be opened give no rows; ``zip_faults`` lists them.
+    """
     schema = StructType(
         _keep_fields(df, keep) + [StructField("member", StringType()), StructField("size", LongType())]
     )
@@ -50,15 +108,19 @@ def zip_list_members(df: DataFrame, content: str = "content", keep: Sequence[str
                 blob = getattr(row, content)
                 if blob is None:
                     continue
-                with zipfile.ZipFile(io.BytesIO(bytes(blob))) as archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        for k in keep_cols:
-                            out[k].append(getattr(row, k))
-                        out["member"].append(info.filename)
-                        out["size"].append(info.file_size)
-            yield pd.DataFrame(out, columns=keep_cols + ["member", "size"])
+                try:
+                    infos = zipfile.ZipFile(io.BytesIO(bytes(blob))).infolist()
+                except zipfile.BadZipFile:
+                    continue
+                for info in infos:
+                    if info.is_dir():
+                        continue
+                    for k in keep_cols:
+                        out[k].append(getattr(row, k))
+                    out["member"].append(info.filename)
+                    out["size"].append(info.file_size)
+            if out["member"]:
+                yield pd.DataFrame(out, columns=keep_cols + ["member", "size"])
 
     return df.select(*keep_cols, content).mapInPandas(list_members, schema)
 
@@ -78,7 +140,8 @@ def zip_extract_lines(
 
     Lines end at LF or CRLF; the terminator is not part of the value, and a
     final empty line after the last terminator gives no row. Other members
-    give no rows.
+    give no rows, nor do archives and members that cannot be read, which
+    ``zip_faults`` lists.
 
     With ``with_header`` every line also carries ``header``, its member's
     first line. With ``positions_of`` every line carries ``positions``: the
@@ -141,11 +204,10 @@ def zip_extract_lines(
         uneven = any(set(f) != set(numbered[0]) for f in numbered)
         return fixed, aligned, uneven
     batch_rows = _BATCH_ROWS
+    read_members = _member_reader()
 
     def extract(batches):
-        import io
         import re
-        import zipfile
 
         import pandas as pd
 
@@ -156,12 +218,8 @@ def zip_extract_lines(
                 blob = getattr(row, content)
                 if blob is None:
                     continue
-                with zipfile.ZipFile(io.BytesIO(bytes(blob))) as archive:
-                    stored = {i.filename for i in archive.infolist()}
-                    for member in wanted:
-                        if member not in stored:
-                            continue
-                        text = archive.read(member).decode(encoding)
+                for member, text, fault in read_members(bytes(blob), wanted, encoding):
+                    if fault is None:
                         lines = breaker.split(text)
                         if lines and lines[-1] == "":
                             lines.pop()
