@@ -197,15 +197,23 @@ def top_constituencies(shares: DataFrame, n: int = 3) -> DataFrame:
 def constituency_swing(shares: DataFrame, base: int = 2017, current: int = 2022) -> DataFrame:
     """Per party and constituency present in both elections: shares, change and category.
 
-    The category tests the unrounded change; values are rounded afterwards.
+    The category tests the unrounded change; values are rounded afterwards. One
+    grouping pairs both elections, so the sheets are parsed once.
     """
     keys = ["bundesland", "partei", "wahlkreis_id"]
-    b = shares.where(F.col("wahljahr") == base).select(*keys, F.col("vote_share").alias("share_base"))
-    c = shares.where(F.col("wahljahr") == current).select(
-        *keys, "wahlkreis_name", F.col("vote_share").alias("share_cur")
+    year = F.col("wahljahr")
+    paired = (
+        shares.where(year.isin(base, current))
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(year == base, F.struct("vote_share"))).alias("base"),
+            F.max(F.when(year == current, F.struct("wahlkreis_name", "vote_share"))).alias("current"),
+        )
+        .where(F.col("base").isNotNull() & F.col("current").isNotNull())
+        .select(*keys, "current.wahlkreis_name", F.col("base.vote_share").alias("share_base"), F.col("current.vote_share").alias("share_cur"))
     )
     change = F.col("share_cur") - F.col("share_base")
-    return b.join(c, keys, "inner").select(
+    return paired.select(
         *keys,
         "wahlkreis_name",
         round_half_away("share_base").alias(f"vote_share_{base}"),
