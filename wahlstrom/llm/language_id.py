@@ -31,7 +31,7 @@ NGRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
 LEXICON_WORDS = 20_000
 LEXICON_COUNT = 3
-ROWS_AT_ONCE = 1_000
+ROWS_AT_ONCE = 500
 #: Documents whose words are less clearly of one language than this are rejected by the filter.
 LEAST_SCORE = 0.4
 

@@ -81,7 +81,7 @@ class PieceCodec:
     ``cached_words`` bounds the memory of the word cache (about 300 bytes each).
     """
 
-    def __init__(self, model_content: bytes, cached_words: int = 700_000):
+    def __init__(self, model_content: bytes, cached_words: int = 300_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model_content)
         size = model.get_piece_size()
         pieces = [model.id_to_piece(i) for i in range(size)]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS = 5
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 
 _RANDOM = np.random.default_rng(3)
 _PLACES = _RANDOM.integers(1, 1 << 63, 4096, dtype=np.uint64) | np.uint64(1)
