@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|{role}|>\n", "<|end|>\n"
 LEARNED_ROLE = "assistant"
+RESULTS = ("n_common", "prompt", "chosen_text", "chosen_learned", "rejected_text", "rejected_learned")
 _TURN = "struct<turn: long, role: string, text: string>"
 
 
@@ -32,17 +33,20 @@ def format_preferences(pairs: DataFrame, chosen_col: str = "chosen", rejected_co
     ``rejected_text`` are the completions; ``chosen_learned`` and ``rejected_learned`` list their
     stretches to learn from (``begin``, ``end`` in characters): the assistant's words with the mark
     that ends them. If one conversation is the beginning of the other, its completion is empty. A
-    NULL conversation has no turns.
+    NULL conversation has no turns. Columns already called like the results are replaced.
     """
 
     def same(one: Column, other: Column) -> Column:
         return one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"])
 
-    empty = F.array().cast(f"array<{_TURN}>")
-    chosen, rejected = (F.coalesce(F.col(c), empty) for c in (chosen_col, rejected_col))
+    def spoken(name: str) -> Column:
+        turns = F.transform(name, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
+        return F.coalesce(turns, F.array().cast("array<struct<role: string, text: string>>"))
+
+    chosen, rejected = spoken(chosen_col), spoken(rejected_col)
     shorter = F.least(F.size(chosen), F.size(rejected))
     differs = F.filter(F.sequence(F.lit(0), shorter), lambda i: (i == shorter) | ~same(F.get(chosen, i), F.get(rejected, i)))
-    others = [c for c in pairs.columns if c not in (chosen_col, rejected_col)]
+    others = [c for c in pairs.columns if c not in (chosen_col, rejected_col, *RESULTS)]
     found = pairs.select(*others, chosen.alias("__chosen"), rejected.alias("__rejected"), F.array_min(differs).alias("n_common"))
 
     def opened(turn: Column) -> Column:
