@@ -180,6 +180,10 @@ class PieceCodec:
                 self._words[text] = ids
         return ids
 
+    def forget_words(self) -> None:
+        """Free the word cache. Workers live on after a task and share memory with those of later stages."""
+        self._words.clear()
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids (int32) of a whole text, without begin or end ids."""
         if not text:
@@ -203,7 +207,7 @@ class PieceCodec:
 
 @cache
 def _codec(model_content: bytes) -> PieceCodec:
-    """One codec per Python worker, so that its word cache lasts over batches and tasks."""
+    """One codec per Python worker, so that its tables are built once."""
     return PieceCodec(model_content)
 
 
@@ -230,6 +234,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
                 lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
                 decoded = pa.array([codec.decode(x) for x in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists, decoded], names=schema.names)
+        codec.forget_words()
 
     return kept.mapInArrow(encode, schema)
 
