@@ -42,5 +42,29 @@ def test_bad_hosts_go_and_small_hosts_are_shrunk(spark):
     assert {r.host for r in judged.collect()} == {"h"}
 
 
+def test_hosts_clearly_above_the_others_go(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    # Two of ten large hosts fail 40 % instead of 10 %; single pages, failed or not, decide nothing about theirs.
+    rows = [(1000 * h + i, "junk" if i % 10 < (4 if h < 2 else 1) else good, f"host{h}", "h", "k") for h in range(10) for i in range(100)]
+    rows += [(20_000 + i, "junk" if i % 10 == 0 else good, f"single{i}", "h", "k") for i in range(30)]
+    kept = {r.source for r in judge_hosts(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {f"host{h}" for h in range(2, 10)} | {f"single{i}" for i in range(30) if i % 10}
+
+
+def test_hosts_that_differ_by_chance_stay(spark):
+    source = random.Random(3)
+    good = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, "junk" if source.random() < 0.13 else good, f"host{i % 40}", "h", "k") for i in range(4000)]
+    judged = judge_hosts(spark.createDataFrame(rows, SCHEMA))
+    assert judged.where("kept = base_failed").count() == 0
+
+
+def test_symbols_and_duplicate_lines_count_for_the_document(spark):
+    good = " ".join(f"word{i}" for i in range(40))
+    texts = [good, good + " " + "#" * 200, "\n".join([good, *["x"] * 5])]
+    judged = judge_hosts(spark.createDataFrame([(i, t, None, "h", "k") for i, t in enumerate(texts)], SCHEMA))
+    assert {r.doc_id: (r.base_failed, r.kept) for r in judged.collect()} == {0: (False, True), 1: (False, False), 2: (False, False)}
+
+
 def test_empty_table(spark):
     assert judge_hosts(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,7 +2,8 @@
 
 Each document is measured and tested against a few rules. The share of failing documents of a host
 is shrunk towards the other hosts with a beta prior fitted to all of them, so a small host is not
-condemned for two bad pages. Documents of a host whose shrunk rate is too high are dropped with it.
+condemned for two bad pages. A host is dropped with all its documents if most of them fail, or if its
+shrunk rate is clearly above that of a typical host.
 
 All measures are expressions on the row. Only the counts of each host are shuffled, combined
 map-side, so a host with a third of all documents is as cheap as any other.
@@ -28,6 +29,9 @@ MOST_SYMBOLS = 20  # percent of the characters in words
 MOST_DUPLICATE_LINES = 50  # percent of the lines with a word
 #: Hosts of which more than this share of documents fails, after shrinking, are dropped.
 MOST_FAILING = 0.6
+#: So are those at this many times the rate of the median host, if that is also so many deviations above it.
+TIMES_TYPICAL = 2
+DEVIATIONS = 3
 
 
 def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -90,10 +94,14 @@ def any_rule_failed() -> Column:
 
 
 def host_rates(measured: DataFrame, host_col: str = "source") -> DataFrame:
-    """Per host: ``n_docs``, ``n_failed`` and ``failing``, the failure rate under a beta prior.
+    """Per host: ``n_docs``, ``n_failed``, ``failing``, the failure rate under a beta prior, and ``dropped``.
 
-    The prior has the mean and variance of the rates of all hosts. Where they do not vary, or there
-    is one host only, it counts as much as one document. Rows without a host are left out.
+    The prior has the mean of the rates of all hosts, and their variance beyond what chance adds to
+    rates of so few documents. It counts as much as one document at least and an average host at most.
+
+    The deviation joins two parts: the uncertainty of the host's own rate, and the spread of hosts,
+    taken below the median so that many bad hosts do not hide each other. Rows without a host are
+    left out.
     """
     hosts = (
         measured.where(F.col(host_col).isNotNull())
@@ -101,27 +109,35 @@ def host_rates(measured: DataFrame, host_col: str = "source") -> DataFrame:
         .agg(F.count("*").alias("n_docs"), F.sum(any_rule_failed().cast("long")).alias("n_failed"))
     )
     rate = F.col("n_failed") / F.col("n_docs")
-    over_hosts = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).first()
-    mean, variance = over_hosts["mean"] or 0.0, over_hosts["variance"]
-    weight = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
-    return hosts.withColumn("failing", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    over_hosts = hosts.agg(
+        F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"), F.avg("n_docs").alias("size"), F.avg(1 / F.col("n_docs")).alias("chance")
+    ).first()
+    mean, weight = over_hosts["mean"] or 0.0, over_hosts["size"] or 1.0
+    if 0 < mean < 1 and (beyond := over_hosts["variance"] / (mean * (1 - mean)) - over_hosts["chance"]) > 0:
+        weight = min(weight, max(1.0, (1 - over_hosts["chance"]) / beyond - 1))
+    shrunk = hosts.withColumn("failing", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    low, typical = shrunk.agg(F.percentile_approx("failing", [0.16, 0.5])).first()[0] or (0.0, 0.0)
+    own_variance = F.col("failing") * (1 - F.col("failing")) / (F.col("n_docs") + weight + 1)
+    above = F.col("failing") - typical > DEVIATIONS * F.sqrt(own_variance + (typical - low) ** 2)
+    clearly_above = above & (F.col("failing") > TIMES_TYPICAL * typical)
+    return shrunk.withColumn("dropped", (F.col("failing") > MOST_FAILING) | clearly_above)
 
 
 def judge_hosts(docs: DataFrame, host_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with their measures, ``base_failed``, the host's ``failing`` rate and ``kept``.
 
-    A document is kept if it passes the base rules and its host's rate is not too high. One without
-    a host is judged by the base rules alone. Texts are read once; the measures are checkpointed.
+    A document is kept if it passes all rules and its host is not dropped. One without a host is
+    judged by the rules alone. Texts are read once; the measures are checkpointed.
     Columns already called like the results are replaced.
     """
     session.checkpoint_dir(docs.sparkSession)
     measured = measure_texts(docs.drop("failing", "base_failed", "kept"), text_col).drop(text_col).checkpoint()
-    rates = host_rates(measured, host_col).select(F.col("host").alias("__host"), "failing")
+    rates = host_rates(measured, host_col).select(F.col("host").alias("__host"), "failing", F.col("dropped").alias("__dropped"))
     return (
         measured.join(rates, F.col(host_col) == F.col("__host"), "left")
-        .drop("__host")
         .withColumn("base_failed", base_failed())
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("failing") <= MOST_FAILING, F.lit(True)))
+        .withColumn("kept", ~any_rule_failed() & ~F.coalesce("__dropped", F.lit(False)))
+        .drop("__host", "__dropped")
     )
 
 
