@@ -36,5 +36,14 @@ def test_phrases_match_plain_search(spark):
     assert (found[6].base_labels, found[6].labels, found[7].labels) == ("", "mit", "")
 
 
+def test_words_outside_the_key_phrases_count_for_the_score_alone(spark):
+    texts = ["Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0", "Creative Commons Attribution 4.0", "Mozilla Public License v 1.1"]
+    for others in ([], ["mozilla public license 2 0"] * 9):
+        rows = [(i, text, 1, "w") for i, text in enumerate([*texts, *others])]
+        found = {r.doc_id: r for r in license_report(find_licenses(spark.createDataFrame(rows, SCHEMA))).collect()}
+        assert [found[i].labels for i in range(4)] == ["mpl-2.0", "mpl-2.0", "cc-by", ""]
+        assert [round(found[i].score, 3) for i in range(4)] == [0.833, 1.0, 0.5, 0.0]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

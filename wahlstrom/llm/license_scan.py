@@ -1,16 +1,18 @@
 """License notices in texts, found through a positional index of rare words.
 
-A template is a phrase or notice with its label. Of each template's words, the index holds the two
-that the fewest documents contain, with their positions. A text is looked up by those rare words
-only: one of them at place ``p`` proposes a start ``p - position``, the second must stand at its own
-relative position, and the template's key phrases are then verified word by word. Everything is an
-expression on the row, so no text is shuffled and a frequent notice is no hot key.
+A template is a phrase or notice with its label. Of the words in each template's key phrases, the
+index holds the one that the fewest documents contain, with its position. A text is looked up by
+those rare words only: one at place ``p`` proposes a start ``p - position``, the second rarest must
+stand at its own relative position, and then the rest of the key phrases. The template's other words
+count for the score alone, so what else the corpus holds never decides whether a notice is found.
+Everything is an expression on the row, so no text is shuffled and a frequent notice is no hot key.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,16 +77,16 @@ def text_words(text_col: str) -> Column:
 
 
 def rare_positions(docs: DataFrame, templates: tuple[Template, ...], text_col: str = "text") -> list[list[int]]:
-    """Positions of each template's words by the number of documents that contain them, rarest first.
+    """Positions of the words that must match, by the number of documents that contain them, rarest first.
 
     Frequencies are counted over all documents. Only one row per template word reaches the driver.
     """
-    vocabulary = sorted({word for template in templates for word in template.words})
+    vocabulary = sorted({word for template in templates for _, word in template.verified()})
     known = F.array(*map(F.lit, vocabulary))
     found = docs.select(F.explode(F.array_intersect(text_words(text_col), known)).alias("word"))
     frequency = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
     idf = {word: -math.log1p(frequency.get(word, 0)) for word in vocabulary}
-    return [sorted(range(len(t.words)), key=lambda i: (-idf[t.words[i]], i)) for t in templates]
+    return [sorted(dict(t.verified()), key=lambda i: (-idf[t.words[i]], i)) for t in templates]
 
 
 def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES, text_col: str = "text") -> DataFrame:
@@ -99,18 +101,17 @@ def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     rarest = sorted({template.words[order[0]] for template, order in zip(templates, ranked, strict=True)})
 
     def places(template: Template, order: list[int], words: Column, hits: Column) -> Column:
-        """Starts proposed by the rarest word, kept if the next rarest and the key phrases agree."""
+        """Starts proposed by the rarest word, kept if all that must match does, the next rarest first.
+
+        A text may begin with a key phrase, so a start can lie before its first word.
+        """
 
         def word_at(start: Column, position: int) -> Column:
             return F.get(words, start + position)
 
         def matches(start: Column) -> Column:
-            wanted = dict(template.verified())
-            second = order[1] if len(order) > 1 else order[0]
-            found = word_at(start, second) == template.words[second]
-            for position, word in sorted(wanted.items()):
-                found = found & (word_at(start, position) == word)
-            return F.coalesce(found, F.lit(False))
+            agree = [word_at(start, position) == template.words[position] for position in order[1:] or order]
+            return F.coalesce(reduce(Column.__and__, agree), F.lit(False))
 
         def place(start: Column) -> Column:
             score = F.lit(1.0)
@@ -120,13 +121,13 @@ def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
             return F.struct(
                 F.lit(template.label).alias("label"),
                 F.lit(template in phrases).alias("is_phrase"),
-                start.cast("long").alias("first_word"),
+                F.greatest(start, F.lit(0)).cast("long").alias("first_word"),
                 score.alias("score"),
             )
 
         own = F.filter(hits, lambda hit: hit["word"] == template.words[order[0]])
         starts = F.transform(own, lambda hit: hit["at"] - order[0])
-        return F.transform(F.filter(starts, lambda start: (start >= 0) & matches(start)), place)
+        return F.transform(F.filter(starts, matches), place)
 
     kept = [c for c in docs.columns if c not in ("n_words", "licenses")]
     worded = docs.select(*kept, text_words(text_col).alias("__words"))
