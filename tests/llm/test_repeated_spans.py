@@ -2,7 +2,9 @@
 
 import random
 
-from wahlstrom.llm.repeated_spans import matched_extents, prefix_intervals, remove_repeats
+import numpy as np
+
+from wahlstrom.llm.repeated_spans import anchors, matched_extents, part_known, prefix_intervals, remove_repeats, strings_at
 
 SCHEMA = "doc_id long, text string, begin int, removed int"
 
@@ -46,6 +48,32 @@ def test_removed_bytes_match_brute_force(spark):
     assert all(a.end < b.begin for r in found for a, b in zip(r.removed, r.removed[1:], strict=False))
 
 
+def test_grams_with_many_surroundings_match_brute_force(spark):
+    rows = _rows()
+    docs = spark.createDataFrame([*rows, *rows[:9]], SCHEMA).repartition(7)
+    for most_contexts in (1, 4):
+        found = remove_repeats(docs, most_contexts=most_contexts).dropDuplicates(["doc_id"]).collect()
+        assert sorted((r.doc_id, r.n_bytes, sum(s.end - s.begin for s in r.removed), bytes(r.kept)) for r in found) == _brute(rows)
+
+
+def test_a_shared_passage_with_different_edges_is_sent_once():
+    source = random.Random(8)
+    passage, *edges = ["".join(source.choices("abcdefgh", k=150)).encode() for _ in range(401)]
+    texts = [before + passage + after for before, after in zip(edges[::2], edges[1::2], strict=True)]
+    found = [strings_at(i, np.ones(len(at), bool), counts, hashes) for i, _, at, _, _, counts, hashes in anchors(texts)]
+    parted = part_known(np.concatenate(found))
+    earliest, known = parted[parted["known"] == 0], parted[parted["known"] == 1]
+    assert len(earliest) == len(np.unique(earliest["hash"])) == len({text[i : i + 100] for text in texts for i in range(351)})
+    assert sorted(known["doc"].tolist()) == list(range(1, 200))
+    assert len(np.unique(known["hash"])) == 199
+
+
+def test_anchors_fill_buckets_evenly():
+    text = "".join(random.Random(9).choices("abcdefgh", k=200_000)).encode()
+    grams = next(anchors([text]))[3]
+    assert np.bincount((grams >> np.uint64(60)).astype(int), minlength=16).max() < 2 * len(grams) / 16
+
+
 def test_repeated_and_null_ids(spark):
     text = "".join(random.Random(6).choices("abcdefgh", k=300))
     docs = spark.createDataFrame([(1, text, 0, 0), (1, text, 0, 0), (2, text, 0, 0)], SCHEMA)

@@ -10,6 +10,9 @@ are sorted, about one in 35, and suffixes that start with different grams never
    prefixes yields the tree of prefix intervals. All occurrences in an interval continue alike to
    the right. If their left extensions differ, they are sorted as well, and each occurrence is
    matched with the earlier one that agrees longest to the left, wherever in the interval it is.
+3. A gram with very many different surroundings, as at the edges of a passage that many documents
+   share, is too much for one task. The strings with this anchor are dealt out by their own hashes
+   instead. Of equal strings each task sends only the earliest to meet those of other tasks.
 
 A match of ``LENGTH`` bytes or more is removed from the later text.
 """
@@ -22,6 +25,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +39,14 @@ LEFT = LENGTH - GRAM  # bytes before an anchor that a string may take in
 AROUND = LEFT + LENGTH
 BYTES_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 1000
+#: Grams with more different surroundings are not sorted in one task.
+MOST_CONTEXTS = 10_000
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 12, dtype=np.uint64) | np.uint64(1)
 _PLACE = np.dtype([("gram", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("at", "<u4")])
 _CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("left", "u1"), ("right", "u1"), ("text", f"S{AROUND}")])
+#: A string, or a stretch of strings already known to occur earlier.
+_STRING = np.dtype([("known", "u1"), ("hash", "<u8"), ("doc", "<i8"), ("begin", "<u4"), ("end", "<u4")])
 
 
 def _doubled(hashes: np.ndarray, length: int, step: int) -> np.ndarray:
@@ -47,11 +55,12 @@ def _doubled(hashes: np.ndarray, length: int, step: int) -> np.ndarray:
     return joined ^ (joined >> np.uint64(31))
 
 
-def anchors(texts: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+def anchors(texts: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text of at least ``LENGTH`` bytes: its place in the list, itself, and its anchors.
 
     Anchors are given as starts, hashes of their grams and hashes of their surroundings, which are
-    the bytes that any string with this anchor can take in.
+    the bytes that any string with this anchor can take in. The number of strings with each anchor
+    follows, in the order of the text, and the hashes of all 64 bytes in a row.
     """
     waiting: list[int] = []
     size = 0
@@ -66,7 +75,7 @@ def anchors(texts: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, np.nda
         yield from _anchors([(k, texts[k]) for k in waiting])
 
 
-def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     data = np.frombuffer(b"".join(text for _, text in texts), np.uint8).astype(np.uint64)
     hashes, by_length, length = (data + np.uint64(1)) * _FACTORS[0], {}, 1
     while length < 128 and len(hashes) > length:
@@ -88,7 +97,8 @@ def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.nd
     for i, text in texts:
         end = begin + len(text)
         own = least[begin : end - LENGTH + 1].astype(np.int64)
-        at = own[np.append(True, own[1:] != own[:-1])]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        at = own[first]
         around = np.zeros(len(at), np.uint64)
         inner = (at - LEFT >= begin) & (at + LENGTH <= end)
         if inner.any():
@@ -97,10 +107,39 @@ def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.nd
             left, right = max(begin, at[k] - LEFT) - begin, min(end, at[k] + LENGTH) - begin
             digest = hashlib.blake2b(text[left:right], digest_size=8, salt=int(at[k] - begin - left).to_bytes(2, "little"))
             around[k] = int.from_bytes(digest.digest(), "little")
-        yield i, text, at - begin, grams[at], around
+        # Anchors have small hashes; mixed once more, they fill all buckets and marks alike.
+        mixed = (grams[at] ^ (grams[at] >> np.uint64(32))) * _FACTORS[8]
+        yield i, text, at - begin, mixed ^ (mixed >> np.uint64(32)), around, np.diff(first, append=len(own)), by_length[64][begin : end - 63]
         begin = end
 
 
+def strings_at(doc: int, chosen: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """All strings of a text whose anchors are chosen, from what ``anchors`` gives."""
+    begin = np.flatnonzero(np.repeat(chosen, counts))
+    strings = np.zeros(len(begin), _STRING)
+    strings["hash"] = hashes[begin] * _FACTORS[9] + hashes[begin + LENGTH - 64]
+    strings["doc"], strings["begin"], strings["end"] = doc, begin, begin + LENGTH
+    return strings
+
+
+def part_known(strings: np.ndarray) -> np.ndarray:
+    """The earliest of equal strings, and the others joined to stretches that are known to occur earlier.
+
+    A stretch has a hash of its place, so that those of a frequent string are spread.
+    """
+    strings = sorted_distinct(strings)
+    again = np.append(False, (strings["hash"][1:] == strings["hash"][:-1]) & (strings["known"][1:] == 0))[: len(strings)]
+    again &= strings["known"] == 0
+    later = strings[again]
+    later = later[np.lexsort([later["begin"], later["doc"]])]
+    new = np.append(True, (later["doc"][1:] != later["doc"][:-1]) | (later["begin"][1:] > later["end"][:-1]))[: len(later)]
+    joined = later[new]
+    joined["end"] = later["end"][np.append(new[1:], True)[: len(later)]]
+    place = (joined["doc"].astype(np.uint64) * _FACTORS[0] + joined["begin"]) * _FACTORS[1]
+    joined["known"], joined["hash"] = 1, (place ^ (place >> np.uint64(31))) * _FACTORS[2]
+    return np.concatenate([strings[~again], joined])
+
+
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -169,12 +208,13 @@ def matched_extents(lefts: list[bytes], rights: list[bytes]) -> dict[int, tuple[
     return found
 
 
-def repeated_bytes(docs: DataFrame) -> DataFrame:
+def repeated_bytes(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """Stretches ``begin`` to ``end`` of each text (``id``, ``text``) that occur earlier; they may overlap."""
     spark = docs.sparkSession
     bits = bucket_bits(spark)
+    beyond = 1 << bits  # buckets from here on are for crowded grams
 
-    def read(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    def read(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for i, *rest in anchors([(text or "").encode() for text in batch.column(1).to_pylist()]):
             yield ids[i], *rest
@@ -182,7 +222,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             hashes, parts = [np.empty(0, np.uint64)], [np.empty(0, _PLACE)]
-            for doc, _, at, grams, around in read(batch):
+            for doc, _, at, grams, around, *_ in read(batch):
                 part = np.empty(len(at), _PLACE)
                 part["gram"], part["around"], part["doc"], part["at"] = short(bits, grams), around, doc, at
                 parts.append(part)
@@ -190,29 +230,41 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             yield in_buckets(bits, np.concatenate(hashes), np.concatenate(parts))
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        """Later occurrences of the same surroundings, and marks of grams that have several."""
+        """Later occurrences of the same surroundings, and marks of grams that have several or too many."""
         places = sorted_distinct(np.frombuffer(b"".join(group["packed"]), _PLACE))
         gram = places["gram"]
         again = np.append(False, (gram[1:] == gram[:-1]) & (places["around"][1:] == places["around"][:-1]))[: len(places)]
-        first = gram[~again]
-        diverse = first[1:][first[1:] == first[:-1]]
+        several, counts = np.unique(gram[~again], return_counts=True)
+        kinds = {0: several[counts > 1], beyond: several[counts > most_contexts]}
         later = places[again]
         at = later["at"].astype(np.int64)
         found = pd.DataFrame({"id": later["doc"], "begin": np.maximum(at - LEFT, 0), "end": at + LENGTH})
-        marks = pd.DataFrame({"bucket": [group["bucket"].iloc[0]], "packed": [pack_marks(bits, diverse)]})
+        marks = pd.DataFrame([(group["bucket"].iloc[0] + kind, pack_marks(bits, own)) for kind, own in kinds.items() if len(own)], columns=["bucket", "packed"])
         return pd.concat([marks, found]).astype({"bucket": "Int32", "id": "Int64", "begin": "Int64", "end": "Int64"})
 
     spans = "id long, begin long, end long"
     met = docs.mapInArrow(place, PACKED).groupBy("bucket").applyInPandas(meet, f"{PACKED}, {spans}").checkpoint()
-    marks = spark.sparkContext.broadcast(gather_marks(bits, met.where("bucket IS NOT NULL").select("bucket", "packed")))
+    marks = spark.sparkContext.broadcast(gather_marks(bits, met.where(F.col("bucket") < beyond).select("bucket", "packed")))
+    too_many = gather_marks(bits, met.where(F.col("bucket") >= beyond).select((F.col("bucket") - beyond).alias("bucket"), "packed"))
+    crowded = spark.sparkContext.broadcast(too_many if too_many.any() else None)
+
+    def choose(batch: pa.RecordBatch, strings: list[np.ndarray]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+        """Anchors whose contexts are wanted; ``strings`` takes those of crowded grams."""
+        for doc, text, at, grams, around, counts, hashes in read(batch):
+            wanted = is_marked(marks.value, grams)
+            if crowded.value is not None and (many := is_marked(crowded.value, grams)).any():
+                strings.append(strings_at(doc, many, counts, hashes))
+                wanted &= ~many
+            yield doc, text, at[wanted], grams[wanted], around[wanted]
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             hashes, parts, known = [np.empty(0, np.uint64)], [np.empty(0, _CONTEXT)], set()
-            for doc, text, at, grams, around in sorted(read(batch), key=lambda found: found[0]):
-                wanted = is_marked(marks.value, grams)
+            strings: list[np.ndarray] = []
+            for doc, text, at, grams, around in sorted(choose(batch, strings), key=lambda found: found[0]):
+                wanted = np.ones(len(at), bool)
                 # The first occurrence of the same surroundings stands for all.
-                for i in np.flatnonzero(wanted).tolist():
+                for i in range(len(at)):
                     if (seen := (int(grams[i]), int(around[i]))) in known:
                         wanted[i] = False
                     known.add(seen)
@@ -224,8 +276,16 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
                 parts.append(part)
                 hashes.append(grams)
             yield in_buckets(bits, np.concatenate(hashes), np.concatenate(parts))
+            if strings:
+                dealt = part_known(np.concatenate(strings))
+                buckets, packed = in_buckets(bits, dealt["hash"], dealt).columns
+                yield pa.RecordBatch.from_arrays([pc.add(buckets, pa.scalar(beyond, pa.int32())), packed], names=["bucket", "packed"])
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
+        if group["bucket"].iloc[0] >= beyond:
+            strings = part_known(np.frombuffer(b"".join(group["packed"]), _STRING))
+            strings = strings[strings["known"] == 1]
+            return pd.DataFrame({"id": strings["doc"], "begin": strings["begin"], "end": strings["end"]}, dtype="int64")
         contexts = np.frombuffer(b"".join(group["packed"]), _CONTEXT)
         contexts = contexts[np.lexsort([contexts["at"], contexts["doc"], contexts["gram"]])]
         starts = np.flatnonzero(np.append(True, contexts["gram"][1:] != contexts["gram"][:-1])) if len(contexts) else []
@@ -249,19 +309,20 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     return met.where("id IS NOT NULL").select("id", "begin", "end").union(matched)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``id_col``, ``n_bytes``, ``removed`` (array of ``begin``, ``end``) and ``kept`` (binary) of every row.
 
     A byte of a text in UTF-8 is removed if a string of 100 bytes around it also starts earlier, in a
     document of a smaller id or before in the same one. Strings are compared as they are in the
     input and never reach over two documents. What is kept may start or end inside a character. Ids
     are integers and identify texts: rows that repeat both count as one document, and a NULL id
-    comes before all others. NULL texts are empty.
+    comes before all others. NULL texts are empty. ``most_contexts`` bounds what one task sorts for
+    a gram, and changes no result.
     """
     session.checkpoint_dir(docs.sparkSession)
     least = F.lit(-(2**63))
     docs = docs.select(F.col(id_col).cast("long").alias("own_id"), F.coalesce(F.col(id_col).cast("long"), least).alias("id"), F.col(text_col).alias("text"))
-    repeats = repeated_bytes(docs.select("id", "text"))
+    repeats = repeated_bytes(docs.select("id", "text"), most_contexts)
     by_text = repeats.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("stretches"))
     span = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
