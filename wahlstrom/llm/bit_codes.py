@@ -136,9 +136,10 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     queries, vectors = (
         df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(usable) for df in (queries, vectors)
     )
-    # At least one block for each partition, so that a small table keeps the cluster busy as well.
-    n_blocks = max(-(-vectors.count() // BLOCK), int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    n_query_blocks = max(1, -(-queries.count() // BLOCK))
+    n_blocks, n_queries = max(1, -(-vectors.count() // BLOCK)), queries.count()
+    # Where that makes few tasks, smaller blocks of queries keep the cluster busy. Results stay as many.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n_query_blocks = max(1, -(-n_queries // BLOCK), min(-(-tasks // n_blocks), -(-n_queries // _QUERIES_AT_ONCE)))
     keys = ["dims", "query_block", "block"]
     asked = _blocks(queries, n_query_blocks).withColumnRenamed("block", "query_block").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     held = _blocks(vectors, n_blocks).withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
