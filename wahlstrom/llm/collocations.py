@@ -1,8 +1,9 @@
 """Collocations: phrases of two to four words that occur together more often than their parts suggest.
 
-Counting takes two passes. The first marks the words and word pairs that may be frequent enough, in a
-table of fixed size. The second counts phrases made of marked pairs only, as no phrase is more frequent
-than the pairs in it. A mark set by chance costs an extra count and changes no result.
+Counting takes three passes. The first marks words and word pairs that may be frequent enough, in a table
+of fixed size, the second marks longer phrases made of such pairs. The last one counts the marked phrases,
+as no phrase is more frequent than the pairs in it. A mark set by chance costs an extra count and changes
+no result.
 
 The counts then run as sorted streams, each joined in step with another by merging: phrases cut after
 some of their words, in the order of the first part, meet the counts of that part; in the order of the
@@ -13,7 +14,7 @@ the number of phrases, and adaptive execution splits a part that very many phras
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _FOLDED = bytes.maketrans(bytes(range(65, 91)) + b"\t" + BREAKS, bytes(range(97, 123)) + b" " + b"\n" * len(BREAKS))
 BYTES_AT_ONCE = 1 << 23
 _COUNT = np.dtype([("short", "<u4"), ("n", "<u4")])
-_FACTORS = np.random.default_rng(12).integers(1, 1 << 63, 2, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(12).integers(1, 1 << 63, LONGEST, dtype=np.uint64) | np.uint64(1)
 
 
 class _Words:
@@ -51,26 +52,39 @@ class _Words:
     def __len__(self) -> int:
         return int((self.codes >= 0).sum())
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where two words follow each other within a piece, and the hashes of those pairs."""
-        at = np.flatnonzero((self.codes[:-1] >= 0) & (self.codes[1:] >= 0))
-        hashes = self.hashes[self.codes]
-        return at, _mixed(hashes[at] * _FACTORS[0] + hashes[at + 1] * _FACTORS[1])
-
-    def phrases(self, starts: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
-        """The different phrases of ``size`` words at ``starts``, and how often each is there."""
+    def starts(self, size: int) -> np.ndarray:
+        """Where ``size`` words follow each other within a piece."""
+        inside = self.codes >= 0
+        whole = inside[: max(0, len(inside) - size + 1)].copy()
+        for i in range(1, size):
+            whole &= inside[i : len(whole) + i]
+        return np.flatnonzero(whole)
+
+    def hashed(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the phrases of ``size`` words at ``starts``."""
+        values = sum(self.hashes[self.codes[starts + i]] * _FACTORS[i] for i in range(size)) + np.uint64(size)
+        values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+        return values ^ (values >> np.uint64(29))
+
+    def marked_starts(self, marks: np.ndarray, size: int, of: int) -> np.ndarray:
+        """Starts of phrases of ``size`` words in which every phrase of ``of`` words is marked."""
+        starts = self.starts(of)
+        marked = np.zeros(len(self.codes) + size, bool)
+        marked[starts[is_marked(marks, self.hashed(starts, of))]] = True
+        starts = np.flatnonzero(marked)
+        for i in range(1, size - of + 1):
+            starts = starts[marked[starts + i]]
+        return starts
+
+    def phrases(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The different phrases of ``size`` words at ``starts``: their hashes, themselves, and how often each is there."""
         words = np.stack([self.codes[starts + i] for i in range(size)], axis=1)
         order = np.lexsort(words.T)
         words = words[order]
         new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]).any(axis=1))[: len(words)])
         parts = [self.distinct.take(pa.array(words[new, i])) for i in range(size)]
         joined = pc.binary_join_element_wise(*parts, pa.scalar(b" ", self.distinct.type))
-        return joined.cast(pa.large_string()), np.diff(np.append(new, len(words)))
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return values ^ (values >> np.uint64(29))
+        return self.hashed(starts[order[new]], size), joined.cast(pa.binary()).cast(pa.string()), np.diff(np.append(new, len(words)))
 
 
 def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
@@ -89,13 +103,12 @@ def _words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
                 yield lang, _Words(lang, waiting)
 
 
-def _frequent_marks(texts: DataFrame, bits: int, least: int) -> np.ndarray:
-    """Bit marks of the words and pairs of words that occur at least ``least`` times in a language."""
+def _frequent_marks(texts: DataFrame, bits: int, least: int, starts_of: Callable[[_Words, int], np.ndarray], sizes: tuple[int, ...]) -> np.ndarray:
+    """Bit marks of phrases of the given sizes that occur at least ``least`` times at the starts of their language."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _words(batches):
-            single = _mixed(words.hashes[words.codes[words.codes >= 0]])
-            hashes, counts = np.unique(np.concatenate([single, words.pairs()[1]]), return_counts=True)
+            hashes, counts = np.unique(np.concatenate([words.hashed(starts_of(words, size), size) for size in sizes]), return_counts=True)
             packed = np.empty(len(hashes), _COUNT)
             packed["short"], packed["n"] = short(bits, hashes), counts
             yield in_buckets(bits, hashes, packed)
@@ -109,32 +122,45 @@ def _frequent_marks(texts: DataFrame, bits: int, least: int) -> np.ndarray:
     return gather_marks(bits, texts.mapInArrow(count, PACKED).groupBy("bucket").applyInPandas(mark, PACKED))
 
 
+def _row(bucket: int, lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """One row with all phrases of a bucket, so that only frequent ones ever become rows of their own."""
+    columns = [pa.array([bucket], pa.int32()), pa.array([lang]), pa.array([size], pa.int32())]
+    columns += [pa.ListArray.from_arrays([0, len(counts)], values) for values in (phrases, pa.array(counts, pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, names=["bucket", "lang", "size", "phrases", "counts"])
+
+
 def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Phrases of one to four words with at least ``least`` occurrences (``lang``, ``phrase``, ``size``, ``a``),
     and the number of words of each language (``lang``, ``n``).
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     bits = bucket_bits(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(_frequent_marks(texts, bits, least))
+    context = docs.sparkSession.sparkContext
+    pairs = context.broadcast(_frequent_marks(texts, bits, least, _Words.starts, (1, 2)))
+    longer = _frequent_marks(texts, bits, least, lambda words, size: words.marked_starts(pairs.value, size, 2), (3, LONGEST))
+    sent = context.broadcast(pairs.value | longer)
+    pairs.destroy()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _words(batches):
-            found = [(0, pa.array([""], pa.large_string()), np.array([len(words)]))]
-            marked = is_marked(sent.value, _mixed(words.hashes))
-            found.append((1, *words.phrases(np.flatnonzero((words.codes >= 0) & marked[words.codes]), 1)))
-            at, hashes = words.pairs()
-            follows = np.zeros(len(words.codes) + LONGEST, bool)
-            follows[at[is_marked(sent.value, hashes)]] = True
-            starts = np.flatnonzero(follows)
-            for size in range(2, LONGEST + 1):
-                found.append((size, *words.phrases(starts, size)))
-                starts = starts[follows[starts + size - 1]]
-            for size, phrases, counts in found:
-                columns = [pa.repeat(pa.scalar(lang), len(counts)), phrases.cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(counts)), pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "a"])
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, a long").groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"))
-    counted = counted.where((F.col("a") >= least) | (F.col("size") == 0)).checkpoint()
+            yield _row(0, lang, 0, pa.array([""]), np.array([len(words)]))
+            for size in range(1, LONGEST + 1):
+                hashes, phrases, counts = words.phrases(words.marked_starts(sent.value, size, size), size)
+                buckets = (hashes >> np.uint64(64 - bits)).astype(np.int32)
+                order = np.argsort(buckets, kind="stable")
+                found, starts = np.unique(buckets[order], return_index=True)
+                for bucket, part in zip(found.tolist(), np.split(order, starts[1:]), strict=False):
+                    yield _row(bucket, lang, size, phrases.take(pa.array(part)), counts[part])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(group["phrases"]).to_numpy()
+        rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+        flat = {"lang": group["lang"].take(rows), "phrase": pc.list_flatten(group["phrases"]), "size": group["size"].take(rows), "n": pc.list_flatten(group["counts"])}
+        summed = pa.table(flat).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "size", "a"])
+        return summed.filter((pc.field("a") >= least) | (pc.field("size") == 0))
+
+    packed = texts.mapInArrow(count, "bucket int, lang string, size int, phrases array<string>, counts array<long>")
+    counted = packed.groupBy("bucket").applyInArrow(add_up, "lang string, phrase string, size int, a long").checkpoint()
     sent.destroy()
     return counted.where("size > 0"), counted.where("size = 0").select("lang", F.col("a").alias("n"))
 
