@@ -122,11 +122,11 @@ def _frequent_marks(texts: DataFrame, bits: int, least: int, starts_of: Callable
     return gather_marks(bits, texts.mapInArrow(count, PACKED).groupBy("bucket").applyInPandas(mark, PACKED))
 
 
-def _row(bucket: int, lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+def _row(bucket: int, lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     """One row with all phrases of a bucket, so that only frequent ones ever become rows of their own."""
-    columns = [pa.array([bucket], pa.int32()), pa.array([lang]), pa.array([size], pa.int32())]
+    columns = [pa.array([bucket], pa.int32()), pa.array([lang])]
     columns += [pa.ListArray.from_arrays([0, len(counts)], values) for values in (phrases, pa.array(counts, pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, names=["bucket", "lang", "size", "phrases", "counts"])
+    return pa.RecordBatch.from_arrays(columns, names=["bucket", "lang", "phrases", "counts"])
 
 
 def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -143,24 +143,25 @@ def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _words(batches):
-            yield _row(0, lang, 0, pa.array([""]), np.array([len(words)]))
-            for size in range(1, LONGEST + 1):
-                hashes, phrases, counts = words.phrases(words.marked_starts(sent.value, size, size), size)
-                buckets = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-                order = np.argsort(buckets, kind="stable")
-                found, starts = np.unique(buckets[order], return_index=True)
-                for bucket, part in zip(found.tolist(), np.split(order, starts[1:]), strict=False):
-                    yield _row(bucket, lang, size, phrases.take(pa.array(part)), counts[part])
+            yield _row(0, lang, pa.array([""]), np.array([len(words)]))
+            found = [words.phrases(words.marked_starts(sent.value, size, size), size) for size in range(1, LONGEST + 1)]
+            hashes, phrases, counts = zip(*found, strict=True)
+            phrases, counts = pa.concat_arrays(phrases), np.concatenate(counts)
+            buckets = (np.concatenate(hashes) >> np.uint64(66 - bits)).astype(np.int32)  # about one for each partition
+            order = np.argsort(buckets, kind="stable")
+            filled, starts = np.unique(buckets[order], return_index=True)
+            for bucket, part in zip(filled.tolist(), np.split(order, starts[1:]), strict=False):
+                yield _row(bucket, lang, phrases.take(pa.array(part)), counts[part])
 
     def add_up(group: pa.Table) -> pa.Table:
-        sizes = pc.list_value_length(group["phrases"]).to_numpy()
-        rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-        flat = {"lang": group["lang"].take(rows), "phrase": pc.list_flatten(group["phrases"]), "size": group["size"].take(rows), "n": pc.list_flatten(group["counts"])}
-        summed = pa.table(flat).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "size", "a"])
-        return summed.filter((pc.field("a") >= least) | (pc.field("size") == 0))
-
-    packed = texts.mapInArrow(count, "bucket int, lang string, size int, phrases array<string>, counts array<long>")
-    counted = packed.groupBy("bucket").applyInArrow(add_up, "lang string, phrase string, size int, a long").checkpoint()
+        rows = pa.array(np.repeat(np.arange(len(group)), pc.list_value_length(group["phrases"]).to_numpy()))
+        flat = {"lang": group["lang"].take(rows), "phrase": pc.list_flatten(group["phrases"]), "n": pc.list_flatten(group["counts"])}
+        summed = pa.table(flat).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "a"])
+        return summed.filter((pc.field("a") >= least) | (pc.field("phrase") == ""))
+
+    packed = texts.mapInArrow(count, "bucket int, lang string, phrases array<string>, counts array<long>")
+    counted = packed.groupBy("bucket").applyInArrow(add_up, "lang string, phrase string, a long")
+    counted = counted.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))).checkpoint()
     sent.destroy()
     return counted.where("size > 0"), counted.where("size = 0").select("lang", F.col("a").alias("n"))
 
