@@ -14,7 +14,7 @@ area key), each with a precinct type (``11`` polling station, ``21`` postal,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wahlstrom import session
@@ -198,6 +198,24 @@ def city_turnout_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def party_votes(rows: DataFrame) -> DataFrame:
+    """Votes of every party per archive and vote type: summed over precincts, and as the city reported them.
+
+    ``rows`` are precinct rows that still carry ``file_path``.
+    """
+    precinct, total = F.col("gebietsart_schluessel") == "STB", (F.col("gebietsart_schluessel") == "GEM") & (F.col("stimmbezirksart") == "00")
+    return rows.groupBy("file_path", "stimmenart", "partei").agg(
+        F.sum(F.when(precinct, F.col("stimmen"))).alias("stimmen"), F.sum(F.when(total, F.col("stimmen"))).alias("gemeldete_stimmen")
+    )
+
+
+def city_results(votes: DataFrame) -> DataFrame:
+    """Party votes of a city and election with each party's share of its vote type."""
+    whole = F.sum("stimmen").over(Window.partitionBy("stadt", "wahljahr", "stimmenart"))
+    share = F.when(whole != 0, 100.0 * F.col("stimmen") / whole).alias("anteil_pct")
+    return votes.select("stadt", "wahljahr", "stimmenart", "partei", "stimmen", "gemeldete_stimmen", share)
+
+
 # --- runs over a folder of landed tables -------------------------------------
 
 

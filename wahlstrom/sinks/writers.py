@@ -79,6 +79,34 @@ def text_lines_write(lines: DataFrame, path: str, folder_col: str, order_cols: S
     )
 
 
+def land_files(df: DataFrame, folder: str, suffix: str, name_col: str = "file_path", content_col: str = "content") -> None:
+    """Write each row's content (text or bytes) as one file, named by its percent-encoded ``name_col``.
+
+    Tasks write the files themselves. A file appears under its name only when it is complete, and a
+    task that runs again replaces its files with equal ones.
+    """
+
+    def write(batches):
+        from urllib.parse import quote
+        from uuid import uuid4
+
+        from pyarrow import fs
+
+        files, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        files.create_dir(root, recursive=True)
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                # Readers of the folder pass over names with a leading underscore.
+                unfinished = f"{root}/_{uuid4().hex}"
+                with files.open_output_stream(unfinished) as out:
+                    out.write(content.encode() if isinstance(content, str) else content)
+                files.move(unfinished, f"{root}/{quote(name, safe='')}{suffix}")
+            yield batch.select([0])
+
+    written = df.select(F.col(name_col).alias("name"), F.col(content_col)).where("name IS NOT NULL").mapInArrow(write, "name string")
+    written.write.format("noop").mode("overwrite").save()
+
+
 def csv_export(df: DataFrame, path: str, sep: str = ",") -> None:
     """Header CSV export, replacing the folder."""
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)

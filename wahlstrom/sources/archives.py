@@ -31,16 +31,25 @@ def _keep_fields(df: DataFrame, keep: Sequence[str]) -> list[StructField]:
 
 
 def _member_reader():
-    """A self-contained function that reads members: name, text and, instead of a text, the fault.
+    """A self-contained function that reads members: name, an iterator over the lines and, instead of one, the fault.
 
-    An archive that cannot be opened is one fault without a name.
+    A member is unpacked in pieces, first to check it and then line by line, so it may be larger than
+    the worker's memory. An archive that cannot be opened is one fault without a name.
     """
 
     def read_members(blob, wanted, encoding):
+        import codecs
         import io
         import zipfile
         import zlib
 
+        faults = (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, NotImplementedError, RuntimeError)
+
+        def lines_of(member):
+            with archive.open(member) as packed:
+                for line in packed:
+                    yield line.removesuffix(b"\n").removesuffix(b"\r").decode(encoding) if line.endswith(b"\n") else line.decode(encoding)
+
         try:
             archive = zipfile.ZipFile(io.BytesIO(blob))
         except zipfile.BadZipFile as error:
@@ -50,13 +59,47 @@ def _member_reader():
         for member in wanted:
             if member in stored:
                 try:
-                    yield member, archive.read(member).decode(encoding), None
-                except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, NotImplementedError, RuntimeError) as error:
+                    decoder = codecs.getincrementaldecoder(encoding)()
+                    with archive.open(member) as packed:
+                        while piece := packed.read(1 << 20):
+                            decoder.decode(piece)
+                    decoder.decode(b"", final=True)
+                except faults as error:
                     yield member, None, f"{type(error).__name__}: {error}"
+                else:
+                    yield member, lines_of(member), None
 
     return read_members
 
 
+def zip_usability(
+    df: DataFrame, members: Sequence[str] = RESULT_MEMBERS, encoding: str = "utf-8", content: str = "content", keep: Sequence[str] = ("file_path",)
+) -> DataFrame:
+    """One row per archive with the ``reason`` why it cannot be used; NULL if it has all members, readable."""
+    keep_cols, wanted = list(keep), list(members)
+    schema = StructType(_keep_fields(df, keep) + [StructField("reason", StringType())])
+    read_members = _member_reader()
+
+    def reason(blob):
+        if blob is None:
+            return "no content"
+        missing = set(wanted)
+        for member, _, fault in read_members(bytes(blob), wanted, encoding):
+            if fault is not None:
+                return fault if member is None else f"{member}: {fault}"
+            missing.discard(member)
+        return f"missing: {', '.join(sorted(missing))}" if missing else None
+
+    def check(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = [[*(getattr(row, k) for k in keep_cols), reason(getattr(row, content))] for row in pdf.itertuples(index=False)]
+            yield pd.DataFrame(rows, columns=[*keep_cols, "reason"], dtype=object)
+
+    return df.select(*keep_cols, content).mapInPandas(check, schema)
+
+
 def zip_faults(
     df: DataFrame, members: Sequence[str] = RESULT_MEMBERS, encoding: str = "utf-8", content: str = "content", keep: Sequence[str] = ("file_path",)
 ) -> DataFrame:
@@ -207,25 +250,21 @@ def zip_extract_lines(
     read_members = _member_reader()
 
     def extract(batches):
-        import re
-
         import pandas as pd
 
-        breaker = re.compile(r"\r?\n")
         for pdf in batches:
             out = {n: [] for n in names}
             for row in pdf.itertuples(index=False):
                 blob = getattr(row, content)
                 if blob is None:
                     continue
-                for member, text, fault in read_members(bytes(blob), wanted, encoding):
+                for member, lines, fault in read_members(bytes(blob), wanted, encoding):
                     if fault is None:
-                        lines = breaker.split(text)
-                        if lines and lines[-1] == "":
-                            lines.pop()
-                        head = lines[0] if lines else None
-                        fixed, aligned, uneven = header_positions(head) if head is not None else ([], [], False)
+                        head = None
                         for no, line in enumerate(lines, start=1):
+                            if head is None:
+                                head = line
+                                fixed, aligned, uneven = header_positions(head)
                             for k in keep_cols:
                                 out[k].append(getattr(row, k))
                             out["member"].append(member)
