@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from wahlstrom.plans import elections, parliament, video
+from pyspark.sql import functions as F
+
+from wahlstrom.operators import quality
+from wahlstrom.plans import elections, parliament, series, video
 from wahlstrom.sinks import writers
 from wahlstrom.sources import files
 from wahlstrom.sources.files import read_table
@@ -85,3 +88,22 @@ def test_latest_file_choice_does_not_shuffle_contents(spark, sf001):
     assert len(schemas) == 2
     assert sum("content" in line for line in schemas) == 1  # only the semi join's row side reads contents
     assert "LeftSemi" in plan_of(latest)
+
+
+def test_peak_topics_read_only_their_months(spark, scratch):
+    rows = [("a", 2020, 1, "x"), ("b", 2020, 1, "x"), ("c", 2021, 2, "y"), ("a", 2020, 1, None)]
+    gold = spark.createDataFrame(rows, "activity_id string, year int, month int, descriptor_name string")
+    gold = writers.write_and_read(gold, scratch + "/gold", ["year", "month"])
+    months = writers.write_and_read(spark.sql("SELECT DATE'2020-01-01' AS month_start, 1 AS pos"), scratch + "/months")
+    topics = series.video_peak_topics(months, gold, gold)
+    assert formatted(topics).count("dynamicpruningexpression(year") == 2
+    assert [tuple(row)[1:] for row in topics.collect()] == [(1, "x", 2, 200 / 3, 1)]
+
+
+def test_single_rows_are_not_shuffled_whole(spark, scratch):
+    spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "b")], "id int, title string").write.parquet(scratch + "/t")
+    table = spark.read.parquet(scratch + "/t")
+    for report in (quality.duplicate_row_stats(table), quality.version_conflicts(table.withColumn("month", F.lit(1)), "id", ["month"], "month")):
+        first = formatted(report).split("LeftSemi")[0]
+        assert "title" not in "".join(line for line in first.splitlines() if line.startswith("Arguments: hashpartitioning"))
+        assert "Join type: LeftSemi" in formatted(report)

@@ -70,7 +70,9 @@ def test_text_lines_and_csv_export(spark, scratch):
         [("a", "m1", 2, "x"), ("a", "m1", 1, "header"), ("b", "m1", 1, "header"), ("b", "m1", 2, "y")],
         "file_path string, member string, line_no int, value string",
     )
-    writers.text_lines_write(lines, f"{scratch}/txt", "member", ["file_path", "member", "line_no"])
+    writers.text_lines_write(lines, f"{scratch}/txt", ["member", "file_path"], "line_no")
+    landed = text.landed_lines(spark, f"{scratch}/txt", ["member", "file_path"])
+    assert sorted(map(tuple, landed.select(lines.columns).collect())) == sorted(map(tuple, lines.collect()))
     landed = spark.read.text(f"{scratch}/txt").collect()
     assert sorted(r["value"] for r in landed) == ["header", "header", "x", "y"]
     df = spark.createDataFrame([("2024-01-01", 3, 0.25)], "d string, n bigint, r double")

@@ -67,7 +67,7 @@ def test_stream_dedup_keeps_first_arrival(spark, scratch):
     ingest.run_video_ingest_stream(spark, landing, target)
     out = dedup.DedupTarget(scratch + "/first", scratch + "/first_cp")
     dedup.run_dedup_stream(spark, target.silver, out)
-    got = {r["video_id"]: (r["file_path"], r["view_count"]) for r in dedup.read_first_arrivals(spark, out.log).collect()}
+    got = {r["video_id"]: (r["file_path"], r["view_count"]) for r in dedup.read_first_arrivals(spark, out.log, target).collect()}
     brute = {}
     for r in sorted(video.ingested_silver(p).collect(), key=lambda r: (r["landed_at"], r["file_path"], r["item_pos"])):
         brute.setdefault(r["video_id"], (r["file_path"], r["view_count"]))

@@ -36,11 +36,20 @@ def null_profile(df: DataFrame, dataset: str | None = None) -> DataFrame:
 
 
 def duplicate_row_stats(df: DataFrame, dataset: str | None = None) -> DataFrame:
-    """Rows, distinct rows (NULL equal to NULL, arrays element-wise) and their difference."""
-    grouped = df.groupBy(*[rcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    stats = grouped.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+    """Rows, distinct rows (NULL equal to NULL, arrays element-wise) and their difference.
+
+    Rows are counted by a digest. Only those whose digest repeats are compared in full, so single rows
+    send eight bytes each.
+    """
+    columns = [rcol(c) for c in df.columns]
+    digests = df.groupBy(F.xxhash64(*columns).alias("__digest")).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = digests.where("__n > 1").select("__digest")
+    suspects = df.withColumn("__digest", F.xxhash64(*columns)).join(repeated, "__digest", "left_semi")
+    different = suspects.groupBy("__digest", *columns).agg(F.lit(0).alias("__rows")).select("__rows", F.lit(1).alias("__distinct"))
+    single = F.when(F.col("__n") == 1, 1).otherwise(0)
+    stats = digests.select(F.col("__n").alias("__rows"), single.alias("__distinct")).union(different).agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("__distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
     ).withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
     if dataset is not None:
         stats = stats.select(F.lit(dataset).alias("dataset"), "rows", "distinct_rows", "duplicate_rows")
@@ -57,9 +66,11 @@ def version_conflicts(df: DataFrame, key: str, ignore: Sequence[str], month_col:
 
     Content versions compare every column except ``ignore`` exactly (NULL
     equal to NULL), via a grouped distinct rather than a text fingerprint.
+    Repeated keys are found first, so rows of the others are never shuffled.
     """
     content = [c for c in df.columns if c not in ignore]
-    keyed = df.where(F.col(key).isNotNull())
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    keyed = df.join(repeated, key, "left_semi")
     per_version = keyed.groupBy(*[rcol(c) for c in content]).agg(
         F.count(F.lit(1)).alias("__n"), F.collect_set(month_col).alias("__months")
     )

@@ -29,6 +29,8 @@ from wahlstrom.sources.text import at_position, numbered_lines
 VOTE_FAMILIES = {"D": "Erststimme", "F": "Zweitstimme"}
 # Party codes that name a party; 30-39 are independents or unused.
 PARTY_CODE_RANGE = range(1, 30)
+# Codes of candidate votes, independents included.
+CANDIDATE_CODES = range(1, 40)
 # Title lines above the header of a landed sheet.
 SHEET_TITLE_LINES = 4
 # The view name under which the 2022 party shares are registered.
@@ -230,6 +232,75 @@ def party_share_view(shares: DataFrame, year: int = 2022, view_name: str = PARTY
     return filtered_view(shares, view_name, ["bundesland", "partei", "wahlkreis_id", "vote_share"], F.col("wahljahr") == year)
 
 
+def candidate_votes(sheets: DataFrame) -> DataFrame:
+    """Constituencies of the given sheets with their candidate votes, an array of (votes, code), best first.
+
+    All codes count, those of independents too. Equal votes are in order of code. Codes without a vote
+    count are left out, and so are the state total and constituencies without any votes.
+    """
+    keep, header_line = ["state", "election_year"], SHEET_TITLE_LINES + 1
+    names = ["Wahlkreisnr.", "Wahlkreisname", *[f"D{code}" for code in CANDIDATE_CODES]]
+    lines = numbered_lines(sheets, "body", keep, header_line=header_line, positions_of=names)
+    cells = sql.project(lines, [*keep, "positions AS p", "split(line, ';', -1) AS v"], where=f"line_no > {header_line}")
+    votes = ", ".join(
+        f"named_struct('votes', {sql.no_value_to_bigint(at_position('v', 'p', 2 + i))}, 'code', {-code})" for i, code in enumerate(CANDIDATE_CODES)
+    )
+    rows = sql.project(
+        cells,
+        [
+            "CAST(state AS STRING) AS bundesland",
+            "CAST(election_year AS INT) AS wahljahr",
+            f"try_cast({sql.strip(at_position('v', 'p', 0))} AS INT) AS wahlkreis_id",
+            f"{at_position('v', 'p', 1)} AS wahlkreis_name",
+            f"sort_array(filter(array({votes}), x -> x.votes IS NOT NULL), false) AS votes",
+        ],
+    )
+    return rows.where((F.col("wahlkreis_id") != 0) & (F.size("votes") > 0))
+
+
+def constituency_winners(sheets: DataFrame, party_codes: DataFrame) -> DataFrame:
+    """Winner, runner-up and margin of every constituency, and whether the seat changed hands.
+
+    The previous winner is that of the state's election before; a constituency that is new since has none.
+    """
+    constituencies = candidate_votes(sheets).select(
+        "bundesland", "wahljahr", "wahlkreis_id", "wahlkreis_name",
+        F.try_element_at("votes", F.lit(1)).alias("first"),
+        F.try_element_at("votes", F.lit(2)).alias("second"),
+        F.expr("aggregate(votes, 0L, (total, x) -> total + x.votes)").alias("total"),
+    )
+    for place, name in (("first", "winner"), ("second", "runner_up")):
+        parties = party_codes.select(F.col("code").cast("int").alias("code"), F.col("party").alias(name))
+        constituencies = constituencies.join(parties, -F.col(f"{place}.code") == F.col("code"), "left").drop("code")
+        independent = -F.col(f"{place}.code") > max(PARTY_CODE_RANGE)
+        constituencies = constituencies.withColumn(name, F.when(independent, "Einzelbewerber").otherwise(F.col(name)))
+    elections = sheets.select(F.col("state").alias("bundesland"), F.col("election_year").cast("int").alias("wahljahr")).distinct()
+    elections = elections.withColumn("year_before", F.lag("wahljahr").over(Window.partitionBy("bundesland").orderBy("wahljahr")))
+    seat = Window.partitionBy("bundesland", "wahlkreis_id").orderBy("wahljahr")
+    before = F.when(F.lag("wahljahr").over(seat) == F.col("year_before"), F.lag("winner").over(seat))
+    margin = F.col("first.votes") - F.col("second.votes")
+    return constituencies.join(elections, ["bundesland", "wahljahr"]).withColumn("previous_winner", before).select(
+        "bundesland", "wahljahr", "wahlkreis_id", "wahlkreis_name", "winner", "runner_up",
+        margin.alias("margin_votes"),
+        F.when(F.col("total") != 0, 100.0 * margin / F.col("total")).alias("margin_pct"),
+        "previous_winner",
+        (F.col("winner") != F.col("previous_winner")).alias("changed"),
+    )
+
+
+def state_total_mismatches(long: DataFrame) -> DataFrame:
+    """Parties whose reported state total (constituency 0) is not the sum over the constituencies."""
+    is_total = F.coalesce(F.col("wahlkreisnr") == 0, F.lit(False))
+    sums = long.groupBy("bundesland", "wahljahr", "wahlvorschlag", "stimmenart").agg(
+        F.max(is_total).alias("has_total"),
+        F.max(F.when(is_total, F.col("stimmen"))).alias("reported"),
+        F.sum(F.when(~is_total, F.col("stimmen"))).alias("summed"),
+        F.count_if(~is_total & F.col("stimmen").isNull()).alias("n_missing"),
+    )
+    differs = F.col("has_total") & ~F.col("reported").eqNullSafe(F.col("summed"))
+    return sums.where(differs).drop("has_total").withColumn("difference", F.col("reported") - F.col("summed"))
+
+
 # --- incremental refresh ------------------------------------------------------
 
 
@@ -346,6 +417,16 @@ def run_party_share_view(spark: SparkSession, tables_root: str) -> DataFrame:
     return party_share_view(_shares(spark, tables_root))
 
 
+def run_constituency_winners(spark: SparkSession, tables_root: str) -> DataFrame:
+    sheets, codes = _inputs(spark, tables_root)
+    return constituency_winners(latest_sheets(sheets), codes)
+
+
+def run_state_total_mismatches(spark: SparkSession, tables_root: str) -> DataFrame:
+    sheets, codes = _inputs(spark, tables_root)
+    return state_total_mismatches(constituency_votes_long(latest_sheets(sheets), codes))
+
+
 def run_election_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     """Full refresh into a new lake: every landed sheet, applied as one run."""
     sheets, codes = _inputs(spark, tables_root)
@@ -463,3 +544,41 @@ FROM pairs
 PARTY_SHARE_VIEW_SQL = (
     "WITH " + SHEET_CELLS_SQL + "SELECT bundesland, partei, wahlkreis_id, vote_share FROM shares WHERE wahljahr = 2022"
 )
+
+STATE_TOTAL_MISMATCHES_SQL = "WITH " + SHEET_CELLS_SQL + """,
+sums AS (
+    SELECT bundesland, wahljahr, wahlvorschlag, stimmenart,
+           max(stimmen) FILTER (wahlkreisnr = 0) AS reported,
+           CAST(sum(stimmen) FILTER (wahlkreisnr IS DISTINCT FROM 0) AS BIGINT) AS summed,
+           count(*) FILTER (wahlkreisnr IS DISTINCT FROM 0 AND stimmen IS NULL) AS n_missing
+    FROM votes_long GROUP BY ALL HAVING count(*) FILTER (wahlkreisnr = 0) > 0
+)
+SELECT *, reported - summed AS difference FROM sums WHERE reported IS DISTINCT FROM summed
+"""
+
+CONSTITUENCY_WINNERS_SQL = "WITH " + SHEET_CELLS_SQL + """,
+candidate_cells AS (
+    SELECT state, election_year, TRY_CAST(trim(v[list_position(h, 'Wahlkreisnr.')]) AS INTEGER) AS nr,
+           v[list_position(h, 'Wahlkreisname')] AS name, c.code, trim(v[list_position(h, 'D' || c.code)]) AS raw
+    FROM data_lines, range(1, 40) c(code)
+),
+candidates AS (
+    SELECT state, election_year, nr, name, TRY_CAST(raw AS BIGINT) AS votes,
+           CASE WHEN c.code >= 30 THEN 'Einzelbewerber' ELSE party END AS party,
+           row_number() OVER (PARTITION BY state, election_year, nr ORDER BY TRY_CAST(raw AS BIGINT) DESC, c.code) AS place
+    FROM candidate_cells c LEFT JOIN party_codes p ON p.code = c.code
+    WHERE regexp_full_match(raw, '[+-]?[0-9]+') AND nr <> 0
+),
+seats AS (
+    SELECT state, election_year, nr, any_value(name) AS name, sum(votes) AS total,
+           max(party) FILTER (place = 1) AS winner, max(party) FILTER (place = 2) AS runner_up,
+           max(votes) FILTER (place = 1) - max(votes) FILTER (place = 2) AS margin
+    FROM candidates GROUP BY ALL
+),
+elections AS (SELECT state, election_year, lag(election_year) OVER (PARTITION BY state ORDER BY election_year) AS before FROM latest)
+SELECT s.state AS bundesland, CAST(s.election_year AS INTEGER) AS wahljahr, s.nr AS wahlkreis_id, s.name AS wahlkreis_name,
+       s.winner, s.runner_up, s.margin AS margin_votes, CASE WHEN s.total <> 0 THEN 100.0 * s.margin / s.total END AS margin_pct,
+       b.winner AS previous_winner, s.winner <> b.winner AS changed
+FROM seats s JOIN elections e USING (state, election_year)
+LEFT JOIN seats b ON b.state = s.state AND b.election_year = e.before AND b.nr = s.nr
+"""

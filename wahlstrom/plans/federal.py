@@ -132,12 +132,11 @@ def federal_state_shares(results: DataFrame) -> DataFrame:
         .agg(F.sum("stimmen").alias("total"), F.min("gebiet_name").alias("bundesland"))
         .withColumn("previous_year", F.lag("wahljahr").over(Window.partitionBy("gebiet_id").orderBy("wahljahr")))
     )
-    names = lists.groupBy("gebiet_id").agg(F.min("gebiet_name").alias("bundesland"))
     share = (100 * F.col("stimmen") / F.nullif("total", F.lit(0))).alias("vote_share")
-    shares = votes.join(states.drop("bundesland"), ["wahljahr", "gebiet_id"]).select("wahljahr", "gebiet_id", "partei", "delivered", "previous_year", share)
+    shares = votes.join(states, ["wahljahr", "gebiet_id"]).select("wahljahr", "gebiet_id", "bundesland", "partei", "delivered", "previous_year", share)
     before = shares.select(F.col("wahljahr").alias("previous_year"), "gebiet_id", "partei", F.col("vote_share").alias("earlier"))
     previous = F.when(F.col("previous_year").isNull(), F.col("delivered")).otherwise(F.col("earlier"))
-    joined = shares.join(before, ["previous_year", "gebiet_id", "partei"], "left").join(names, "gebiet_id")
+    joined = shares.join(before, ["previous_year", "gebiet_id", "partei"], "left")
     return joined.select(
         "wahljahr",
         "gebiet_id",
@@ -200,7 +199,7 @@ shares AS (
     GROUP BY wahljahr, gebiet_id, wahlvorschlag
 ),
 paired AS (
-    SELECT s.*, (SELECT min(gebiet_name) FROM lists l WHERE l.gebiet_id = s.gebiet_id) AS bundesland,
+    SELECT s.*, (SELECT min(gebiet_name) FROM lists l WHERE l.gebiet_id = s.gebiet_id AND l.wahljahr = s.wahljahr) AS bundesland,
            (SELECT max(wahljahr) FROM shares e WHERE e.gebiet_id = s.gebiet_id AND e.wahljahr < s.wahljahr) AS before
     FROM shares s
 ),

@@ -24,6 +24,7 @@ from wahlstrom.operators.quality import duplicate_keys
 from wahlstrom.operators.relational import latest_by_key
 from wahlstrom.plans import schemas
 from wahlstrom.sinks import writers
+from wahlstrom.sources import text
 from wahlstrom.sources.archives import RESULT_MEMBERS, zip_extract_lines, zip_faults, zip_list_members
 from wahlstrom.sources.files import read_table
 from wahlstrom.sources.text import at_position
@@ -242,21 +243,10 @@ def run_unreadable_archives(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_archive_lines(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Land the result lines as text (one folder per member, one file per archive) and return them."""
-    lines = archive_lines(_archives(spark, tables_root))
+    """Land the result lines as text (one folder per member and archive) and return them as they can be read there."""
     lake = PrecinctLake(session.run_lake(spark, tables_root, "archive_lines"))
-    writers.parquet_overwrite(lines, lake.lines + "_table")
-    landed = writers.read_back(spark, lake.lines + "_table", lines.schema)
-    (
-        landed.repartition("file_path", "member")
-        .sortWithinPartitions("file_path", "member", "line_no")
-        .select("member", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("member")
-        .text(lake.lines)
-    )
-    return landed
+    writers.text_lines_write(archive_lines(_archives(spark, tables_root)), lake.lines, ["member", "file_path"], "line_no")
+    return text.landed_lines(spark, lake.lines, ["member", "file_path"]).select("file_path", "member", "line_no", "value")
 
 
 def run_precinct_votes_long(spark: SparkSession, tables_root: str) -> DataFrame:

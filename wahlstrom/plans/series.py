@@ -123,6 +123,22 @@ def top_video_months(series: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def video_peak_topics(months: DataFrame, gold: DataFrame, descriptors: DataFrame) -> DataFrame:
+    """Subjects of parliamentary activity in the given months (``month_start``, ``pos``).
+
+    Both gold tables are partitioned by year and month, and Spark reads only the partitions of those months.
+    """
+    # The comparison tells the planner that there are few months, which is when it prunes.
+    months = months.where(F.col("pos") > 0).select("month_start", F.col("pos").alias("video_pos"), F.year("month_start").alias("year"), F.month("month_start").alias("month"))
+    totals = gold.join(F.broadcast(months), ["year", "month"]).groupBy("month_start").agg(F.count("*").alias("total"))
+    named = descriptors.where(F.col("descriptor_name").isNotNull()).join(F.broadcast(months), ["year", "month"])
+    subjects = named.groupBy("month_start", "video_pos", "descriptor_name").agg(F.count_distinct("activity_id").alias("n_activities"))
+    rank = F.rank().over(Window.partitionBy("month_start").orderBy(F.col("n_activities").desc()))
+    return subjects.join(totals, "month_start", "left").select(
+        "month_start", "video_pos", "descriptor_name", "n_activities", (100.0 * F.col("n_activities") / F.col("total")).alias("share_pct"), rank.alias("rang")
+    )
+
+
 def describe_series(spark: SparkSession, series: DataFrame) -> DataFrame:
     """Column names and types of the series table."""
     return describe_table(spark, series)
@@ -185,6 +201,19 @@ def run_top_video_months(spark: SparkSession, tables_root: str) -> DataFrame:
     return top_video_months(series_from_tables(spark, tables_root))
 
 
+def run_video_peak_topics(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Write parliamentary gold by month, then read the months of the most active video months back from it."""
+    lake = parliament.ParliamentLake(session.run_lake(spark, tables_root, "video_peak_topics"))
+    files = read_table(session.prepare(spark), tables_root, "activity_files")
+    by_month = ["year", "month"]
+    gold = writers.write_and_read(parliament.activities_gold(parliament.activities_silver(files)), lake.gold, by=by_month)
+    children = parliament.activity_children_gold(parliament.activity_descriptors(files), gold)
+    descriptors = writers.write_and_read(children, lake.descriptors_gold, by=by_month)
+    metrics = video.video_metrics(video.current_videos(video.ingested_silver(read_table(spark, tables_root, "video_polls"))))
+    months = writers.write_and_read(top_video_months(activity_timeseries(gold, metrics)), f"{lake.root}/reports/top_video_months")
+    return video_peak_topics(months, gold, descriptors)
+
+
 def run_describe_series(spark: SparkSession, tables_root: str) -> DataFrame:
     return describe_series(spark, series_from_tables(spark, tables_root))
 
@@ -277,3 +306,16 @@ DESCRIBE_SERIES_SQL = (
     "SELECT CAST(row_number() OVER () AS INTEGER) AS pos, column_name AS col_name, lower(column_type) AS data_type"
     " FROM (DESCRIBE (WITH " + SERIES_CTE_SQL + " SELECT * FROM series))"
 )
+
+VIDEO_PEAK_TOPICS_SQL = "WITH months AS (" + TOP_VIDEO_MONTHS_SQL + "), gold AS (" + parliament.ACTIVITIES_GOLD_SQL + "), descriptors AS (" + (
+    parliament.ACTIVITY_DESCRIPTORS_GOLD_SQL + """),
+counts AS (
+    SELECT month_start, pos, descriptor_name, count(DISTINCT activity_id) AS n
+    FROM months JOIN descriptors d ON d.year = year(month_start) AND d.month = month(month_start)
+    WHERE descriptor_name IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT month_start, count(*) AS total FROM months JOIN gold g ON g.year = year(month_start) AND g.month = month(month_start) GROUP BY ALL)
+SELECT month_start, pos AS video_pos, descriptor_name, n AS n_activities, 100.0 * n / total AS share_pct,
+       CAST(rank() OVER (PARTITION BY month_start ORDER BY n DESC) AS INTEGER) AS rang
+FROM counts JOIN totals USING (month_start)
+""")

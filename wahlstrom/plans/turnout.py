@@ -364,15 +364,14 @@ def state_turnout_summary(turnout: DataFrame, city_summary: DataFrame, archive_s
     return union_by_name([per_state.select(*schemas.names(schemas.STATE_TURNOUT)), cities.select(*schemas.names(schemas.STATE_TURNOUT))])
 
 
-def municipality_turnout(turnout: DataFrame, archives: DataFrame) -> DataFrame:
+def municipality_turnout(files: DataFrame, archive_rows: DataFrame) -> DataFrame:
     """Turnout per municipality and election, without state totals and the archives' city totals.
 
-    A municipality is known by its id, or by its name where it has none.
+    ``archive_rows`` are precinct rows that still carry ``city_key``. A municipality is known by its id, or
+    by its name where it has none.
     """
-    city_totals = archives.select(F.col("state").alias("bundesland"), F.col("city").alias("gemeinde_name"), F.col("city_key").alias("wahlbezirk_id")).distinct()
-    precincts_only = turnout.where(F.coalesce(F.col("wahlkreis_id") != STATE_TOTAL_ID, F.lit(True))).join(
-        city_totals, ["bundesland", "gemeinde_name", "wahlbezirk_id"], "left_anti"
-    )
+    areas = archive_rows.where(F.coalesce(F.col("gebietsnummer") != F.col("city_key"), F.lit(True)))
+    precincts_only = harmonized_turnout(files, areas).where(F.coalesce(F.col("wahlkreis_id") != STATE_TOTAL_ID, F.lit(True)))
     name_key = F.when(F.col("gemeinde_id").isNull(), F.col("gemeinde_name")).alias("name_key")
     sums = precincts_only.groupBy("bundesland", "wahljahr", "gemeinde_id", name_key).agg(
         F.min("gemeinde_name").alias("gemeinde_name"), *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
@@ -432,7 +431,8 @@ def run_turnout_coverage(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def run_municipality_turnout(spark: SparkSession, tables_root: str) -> DataFrame:
-    return municipality_turnout(_turnout(spark, tables_root), _inputs(spark, tables_root)[1])
+    files, archives = _inputs(spark, tables_root)
+    return municipality_turnout(files, precincts.precinct_rows(precincts.latest_archives(archives)))
 
 
 def run_largest_precincts(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -105,6 +105,19 @@ def search_result_ids(pages: DataFrame) -> DataFrame:
     return ids.where(F.col("video_id").isNotNull() & (F.col("video_id") != "")).distinct()
 
 
+def missing_video_details(pages: DataFrame, polls: DataFrame) -> DataFrame:
+    """Videos that searches found but of which no response ever held details, with the searches that found them."""
+    listed = pages.select("poll_id", "search_query", "polled_at", F.explode("items.id.videoId").alias("video_id")).where("video_id != ''")
+    found = listed.groupBy("video_id").agg(
+        F.count_distinct("poll_id").alias("n_polls"),
+        F.min("polled_at").alias("first_found_at"),
+        F.max("polled_at").alias("last_found_at"),
+        F.sort_array(F.collect_set("search_query")).alias("search_queries"),
+    )
+    detailed = polls.select(F.explode("items.id").alias("video_id")).distinct()
+    return found.join(detailed, "video_id", "left_anti")
+
+
 def details_for_ids(silver: DataFrame, found: DataFrame) -> DataFrame:
     """Detail rows whose (poll, video id) the poll's search listed."""
     return silver.join(found, ["poll_id", "video_id"], "left_semi").select(*schemas.names(schemas.VIDEOS_SILVER))
@@ -313,6 +326,10 @@ def run_search_result_ids(spark: SparkSession, tables_root: str) -> DataFrame:
     return search_result_ids(read_table(spark, tables_root, "search_pages"))
 
 
+def run_missing_video_details(spark: SparkSession, tables_root: str) -> DataFrame:
+    return missing_video_details(read_table(spark, tables_root, "search_pages"), _polls(spark, tables_root))
+
+
 def run_details_for_ids(spark: SparkSession, tables_root: str) -> DataFrame:
     found = search_result_ids(read_table(spark, tables_root, "search_pages"))
     return details_for_ids(videos_silver(_polls(spark, tables_root)), found)
@@ -512,3 +529,12 @@ SELECT *, last_views - first_views AS views_gained,
        CASE WHEN n_snapshots > 1 THEN (last_views - first_views) / ((epoch_us(last_polled_at) - epoch_us(first_polled_at)) / 3.6e9) END AS views_per_hour
 FROM spans"""
 )
+
+MISSING_VIDEO_DETAILS_SQL = """
+WITH listed AS (SELECT poll_id, search_query, polled_at, unnest(items).id.videoId AS video_id FROM search_pages)
+SELECT video_id, count(DISTINCT poll_id) AS n_polls, min(polled_at) AS first_found_at, max(polled_at) AS last_found_at,
+       list_sort(list(DISTINCT search_query)) AS search_queries
+FROM listed WHERE video_id <> '' AND NOT EXISTS (
+    SELECT 1 FROM (SELECT unnest(items).id AS id FROM video_polls) d WHERE d.id = listed.video_id
+) GROUP BY video_id
+"""

@@ -62,19 +62,15 @@ def compact_write(df: DataFrame, path: str, n_files: int, by: Sequence[str] = ()
     writer.parquet(path)
 
 
-def text_lines_write(lines: DataFrame, path: str, folder_col: str, order_cols: Sequence[str], value_col: str = "value") -> None:
-    """Land lines as text, one folder per ``folder_col`` value, in ``order_cols`` order within a file.
-
-    Rows of one source file are kept in one task, so each landed file starts
-    with its header line.
-    """
+def text_lines_write(lines: DataFrame, path: str, folders: Sequence[str], line_no: str, value_col: str = "value") -> None:
+    """Land lines as text, one file in line order for each combination of the ``folders`` columns."""
     (
-        lines.repartition(*[F.col(c) for c in order_cols[:-1]])
-        .sortWithinPartitions(*order_cols)
-        .select(folder_col, value_col)
+        lines.repartition(*folders)
+        .sortWithinPartitions(*folders, line_no)
+        .select(*folders, value_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(folder_col)
+        .partitionBy(*folders)
         .text(path)
     )
 

@@ -62,6 +62,14 @@ def numbered_lines(
     return sqltext.project(exploded, [*kept, *extra, "CAST(__pos + 1 AS INT) AS line_no", "line"])
 
 
+def landed_lines(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """Lines written by ``writers.text_lines_write``, numbered from 1, with the columns its folders stand for."""
+    schema = ", ".join(["value STRING", *[f"{sqltext.ident(name)} STRING" for name in folders]])
+    files = spark.read.schema(schema).text(path, wholetext=True)
+    lines = files.select(*folders, F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("at", "value"))
+    return lines.select(*folders, (F.col("at") + 1).alias("line_no"), "value")
+
+
 def at_position(values: str, positions: str, index: int, offset: int = 0) -> str:
     """SQL: the value at the ``index``-th resolved header position (NULL when the column is absent)."""
     pos = f"{positions}[{index}]"
