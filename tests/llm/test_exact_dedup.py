@@ -44,3 +44,17 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_groups(empty).count() == 0
     assert drop_exact_copies(empty).count() == 0
+
+
+def test_whole_rows_are_not_gathered_by_text(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, f"text {i % 3}", "x") for i in range(9)], "doc_id long, text string, sha256 string")
+        kept = drop_exact_copies(docs)
+        plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+        parts = [part for part in plan.split("\n\n") if "Exchange" in part and "row#" in part.split("Arguments")[0]]
+        assert parts and all("id#" in part.split("Arguments")[1] for part in parts)
+        assert sorted(map(tuple, kept.collect())) == [(6, "text 0", "x"), (7, "text 1", "x"), (8, "text 2", "x")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

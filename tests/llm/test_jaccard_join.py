@@ -99,3 +99,23 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(100, 150)] + [(300, 300), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == dict.fromkeys(range(61), 0) | dict.fromkeys([*range(100, 150), 200], 100)
+
+
+def test_pages_of_one_template_take_no_more_rounds_as_they_grow_in_number(spark, monkeypatch):
+    source = random.Random(3)
+    words = [f"w{i}" for i in range(100_000)]
+    template = source.choices(words, k=84)
+    finish, rounds = jaccard_join._regions_finished, []
+
+    def counted(*args):
+        found = finish(*args)
+        rounds.append(len(found))
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_regions_finished", counted)
+    for pages in (40, 80):
+        # The template makes up about four fifths of a page, or nearly all of it.
+        rows = [(i, " ".join(template + source.choices(words, k=20 if i % 4 else 2)), "", "") for i in range(pages)]
+        rows += [(1000 + i, " ".join(template[:60] + source.choices(words, k=21)), "", "") for i in range(pages)]
+        assert sorted(map(tuple, similar_groups(spark.createDataFrame(rows, SCHEMA), largest_region=20).collect())) == _brute(rows)
+    assert rounds[1] <= rounds[0] + 1

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -40,3 +41,15 @@ def test_odd_rows(spark, model_file):
         assert found[i].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert encode_texts(docs.limit(0), model_file).count() == 0
+
+
+def test_long_runs_of_blanks_take_linear_time(model_file):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    with open(model_file, "rb") as file:
+        codec = PieceCodec(file.read())
+    for count in [*range(200), 8_001, 100_000]:
+        for text in (" " * count + "word", "a" + " " * count, " " * count + "\n" + " " * count + "日"):
+            assert codec.encode(text).tolist() == library.encode(text), (count, text[-5:])
+    start = time.process_time()
+    codec.encode(" " * 1_000_000)
+    assert time.process_time() - start < 5

@@ -89,18 +89,18 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text: the one with the largest id, or one of the rows that repeat it.
 
-    Texts outside the surviving slots are single and pass through without a shuffle.
+    Texts outside the surviving slots are single and pass through without a shuffle. Which rows of the
+    others go is settled by ids and hashes alone. Whole rows are then spread by both, so copies of one
+    text never meet in a task.
     """
     slots = _surviving_slots(docs, text_col)
-    groups = repeated_texts(docs, id_col, text_col).select(
-        F.col("text_sha256").alias("__group_sha256"), F.col("keep_id").alias("__keep_id")
-    )
-    candidates = _in_slots(docs, slots, text_col, "left_semi").withColumn("__sha256", full_hash(text_col))
-    kept = candidates.join(groups, F.col("__sha256") == F.col("__group_sha256"), "left").where(
-        F.col("__group_sha256").isNull() | F.col(id_col).eqNullSafe(F.col("__keep_id"))
-    )
-    single = _in_slots(docs, slots, text_col, "left_anti")
-    return single.unionByName(kept.dropDuplicates(["__sha256"]).select(*docs.columns))
+    found = _in_slots(docs, slots, text_col, "left_semi")
+    candidates = found.select(F.col(id_col).alias("id"), full_hash(text_col).alias("sha256"), F.struct(*docs.columns).alias("row"))
+    rows = candidates.select(F.col("id").alias("copy_id"), F.col("sha256").alias("text_sha256")).distinct()
+    copies = rows.join(repeated_texts(docs, id_col, text_col), "text_sha256").where(~F.col("copy_id").eqNullSafe(F.col("keep_id")))
+    is_copy = F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("sha256") == F.col("text_sha256"))
+    kept = candidates.join(copies.select("copy_id", "text_sha256"), is_copy, "left_anti").dropDuplicates(["id", "sha256"])
+    return _in_slots(docs, slots, text_col, "left_anti").unionByName(kept.select("row.*"))
 
 
 def run_exact_groups(spark: SparkSession, tables_root: str) -> DataFrame:

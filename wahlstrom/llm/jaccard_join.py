@@ -8,8 +8,9 @@ be to it. The join finds all that is needed to tell which documents are connecte
    order puts frequent shingles last, so passages that many documents share bring few together.
 3. Documents that share a rare shingle are compared in pairs, unless the number of shingles they
    share among the first ones already rules a link out.
-4. A shingle that stays frequent marks a crowd of similar documents. Its smallest member is the
-   pivot of a region. Members within the link distance of the pivot are connected through it. The
+4. A shingle that stays frequent marks a crowd of documents, which may be similar or just share a
+   template. Members whose frequent shingles are too few to link them with any other are left out, as
+   a link of theirs takes a rare shingle as well. The smallest of the others is the pivot of a region. Members within the link distance of the pivot are connected through it. The
    others are compared with new pivots, which by the triangle inequality concerns only members at a
    similar distance from the first. Large regions are cut down in distributed rounds, small ones
    are finished in one task.
@@ -25,6 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ PERCENT = 75
 FREQUENT = 8  # a shingle in more documents moves to the end of the order
 PAIRED = 16  # documents that share a shingle are paired up to this number
 REGION = 4096  # members of a region that one task finishes
+REGION_SHINGLES = 1 << 22  # and their shingles, which take 8 bytes each
 _POSTING = np.dtype([("shingle", "<u4"), ("set", "<i8")])
 
 
@@ -83,13 +86,13 @@ def frequent_shingles(docs: DataFrame, bits: int) -> np.ndarray:
     return gather_marks(bits, docs.select("text").mapInArrow(count, PACKED).groupBy("bucket").applyInPandas(mark, PACKED))
 
 
-def _meetings(docs: DataFrame, marks: np.ndarray, bits: int) -> DataFrame:
+def _meetings(docs: DataFrame, sent: Broadcast, bits: int) -> DataFrame:
     """Where sets meet: ``kind``, ``a``, ``b`` and ``shared``.
 
     ``pair``: two sets share that many first shingles that few others hold. ``region``: ``b`` shares
-    ``shared`` frequent first shingles of which ``a`` is the smallest holder.
+    ``shared`` frequent first shingles of which ``a`` is the smallest holder. ``crowd``: the same for
+    shingles that many hold although they have no mark.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(marks)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +118,9 @@ def _meetings(docs: DataFrame, marks: np.ndarray, bits: int) -> DataFrame:
             one, other = np.triu_indices(size, 1)
             found.append(pd.DataFrame({"kind": "pair", "a": members[:, one].ravel(), "b": members[:, other].ravel()}))
         crowded = np.repeat(sizes > PAIRED, sizes)
-        found.append(pd.DataFrame({"kind": "region", "a": np.repeat(sets[starts], sizes)[crowded], "b": sets[crowded]}))
+        hashes = (np.uint64(group["bucket"].iloc[0]) << np.uint64(64 - bits)) | (shingle[crowded].astype(np.uint64) << np.uint64(32 - bits))
+        kinds = np.where(is_marked(sent.value, hashes), "region", "crowd")
+        found.append(pd.DataFrame({"kind": kinds, "a": np.repeat(sets[starts], sizes)[crowded], "b": sets[crowded]}))
         return pd.concat(found).groupby(["kind", "a", "b"], as_index=False).size().rename(columns={"size": "shared"})
 
     posted = docs.select("text").mapInArrow(post, PACKED)
@@ -134,7 +139,7 @@ def _possible_pairs(meetings: DataFrame, sizes: DataFrame) -> DataFrame:
     Of the shingles two sets share, all but those after the first ones of either set are counted. In
     frequent ones they may share as many as the set with fewer of them holds.
     """
-    frequent = meetings.where("kind = 'region'").groupBy(F.col("b").alias("set_id")).agg(F.sum("shared").alias("frequent"))
+    frequent = meetings.where("kind != 'pair'").groupBy(F.col("b").alias("set_id")).agg(F.sum("shared").alias("frequent"))
     known = sizes.join(frequent, "set_id", "left").select("set_id", "n_shingles", F.coalesce("frequent", F.lit(0)).alias("frequent"))
     pairs = meetings.where("kind = 'pair'")
     for side in ("a", "b"):
@@ -147,20 +152,37 @@ def _possible_pairs(meetings: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.where(fits & (most >= needed - 1e-6)).select("a", "b")
 
 
-def _needed_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id`` and packed ``shingles`` of the wanted sets, from one document each."""
+def _needed_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, sent: Broadcast) -> DataFrame:
+    """``set_id``, packed ``shingles`` and the number of ``frequent`` ones of the wanted sets, from one document each."""
     ids = classes.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id")).select("id").checkpoint()
     chosen = with_ids(docs, ids, "id")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], names=["set_id", "shingles"])
+            frequent = pa.array([int(is_marked(sent.value, x).sum()) for x in sets], pa.int64())
+            columns = [pa.array(map(_set_id, sets), pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary()), frequent]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles", "frequent"])
 
-    packed = chosen.select("text").mapInArrow(pack, "set_id long, shingles binary")
+    packed = chosen.select("text").mapInArrow(pack, "set_id long, shingles binary, frequent long")
     return packed.dropDuplicates(["set_id"]).checkpoint()
 
 
+def _regions(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members ``b`` of regions ``a``, with their number of shingles ``n``, that may be linked with another one there.
+
+    Sets that share no rare shingle share at most the frequent ones of either. That limits how large a
+    partner can be, and a member stays if the limits and sizes of its region leave room for one.
+    """
+    sizes = sets.select(F.col("set_id").alias("b"), (F.octet_length("shingles") / 8).cast("long").alias("n"), "frequent")
+    largest = F.col("frequent") * (100 + PERCENT) / PERCENT - F.col("n") + 1e-6
+    members = meetings.where("kind != 'pair'").join(sizes, "b")
+    members = members.withColumn("partner", F.when(F.col("kind") == "region", largest).otherwise(F.lit(float("inf"))))
+    rooms = members.groupBy("a").agg(F.min("n").alias("least"), F.max("partner").alias("most"))
+    possible = (F.col("partner") == float("inf")) | (F.col("least") <= F.col("partner")) & (F.col("n") <= F.col("most"))
+    return members.join(rooms, "a").where(possible).select("a", "b", "n").distinct()
+
+
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``common``, ``n_a`` and ``n_b``: the shared and own numbers of shingles."""
     for side in ("a", "b"):
@@ -238,23 +260,24 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
 def _regions_finished(regions: DataFrame, sets: DataFrame, largest: int) -> list[DataFrame]:
     """Links that connect what is connected inside regions (``a``: the region, ``b``: a member)."""
     reach = 1 - PERCENT / 100 + 1e-9
-    members = regions.select("a", "b", F.lit(True).alias("loose")).checkpoint()
+    members = regions.select("a", "b", "n", F.lit(True).alias("loose")).checkpoint()
     links, pivots_at_once = [], 1
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["n", "b"])  # small sets hold little but what all share, so they link most
         shingles = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
         return pd.DataFrame(region_links(group["b"].to_numpy(), shingles, group["loose"].to_numpy()), columns=["a", "b"], dtype="int64")
 
     while True:
-        counts = members.groupBy("a").agg(F.count("*").alias("n"), F.min("loose").alias("fresh"))
-        small = members.join(counts.where(F.col("n") <= largest), "a", "left_semi")
-        links.append(small.join(sets.withColumnRenamed("set_id", "b"), "b").groupBy("a").applyInPandas(finish, "a long, b long").checkpoint())
-        members = members.join(counts.where(F.col("n") > largest).select("a", "fresh"), "a").checkpoint()
+        counts = members.groupBy("a").agg(F.min("loose").alias("fresh"), ((F.count("*") > largest) | (F.sum("n") > REGION_SHINGLES)).alias("large"))
+        small = members.join(counts.where(~F.col("large")), "a", "left_semi")
+        links.append(small.join(sets.select(F.col("set_id").alias("b"), "shingles"), "b").groupBy("a").applyInPandas(finish, "a long, b long").checkpoint())
+        members = members.join(counts.where("large").select("a", "fresh"), "a").checkpoint()
         if members.isEmpty():
             return links
         # The same steps as in one task, but for all large regions at once and, where there are
         # settled members, with more pivots in each round.
-        turn = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+        turn = F.row_number().over(Window.partitionBy("a").orderBy("n", "b"))
         pivots = members.where("loose").withColumn("turn", turn).where(F.col("turn") <= F.when(F.col("fresh"), 1).otherwise(pivots_at_once))
         pivots = pivots.select("a", F.col("b").alias("pivot")).checkpoint()
         pivots_at_once *= 4
@@ -274,8 +297,8 @@ def _regions_finished(regions: DataFrame, sets: DataFrame, largest: int) -> list
         border = state.groupBy("a").agg(F.max(~F.col("loose")).alias("has_settled"), F.max(F.when(F.col("loose"), F.col("distance"))).alias("farthest"))
         state = state.join(border, "a").withColumn("divided", F.col("fresh") & (F.coalesce("farthest", F.lit(0.0)) > 2 * reach))
         inside = ~F.col("divided") | (F.col("has_settled") & (~F.col("loose") | (F.col("distance") <= 2 * reach)))
-        near = state.where(inside).select("a", "b", "loose")
-        far = state.where(F.col("divided") & F.col("loose")).select(F.xxhash64("a", F.lit("far")).alias("a"), "b", "loose")
+        near = state.where(inside).select("a", "b", "n", "loose")
+        far = state.where(F.col("divided") & F.col("loose")).select(F.xxhash64("a", F.lit("far")).alias("a"), "b", "n", "loose")
         members = near.union(far).checkpoint()
         members = members.join(members.where("loose").select("a").distinct(), "a", "left_semi").checkpoint()
 
@@ -288,19 +311,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     integers. A text without words, or NULL, has no shingles and no links. Repeated rows have equal
     results; a row with a NULL id belongs to the component of its text.
     """
-    spark = docs.sparkSession
+    spark = session.prepare(docs.sparkSession)
     session.checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     bits = bucket_bits(spark)
     classes = shingle_classes(docs).checkpoint()
     first = classes.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles")).checkpoint()
-    meetings = _meetings(docs, frequent_shingles(docs, bits), bits).checkpoint()
+    sent = spark.sparkContext.broadcast(frequent_shingles(docs, bits))
+    meetings = _meetings(docs, sent, bits).checkpoint()
     pairs = _possible_pairs(meetings, first).checkpoint()
-    regions = meetings.where("kind = 'region'").select("a", "b")
-    wanted = pairs.select("a").union(pairs.select("b")).union(regions.select("b")).distinct().toDF("set_id")
-    sets = _needed_sets(docs, classes, wanted)
+    crowded = meetings.where("kind != 'pair'").select("b")
+    wanted = pairs.select("a").union(pairs.select("b")).union(crowded).distinct().toDF("set_id")
+    sets = _needed_sets(docs, classes, wanted, sent)
+    sent.destroy()
     links = _similarities(pairs, sets).where(_is_link()).select("a", "b")
-    for found in _regions_finished(regions, sets, largest_region):
+    for found in _regions_finished(_regions(meetings, sets), sets, largest_region):
         links = links.union(found)
     for side in ("a", "b"):
         links = links.join(first.select(F.col("set_id").alias(side), F.col("first_id").alias(f"id_{side}")), side)

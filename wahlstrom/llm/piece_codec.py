@@ -103,6 +103,7 @@ class PieceCodec:
         self._high_bytes = np.zeros(size, dtype=bool)
         self._high_bytes[[i for i, b in self._bytes.items() if b >= 128]] = True
         self._alphabet = set("".join(self._ids))
+        self._longest = max(map(len, self._ids))
         self._inside = {piece[i : i + 2] for piece in self._ids for i in range(len(piece) - 1)}
         self._automaton = ahocorasick.Automaton()
         for piece in self._alphabet | {p for p in self._ids if self._merge(p) == [p]}:
@@ -126,6 +127,28 @@ class PieceCodec:
                 return parts
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
+    def _marks(self, count: int) -> list[str]:
+        """The pieces of a run of word marks, from its length. Equal neighbours merge in pairs, all at once."""
+        parts = [(1, count)]  # lengths in marks, and how many pieces of each length follow each other
+        while True:
+            best, at, inside = None, 0, True
+            for i, (size, times) in enumerate(parts):
+                merges = [(2 * size, True)] if times > 1 else []
+                merges += [(size + parts[i + 1][0], False)] if i + 1 < len(parts) else []
+                for merged, within in merges:
+                    score = self._scores.get(MARK * merged) if merged <= self._longest else None
+                    if score is not None and (best is None or score > best):
+                        best, at, inside = score, i, within
+            if best is None:
+                return [MARK * size for size, times in parts for _ in range(times)]
+            size, times = parts[at]
+            if inside:
+                parts[at : at + 1] = [(2 * size, times // 2), (size, times % 2)]
+            else:
+                after, more = parts[at + 1]
+                parts[at : at + 2] = [(size, times - 1), (size + after, 1), (after, more - 1)]
+            parts = [(size, times) for size, times in parts if times]
+
     def _split(self, run: str) -> list[str]:
         """The pieces of a run, from the table of each prefix's last token."""
         followers = self._followers
@@ -154,7 +177,7 @@ class PieceCodec:
             # last one can join the word, and it does so first.
             marks = len(run) - len(run.lstrip(MARK))
             first, *rest = self._split(run[marks - 1 :])
-            pieces = self._merge(MARK * marks) + rest if first == MARK else [*self._merge(MARK * (marks - 1)), first, *rest]
+            pieces = self._marks(marks) + rest if first == MARK else [*self._marks(marks - 1), first, *rest]
         else:
             pieces = self._split(run)
         return b"".join(map(self._packed.__getitem__, pieces))
