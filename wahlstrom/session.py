@@ -6,6 +6,8 @@ shared session:
 
 * UTC session time zone, so calendar dates derived from instants do not
   depend on the cluster's locale.
+* Arrow batches of at most 16 MB, unless the session sets a limit, because a worker
+  and its executor hold several copies of a batch.
 * Adaptive query execution, so shuffle partition counts and join strategies
   are re-planned from runtime statistics (skewed keys are split as well).
 
@@ -26,6 +28,7 @@ from pyspark.sql import SparkSession
 
 LAKE_OPTION = "wahlstrom.lake"
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+ARROW_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +43,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(ARROW_BYTES_OPTION, None) is None:
+        spark.conf.set(ARROW_BYTES_OPTION, str(16 << 20))
     return spark
 
 
