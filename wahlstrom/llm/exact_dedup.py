@@ -3,7 +3,8 @@
 Rows are grouped by text length, then by the hash of a short prefix, then by the full hash. Each
 level looks only at rows whose group of the level before has several members. Texts are hashed where
 they are scanned and never shuffled: every level groups rows of a few dozen bytes with map-side
-combining, so a text that a third of all rows repeat costs one partial row per task.
+combining, so a text that a third of all rows repeat costs one partial row per task. Surviving groups
+are marked in a small table that the next level's scan reads, so no level joins rows by length or prefix.
 """
 
 from __future__ import annotations
@@ -11,50 +12,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wahlstrom.llm.lookup import marked, marks_of
 from wahlstrom.sources.files import read_table
 
 PREFIX_CHARS = 256
-#: Slots of the filter that picks the texts to hash in full. It bounds the broadcast at any corpus size.
-FILTER_SLOTS = 1 << 17
 
 
 def _text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
-def _prefix(text_col: str) -> Column:
-    return F.xxhash64(F.substring(_text(text_col), 1, PREFIX_CHARS))
+def _length(text_col: str) -> Column:
+    return F.octet_length(_text(text_col))
 
 
-def _slot(n_bytes: Column, prefix: Column) -> Column:
-    return F.pmod(F.xxhash64(n_bytes, prefix), F.lit(FILTER_SLOTS)).cast("int")
+def _prefix(text_col: str) -> Column:
+    return F.xxhash64(F.substring(_text(text_col), 1, PREFIX_CHARS))
 
 
-def _several(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).count().where("count > 1").drop("count")
+def _several(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).count().where("count > 1")
 
 
-def _surviving_slots(docs: DataFrame, text_col: str) -> DataFrame:
-    """Slots (``__slot``) of the length and prefix hash pairs that several rows share."""
-    n_bytes = F.octet_length(_text(text_col)).alias("n_bytes")
-    by_length = _several(docs.select(n_bytes), "n_bytes")
-    prefixes = docs.select(n_bytes, _prefix(text_col).alias("prefix"))
-    by_prefix = _several(prefixes.join(by_length, "n_bytes", "left_semi"), "n_bytes", "prefix")
-    return by_prefix.select(_slot(F.col("n_bytes"), F.col("prefix")).alias("__slot")).distinct()
+def _surviving(docs: DataFrame, text_col: str) -> DataFrame:
+    """Marks of the length and prefix hash pairs that several rows share."""
+    n_bytes, prefix = _length(text_col).alias("n_bytes"), _prefix(text_col).alias("prefix")
+    lengths = marks_of(_several(docs.select(n_bytes)), F.col("n_bytes"))
+    same_length = marked(docs.select(text_col), lengths, _length(text_col))
+    return marks_of(_several(same_length.select(n_bytes, prefix)), F.col("n_bytes"), F.col("prefix"))
 
 
-def _in_slots(docs: DataFrame, slots: DataFrame, text_col: str, how: str) -> DataFrame:
-    slot = _slot(F.octet_length(_text(text_col)), _prefix(text_col))
-    return docs.join(F.broadcast(slots), slot == slots["__slot"], how)
+def _read_in_full(docs: DataFrame, surviving: DataFrame, text_col: str, how: str = "left_semi") -> DataFrame:
+    return marked(docs, surviving, _length(text_col), _prefix(text_col), how=how)
 
 
 def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text that several rows hold: ``text_sha256``, ``keep_id``, ``group_size``.
 
     ``keep_id`` is the largest id of the group. NULL texts count as empty. A text is read in full
-    if its slot has a surviving key; one that shares a slot by chance turns out to be single.
+    if its length and prefix are marked; one marked by chance turns out to be single.
     """
-    read = _in_slots(docs, _surviving_slots(docs, text_col), text_col, "left_semi")
+    read = _read_in_full(docs, _surviving(docs, text_col), text_col)
     return (
         read.groupBy(full_hash(text_col).alias("text_sha256"))
         .agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size"))
@@ -89,18 +87,17 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text: the one with the largest id, or one of the rows that repeat it.
 
-    Texts outside the surviving slots are single and pass through without a shuffle. Which rows of the
-    others go is settled by ids and hashes alone. Whole rows are then spread by both, so copies of one
+    Texts outside the surviving groups are single and pass through without a shuffle. Which rows of the
+    others stay is settled by ids and hashes alone. Whole rows are then spread by both, so copies of one
     text never meet in a task.
     """
-    slots = _surviving_slots(docs, text_col)
-    found = _in_slots(docs, slots, text_col, "left_semi")
-    candidates = found.select(F.col(id_col).alias("id"), full_hash(text_col).alias("sha256"), F.struct(*docs.columns).alias("row"))
-    rows = candidates.select(F.col("id").alias("copy_id"), F.col("sha256").alias("text_sha256")).distinct()
-    copies = rows.join(repeated_texts(docs, id_col, text_col), "text_sha256").where(~F.col("copy_id").eqNullSafe(F.col("keep_id")))
-    is_copy = F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("sha256") == F.col("text_sha256"))
-    kept = candidates.join(copies.select("copy_id", "text_sha256"), is_copy, "left_anti").dropDuplicates(["id", "sha256"])
-    return _in_slots(docs, slots, text_col, "left_anti").unionByName(kept.select("row.*"))
+    surviving = _surviving(docs, text_col)
+    found = _read_in_full(docs, surviving, text_col)
+    # Ids are compared inside a struct, where NULL equals NULL.
+    rows = found.select(F.struct(F.col(id_col).alias("id")).alias("id"), full_hash(text_col).alias("sha256"), F.struct(*docs.columns).alias("row"))
+    stay = rows.groupBy(F.col("sha256").alias("keep_sha256")).agg(F.struct(F.max("id.id").alias("id")).alias("keep_id"))
+    kept = rows.join(stay, (F.col("id") == F.col("keep_id")) & (F.col("sha256") == F.col("keep_sha256")), "left_semi")
+    return _read_in_full(docs, surviving, text_col, "left_anti").unionByName(kept.dropDuplicates(["id", "sha256"]).select("row.*"))
 
 
 def run_exact_groups(spark: SparkSession, tables_root: str) -> DataFrame:
