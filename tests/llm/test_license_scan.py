@@ -1,8 +1,9 @@
 """License phrases against a plain search, and notices with their key phrases."""
 
 import re
+from random import Random
 
-from wahlstrom.llm.license_scan import PHRASES, find_licenses, license_report
+from wahlstrom.llm.license_scan import PHRASES, Template, find_licenses, license_report
 
 SCHEMA = "doc_id long, text string, licenses int, word string"
 TEXTS = [
@@ -47,3 +48,22 @@ def test_words_outside_the_key_phrases_count_for_the_score_alone(spark):
 
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_hundreds_of_templates_match_plain_search(spark):
+    random = Random(3)
+    alphabet = ["the", "license", "of", "é", "2", "0", *[f"w{i}" for i in range(12)]]
+    notices = tuple({Template(f"n{i}", " ".join(random.choices(alphabet, k=random.randint(1, 5)))) for i in range(300)})
+    texts = [" ".join(random.choices(alphabet, k=random.randint(0, 80))) for _ in range(60)]
+    rows = [(i, text, 1, "w") for i, text in enumerate(texts)]
+    found = find_licenses(spark.createDataFrame(rows, SCHEMA), PHRASES, notices).collect()
+    for row in found:
+        words = texts[row.doc_id].split()
+        expected = sorted((t.label, i) for t in PHRASES + notices for i in range(len(words)) if words[i : i + len(t.words)] == t.words)
+        assert sorted((place.label, place.first_word) for place in row.licenses) == expected
+        assert all(place.score == 1 for place in row.licenses)
+
+
+def test_index_is_a_constant_of_the_plan(spark):
+    found = find_licenses(spark.range(3).selectExpr("id", "concat('mit license ', id) AS text"))
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -1,18 +1,21 @@
 """License notices in texts, found through a positional index of rare words.
 
 A template is a phrase or notice with its label. Of the words in each template's key phrases, the
-index holds the one that the fewest documents contain, with its position. A text is looked up by
-those rare words only: one at place ``p`` proposes a start ``p - position``, the second rarest must
-stand at its own relative position, and then the rest of the key phrases. The template's other words
-count for the score alone, so what else the corpus holds never decides whether a notice is found.
-Everything is an expression on the row, so no text is shuffled and a frequent notice is no hot key.
+index holds the two that the fewest documents contain: for every word, the templates that have it and
+its position there. A text is looked up by its own words. One at place ``p`` proposes a start
+``p - position`` for each of its postings, and only starts that both rare words of a template propose
+are checked against the key phrases. So a text costs as much as it has rare words, however many
+templates there are. A template's other words count for the score alone, so what else the corpus holds
+never decides whether a notice is found. Everything is an expression on the row: no text is shuffled
+and a frequent notice is no hot key.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +92,18 @@ def rare_positions(docs: DataFrame, templates: tuple[Template, ...], text_col: s
     return [sorted(dict(t.verified()), key=lambda i: (-idf[t.words[i]], i)) for t in templates]
 
 
+def _postings(templates: tuple[Template, ...], positions: list[int]) -> dict[str, list[dict[str, int]]]:
+    """For each word, the templates (by number) that have it at their given position."""
+    found = defaultdict(list)
+    for number, (template, position) in enumerate(zip(templates, positions, strict=True)):
+        found[template.words[position]].append({"template": number, "position": position})
+    return dict(found)
+
+
+def _constant(value: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``licenses``: every place of a template, in no set order.
 
@@ -98,49 +113,65 @@ def find_licenses(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, noti
     """
     templates = phrases + notices
     ranked = rare_positions(docs, templates, text_col)
-    rarest = sorted({template.words[order[0]] for template, order in zip(templates, ranked, strict=True)})
-
-    def places(template: Template, order: list[int], words: Column, hits: Column) -> Column:
-        """Starts proposed by the rarest word, kept if all that must match does, the next rarest first.
-
-        A text may begin with a key phrase, so a start can lie before its first word.
-        """
-
-        def word_at(start: Column, position: int) -> Column:
-            return F.get(words, start + position)
-
-        def matches(start: Column) -> Column:
-            agree = [word_at(start, position) == template.words[position] for position in order[1:] or order]
-            return F.coalesce(reduce(Column.__and__, agree), F.lit(False))
-
-        def place(start: Column) -> Column:
-            score = F.lit(1.0)
-            if template.keys:
-                agree = [F.when(word_at(start, i) == word, 1.0).otherwise(0.0) for i, word in enumerate(template.words)]
-                score = sum(agree[1:], agree[0]) / len(agree)
-            return F.struct(
-                F.lit(template.label).alias("label"),
-                F.lit(template in phrases).alias("is_phrase"),
-                F.greatest(start, F.lit(0)).cast("long").alias("first_word"),
-                score.alias("score"),
+    rarest = _postings(templates, [order[0] for order in ranked])
+    next_rarest = _postings(templates, [order[min(1, len(order) - 1)] for order in ranked])
+    known = _constant(
+        [
+            {
+                "label": template.label,
+                "is_phrase": number < len(phrases),
+                "words": template.words,
+                "keys": [{"position": position, "word": word} for position, word in template.verified()],
+            }
+            for number, template in enumerate(templates)
+        ],
+        "array<struct<label: string, is_phrase: boolean, words: array<string>, keys: array<struct<position: int, word: string>>>>",
+    )
+    words = F.col("__words")
+    # A text may begin with a key phrase, so a start can lie before its first word.
+    before = max(len(template.words) for template in templates)
+
+    def proposed(postings: dict[str, list[dict[str, int]]]) -> Column:
+        """Template and start, as one number, of every posting of the text's words."""
+        index = _constant(postings, "map<string, array<struct<template: int, position: int>>>")
+        at = F.transform(words, lambda word, i: F.struct(word.alias("word"), i.cast("long").alias("at")))
+        hits = F.filter(at, lambda hit: hit["word"].isin(*postings))
+        return F.flatten(
+            F.transform(
+                hits,
+                lambda hit: F.transform(
+                    F.element_at(index, hit["word"]),
+                    lambda posting: F.shiftleft(posting["template"].cast("long"), 32) + hit["at"] - posting["position"] + before,
+                ),
             )
-
-        own = F.filter(hits, lambda hit: hit["word"] == template.words[order[0]])
-        starts = F.transform(own, lambda hit: hit["at"] - order[0])
-        return F.transform(F.filter(starts, matches), place)
+        )
+
+    def place(code: Column) -> Column:
+        start = (code.bitwiseAND(F.lit((1 << 32) - 1)) - before).cast("int")
+        return F.struct(F.get(known, F.shiftright(code, 32).cast("int")).alias("template"), start.alias("start"))
+
+    def has_keys(found: Column) -> Column:
+        agree = F.forall(found["template"]["keys"], lambda key: F.get(words, found["start"] + key["position"]) == key["word"])
+        return F.coalesce(agree, F.lit(False))
+
+    def described(found: Column) -> Column:
+        own = found["template"]["words"]
+        agree = F.filter(own, lambda word, i: F.get(words, found["start"] + i) == word)
+        return F.struct(
+            found["template"]["label"].alias("label"),
+            found["template"]["is_phrase"].alias("is_phrase"),
+            F.greatest(found["start"], F.lit(0)).cast("long").alias("first_word"),
+            (F.size(agree) / F.size(own)).alias("score"),
+        )
 
     kept = [c for c in docs.columns if c not in ("n_words", "licenses")]
     worded = docs.select(*kept, text_words(text_col).alias("__words"))
-    looked_up = F.array(*map(F.lit, rarest))
-    at = F.filter(
-        F.transform(F.col("__words"), lambda word, i: F.struct(word.alias("word"), i.alias("at"))),
-        lambda hit: hit["word"].isin(*rarest),
-    )
-    # Most texts hold no rare word and end here.
-    hit = worded.withColumn("__hits", F.when(F.arrays_overlap("__words", looked_up), at))
-    found = F.concat(*[places(t, order, F.col("__words"), F.col("__hits")) for t, order in zip(templates, ranked, strict=True)])
+    # Most texts lack a rare word and end here.
+    in_doubt = F.arrays_overlap(words, F.array(*map(F.lit, rarest))) & F.arrays_overlap(words, F.array(*map(F.lit, next_rarest)))
+    starts = F.array_intersect(proposed(rarest), proposed(next_rarest))
+    found = F.transform(F.filter(F.transform(starts, place), has_keys), described)
     empty = F.array().cast("array<struct<label: string, is_phrase: boolean, first_word: bigint, score: double>>")
-    return hit.select(*kept, F.size("__words").cast("long").alias("n_words"), F.coalesce(F.when(F.size("__hits") > 0, found), empty).alias("licenses"))
+    return worded.select(*kept, F.size(words).cast("long").alias("n_words"), F.coalesce(F.when(in_doubt, found), empty).alias("licenses"))
 
 
 def license_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
