@@ -225,6 +225,60 @@ def test_compaction_between_ingests_keeps_every_row(spark, scratch, monkeypatch)
     assert rows_of(ingest.read_activity_silver(spark, target)[0]) == rows_of(parliament.activities_silver(f))
 
 
+def test_video_compaction_between_ingests_keeps_every_row(spark, scratch, monkeypatch):
+    p = polls(spark)
+    landing = scratch + "/landing"
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    target.files_per_trigger = 1
+    assert ingest.compact_video_silver(spark, target).count() == 0
+    land(p.where("poll_id <= 3"), landing)
+    ingest.run_video_ingest_stream(spark, landing, target)
+
+    def silver():
+        return rows_of(ingest.read_video_silver(spark, target, with_lineage=True))
+
+    def n_files():
+        return ingest._video_rows(spark, target).select("data_file").distinct().count()
+
+    before = silver()
+    assert n_files() == 2
+
+    def stops(df, path, by):
+        if path == target.compactions:
+            raise RuntimeError("stopped")
+        write(df, path, by)
+
+    write = ingest._write_batch
+    monkeypatch.setattr(ingest, "_write_batch", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.compact_video_silver(spark, target)
+    monkeypatch.undo()
+    assert silver() == before
+    report = rows_of(ingest.compact_video_silver(spark, target))
+    assert sum(r[1] for r in report) == len(before)
+    assert n_files() == 1
+    assert rows_of(ingest.compact_video_silver(spark, target)) == report
+    assert silver() == before
+    later = p.where("poll_id = 1").withColumn("file_path", F.lit("p7"))
+    land(later, landing)
+    ingest.run_video_ingest_stream(spark, landing, target)
+    expected = rows_of(video.ingested_silver(p.where("poll_id <= 3").union(later), with_lineage=False))
+    assert rows_of(ingest.read_video_silver(spark, target)) == expected
+    assert n_files() == 2
+    ingest.compact_video_silver(spark, target)
+    assert rows_of(ingest.read_video_silver(spark, target)) == expected
+
+
+def test_replaced_video_files_are_not_read(spark, scratch):
+    landing = scratch + "/landing"
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    land(polls(spark), landing)
+    ingest.run_video_ingest_stream(spark, landing, target)
+    ingest.compact_video_silver(spark, target)
+    plan = ingest.read_video_silver(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert f"dynamicpruningexpression({ingest.BATCH_COLUMN}" in plan
+
+
 def test_json_documents_give_the_same_videos(spark, scratch):
     p = polls(spark)
     target = ingest.VideoIngest.under(scratch + "/lake")

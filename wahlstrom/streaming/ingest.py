@@ -146,7 +146,10 @@ def incremental_ingest(
 
 @dataclass
 class VideoIngest:
-    """Locations of the video ingest: silver, file ledger and stream checkpoint."""
+    """Locations of the video ingest: silver, file ledger and stream checkpoint.
+
+    Compacted rows stand in a folder of their own, because streams watch silver for new files.
+    """
 
     silver: str
     ledger: str
@@ -158,6 +161,14 @@ class VideoIngest:
         lake = lake.rstrip("/")
         return cls(f"{lake}/silver/videos", f"{lake}/silver/video_file_ledger", f"{lake}/_checkpoints/video_ingest")
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.silver}_compacted"
+
+    @property
+    def compactions(self) -> str:
+        return f"{self.silver}_compactions"
+
 
 SILVER_WITH_LINEAGE = StructType(
     list(schemas.VIDEOS_SILVER.fields)
@@ -192,12 +203,64 @@ def process_video_batch(batch: DataFrame, batch_key: str, target: VideoIngest) -
         gated.unpersist()
 
 
+VIDEO_COMPACTIONS = schemas.columns("replaced string, compaction string")
+
+
+def _batches_to_compact(spark: SparkSession, target: VideoIngest) -> DataFrame:
+    """Finished batches of silver that no compaction has replaced."""
+    finished = read_ledger(spark, target.ledger).where("status = 'passed'").select(BATCH_COLUMN).distinct()
+    if not path_exists(spark, target.compactions):
+        return finished
+    replaced = writers.read_back(spark, target.compactions, VIDEO_COMPACTIONS).select(F.col("replaced").alias(BATCH_COLUMN))
+    return finished.join(replaced, BATCH_COLUMN, "left_anti")
+
+
+def _video_rows(spark: SparkSession, target: VideoIngest) -> DataFrame:
+    """Silver with ``data_file``, the file that holds a row. Files of replaced batches are not read."""
+    names = SILVER_WITH_LINEAGE.names
+    data_file = F.col("_metadata.file_path").alias("data_file")
+    rows = spark.read.schema(SILVER_WITH_LINEAGE).parquet(target.silver).select(*names, data_file)
+    if not path_exists(spark, target.compactions):
+        return rows
+    recent = rows.join(_batches_to_compact(spark, target), BATCH_COLUMN, "left_semi")
+    with_key = StructType([*SILVER_WITH_LINEAGE.fields, VIDEO_COMPACTIONS["compaction"]])
+    compacted = spark.read.schema(with_key).parquet(target.compacted).select(*names, "compaction", data_file)
+    listed = writers.read_back(spark, target.compactions, VIDEO_COMPACTIONS).select("compaction").distinct()
+    return recent.unionByName(compacted.join(listed, "compaction", "left_semi").drop("compaction"))
+
+
 def read_video_silver(spark: SparkSession, target: VideoIngest, with_lineage: bool = False) -> DataFrame:
+    schema = SILVER_WITH_LINEAGE if with_lineage else schemas.VIDEOS_SILVER
     if not path_exists(spark, target.silver):
-        empty = spark.createDataFrame([], SILVER_WITH_LINEAGE)
-        return empty if with_lineage else sql.project(empty, sql.columns_of(schemas.VIDEOS_SILVER))
-    df = writers.read_back(spark, target.silver, SILVER_WITH_LINEAGE)
-    return df if with_lineage else sql.project(df, sql.columns_of(schemas.VIDEOS_SILVER))
+        return spark.createDataFrame([], schema)
+    return sql.project(_video_rows(spark, target), sql.columns_of(schema))
+
+
+def compact_video_silver(spark: SparkSession, target: VideoIngest) -> DataFrame:
+    """Merge the files of all batches since the last compaction into few large ones, and report them.
+
+    Every row is written anew once, however often this runs. One last write lists the batches that
+    the new files replace, so a stop before leaves the old files in force and one after the new ones.
+    Replaced files stay until the lake's retention removes them.
+    """
+    batches = _batches_to_compact(spark, target)
+    if path_exists(spark, target.silver) and not batches.isEmpty():
+        key = F.lit(f"compact-{uuid.uuid4().hex[:12]}").alias("compaction")
+        rows = spark.read.schema(SILVER_WITH_LINEAGE).parquet(target.silver).join(batches, BATCH_COLUMN, "left_semi")
+        _write_batch(rows.select("*", key).hint("rebalance"), target.compacted, ["compaction"])
+        _write_batch(batches.select(F.col(BATCH_COLUMN).alias("replaced"), key).coalesce(1), target.compactions, ["compaction"])
+    return video_files_report(spark, target)
+
+
+def video_files_report(spark: SparkSession, target: VideoIngest) -> DataFrame:
+    """Rows and data files of every day of polls in video silver."""
+    if path_exists(spark, target.silver):
+        rows = _video_rows(spark, target)
+    else:
+        rows = spark.createDataFrame([], SILVER_WITH_LINEAGE).withColumn("data_file", F.lit(""))
+    return rows.groupBy(F.to_date("polled_at").alias("polled_on")).agg(
+        F.count("*").alias("n_rows"), F.count_distinct("data_file").alias("n_files")
+    )
 
 
 def run_video_ingest_stream(
@@ -459,6 +522,13 @@ def run_activity_compaction(spark: SparkSession, tables_root: str) -> DataFrame:
     return compact_activity_silver(spark, target)
 
 
+def run_video_compaction(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Ingest the landed poll files, then merge the small files of all batches."""
+    target = VideoIngest.under(session.run_lake(spark, tables_root, "video_compaction"))
+    run_video_ingest_stream(spark, session.table_path(tables_root, "video_polls"), target)
+    return compact_video_silver(spark, target)
+
+
 def run_video_refresh(spark: SparkSession, tables_root: str) -> DataFrame:
     """Land every poll as a JSON document, ingest the documents and publish the channel summary."""
     from wahlstrom.sinks.serving import ServingTarget
