@@ -3,6 +3,9 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
+from wahlstrom.llm import exact_dedup
 from wahlstrom.llm.exact_dedup import drop_exact_copies, exact_groups
 
 SCHEMA = "doc_id long, text string, keep_id string, slot int"
@@ -22,7 +25,9 @@ ROWS = [
 ]
 
 
-def test_groups_match_plain_grouping(spark):
+@pytest.mark.parametrize("largest", [1, 1000])
+def test_groups_match_plain_grouping(spark, monkeypatch, largest):
+    monkeypatch.setattr(exact_dedup, "LARGEST_GROUPS", largest)
     ids = defaultdict(list)
     for doc_id, text, *_ in ROWS:
         ids[text or ""].append(doc_id)

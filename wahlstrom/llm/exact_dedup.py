@@ -16,6 +16,8 @@ from wahlstrom.llm.lookup import marked, marks_of
 from wahlstrom.sources.files import read_table
 
 PREFIX_CHARS = 256
+#: Groups that are broadcast, the largest first. Any other holds at most this fraction of all rows.
+LARGEST_GROUPS = 1000
 
 
 def _text(text_col: str) -> Column:
@@ -74,11 +76,18 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     hashed = docs.select(F.col(id_col), full_hash(text_col).alias("text_sha256"))
     groups = repeated_texts(docs, id_col, text_col)
-    keep = F.when(F.col("group_size").isNull(), F.col(id_col)).otherwise(F.col("keep_id"))
-    return hashed.join(groups, "text_sha256", "left").select(
+    largest = groups.orderBy(F.desc("group_size")).limit(LARGEST_GROUPS).select("text_sha256", F.struct("keep_id", "group_size").alias("large"))
+    rows = hashed.join(F.broadcast(largest), "text_sha256", "left")
+    # Rows of the largest groups are done. They are spread by id, as a shorter hash that meets no group.
+    meets = F.when(F.col("large").isNull(), F.col("text_sha256")).otherwise(F.hex(F.xxhash64(id_col)))
+    others = groups.select(F.col("text_sha256").alias("group_sha256"), F.struct("keep_id", "group_size").alias("other"))
+    own = F.coalesce("large", "other")
+    found = rows.join(others, meets == F.col("group_sha256"), "left").withColumn("group", own)
+    keep = F.when(F.col("group").isNull(), F.col(id_col)).otherwise(F.col("group.keep_id"))
+    return found.select(
         id_col,
         keep.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("group.group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col(id_col).eqNullSafe(keep).alias("kept"),
         "text_sha256",
     )
