@@ -39,9 +39,12 @@ def pack_marks(bits: int, shorts: np.ndarray) -> bytes:
 
 
 def gather_marks(bits: int, rows: DataFrame) -> np.ndarray:
-    """All buckets' marks (``bucket``, ``packed``) as one array of fixed size."""
+    """All buckets' marks (``bucket``, ``packed``) as one array of fixed size.
+
+    There is one row for each bucket at most, so they are collected in one job: 16 MB at any corpus size.
+    """
     marks = np.zeros((1 << bits, (1 << MARK_BITS - bits) // 8), np.uint8)
-    for row in rows.toLocalIterator():
+    for row in rows.collect():
         marks[row["bucket"]] = np.frombuffer(row["packed"], np.uint8)
     return marks.ravel()
 
