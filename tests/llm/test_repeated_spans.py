@@ -1,10 +1,12 @@
 """Removed repeats against a search through all strings of 100 bytes."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
-from wahlstrom.llm.repeated_spans import anchors, matched_extents, part_known, prefix_intervals, remove_repeats, strings_at
+from wahlstrom.llm import repeated_spans
+from wahlstrom.llm.repeated_spans import anchors, matched_extents, part_known, part_places, prefix_intervals, remove_repeats, strings_at
 
 SCHEMA = "doc_id long, text string, begin int, removed int"
 
@@ -60,7 +62,7 @@ def test_a_shared_passage_with_different_edges_is_sent_once():
     source = random.Random(8)
     passage, *edges = ["".join(source.choices("abcdefgh", k=150)).encode() for _ in range(401)]
     texts = [before + passage + after for before, after in zip(edges[::2], edges[1::2], strict=True)]
-    found = [strings_at(i, np.ones(len(at), bool), counts, hashes) for i, _, at, _, _, counts, hashes in anchors(texts)]
+    found = [strings_at(i, np.ones(len(at), bool), counts, hashes, start) for i, _, at, _, _, counts, hashes, start in anchors(texts)]
     parted = part_known(np.concatenate(found))
     earliest, known = parted[parted["known"] == 0], parted[parted["known"] == 1]
     assert len(earliest) == len(np.unique(earliest["hash"])) == len({text[i : i + 100] for text in texts for i in range(351)})
@@ -74,6 +76,43 @@ def test_anchors_fill_buckets_evenly():
     assert np.bincount((grams >> np.uint64(60)).astype(int), minlength=16).max() < 2 * len(grams) / 16
 
 
+def test_stretches_of_a_long_text_have_the_anchors_of_the_whole(monkeypatch):
+    text = "".join(random.Random(10).choices("abcdefgh", k=20_000)).encode()
+    (_, _, at, grams, around, counts, hashes, _), *others = anchors([text])
+    assert not others
+    whole = set(zip(at.tolist(), grams.tolist(), around.tolist(), strict=True))
+    strings = strings_at(0, np.ones(len(at), bool), counts, hashes, 0)
+    for size in (1, 70, 999, 19_900):
+        monkeypatch.setattr(repeated_spans, "BYTES_AT_ONCE", size)
+        cut = text[: 2000 if size == 1 else None]
+        found = list(anchors([cut]))
+        assert len(found) == -(-(len(cut) - 99) // size)
+        if cut is not text:
+            continue
+        assert {one for _, _, at, grams, around, *_ in found for one in zip(at.tolist(), grams.tolist(), around.tolist(), strict=True)} == whole
+        parts = [strings_at(0, np.ones(len(at), bool), counts, hashes, start) for _, _, at, _, _, counts, hashes, start in found]
+        assert (np.concatenate(parts) == strings).all()
+
+
+def test_long_texts_take_bounded_memory():
+    text = random.Random(11).randbytes(8_000_000)
+    tracemalloc.start()
+    n = sum(len(at) for _, _, at, *_ in anchors([text]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n > len(text) / 70
+    assert most < 100_000_000
+
+
+def test_a_passage_of_all_documents_is_sent_once():
+    places = np.zeros(5000, repeated_spans._PLACE)
+    places["around"], places["doc"], places["at"] = 7, np.arange(5000)[::-1], 90
+    grams, earliest, later = part_places(np.full(5000, 3, np.uint64), places)
+    assert (grams.tolist(), earliest["doc"].tolist()) == ([3], [0])
+    assert later[["doc", "begin", "end"]].tolist() == [(i, 22, 190) for i in range(1, 5000)]
+    assert len(np.unique(later["hash"])) == 4999
+
+
 def test_repeated_and_null_ids(spark):
     text = "".join(random.Random(6).choices("abcdefgh", k=300))
     docs = spark.createDataFrame([(1, text, 0, 0), (1, text, 0, 0), (2, text, 0, 0)], SCHEMA)

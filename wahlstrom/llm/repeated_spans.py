@@ -39,7 +39,8 @@ LEFT = LENGTH - GRAM  # bytes before an anchor that a string may take in
 AROUND = LEFT + LENGTH
 BYTES_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 1000
-#: Grams with more different surroundings are not sorted in one task.
+CONTEXTS_AT_ONCE = 100_000
+#: Grams with different surroundings at more places than this are not sorted in one task.
 MOST_CONTEXTS = 10_000
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 12, dtype=np.uint64) | np.uint64(1)
@@ -48,6 +49,8 @@ _CONTEXT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("left", "u
 #: A string, or a stretch of strings already known to occur earlier.
 _STRING = np.dtype([("known", "u1"), ("hash", "<u8"), ("doc", "<i8"), ("begin", "<u4"), ("end", "<u4")])
 
+Anchors = tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]
+
 
 def _doubled(hashes: np.ndarray, length: int, step: int) -> np.ndarray:
     """Hashes of strings twice as long, from those of ``length`` bytes."""
@@ -55,28 +58,36 @@ def _doubled(hashes: np.ndarray, length: int, step: int) -> np.ndarray:
     return joined ^ (joined >> np.uint64(31))
 
 
-def anchors(texts: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text of at least ``LENGTH`` bytes: its place in the list, itself, and its anchors.
+def anchors(texts: list[bytes]) -> Iterator[Anchors]:
+    """The anchors of texts of at least ``LENGTH`` bytes, for each stretch of a text that is hashed at once.
 
-    Anchors are given as starts, hashes of their grams and hashes of their surroundings, which are
-    the bytes that any string with this anchor can take in. The number of strings with each anchor
-    follows, in the order of the text, and the hashes of all 64 bytes in a row.
+    Given are the text's place in the list, the text itself, and its anchors as starts, hashes of their
+    grams and hashes of their surroundings, which are the bytes that any string with this anchor can
+    take in. The number of strings with each anchor follows, in the order of the text, then the hashes
+    of all 64 bytes in a row and the start of the first string. Hashing takes some 90 bytes of memory
+    for each byte, so long texts are taken in stretches; an anchor may be found in two of them.
     """
-    waiting: list[int] = []
+    waiting: list[tuple[int, bytes, int, int]] = []
     size = 0
     for i, text in enumerate(texts):
-        if len(text) >= LENGTH:
-            waiting.append(i)
-            size += len(text)
-        if waiting and (size > BYTES_AT_ONCE or i == len(texts) - 1):
-            yield from _anchors([(k, texts[k]) for k in waiting])
-            waiting, size = [], 0
+        strings = len(text) - LENGTH + 1
+        for begin in range(0, strings, BYTES_AT_ONCE):
+            end = min(begin + BYTES_AT_ONCE, strings)
+            if waiting and size + end - begin > BYTES_AT_ONCE:
+                yield from _anchors(waiting)
+                waiting, size = [], 0
+            waiting.append((i, text, begin, end))
+            size += end - begin + LENGTH
     if waiting:
-        yield from _anchors([(k, texts[k]) for k in waiting])
+        yield from _anchors(waiting)
 
 
-def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    data = np.frombuffer(b"".join(text for _, text in texts), np.uint8).astype(np.uint64)
+def _anchors(stretches: list[tuple[int, bytes, int, int]]) -> Iterator[Anchors]:
+    """Anchors of the strings that start from ``begin`` to before ``end`` in each text."""
+    # With each stretch go the bytes that surroundings of its anchors can reach.
+    regions = [(max(0, begin - LEFT), min(len(text), end + AROUND)) for _, text, begin, end in stretches]
+    joined = b"".join(text[low:high] for (_, text, *_), (low, high) in zip(stretches, regions, strict=True))
+    data = np.frombuffer(joined, np.uint8).astype(np.uint64)
     hashes, by_length, length = (data + np.uint64(1)) * _FACTORS[0], {}, 1
     while length < 128 and len(hashes) > length:
         hashes = _doubled(hashes, length, length.bit_length())
@@ -93,51 +104,73 @@ def _anchors(texts: list[tuple[int, bytes]]) -> Iterator[tuple[int, bytes, np.nd
         width *= 2
     rest = LEFT + 1 - width
     least = (np.minimum(least[:-rest], least[rest:]) if rest else least) & np.uint64(0xFFFFFFFF)
-    begin = 0
-    for i, text in texts:
-        end = begin + len(text)
-        own = least[begin : end - LENGTH + 1].astype(np.int64)
+    start = 0
+    for (i, text, begin, end), (low, high) in zip(stretches, regions, strict=True):
+        stop, shift = start + high - low, start - low
+        own = least[begin + shift : end + shift].astype(np.int64)
         first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         at = own[first]
         around = np.zeros(len(at), np.uint64)
-        inner = (at - LEFT >= begin) & (at + LENGTH <= end)
+        inner = (at - LEFT >= start) & (at + LENGTH <= stop)
         if inner.any():
             around[inner] = by_length[128][at[inner] - LEFT] * _FACTORS[9] + by_length[64][at[inner] + LENGTH - 64]
         for k in np.flatnonzero(~inner):
-            left, right = max(begin, at[k] - LEFT) - begin, min(end, at[k] + LENGTH) - begin
-            digest = hashlib.blake2b(text[left:right], digest_size=8, salt=int(at[k] - begin - left).to_bytes(2, "little"))
+            left, right = max(start, at[k] - LEFT), min(stop, at[k] + LENGTH)
+            digest = hashlib.blake2b(joined[left:right], digest_size=8, salt=int(at[k] - left).to_bytes(2, "little"))
             around[k] = int.from_bytes(digest.digest(), "little")
         # Anchors have small hashes; mixed once more, they fill all buckets and marks alike.
         mixed = (grams[at] ^ (grams[at] >> np.uint64(32))) * _FACTORS[8]
-        yield i, text, at - begin, mixed ^ (mixed >> np.uint64(32)), around, np.diff(first, append=len(own)), by_length[64][begin : end - 63]
-        begin = end
+        mixed ^= mixed >> np.uint64(32)
+        counts = np.diff(first, append=len(own))
+        yield i, text, at - shift, mixed, around, counts, by_length[64][begin + shift : end + shift + LENGTH - 64], begin
+        start = stop
 
 
-def strings_at(doc: int, chosen: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """All strings of a text whose anchors are chosen, from what ``anchors`` gives."""
+def strings_at(doc: int, chosen: np.ndarray, counts: np.ndarray, hashes: np.ndarray, start: int) -> np.ndarray:
+    """All strings of a stretch whose anchors are chosen, from what ``anchors`` gives."""
     begin = np.flatnonzero(np.repeat(chosen, counts))
     strings = np.zeros(len(begin), _STRING)
     strings["hash"] = hashes[begin] * _FACTORS[9] + hashes[begin + LENGTH - 64]
-    strings["doc"], strings["begin"], strings["end"] = doc, begin, begin + LENGTH
+    strings["doc"], strings["begin"], strings["end"] = doc, begin + start, begin + start + LENGTH
     return strings
 
 
-def part_known(strings: np.ndarray) -> np.ndarray:
-    """The earliest of equal strings, and the others joined to stretches that are known to occur earlier.
+def joined_stretches(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Stretches known to occur earlier, joined where they touch; a later begin has no earlier end.
 
-    A stretch has a hash of its place, so that those of a frequent string are spread.
+    Each has a hash of its place, so that those of a frequent string are spread.
     """
+    order = np.lexsort([end, begin, doc])
+    doc, begin, end = doc[order], begin[order], end[order]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (begin[1:] > end[:-1]))[: len(doc)]
+    joined = np.zeros(np.count_nonzero(new), _STRING)
+    joined["doc"], joined["begin"], joined["end"] = doc[new], begin[new], end[np.append(new[1:], True)[: len(doc)]]
+    place = (joined["doc"].astype(np.uint64) * _FACTORS[0] + joined["begin"]) * _FACTORS[1]
+    joined["known"], joined["hash"] = 1, (place ^ (place >> np.uint64(31))) * _FACTORS[2]
+    return joined
+
+
+def part_known(strings: np.ndarray) -> np.ndarray:
+    """The earliest of equal strings, and the others joined to stretches that are known to occur earlier."""
     strings = sorted_distinct(strings)
     again = np.append(False, (strings["hash"][1:] == strings["hash"][:-1]) & (strings["known"][1:] == 0))[: len(strings)]
     again &= strings["known"] == 0
     later = strings[again]
-    later = later[np.lexsort([later["begin"], later["doc"]])]
-    new = np.append(True, (later["doc"][1:] != later["doc"][:-1]) | (later["begin"][1:] > later["end"][:-1]))[: len(later)]
-    joined = later[new]
-    joined["end"] = later["end"][np.append(new[1:], True)[: len(later)]]
-    place = (joined["doc"].astype(np.uint64) * _FACTORS[0] + joined["begin"]) * _FACTORS[1]
-    joined["known"], joined["hash"] = 1, (place ^ (place >> np.uint64(31))) * _FACTORS[2]
-    return np.concatenate([strings[~again], joined])
+    return np.concatenate([strings[~again], joined_stretches(later["doc"], later["begin"], later["end"])])
+
+
+def part_places(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The earliest place of each surroundings, with the hash of its gram, and the stretches around all later ones."""
+    order = np.lexsort([places["at"], places["doc"], places["around"], grams])
+    grams, places = grams[order], places[order]
+    same = np.append(False, (grams[1:] == grams[:-1]) & (places["around"][1:] == places["around"][:-1]))[: len(places)]
+    twice = same & np.append(False, (places["doc"][1:] == places["doc"][:-1]) & (places["at"][1:] == places["at"][:-1]))[: len(places)]
+    return grams[~same], places[~same], _surroundings(places[same & ~twice])
+
+
+def _surroundings(places: np.ndarray) -> np.ndarray:
+    at = places["at"].astype(np.int64)
+    return joined_stretches(places["doc"], np.maximum(at - LEFT, 0), at + LENGTH)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +247,16 @@ def repeated_bytes(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataF
     bits = bucket_bits(spark)
     beyond = 1 << bits  # buckets from here on are for crowded grams
 
-    def read(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def read(batch: pa.RecordBatch) -> Iterator[Anchors]:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for i, *rest in anchors([(text or "").encode() for text in batch.column(1).to_pylist()]):
             yield ids[i], *rest
 
+    def beside(strings: np.ndarray) -> pa.RecordBatch:
+        """Strings and stretches in buckets of their own."""
+        buckets, packed = in_buckets(bits, strings["hash"], strings).columns
+        return pa.RecordBatch.from_arrays([pc.add(buckets, pa.scalar(beyond, pa.int32())), packed], names=["bucket", "packed"])
+
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             hashes, parts = [np.empty(0, np.uint64)], [np.empty(0, _PLACE)]
@@ -227,20 +265,28 @@ def repeated_bytes(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataF
                 part["gram"], part["around"], part["doc"], part["at"] = short(bits, grams), around, doc, at
                 parts.append(part)
                 hashes.append(grams)
-            yield in_buckets(bits, np.concatenate(hashes), np.concatenate(parts))
+            # Only the earliest places meet those of other tasks, however often a passage occurs here.
+            grams, places, later = part_places(np.concatenate(hashes), np.concatenate(parts))
+            yield in_buckets(bits, grams, places)
+            yield beside(later)
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         """Later occurrences of the same surroundings, and marks of grams that have several or too many."""
-        places = sorted_distinct(np.frombuffer(b"".join(group["packed"]), _PLACE))
-        gram = places["gram"]
-        again = np.append(False, (gram[1:] == gram[:-1]) & (places["around"][1:] == places["around"][:-1]))[: len(places)]
-        several, counts = np.unique(gram[~again], return_counts=True)
-        kinds = {0: several[counts > 1], beyond: several[counts > most_contexts]}
-        later = places[again]
-        at = later["at"].astype(np.int64)
-        found = pd.DataFrame({"id": later["doc"], "begin": np.maximum(at - LEFT, 0), "end": at + LENGTH})
-        marks = pd.DataFrame([(group["bucket"].iloc[0] + kind, pack_marks(bits, own)) for kind, own in kinds.items() if len(own)], columns=["bucket", "packed"])
-        return pd.concat([marks, found]).astype({"bucket": "Int32", "id": "Int64", "begin": "Int64", "end": "Int64"})
+        marks = []
+        if group["bucket"].iloc[0] >= beyond:
+            later = np.frombuffer(b"".join(group["packed"]), _STRING)
+        else:
+            places = sorted_distinct(np.frombuffer(b"".join(group["packed"]), _PLACE))
+            gram = places["gram"]
+            again = np.append(False, (gram[1:] == gram[:-1]) & (places["around"][1:] == places["around"][:-1]))[: len(places)]
+            found, counts = np.unique(gram, return_counts=True)
+            several = np.unique(gram[~again], return_counts=True)[1] > 1
+            # As many contexts as places would meet in one task, equal ones from different tasks included.
+            kinds = {0: found[several], beyond: found[several & (counts > most_contexts)]}
+            marks = [(group["bucket"].iloc[0] + kind, pack_marks(bits, own)) for kind, own in kinds.items() if len(own)]
+            later = _surroundings(places[again])
+        known = pd.DataFrame({"id": later["doc"], "begin": later["begin"], "end": later["end"]})
+        return pd.concat([pd.DataFrame(marks, columns=["bucket", "packed"]), known]).astype({"bucket": "Int32", "id": "Int64", "begin": "Int64", "end": "Int64"})
 
     spans = "id long, begin long, end long"
     met = docs.mapInArrow(place, PACKED).groupBy("bucket").applyInPandas(meet, f"{PACKED}, {spans}").checkpoint()
@@ -250,36 +296,38 @@ def repeated_bytes(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataF
 
     def choose(batch: pa.RecordBatch, strings: list[np.ndarray]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
         """Anchors whose contexts are wanted; ``strings`` takes those of crowded grams."""
-        for doc, text, at, grams, around, counts, hashes in read(batch):
+        for doc, text, at, grams, around, counts, hashes, start in read(batch):
             wanted = is_marked(marks.value, grams)
             if crowded.value is not None and (many := is_marked(crowded.value, grams)).any():
-                strings.append(strings_at(doc, many, counts, hashes))
+                strings.append(part_known(strings_at(doc, many, counts, hashes, start)))
                 wanted &= ~many
             yield doc, text, at[wanted], grams[wanted], around[wanted]
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            hashes, parts, known = [np.empty(0, np.uint64)], [np.empty(0, _CONTEXT)], set()
             strings: list[np.ndarray] = []
-            for doc, text, at, grams, around in sorted(choose(batch, strings), key=lambda found: found[0]):
-                wanted = np.ones(len(at), bool)
+            chosen = sorted(choose(batch, strings), key=lambda found: found[0])
+            if chosen:
                 # The first occurrence of the same surroundings stands for all.
-                for i in range(len(at)):
-                    if (seen := (int(grams[i]), int(around[i]))) in known:
-                        wanted[i] = False
-                    known.add(seen)
-                at, grams = at[wanted], grams[wanted]
-                part = np.empty(len(at), _CONTEXT)
-                part["gram"], part["doc"], part["at"] = grams, doc, at
-                part["left"], part["right"] = np.minimum(at, LEFT), np.minimum(len(text) - at, LENGTH)
-                part["text"] = [text[max(0, i - LEFT) : i + LENGTH] for i in at.tolist()]
-                parts.append(part)
-                hashes.append(grams)
-            yield in_buckets(bits, np.concatenate(hashes), np.concatenate(parts))
+                every = np.rec.fromarrays([np.concatenate([found[k] for found in chosen]) for k in (3, 4)])
+                wanted = np.zeros(len(every), bool)
+                wanted[np.unique(every, return_index=True)[1]] = True
+                ends = np.cumsum([len(found[2]) for found in chosen])
+                hashes, parts = [np.empty(0, np.uint64)], [np.empty(0, _CONTEXT)]
+                for (doc, text, at, grams, _), own in zip(chosen, np.split(wanted, ends[:-1]), strict=True):
+                    at, grams = at[own], grams[own]
+                    part = np.empty(len(at), _CONTEXT)
+                    part["gram"], part["doc"], part["at"] = grams, doc, at
+                    part["left"], part["right"] = np.minimum(at, LEFT), np.minimum(len(text) - at, LENGTH)
+                    part["text"] = [text[max(0, i - LEFT) : i + LENGTH] for i in at.tolist()]
+                    parts.append(part)
+                    hashes.append(grams)
+                    if sum(map(len, parts)) > CONTEXTS_AT_ONCE:
+                        yield in_buckets(bits, np.concatenate(hashes), np.concatenate(parts))
+                        hashes, parts = hashes[:1], parts[:1]
+                yield in_buckets(bits, np.concatenate(hashes), np.concatenate(parts))
             if strings:
-                dealt = part_known(np.concatenate(strings))
-                buckets, packed = in_buckets(bits, dealt["hash"], dealt).columns
-                yield pa.RecordBatch.from_arrays([pc.add(buckets, pa.scalar(beyond, pa.int32())), packed], names=["bucket", "packed"])
+                yield beside(part_known(np.concatenate(strings)))
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
         if group["bucket"].iloc[0] >= beyond:
@@ -309,6 +357,13 @@ def repeated_bytes(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataF
     return met.where("id IS NOT NULL").select("id", "begin", "end").union(matched)
 
 
+def joined_runs(begin: np.ndarray, end: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Maximal runs of a text of ``size`` bytes that stretches cover, which are sorted by ``begin``."""
+    reach = np.maximum.accumulate(np.minimum(end, size))
+    new = np.append(True, begin[1:] > reach[:-1])
+    return list(zip(begin[new].tolist(), reach[np.append(new[1:], True)].tolist(), strict=True))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``id_col``, ``n_bytes``, ``removed`` (array of ``begin``, ``end``) and ``kept`` (binary) of every row.
 
@@ -329,18 +384,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sizes, removed, kept = [], [], []
-            for text, stretches in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for text, stretches in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
                 data = (text or "").encode()
-                runs: list[dict[str, int]] = []
-                for stretch in stretches or []:
-                    end = min(stretch["end"], len(data))
-                    if runs and stretch["begin"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], end)
-                    else:
-                        runs.append({"begin": stretch["begin"], "end": end})
-                bounds = [0, *[x for run in runs for x in (run["begin"], run["end"])], len(data)]
+                runs = joined_runs(*(part.to_numpy() for part in stretches.values.flatten()), len(data)) if stretches.is_valid else []
+                bounds = [0, *[x for run in runs for x in run], len(data)]
                 sizes.append(len(data))
-                removed.append(runs)
+                removed.append([{"begin": begin, "end": end} for begin, end in runs])
                 kept.append(b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())], names=["id", "n_bytes", "removed", "kept"])
 
