@@ -119,3 +119,25 @@ def test_pages_of_one_template_take_no_more_rounds_as_they_grow_in_number(spark,
         rows += [(1000 + i, " ".join(template[:60] + source.choices(words, k=21)), "", "") for i in range(pages)]
         assert sorted(map(tuple, similar_groups(spark.createDataFrame(rows, SCHEMA), largest_region=20).collect())) == _brute(rows)
     assert rounds[1] <= rounds[0] + 1
+
+
+def test_a_large_crowd_of_near_copies_takes_a_fixed_number_of_steps(spark, monkeypatch):
+    source = random.Random(5)
+    words = [f"w{i}" for i in range(100_000)]
+    first = source.choices(words, k=150)
+    rows = []
+    for i in range(120):  # some copies are linked with the first text, some with each other, some with none
+        copy = list(first)
+        for place in source.sample(range(150), source.randint(1, 9)):
+            copy[place] = source.choice(words)
+        rows.append((i, " ".join(copy), "", ""))
+    finish, steps = jaccard_join._regions_finished, []
+
+    def counted(*args):
+        found = finish(*args)
+        steps.append(len(found))
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_regions_finished", counted)
+    assert sorted(map(tuple, similar_groups(spark.createDataFrame(rows, SCHEMA), largest_region=16).collect())) == _brute(rows)
+    assert steps[0] <= 3

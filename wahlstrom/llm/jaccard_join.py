@@ -10,10 +10,13 @@ be to it. The join finds all that is needed to tell which documents are connecte
    share among the first ones already rules a link out.
 4. A shingle that stays frequent marks a crowd of documents, which may be similar or just share a
    template. Members whose frequent shingles are too few to link them with any other are left out, as
-   a link of theirs takes a rare shingle as well. The smallest of the others is the pivot of a region. Members within the link distance of the pivot are connected through it. The
-   others are compared with new pivots, which by the triangle inequality concerns only members at a
-   similar distance from the first. Large regions are cut down in distributed rounds, small ones
-   are finished in one task.
+   a link of theirs takes a rare shingle as well. The others form a region, in which one task picks
+   pivots. Members within the link distance of a pivot are connected through it. The others are
+   compared with new pivots, which by the triangle inequality concerns only members at a similar
+   distance from the first.
+5. A region too large for one task gets a pivot first. Its members are cut into blocks by their
+   distance from it, and each two blocks near enough for a link are finished as a region of their own.
+   That takes the same few jobs at any size.
 
 Shingles travel as packed arrays of a few bytes each. Sets are compared by 64-bit hashes.
 """
@@ -21,7 +24,8 @@ Shingles travel as packed arrays of a few bytes each. Sets are compared by 64-bi
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,6 +46,8 @@ FREQUENT = 8  # a shingle in more documents moves to the end of the order
 PAIRED = 16  # documents that share a shingle are paired up to this number
 REGION = 4096  # members of a region that one task finishes
 REGION_SHINGLES = 1 << 22  # and their shingles, which take 8 bytes each
+PIVOTS_AT_ONCE = 256
+COLUMNS = 1024  # shingles of a region that are counted at once
 _POSTING = np.dtype([("shingle", "<u4"), ("set", "<i8")])
 
 
@@ -204,6 +210,27 @@ def _is_link() -> Column:
     return 100 * F.col("common") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("common"))
 
 
+def _common_counts(sets: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that counts the shingles that each of some members shares with every member."""
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = held[column] > 1
+    column, owner = (np.cumsum(held > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    starts = np.searchsorted(column, np.arange(0, (held > 1).sum() + COLUMNS, COLUMNS))
+
+    def count(members: np.ndarray) -> np.ndarray:
+        common = np.zeros((len(members), len(sets)), np.int64)
+        for begin, end in pairwise(starts):
+            holds = np.zeros((len(sets), COLUMNS), np.float32)
+            holds[owner[begin:end], column[begin:end] % COLUMNS] = 1
+            common += (holds[members] @ holds.T).astype(np.int64)
+        return common
+
+    return count
+
+
 def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect whatever is connected within a region.
 
@@ -219,11 +246,15 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
     found: list[tuple[int, int]] = []
     group = np.arange(len(sets))
     group[~loose] = np.argmin(loose)
-
-    def compare(pivot: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        every, owner = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes[others])
-        at = np.minimum(np.searchsorted(sets[pivot], every), sizes[pivot] - 1)
-        common = np.bincount(owner[sets[pivot][at] == every], minlength=len(others))
+    count = _common_counts(sets)
+    counted: dict[int, np.ndarray] = {}
+
+    def compare(pivot: int, others: np.ndarray, next_ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal counted
+        if pivot not in counted:  # likely pivots are counted together, twice as many each time
+            ahead = np.append(pivot, next_ones[: min(2 * len(counted), PIVOTS_AT_ONCE)])
+            counted = dict(zip(ahead.tolist(), count(ahead), strict=True))
+        common = counted[pivot][others]
         linked = _linked(common, sizes[others], sizes[pivot])
         met, first = np.unique(group[others[linked]], return_index=True)
         found.extend((int(ids[pivot]), int(ids[i])) for i in others[linked][first[met != group[pivot]]])
@@ -238,7 +269,7 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
             continue
         pivot, open_ = open_[0], open_[1:]
         if not len(settled):
-            linked, apart = compare(pivot, open_)
+            linked, apart = compare(pivot, open_, open_)
             distance = distance.copy()
             distance[open_] = apart
             settled, open_ = open_[linked], open_[~linked]
@@ -250,57 +281,58 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
         others = np.concatenate([settled, open_])
         others = others[np.abs(distance[others] - distance[pivot]) <= reach]
         if len(others):
-            compare(pivot, others)
+            compare(pivot, others, open_)
             joined = group[open_] == group[settled[0]]
             settled, open_ = np.concatenate([settled, open_[joined]]), open_[~joined]
         parts.append((settled, open_, distance))
     return found
 
 
+def _blocks_in_pairs(members: DataFrame, measured: DataFrame, largest: int) -> DataFrame:
+    """Large regions as smaller ones: each two blocks of members that a link may join.
+
+    Blocks follow the distance from the region's pivot. Members linked with it are settled, so two
+    blocks without others need no look. Neighbouring blocks always meet, which covers links inside one.
+    """
+    reach = 1 - PERCENT / 100 + 1e-9
+    members = members.join(measured, ["a", "b"])
+    before = Window.partitionBy("a").orderBy("distance", "b")
+    block = F.floor((F.row_number().over(before) - 1) * 2 / largest) + F.floor((F.sum("n").over(before) - F.col("n")) * 2 / REGION_SHINGLES)
+    members = members.select("a", "b", "n", (~F.col("linked")).alias("loose"), "distance", block.alias("block"))
+    blocks = members.groupBy("a", "block").agg(F.min("distance").alias("nearest"), F.max("distance").alias("farthest"), F.max("loose").alias("open"))
+    turn = F.row_number().over(Window.partitionBy("a").orderBy("block")).alias("turn")
+    one, other = (blocks.select("a", turn, *[F.col(c).alias(f"{c}_{i}") for c in ("block", "nearest", "farthest", "open")]) for i in (1, 2))
+    pairs = one.join(other.withColumnRenamed("turn", "turn_2"), "a").where(
+        (F.col("turn") < F.col("turn_2")) & (F.col("open_1") | F.col("open_2"))
+        & ((F.col("turn_2") == F.col("turn") + 1) | (F.col("nearest_2") - F.col("farthest_1") <= reach))
+    )
+    pairs = pairs.select("a", F.xxhash64("a", "block_1", "block_2").alias("part"), F.explode(F.array("block_1", "block_2")).alias("block"))
+    return members.join(pairs, ["a", "block"]).select(F.col("part").alias("a"), "b", "n", "loose")
+
+
 def _regions_finished(regions: DataFrame, sets: DataFrame, largest: int) -> list[DataFrame]:
     """Links that connect what is connected inside regions (``a``: the region, ``b``: a member)."""
-    reach = 1 - PERCENT / 100 + 1e-9
-    members = regions.select("a", "b", "n", F.lit(True).alias("loose")).checkpoint()
-    links, pivots_at_once = [], 1
 
     def finish(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["n", "b"])  # small sets hold little but what all share, so they link most
         shingles = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
         return pd.DataFrame(region_links(group["b"].to_numpy(), shingles, group["loose"].to_numpy()), columns=["a", "b"], dtype="int64")
 
-    while True:
-        counts = members.groupBy("a").agg(F.min("loose").alias("fresh"), ((F.count("*") > largest) | (F.sum("n") > REGION_SHINGLES)).alias("large"))
-        small = members.join(counts.where(~F.col("large")), "a", "left_semi")
-        links.append(small.join(sets.select(F.col("set_id").alias("b"), "shingles"), "b").groupBy("a").applyInPandas(finish, "a long, b long").checkpoint())
-        members = members.join(counts.where("large").select("a", "fresh"), "a").checkpoint()
-        if members.isEmpty():
-            return links
-        # The same steps as in one task, but for all large regions at once and, where there are
-        # settled members, with more pivots in each round.
-        turn = F.row_number().over(Window.partitionBy("a").orderBy("n", "b"))
-        pivots = members.where("loose").withColumn("turn", turn).where(F.col("turn") <= F.when(F.col("fresh"), 1).otherwise(pivots_at_once))
-        pivots = pivots.select("a", F.col("b").alias("pivot")).checkpoint()
-        pivots_at_once *= 4
-        rest = members.join(pivots.withColumnRenamed("pivot", "b"), ["a", "b"], "left_anti")
-        pairs = members.join(pivots, "a").where("b != pivot")
-        measured = _similarities(pairs.select(F.col("pivot").alias("a"), "b").distinct(), sets)
-        distance = 1 - F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
-        measured = measured.select(F.col("a").alias("pivot"), "b", _is_link().alias("linked"), distance.alias("distance")).checkpoint()
-        links.append(measured.where("linked").select(F.col("pivot").alias("a"), "b"))
-        compared = pairs.join(measured, ["pivot", "b"])
-        joining = compared.groupBy("a", "pivot").agg(F.max(F.col("fresh") | (F.col("linked") & ~F.col("loose"))).alias("joins"))
-        met = compared.join(joining, ["a", "pivot"]).groupBy("a", "b").agg(
-            F.max(F.col("linked") & F.col("joins")).alias("joined"), F.min("distance").alias("distance")
-        )
-        state = rest.join(met, ["a", "b"]).withColumn("loose", F.col("loose") & ~F.col("joined"))
-        # A new pivot divides its region at twice the link distance, where members take part on both sides.
-        border = state.groupBy("a").agg(F.max(~F.col("loose")).alias("has_settled"), F.max(F.when(F.col("loose"), F.col("distance"))).alias("farthest"))
-        state = state.join(border, "a").withColumn("divided", F.col("fresh") & (F.coalesce("farthest", F.lit(0.0)) > 2 * reach))
-        inside = ~F.col("divided") | (F.col("has_settled") & (~F.col("loose") | (F.col("distance") <= 2 * reach)))
-        near = state.where(inside).select("a", "b", "n", "loose")
-        far = state.where(F.col("divided") & F.col("loose")).select(F.xxhash64("a", F.lit("far")).alias("a"), "b", "n", "loose")
-        members = near.union(far).checkpoint()
-        members = members.join(members.where("loose").select("a").distinct(), "a", "left_semi").checkpoint()
+    def finished(members: DataFrame) -> DataFrame:
+        return members.join(sets.select(F.col("set_id").alias("b"), "shingles"), "b").groupBy("a").applyInPandas(finish, "a long, b long").checkpoint()
+
+    members = regions.select("a", "b", "n", F.lit(True).alias("loose")).checkpoint()
+    sizes = members.groupBy("a").agg(F.min(F.struct("n", "b"))["b"].alias("pivot"), ((F.count("*") > largest) | (F.sum("n") > REGION_SHINGLES)).alias("large"))
+    large = sizes.where("large").select("a", "pivot").checkpoint()
+    if large.isEmpty():
+        return [finished(members)]
+    small = finished(members.join(large, "a", "left_anti"))
+    members = members.join(large, "a").drop("loose")
+    compared = _similarities(members.select(F.col("pivot").alias("a"), "b").distinct(), sets)
+    distance = 1 - F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
+    compared = compared.select(F.col("a").alias("pivot"), "b", _is_link().alias("linked"), distance.alias("distance")).checkpoint()
+    measured = members.select("a", "b", "pivot").join(compared, ["pivot", "b"]).drop("pivot")
+    return [small, compared.where("linked").select(F.col("pivot").alias("a"), "b"), finished(_blocks_in_pairs(members, measured, largest))]
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", largest_region: int = REGION) -> DataFrame:
