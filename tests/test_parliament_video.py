@@ -141,3 +141,18 @@ def test_search_ids_and_details(spark):
     assert [(r["poll_id"], r["video_id"]) for r in found] == [(2, "v1")]
     details = video.details_for_ids(video.videos_silver(polls(spark)), video.search_result_ids(pages)).collect()
     assert [(r["poll_id"], r["video_id"]) for r in details] == [(2, "v1")]
+
+
+def test_many_small_snapshots_are_read_in_few_tasks(spark, scratch):
+    p = polls(spark).where("poll_id = 1").drop("poll_id").crossJoin(spark.range(40).withColumnRenamed("id", "poll_id"))
+    for _ in range(2):  # landing again replaces each file
+        video.land_snapshots(p.select("search_query", "polled_at", "items", "poll_id"), scratch + "/landing")
+    option = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "4m")
+    try:
+        back = video.read_snapshots(spark, scratch + "/landing")
+        assert back.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert sorted(r["poll_id"] for r in back.collect()) == list(range(40))
+    finally:
+        spark.conf.set(option, before)
