@@ -288,3 +288,12 @@ def test_json_documents_give_the_same_videos(spark, scratch):
     names = ["video_id", "title", "published_at", "view_count", "like_count", "poll_id", "polled_at", "item_pos"]
     expected = video.ingested_silver(p.join(video.snapshot_envelopes(p).select("poll_id"), "poll_id", "left_semi"))
     assert rows_of(ingest.read_video_silver(spark, target, with_lineage=True).select(names)) == rows_of(expected.select(names).distinct())
+
+
+def test_small_documents_are_ingested_in_one_batch(spark, scratch):
+    one = polls(spark).where("poll_id = 1").select("search_query", "polled_at", "items")
+    video.land_snapshots(one.crossJoin(spark.range(1001).withColumnRenamed("id", "poll_id")), scratch + "/documents")
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    ingest.ingest_video_documents(spark, scratch + "/documents", target)
+    ledger = ingest.read_ledger(spark, target.ledger)
+    assert ledger.count() == 1001 and ledger.select("ingest_batch").distinct().count() == 1
