@@ -127,3 +127,13 @@ def test_members_are_unpacked_in_pieces(spark):
     found = zip_extract_lines(frame, [name]).orderBy("line_no").collect()
     assert [row["value"] for row in found] == [line.removesuffix("\r") for line in lines]
     assert {row["file_path"]: row["reason"] for row in zip_usability(frame, [name]).collect()} == {"a": None, "b": "no content"}
+
+
+def test_small_responses_are_taken_in_as_one_batch(spark, scratch):
+    # Made up for the test: one response under many names.
+    texts = spark.range(1001).selectExpr("concat('polls/', id) AS file_path").crossJoin(spark.createDataFrame([(document(1, [item("a")]),)], "content string"))
+    land_files(texts, scratch + "/landing", ".json")
+    target = ingest.VideoIngest.under(scratch + "/lake")
+    intake.ingest_responses(spark, scratch + "/landing", target, scratch + "/broken")
+    loaded = ingest.read_ledger(spark, target.ledger).where("status = 'passed'")
+    assert loaded.count() == 1001 and loaded.select("ingest_batch").distinct().count() == 1
