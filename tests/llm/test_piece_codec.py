@@ -8,6 +8,7 @@ import time
 import pytest
 import sentencepiece
 
+from wahlstrom.llm import piece_codec
 from wahlstrom.llm.piece_codec import MODEL_FILE, PieceCodec, encode_texts, token_digests
 
 PARTS = ["a", "the", " ", "  ", "\n", "é", "日", "\t", "▁", "\x00", "😀", "ing", "0", "\r", "==", "ﬁ", "　", ".", "tion,", " " * 15, " " * 31, "It's"]
@@ -53,3 +54,26 @@ def test_long_runs_of_blanks_take_linear_time(model_file):
     start = time.process_time()
     codec.encode(" " * 1_000_000)
     assert time.process_time() - start < 5
+
+
+def test_many_new_words_take_little_more_time_than_in_the_library(model_file, monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    with open(model_file, "rb") as file:
+        codec = PieceCodec(file.read())
+    monkeypatch.setattr(piece_codec, "WORDS_AT_ONCE", 50_000)
+    source = random.Random(6)
+    syllables = ["".join(source.choices("aeiounrstlhd", k=source.randint(1, 3))) for _ in range(60)] + ["7", "é", "日", "😀"]
+    texts = [" ".join("".join(source.choices(syllables, weights=[50] * 60 + [1] * 4, k=source.randint(3, 6))) for _ in range(400)) for _ in range(500)]
+    texts[3:3] = ["", "  two\n \n", "x" * 100 + " y"]
+    codec.encode_all(texts[:250])
+    start = time.process_time()
+    ids = codec.encode_all(texts[250:])
+    middle = time.process_time()
+    expected = library.encode(texts[250:])
+    end = time.process_time()
+    assert ids.to_pylist() == expected
+    assert codec.decode_all(ids).to_pylist() == texts[250:]
+    ids = codec.encode_all(texts[:250])
+    assert ids.to_pylist() == library.encode(texts[:250])
+    assert codec.decode_all(ids).to_pylist() == [library.decode(x) for x in ids.to_pylist()]
+    assert middle - start < 5 * (end - middle)

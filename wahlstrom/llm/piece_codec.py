@@ -7,7 +7,8 @@ an Aho-Corasick automaton from left to right, stores for each prefix the one mat
 compatible with the last token before it, and reads the ids backwards from the full word.
 
 Pieces hold the word mark only at their start and never a line break, so words are encoded
-independently and a bounded cache keeps the frequent ones.
+independently. The distinct words of a few thousand texts are encoded together: the automaton is a
+table of transitions, in which all words move on by one character at a time. Long words go alone.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,19 @@ from wahlstrom.sources.files import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-LONGEST_CACHED = 64  # characters
-ROWS_AT_ONCE = 500
+LONGEST_CACHED = 64  # characters, also of words that are encoded together
+BYTES_AT_ONCE = 3 << 20
+WORDS_AT_ONCE = 1 << 16
+PAIR_BITS = 21  # tested pairs that are kept for encoding words together, 8 bytes each
 _SEGMENTS = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
+_SPACED = re.compile(" ( *[^ ]*)")
+
+
+def _words(text: str) -> list[str]:
+    """Words of a text without the space before them. A line break starts a word; further spaces stay in front."""
+    spaced = text.replace(MARK, " ").replace("\n", " \n")
+    words = spaced.split(" ")
+    return _SPACED.findall(" " + spaced) if "" in words else words
 
 
 class _Followers(dict):
@@ -75,10 +88,100 @@ class _PackedIds(dict):
         return array("i", [self._byte_ids[b] for b in char.encode()]).tobytes()
 
 
+class _Together:
+    """Encodes many short words at once, from the same prefix table as a single one.
+
+    Takes the ids of the pieces, those of bytes, and the test whether a token may follow another.
+    """
+
+    def __init__(self, ids: dict[str, int], byte_ids: dict[int, int], followers: _Followers):
+        self._followers = followers
+        pieces = {piece.replace(MARK, " "): i for piece, i in ids.items()}
+        own = {chr(byte): i for byte, i in byte_ids.items() if byte < 128} | {x: i for x, i in pieces.items() if len(x) == 1}
+        joined = {x: i for x, i in pieces.items() if len(x) > 1}
+        self._names = {i: x.replace(" ", MARK) for x, i in (own | joined).items()} | {-1: ""}
+        self._own = np.full(0x110000, -1, np.int32)  # the id of a character alone, if it has one
+        self._own[[ord(x) for x in own]] = list(own.values())
+        chars = sorted(set("".join(joined)) & own.keys())
+        self._columns = np.zeros(0x110000, np.int32)  # 0: no piece joins this character with others
+        self._columns[[ord(x) for x in chars]] = np.arange(1, len(chars) + 1)
+        self._sizes = np.ones(max(self._names) + 1, np.int64)
+        self._sizes[list(joined.values())] = [len(x) for x in joined]
+        self._build({x: i for x, i in joined.items() if own.keys() >= set(x)} | {x: own[x] for x in chars}, len(chars) + 1)
+        self._pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+
+    def _build(self, pieces: dict[str, int], width: int) -> None:
+        """Transitions between beginnings of pieces, and the longest piece that ends in each."""
+        starts = sorted({piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}, key=len)
+        number = {"": 0} | {start: i for i, start in enumerate(starts, 1)}
+        parents = np.array([0, *(number[start[:-1]] for start in starts)])
+        columns = np.array([0, *(self._columns[ord(start[-1])] for start in starts)])
+        tokens = np.array([-1, *(pieces.get(start, -1) for start in starts)])
+        levels = np.searchsorted([len(start) for start in starts], np.arange(1, len(starts[-1]) + 2)) + 1
+        moves = np.zeros((len(number), width), np.min_scalar_type(len(number)))
+        longest = tokens.astype(np.int32)
+        self._shorter = np.full(len(self._sizes), -1, np.int32)  # the next piece that ends in the same place
+        for begin, end in pairwise(levels):
+            nodes, before, column = (x[begin:end] for x in (np.arange(len(number)), parents, columns))
+            shorter = moves[before, column]  # still that of the longest proper ending
+            moves[before, column] = nodes
+            moves[nodes] = moves[shorter]
+            whole = tokens[nodes] >= 0
+            self._shorter[tokens[nodes[whole]]] = longest[shorter[whole]]
+            longest[nodes[~whole]] = longest[shorter[~whole]]
+        self._moves, self._width, self._longest = moves.ravel(), width, longest
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which tokens may follow those on their left (-1: the start)."""
+        pairs = (left.astype(np.int64) + 1) * len(self._sizes) + right
+        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_BITS)
+        known = self._pairs[slots]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            tested, first, place = np.unique(pairs[new], return_index=True, return_inverse=True)
+            names = self._names
+            fits = [self._followers[names[a]][names[b]] for a, b in zip(left[new[first]].tolist(), right[new[first]].tolist(), strict=True)]
+            found = tested * 2 + np.array(fits, np.int64)
+            self._pairs[slots[new[first]]] = found
+            known[new] = found[place]
+        return known & 1 == 1
+
+    def encode(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words without spaces in front, and how many each has: 0 if one of its characters takes several."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0]
+        text = np.frombuffer(f" {joined} ".encode("utf-32-le"), np.uint32)
+        bounds = np.flatnonzero(text == 32)
+        starts, ends = bounds[:-1] + (text[bounds[:-1] + 1] == 10), bounds[1:]  # no mark before a line break
+        own, columns = self._own[text], self._columns[text]
+        several = np.add.reduceat(own < 0, starts) > 0
+        tokens = np.empty(len(text), np.int32)  # the last token of each prefix, where the prefix ends
+        order = np.argsort(starts - ends, kind="stable")
+        order = order[~several[order]]
+        begin, sizes = starts[order], (ends - starts)[order]
+        state = np.zeros(len(order), np.int64)
+        for step in range(sizes.max(initial=0)):
+            active = np.searchsorted(-sizes, -step)  # longer words come first
+            at, first = begin[:active] + step, begin[:active]
+            state = self._moves[state[:active] * self._width + columns[at]].astype(np.int64)
+            token = np.where(state == 0, own[at], self._longest[state])
+            while len(at):
+                before = at - self._sizes[token]
+                fits = self._fit(np.where(before < first, -1, tokens[before]), token)
+                tokens[at[fits]] = token[fits]
+                at, first, token = at[~fits], first[~fits], self._shorter[token[~fits]]
+        kept = np.zeros(len(text), bool)
+        at, first = begin + sizes - 1, begin
+        while len(at):
+            kept[at] = True
+            at = at - self._sizes[tokens[at]]
+            at, first = at[at >= first], first[at >= first]
+        return tokens[kept], np.add.reduceat(kept, starts, dtype=np.int64)
+
+
 class PieceCodec:
     """Encoder and decoder of one BPE model, given as the content of its model file.
 
-    ``cached_words`` bounds the memory of the word cache (about 300 bytes each).
+    ``cached_words`` bounds the cache for parts of words that are encoded alone (about 300 bytes each).
     """
 
     def __init__(self, model_content: bytes, cached_words: int = 300_000):
@@ -100,6 +203,7 @@ class PieceCodec:
                 self._texts[i] = " ⁇ "
         for i, byte in self._bytes.items():
             self._texts[i] = chr(byte) if byte < 128 else ""
+        self._text_of = pa.array(self._texts, pa.string())
         self._high_bytes = np.zeros(size, dtype=bool)
         self._high_bytes[[i for i, b in self._bytes.items() if b >= 128]] = True
         self._alphabet = set("".join(self._ids))
@@ -111,7 +215,8 @@ class PieceCodec:
         self._automaton.make_automaton()
         self._packed = _PackedIds(self._ids, byte_ids)
         self._followers = _Followers(self._merge)
-        self._words: dict[str, bytes] = {}
+        self._together = _Together({p: i for p, i in self._ids.items() if p in self._automaton}, byte_ids, self._followers)
+        self._runs: dict[str, bytes] = {}
         self._cached_words = cached_words
 
     def _merge(self, text: str) -> list[str]:
@@ -193,28 +298,67 @@ class PieceCodec:
                 start = end
         return b"".join(found)
 
-    def _cached(self, text: str, encode: Callable[[str], bytes]) -> bytes:
-        ids = self._words.get(text)
+    def _cached(self, run: str, encode: Callable[[str], bytes]) -> bytes:
+        ids = self._runs.get(run)
         if ids is None:
-            ids = encode(text)
-            if len(text) <= LONGEST_CACHED:
-                if len(self._words) >= self._cached_words:
-                    self._words.clear()
-                self._words[text] = ids
+            ids = encode(run)
+            if len(run) <= LONGEST_CACHED:
+                if len(self._runs) >= self._cached_words:
+                    self._runs.clear()
+                self._runs[run] = ids
         return ids
 
     def forget_words(self) -> None:
-        """Free the word cache. Workers live on after a task and share memory with those of later stages."""
-        self._words.clear()
+        """Free the cache. Workers live on after a task and share memory with those of later stages."""
+        self._runs.clear()
+
+    def _encode_alone(self, word: str) -> np.ndarray:
+        text = f" {word}".replace(" \n", "\n").replace(" ", MARK)
+        return np.frombuffer(b"".join(map(self._encode_segment, _SEGMENTS.findall(text))), np.int32)
+
+    def _encode_words(self, words: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+        """Ids of distinct words, in another order, and the place of each word there."""
+        together = pc.and_(pc.less_equal(pc.utf8_length(words), LONGEST_CACHED), pc.invert(pc.starts_with(words, " ")))
+        together = np.flatnonzero(together.to_numpy(zero_copy_only=False))
+        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for start in range(0, len(together), WORDS_AT_ONCE):
+            found = self._together.encode(words.take(pa.array(together[start : start + WORDS_AT_ONCE])))
+            ids.append(found[0])
+            counts.append(found[1])
+        done = together[np.concatenate(counts) > 0]
+        alone = np.setdiff1d(np.arange(len(words)), done, assume_unique=True)
+        rest = [self._encode_alone(word) for word in words.take(pa.array(alone)).to_pylist()]
+        sizes = np.concatenate([*counts, np.array([len(x) for x in rest], np.int64)])
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([done, alone])] = np.arange(len(words))
+        ends = np.cumsum(np.append(0, sizes[sizes > 0]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, *rest]))), places
+
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        """Token ids (int32) of whole texts, without begin or end ids."""
+        words: list[str] = []
+        ends = [0]
+        for text in texts:
+            words += _words(text) if text else []
+            ends.append(len(words))
+        distinct = pa.array(words, pa.string()).dictionary_encode()
+        ids, places = self._encode_words(distinct.dictionary)
+        found = ids.take(pa.array(places[distinct.indices.to_numpy()]))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(ends)), found.values)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids (int32) of a whole text, without begin or end ids."""
-        if not text:
-            return np.empty(0, dtype=np.int32)
-        segments = _SEGMENTS.findall(MARK + text.replace(" ", MARK))
-        known = self._words.get
-        found = [known(segment) or self._cached(segment, self._encode_segment) for segment in segments]
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+        return self.encode_all([text]).values.to_numpy()
+
+    def decode_all(self, ids: pa.ListArray) -> pa.StringArray:
+        """The texts of lists of token ids."""
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._text_of.take(ids.values)), "")
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        in_bytes = np.zeros(len(ids), bool)
+        in_bytes[np.searchsorted(ends, np.flatnonzero(self._high_bytes[values]), side="right") - 1] = True
+        decoded = [self.decode(values[ends[i] : ends[i + 1]]) for i in np.flatnonzero(in_bytes)]
+        return pc.replace_with_mask(texts, pa.array(in_bytes), pa.array(decoded, pa.string()))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; broken byte sequences become replacement characters."""
@@ -250,13 +394,12 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(content)
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
-                ids = [codec.encode(text or "") for text in batch.column(at).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
-                decoded = pa.array([codec.decode(x) for x in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists, decoded], names=schema.names)
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(whole.column(at)), 0).to_numpy().astype(np.int64))
+            cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), whole.num_rows]):
+                batch = whole.slice(start, end - start)
+                ids = codec.encode_all([text or "" for text in batch.column(at).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*batch.columns, ids, codec.decode_all(ids)], names=schema.names)
         codec.forget_words()
 
     return kept.mapInArrow(encode, schema)
