@@ -83,6 +83,25 @@ def test_local_regions_find_every_connection():
         assert groups(jaccard_join.region_links(np.arange(40), sets, np.ones(40, bool))) == groups(every)
 
 
+def test_each_member_of_a_region_is_counted_once(monkeypatch):
+    import numpy as np
+
+    source = np.random.default_rng(2)
+    # Each member is linked with one other. The rest lie around twice the link distance, where parts of the region overlap.
+    pairs = [np.sort(source.choice(400, 265, replace=False)).astype(np.uint64) for _ in range(150)]
+    sets = [shingles[skipped:] for skipped in (0, 5) for shingles in pairs]
+    prepare, counted = jaccard_join._common_counts, []
+
+    def recorded(sets):
+        count = prepare(sets)
+        return lambda members: counted.append(members.tolist()) or count(members)
+
+    monkeypatch.setattr(jaccard_join, "_common_counts", recorded)
+    jaccard_join.region_links(np.arange(300), sets, np.ones(300, bool))
+    assert len(counted) <= 8
+    assert len(sum(counted, [])) == len(set(sum(counted, [])))
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g h"
     rows = [(5, text, "", ""), (5, text, "", ""), (None, text, "", ""), (7, "z " * 200_000, "", ""), (8, None, "", "")]

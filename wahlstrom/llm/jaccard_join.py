@@ -250,11 +250,11 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], loose: np.ndarray) ->
     counted: dict[int, np.ndarray] = {}
 
     def compare(pivot: int, others: np.ndarray, next_ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal counted
-        if pivot not in counted:  # likely pivots are counted together, twice as many each time
-            ahead = np.append(pivot, next_ones[: min(2 * len(counted), PIVOTS_AT_ONCE)])
-            counted = dict(zip(ahead.tolist(), count(ahead), strict=True))
-        common = counted[pivot][others]
+        if pivot not in counted:  # likely pivots are counted together, more each time; parts overlap, so counts are kept
+            new = [i for i in dict.fromkeys([pivot, *next_ones.tolist(), *range(len(sets))]) if i not in counted]
+            ahead = new[: 1 + min(2 * len(counted), PIVOTS_AT_ONCE)]
+            counted.update(zip(ahead, count(np.array(ahead)).astype(np.int32), strict=True))
+        common = counted[pivot][others].astype(np.int64)
         linked = _linked(common, sizes[others], sizes[pivot])
         met, first = np.unique(group[others[linked]], return_index=True)
         found.extend((int(ids[pivot]), int(ids[i])) for i in others[linked][first[met != group[pivot]]])
